@@ -1,0 +1,21 @@
+"""Tell the log about the inputs that a job passed over."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+LOGGED_PROBLEMS = 10
+
+
+def log_problems(log: logging.Logger, problems: DataFrame, message: str) -> None:
+    """Warn of the first few ``problems``, filling ``message`` from their columns.
+
+    The job's result holds all of them; the log only draws attention to it.
+    """
+    rows = problems.take(LOGGED_PROBLEMS + 1)
+    for row in rows[:LOGGED_PROBLEMS]:
+        log.warning(message, *row)
+    if len(rows) > LOGGED_PROBLEMS:
+        log.warning("there are more like these; the job's result lists them all")
