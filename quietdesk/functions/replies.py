@@ -7,11 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quietdesk.functions.text import WHITESPACE, strip
+from quietdesk.functions.text import strip
 
 _FENCE = "```"
-_FIRST_LINE = r"\A[^\n]*\n?"
-_CLOSING_FENCE_LINE = rf"(\A|\n)[{WHITESPACE}&&[^\n]]*{_FENCE}\z"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
@@ -25,8 +23,11 @@ _STRICT_JSON = {
 def unfence(reply: Column) -> Column:
     """The stripped reply without the Markdown code fence around it, which may be left open."""
     text = strip(reply)
-    lines = F.regexp_replace(text, r"\r\n?", "\n")
-    body = F.regexp_replace(F.regexp_replace(lines, _FIRST_LINE, ""), _CLOSING_FENCE_LINE, "")
+    lines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    first_line, last_line = F.substring_index(lines, "\n", 1), F.substring_index(lines, "\n", -1)
+    opening = F.length(first_line) + 1
+    closing = F.when(strip(last_line) == _FENCE, F.length(last_line) + 1).otherwise(0)
+    body = F.substr(lines, opening + 1, F.length(lines) - opening - closing)
     return F.when(text.startswith(_FENCE), body).otherwise(text)
 
 

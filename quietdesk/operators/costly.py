@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quietdesk.runtime.session import estimated_bytes
+
+_SMALL_SCAN_BYTES = 8 * 2**20
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters use the column instead of computing it again.
@@ -16,6 +20,7 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than there are cores. Any larger table is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+    """Spread a scan so small that Spark would give it a task or two. A larger one is left as it is."""
+    if estimated_bytes(scan) > _SMALL_SCAN_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)

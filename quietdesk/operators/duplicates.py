@@ -1,62 +1,33 @@
 """Find tickets that resubmit an earlier one under a new number, and so inflate pattern counts.
 
-The search is exact, yet never compares all pairs:
-
-1. Time is cut into slots as long as two matching tickets may be apart. An account's identical texts
-   within a slot all match each other, so they become one *text*, named after its first ticket.
-2. A text is filed under its rarest shingles only: just enough of them that two similar texts must
-   meet under one (prefix filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate
-   Detection", 2008). A *block* is the texts of one shingle and slot.
-3. In a crowded block, as after a storm of near-identical alerts, texts are first compared with a few
-   leaders. Those that match one need no comparison with each other.
-4. The remaining meetings are thinned by bounds that never reject a match, and then verified.
+The search is exact. Texts are compared only within a *block*: the postings of one shingle and slot
+(see ``shingles``). In a crowded block, as after a storm of near-identical alerts, they are first
+compared with a few leaders, and those that match one need no comparison with each other.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.functions.text import words
-from quietdesk.functions.times import duration, time_slot
+from quietdesk.operators import shingles
 from quietdesk.operators.components import connected_components
-from quietdesk.operators.costly import compute_once, use_all_cores
+from quietdesk.operators.costly import compute_once
+from quietdesk.operators.shingles import COPIES, MatchRule
 from quietdesk.operators.skew import attach, first_per_group, max_group_rows
 from quietdesk.runtime.scratch import materialize
 
+RESUBMISSION = MatchRule()
+
 _BLOCK = ("shingle", "slot")
-_COPIES = ("account", "slot", "digest")
 # A block of more texts than this is crowded, and is searched in tiles of about this many.
 _CROWD = 1000
 # A block gets new leaders as long as the last ones matched at least this share of its texts.
 _WORTHWHILE_SHARE = 0.1
-# Keeps floating-point error from rejecting a pair that lies exactly on the threshold.
-_SLACK = 1e-9
-
-
-@dataclass(frozen=True)
-class MatchRule:
-    """When two tickets of one account match.
-
-    A shingle is ``shingle_words`` consecutive words of the description, and similarity is the Jaccard
-    index of two tickets' shingle sets. Undated tickets and shorter descriptions take no part.
-    """
-
-    min_similarity: float = 0.8
-    max_apart: timedelta = timedelta(hours=168)
-    min_words: int = 10
-    shingle_words: int = 3
-
-    def __post_init__(self) -> None:
-        if not (0 < self.min_similarity <= 1 and 0 < self.shingle_words <= self.min_words):
-            raise ValueError("similarity must lie in (0, 1], and a shingle must fit into the shortest text")
-
-
-RESUBMISSION = MatchRule()
+# The ``side`` of a text that is not yet known to be linked with any other.
+_NO_SIDE = ""
 
 
 def near_duplicates(tickets: DataFrame, rule: MatchRule = RESUBMISSION) -> DataFrame:
@@ -64,10 +35,10 @@ def near_duplicates(tickets: DataFrame, rule: MatchRule = RESUBMISSION) -> DataF
     search = _Search(tickets, rule)
     led = search.matches_with_leaders()
     if led is None:
-        matches = search.matches(search.postings)
+        matches = search.all_matches()
     else:
-        unresolved = search.postings.join(led, "text", "left_anti")
-        matches = led.unionByName(search.matches_in_tiles(_unsided(unresolved), _unsided(search.postings)))
+        postings = search.postings.withColumn("side", F.lit(_NO_SIDE))
+        matches = led.unionByName(search.matches_across_sides(postings.join(led, "text", "left_anti"), postings))
     best = first_per_group(matches, ["text"], [F.desc("similarity"), "duplicate_of"])
     copies = search.tickets.where(F.col("ticket_number") != F.col("text"))
     return best.select(F.col("text").alias("ticket_number"), "account", "duplicate_of", "similarity").union(
@@ -80,13 +51,13 @@ def duplicate_groups(tickets: DataFrame, rule: MatchRule = RESUBMISSION) -> Data
     search = _Search(tickets, rule)
     led = search.matches_with_leaders()
     if led is None:
-        matches = search.matches(search.postings)
+        matches = search.all_matches()
     else:
         sides = _components(led).select("text", F.col("component").alias("side"))
-        sided = materialize(search.postings.join(sides, "text", "left"), "sided-postings")
-        matches = led.unionByName(search.matches_in_tiles(sided, sided))
+        postings = materialize(search.postings.join(sides, "text", "left").fillna({"side": _NO_SIDE}), "sides")
+        matches = led.unionByName(search.matches_across_sides(postings, postings))
     labelled = attach(search.tickets, _components(matches), ["account", "text"], "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "text")), "labelled-tickets")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "text")), "labelled")
     groups = labelled.groupBy("component").agg(
         F.min(F.struct("created", "ticket_number"))["ticket_number"].alias("original_ticket"),
         F.count("*").alias("group_size"),
@@ -106,32 +77,15 @@ class _Search:
     def __init__(self, tickets: DataFrame, rule: MatchRule) -> None:
         self.rule = rule
         self.crowd = min(_CROWD, max_group_rows(tickets.sparkSession))
-        shingled = materialize(_shingled(tickets, rule), "shingled")
-        self.texts = materialize(_distinct_texts(shingled), "texts")
-        self.tickets = attach(shingled, self.texts.select(*_COPIES, "text"), _COPIES).select(
-            "ticket_number", "account", "created", "text"
-        )
-        self.postings = materialize(_postings(self.texts, rule), "postings")
-
-    def matches(self, postings: DataFrame) -> DataFrame:
-        """All matches, where no block is crowded."""
-        return self._verify(_probes(postings).join(_as_earlier(postings), list(_BLOCK)))
+        worded = materialize(shingles.wordings(tickets, rule), "wordings")
+        self.texts = materialize(shingles.distinct_texts(worded, rule), "texts")
+        self.postings = materialize(shingles.postings(self.texts, rule, self.crowd), "postings")
+        named = attach(worded, self.texts.select(*COPIES, "text"), COPIES)
+        self.tickets = named.select("ticket_number", "account", "created", "text")
 
-    def matches_in_tiles(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The matches of ``later`` postings with ``earlier`` ones, except within one non-null ``side``.
-
-        A probe visits the sides of its block rather than the texts, so it passes its own side in one step.
-        """
-        earlier = _as_earlier(earlier, F.col("side").alias("earlier_side"))
-        side = [*_BLOCK, "earlier_side"]
-        tilings = materialize(earlier.groupBy(*side).agg(F.ceil(F.count("*") / self.crowd).alias("tiles")), "tiles")
-        tiled = attach(earlier, tilings, side).withColumn("tile", F.pmod(F.xxhash64("earlier.text"), "tiles"))
-        probes = (
-            attach(_probes(later), tilings, _BLOCK)
-            .where(F.coalesce(F.col("side") != F.col("earlier_side"), F.lit(True)))
-            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        )
-        return self._verify(attach(probes, tiled.drop("tiles"), [*side, "tile"]))
+    def all_matches(self) -> DataFrame:
+        """Every match. Only for when no block is crowded, so that each posting meets a bounded few."""
+        return self._verify(_probes(self.postings).join(_as_earlier(self.postings), list(_BLOCK)))
 
     def matches_with_leaders(self) -> DataFrame | None:
         """Matches of texts in crowded blocks with leaders of those blocks; None if no block is crowded.
@@ -142,7 +96,7 @@ class _Search:
         crowded = _block_sizes(pool).where(F.col("size") > self.crowd)
         while not (crowded := materialize(crowded, "crowded-blocks")).isEmpty():
             pool = materialize(attach(pool, crowded, _BLOCK, "left_semi"), "crowded-postings")
-            drawn = F.min_by("outline", F.xxhash64("text", "shingle", F.lit(len(passes))))
+            drawn = F.min_by("outline", F.xxhash64("text", F.lit(len(passes))))
             leaders = pool.groupBy(*_BLOCK).agg(F.array(F.min("outline"), drawn).alias("earlier"))
             leaders = leaders.withColumn("earlier", F.explode("earlier"))
             passes.append(materialize(self._verify(attach(pool, leaders, _BLOCK)), "led-matches"))
@@ -153,12 +107,30 @@ class _Search:
             crowded = rest.where(progressed & (F.col("size") > self.crowd)).drop("before")
         return reduce(DataFrame.unionByName, passes) if passes else None
 
+    def matches_across_sides(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The matches of ``later`` postings with ``earlier`` ones, except those within one ``side``.
+
+        A posting visits its block side by side and tile by tile. So it passes its own side in one step,
+        and a crowded block is spread over many tasks.
+        """
+        earlier = _as_earlier(earlier, F.col("side").alias("earlier_side"))
+        side = [*_BLOCK, "earlier_side"]
+        tile_count = F.ceil(F.count("*") / self.crowd).alias("tiles")
+        tilings = materialize(earlier.groupBy(*side).agg(tile_count), "tilings")
+        tiled = attach(earlier, tilings, side).withColumn("tile", F.pmod(F.xxhash64("earlier.text"), "tiles"))
+        probes = (
+            attach(_probes(later), tilings, _BLOCK)
+            .where((F.col("side") != F.col("earlier_side")) | (F.col("side") == _NO_SIDE))
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        )
+        return self._verify(attach(probes, tiled.drop("tiles"), [*side, "tile"]))
+
     def _verify(self, meetings: DataFrame) -> DataFrame:
-        """The matches among rows that hold a text's ``outline`` and an ``earlier`` one."""
+        """The matches among rows that hold a posting's ``outline`` and an ``earlier`` one."""
         later, earlier = F.col("outline"), F.col("earlier")
         # In one slot the earlier text's first ticket is close enough; from the slot before, its last is.
         witness = F.when(earlier["last_created"] < later["created"], earlier["last_number"])
-        pairs = meetings.where(_could_match(later, earlier, self.rule)).select(
+        pairs = meetings.where(shingles.could_match(later, earlier, self.rule)).select(
             later["text"].alias("text"),
             earlier["text"].alias("earlier_text"),
             F.coalesce(witness, earlier["text"]).alias("duplicate_of"),
@@ -173,83 +145,6 @@ class _Search:
         )
 
 
-def _shingled(tickets: DataFrame, rule: MatchRule) -> DataFrame:
-    """The tickets that take part. Shingles are hashed with the account, so accounts never meet."""
-    dated = tickets.where(F.col("created").isNotNull()).select("ticket_number", "account", "created", "description")
-    worded = compute_once(use_all_cores(dated), "words", words(F.col("description")))
-    starts = F.sequence(F.lit(0), F.array_size("words") - rule.shingle_words)
-    shingles = F.transform(
-        starts, lambda start: F.xxhash64("account", *(F.get("words", start + i) for i in range(rule.shingle_words)))
-    )
-    return worded.where(F.array_size("words") >= rule.min_words).select(
-        "ticket_number",
-        "account",
-        "created",
-        time_slot(F.col("created"), rule.max_apart).alias("slot"),
-        F.md5(F.array_join("words", " ")).alias("digest"),
-        F.array_distinct(shingles).alias("shingles"),
-    )
-
-
-def _distinct_texts(shingled: DataFrame) -> DataFrame:
-    """One row per text, with an ``outline``: all it takes to rule most pairs out. Outlines sort by time."""
-    arrival = F.struct("created", "ticket_number")
-    texts = shingled.groupBy(*_COPIES).agg(
-        F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.any_value("shingles").alias("shingles")
-    )
-    outline = F.struct(
-        F.col("first.created").alias("created"),
-        F.col("first.ticket_number").alias("text"),
-        F.col("last.created").alias("last_created"),
-        F.col("last.ticket_number").alias("last_number"),
-        F.array_size("shingles").alias("size"),
-        _parity_bits(F.col("shingles")).alias("bits"),
-    )
-    return texts.select(*_COPIES, outline["text"].alias("text"), outline.alias("outline"), "shingles")
-
-
-def _parity_bits(shingles: Column) -> Column:
-    """Each shingle flips one of 64 bits, so two texts differ in at least as many shingles as bits."""
-
-    def flip(bits: Column, shingle: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63)))
-
-    return F.aggregate(shingles, F.lit(0).cast("long"), flip)
-
-
-def _postings(texts: DataFrame, rule: MatchRule) -> DataFrame:
-    """File each text under every shingle that could be the rarest one it shares with a similar text.
-
-    Such a shingle leaves ``room`` for the whole overlap among itself and the text's commoner shingles.
-    """
-    held = texts.select("text", F.col("outline.size").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-    room = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("count"), "shingle"))
-    return (
-        attach(held, shared, ["shingle"])
-        .withColumn("room", room)
-        .where(F.col("room") >= F.col("size") * (rule.min_similarity - _SLACK))
-        .join(texts.select("text", "slot", "outline"), "text")
-        .select(*_BLOCK, "text", F.col("outline").withField("room", F.col("room")).alias("outline"))
-    )
-
-
-def _could_match(later: Column, earlier: Column, rule: MatchRule) -> Column:
-    sizes = later["size"] + earlier["size"]
-    threshold = rule.min_similarity - _SLACK
-    needed = sizes * (threshold / (1 + threshold))
-    differing = F.bit_count(later["bits"].bitwiseXOR(earlier["bits"]))
-    precedes = (earlier["created"] < later["created"]) | (
-        (earlier["created"] == later["created"]) & (earlier["text"] < later["text"])
-    )
-    return (
-        (sizes - differing >= 2 * needed)
-        & (F.least(later["room"], earlier["room"]) >= needed)
-        & precedes
-        & (later["created"] - earlier["last_created"] <= duration(rule.max_apart))
-    )
-
-
 def _probes(postings: DataFrame) -> DataFrame:
     """Each posting in the two slots where an earlier match can lie."""
     return postings.withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") - 1)))
@@ -259,10 +154,6 @@ def _as_earlier(postings: DataFrame, *more: Column) -> DataFrame:
     return postings.select(*_BLOCK, F.col("outline").alias("earlier"), *more)
 
 
-def _unsided(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("side", F.lit(None).cast("string"))
-
-
 def _block_sizes(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*_BLOCK).agg(F.count("*").alias("size"))
 

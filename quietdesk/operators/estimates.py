@@ -51,16 +51,17 @@ def heavy_patterns(tickets: DataFrame, one_in: int = 1000) -> DataFrame:
     of the threshold, so no heavy pair is missed and a listed pair is nearly heavy at worst.
     """
     tracked = F.lit(20 * one_in)
-    pair = F.to_json(F.struct(*SCOPE))
-    merged = (
-        tickets.where(F.col("issue_type") != "")
-        .select(pair.alias("pair"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", "pair", tracked).alias("sketch"), F.count("*").alias("n"))
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-            F.sum("n").alias("total_count"),
-        )
+    pairs = tickets.where(F.col("issue_type") != "").select(
+        F.to_json(F.struct(*SCOPE)).alias("pair"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+    )
+    sketches = pairs.groupBy("group").agg(
+        F.call_function("approx_top_k_accumulate", "pair", tracked).alias("sketch"),
+        F.count("*").alias("tickets"),
+    )
+    # Without a grouping key, a task that has no sketch to merge would emit an empty one and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        F.sum("tickets").alias("total_count"),
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (

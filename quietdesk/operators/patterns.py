@@ -80,9 +80,9 @@ def memberships(tickets: DataFrame, *columns: str, types: Sequence[str] = PATTER
     return grouped.where(F.col("group_key").isNotNull()).select(*PATTERN_KEY, *columns)
 
 
-def group_sizes(tickets: DataFrame) -> DataFrame:
+def group_sizes(tickets: DataFrame, types: Sequence[str] = PATTERN_TYPES) -> DataFrame:
     """The key and ``ticket_count`` of every group, pattern or not."""
-    return memberships(tickets).groupBy(*PATTERN_KEY).agg(F.count("*").alias("ticket_count"))
+    return memberships(tickets, types=types).groupBy(*PATTERN_KEY).agg(F.count("*").alias("ticket_count"))
 
 
 def all_pattern_sizes(tickets: DataFrame) -> DataFrame:
@@ -150,7 +150,11 @@ def detect_patterns(tickets: DataFrame, types: Sequence[str] = PATTERN_TYPES) ->
 
 def leading_patterns(tickets: DataFrame, top: int | None = DEFAULT_TOP) -> DataFrame:
     """The ``top`` patterns among ``tickets``, or all of them, scored and with their ``rank``."""
-    return rank(detect_patterns(tickets), pattern_order(), top)
+    if top is None:
+        return rank(detect_patterns(tickets), pattern_order())
+    contenders = _contenders(tickets, top)
+    stats = cluster_stats(attach(tickets, contenders, ["account"], "left_semi"))
+    return rank(with_noise_ratio(stats, contenders), pattern_order(), top)
 
 
 def leading_patterns_per_account(tickets: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
@@ -172,3 +176,18 @@ def pattern_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
             "became_significant": is_significant() & (before < MIN_SIGNIFICANT_TICKETS),
         }
     )
+
+
+def _contenders(tickets: DataFrame, top: int) -> DataFrame:
+    """The totals of the accounts that can have one of the ``top`` patterns, usually a small minority.
+
+    The busiest accounts' recurring issues already give ``top`` patterns of some size, and an account
+    with fewer tickets than that in all cannot beat them.
+    """
+    totals = account_totals(tickets)
+    busiest = rank(totals, [F.desc("account_ticket_count"), "account"], top)
+    issues = group_sizes(tickets.join(busiest, "account", "left_semi"), [RECURRING_ISSUE])
+    largest = rank(issues, [F.desc("ticket_count"), *PATTERN_KEY], top)
+    size_to_match = largest.agg(F.max(F.when(F.col("rank") == top, F.col("ticket_count")))).scalar()
+    can_match = F.col("account_ticket_count") >= F.coalesce(size_to_match, F.lit(0))
+    return materialize(totals.where(can_match), "contenders")

@@ -31,12 +31,12 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """Join ``lookup``, which has few rows per key, to ``rows``, where a key may be hot.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-    lookup just aggregated by the same keys does not. Joining on the keys packed into one struct
-    gives it that shuffle. A small lookup is still broadcast. Null keys match each other.
+    lookup just aggregated by the same keys does not. Joining on the keys' hash as well gives it that
+    shuffle, and a key that is quick to sort by. A small lookup is still broadcast.
     """
-    packed = F.struct(*keys)
-    packed_lookup = lookup.withColumn("_keys", packed).drop(*keys)
-    return rows.withColumn("_keys", packed).join(packed_lookup, "_keys", how).drop("_keys")
+    hashed = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", hashed).join(lookup.withColumn("_hash", hashed), ["_hash", *keys], how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns[1:]))
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     """
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return Groups.of(rows, keys).numbered(order, name).where(F.col(name) <= limit)
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(name, F.row_number().over(in_order(keys, order)))
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 
@@ -72,7 +72,7 @@ def rank(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
     if limit is not None and limit <= max_group_rows(rows.sparkSession):
         place = F.row_number().over(Window.orderBy(*order)).cast("long")
         return rows.orderBy(*order).limit(limit).select(place.alias("rank"), "*")
-    ranked = _totals_by_ranges(rows, [], order, rank=F.lit(1)).select("rank", *rows.columns)
+    ranked = _number_by_ranges(rows, [], order, "rank").select("rank", *rows.columns)
     return ranked if limit is None else ranked.where(F.col("rank") <= limit)
 
 
@@ -90,12 +90,12 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Groups:
         """Find the hot groups, which runs a job. ``sizes`` (the keys and ``size``) saves the counting."""
+        is_hot = F.col("size") > max_group_rows(rows.sparkSession)
         if sizes is None:
-            sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-        hot_keys = checkpoint(sizes.where(F.col("size") > max_group_rows(rows.sparkSession)).select(*keys))
-        if hot_keys.isEmpty():
+            sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("size")).where(is_hot))
+        if sizes.where(is_hot).isEmpty():
             return cls(keys, rows, None)
-        hot_keys = materialize(hot_keys, "hot-keys")
+        hot_keys = materialize(sizes.where(is_hot).select(*keys), "hot-keys")
         return cls(keys, attach(rows, hot_keys, keys, "left_anti"), attach(rows, hot_keys, keys, "left_semi"))
 
     def apply(self, to_ordinary: Step, to_hot: Step) -> Groups:
@@ -106,7 +106,11 @@ class Groups:
 
     def numbered(self, order: Order, name: str) -> DataFrame:
         """Number the rows of every group from 1."""
-        return self.running_totals(order, **{name: F.lit(1)})
+        place = F.row_number().over(in_order(self.keys, order)).cast("long")
+        return self.apply(
+            lambda rows: rows.withColumn(name, place),
+            lambda rows: _number_by_ranges(rows, self.keys, order, name),
+        ).union()
 
     def running_totals(self, order: Order, **weights: Column) -> DataFrame:
         """Add a column for each weight, summing it over the row and those before it in its group."""
@@ -118,9 +122,8 @@ class Groups:
 
     def with_previous(self, order: Sequence[str], name: str) -> DataFrame:
         """Give each row the first ``order`` column, which has no nulls, of the row before it."""
-        in_order = Window.partitionBy(*self.keys).orderBy(*order)
         return self.apply(
-            lambda rows: rows.withColumn(name, F.lag(order[0]).over(in_order)),
+            lambda rows: rows.withColumn(name, F.lag(order[0]).over(in_order(self.keys, order))),
             lambda rows: _previous_by_ranges(rows, self.keys, order, name),
         ).union()
 
@@ -141,51 +144,67 @@ class Groups:
             return rows.groupBy(*self.keys).agg(F.lit(None).cast("long").alias("page"), values)
 
         def in_many_pages(rows: DataFrame) -> DataFrame:
-            placed = _totals_by_ranges(rows, self.keys, [*sort_key, value], _place=F.lit(1))
+            placed = _number_by_ranges(rows, self.keys, [*sort_key, value], "_place")
             page = F.call_function("div", F.col("_place") - 1, F.lit(max_group_rows(rows.sparkSession)))
-            return placed.groupBy(*self.keys, page.alias("page")).agg(values)
+            return checkpoint(placed.groupBy(*self.keys, page.alias("page")).agg(values))
 
         return self.apply(in_one_page, in_many_pages)
 
     def join_pages(self, name: str) -> DataFrame:
         """Undo ``paginate``, for outputs that ask for a whole list in one value."""
-        in_order = F.sort_array(F.collect_list(F.struct("page", name)))[name]
+        all_pages = F.sort_array(F.collect_list(F.struct("page", name)))[name]
         return self.apply(
             lambda pages: pages.select(*self.keys, name),
-            lambda pages: pages.groupBy(*self.keys).agg(F.flatten(in_order).alias(name)),
+            lambda pages: pages.groupBy(*self.keys).agg(F.flatten(all_pages).alias(name)),
         ).union()
 
 
+def in_order(keys: Sequence[str], order: Order) -> WindowSpec:
+    """A plain window, for groups of bounded size."""
+    # Spark sorts on a prefix of the first key, which a pattern's type would waste.
+    return Window.partitionBy(*sorted(keys, key=lambda key: key == "pattern_type")).orderBy(*order)
+
+
 def up_to_here(keys: Sequence[str], order: Order) -> WindowSpec:
     """The frame of a row and those before it in its group, for groups of bounded size."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return in_order(keys, order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number the sorted rows' ``_range``. Its bounds come from a random sample, hence the checkpoint."""
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    """Sort the rows across tasks. Each gets its ``_range``, and a ``_row`` that counts up within that.
+
+    The bounds of the ranges come from a random sample, so the cut is checkpointed to be read twice.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+
+
+def _with_carry(ranged: DataFrame, ranges: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
+    """Give each row the ``_carry`` of its range. ``ranges`` has one row per group and range."""
+    carries = materialize(ranges.select(*keys, "_range", carry.alias("_carry")), "carries")
+    return ranged.join(carries, [*keys, "_range"])
+
+
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    ranged = _cut_into_ranges(rows, keys, order)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+    carry = F.sum("_rows").over(up_to_here(keys, ["_range"])) - F.col("_last")
+    place = F.col("_row") + F.col("_carry")
+    return _with_carry(ranged, ranges, keys, carry).select(*rows.columns, place.alias(name))
 
 
 def _totals_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, **weights: Column) -> DataFrame:
-    ranged, range_keys = _cut_into_ranges(rows, keys, order), [*keys, "_range"]
-    range_totals = ranged.groupBy(*range_keys).agg(*(F.sum(each).alias(name) for name, each in weights.items()))
-    across, within = up_to_here(keys, ["_range"]), up_to_here(range_keys, order)
-    earlier = F.struct(*((F.sum(name).over(across) - F.col(name)).alias(name) for name in weights))
-    totals = {name: F.col("_earlier")[name] + F.sum(each).over(within) for name, each in weights.items()}
-    return (
-        ranged.join(range_totals.select(*range_keys, earlier.alias("_earlier")), range_keys)
-        .withColumns(totals)
-        .drop("_range", "_earlier")
-    )
+    ranged = _cut_into_ranges(rows, keys, order)
+    ranges = ranged.groupBy(*keys, "_range").agg(*(F.sum(each).alias(name) for name, each in weights.items()))
+    across, within = up_to_here(keys, ["_range"]), up_to_here([*keys, "_range"], ["_row"])
+    carry = F.struct(*((F.sum(name).over(across) - F.col(name)).alias(name) for name in weights))
+    totals = [(F.col("_carry")[name] + F.sum(each).over(within)).alias(name) for name, each in weights.items()]
+    return _with_carry(ranged, ranges, keys, carry).select(*rows.columns, *totals)
 
 
 def _previous_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    ranged, range_keys = _cut_into_ranges(rows, keys, order), [*keys, "_range"]
-    range_ends = ranged.groupBy(*range_keys).agg(F.max(order[0]).alias("_end"))
-    earlier = F.lag("_end").over(Window.partitionBy(*keys).orderBy("_range"))
-    within = F.lag(order[0]).over(Window.partitionBy(*range_keys).orderBy(*order))
-    return (
-        ranged.join(range_ends.select(*range_keys, earlier.alias("_earlier")), range_keys)
-        .withColumn(name, F.coalesce(within, "_earlier"))
-        .drop("_range", "_earlier")
-    )
+    ranged = _cut_into_ranges(rows, keys, order)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.max(order[0]).alias("_last"))
+    carry = F.lag("_last").over(in_order(keys, ["_range"]))
+    previous = F.coalesce(F.lag(order[0]).over(in_order([*keys, "_range"], ["_row"])), "_carry")
+    return _with_carry(ranged, ranges, keys, carry).select(*rows.columns, previous.alias(name))

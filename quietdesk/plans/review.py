@@ -29,6 +29,19 @@ class Review:
     analysis: Analysis
     recommendations: Recommendations | None
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Everything that the review has to show, by name, in reading order."""
+        tables = {} if self.imported is None else {"import_report": self.imported.report}
+        tables["overview"] = self.analysis.overview()
+        tables["top_accounts"] = self.analysis.top_accounts()
+        tables["top_issue_types"] = self.analysis.top_issue_types()
+        tables["patterns"] = self.analysis.pattern_table().orderBy("rank")
+        if self.recommendations is not None:
+            tables["recommendations"] = self.recommendations.report().orderBy("rank")
+            tables["failures"] = self.recommendations.failures()
+            tables["run_summary"] = self.recommendations.summary()
+        return tables
+
 
 class Desk:
     """The ticket store and the answer cache in one folder. Both come into being when first written."""

@@ -90,10 +90,11 @@ SELECT account, name_key,
 FROM spellings WHERE name_key <> '' QUALIFY count(*) OVER (PARTITION BY name_key) >= 2
 """
 
+# NaN is told by its text because DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out.
 HOURS_LOGGING = f"""
 WITH hours AS (
-    SELECT {CONTACT} AS contact, if(isnan(total_hours), 0, total_hours) AS worked,
-        if(isnan(billed_hours), 0, billed_hours) AS billed
+    SELECT {CONTACT} AS contact, if(total_hours::TEXT LIKE '%nan', 0, total_hours) AS worked,
+        if(billed_hours::TEXT LIKE '%nan', 0, billed_hours) AS billed
     FROM tickets
 )
 SELECT contact, count(*) AS ticket_count, count(*) FILTER (worked > 0) AS logged_count,

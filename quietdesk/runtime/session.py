@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # Joins on hot accounts and patterns count on adaptive execution to split their partitions.
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One review runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -26,3 +29,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list and read many small files in fewer tasks, unless the session says how.
+
+    By default Spark starts a task per listed file, and counts a file as 4 MB when it packs a scan.
+    """
+    tuning = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
+    unset = [key for key in tuning if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, tuning[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which for a scan goes by its files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,26 +11,30 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from quietdesk.functions.text import NULL_TOKENS, strip
 from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.runtime.storage import Location, literal_path
 from quietdesk.schemas import EXPORT_HEADERS, FLAG, INTEGER, RAW_TICKET_SCHEMA, TEXT, TICKET_FIELDS, schema
 
 # How many cells of a record are read at first. The rare wider file is read again with more.
-USUAL_WIDTH = 48
+USUAL_WIDTH = 32
 
 MANIFEST_SCHEMA = schema(source_id=INTEGER, file_name=TEXT, source_path=TEXT)
 
 _ALL_HEADERS = ", ".join(EXPORT_HEADERS)
 _LINE_SCHEMA = schema(
-    schema(source_path=TEXT, row_no=INTEGER, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
+    schema(row_no=INTEGER, source_path=TEXT, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
 )
+_LINE_ARROW_SCHEMA = to_arrow_schema(_LINE_SCHEMA)
 _FIRST_LINE = r"\A\x{FEFF}?[\r\n]*([^\r\n]*)"
 _HEADER_CELL = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 
@@ -104,13 +108,14 @@ def scan_cells(
 
 def read_lines(cells: DataFrame) -> DataFrame:
     """Name the scanned cells, and store the result. Each file's ``row_no`` 0 tells its missing headers."""
-    lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
+    with tuned_for_small_files(cells.sparkSession):
+        lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
     wider = lines.where(F.col("may_be_wider")).select("source_path")
     wider_paths = [row.source_path for row in wider.collect()]
     if not wider_paths:
         return lines
     again = read_lines(scan_cells(cells.sparkSession.read, wider_paths, width=8 * len(cells.columns)))
-    return lines.where(~F.col("may_be_wider").eqNullSafe(True)).unionByName(again)
+    return lines.where(~F.col("may_be_wider")).unionByName(again)
 
 
 def missing_headers(content: Column) -> Column:
@@ -126,42 +131,59 @@ def _name_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A window over the file would do the same, at the price of shuffling every record.
     """
-    current_url, positions, rows_read = None, None, 0
-    for url, cells in _cells_by_file(batches):
-        path = unquote(url)
-        if url != current_url:
-            names = [(column[0].as_py() or "").strip() for column in cells.columns]
-            missing = [header for header in EXPORT_HEADERS if header not in names]
-            positions = None if missing else [names.index(header) for header in EXPORT_HEADERS]
-            may_be_wider = bool(missing) and any(names[len(names) // 2 :])
-            yield _lines(path, range(1), {"missing_headers": [", ".join(missing)], "may_be_wider": [may_be_wider]})
-            current_url, rows_read, cells = url, 0, cells.slice(1)
-        if positions is not None and cells.num_rows:
-            fields = {field: _field(cells.column(index)) for field, index in zip(TICKET_FIELDS, positions)}
-            yield _lines(path, range(rows_read + 1, rows_read + 1 + cells.num_rows), fields)
-            rows_read += cells.num_rows
-
-
-def _cells_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut the batches where the file changes, and drop empty lines that end in CRLF."""
+    file = None
     for batch in batches:
-        batch = batch.filter(pc.not_equal(batch["cell_0"], "\r").fill_null(True))
-        runs = pc.run_end_encode(batch["url"])
-        cells, start = batch.drop_columns("url"), 0
-        for url, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield url, cells.slice(start, end - start)
-            start = end
-
-
-def _field(cells: pa.Array) -> pa.Array:
-    """The cells without the CR that ends a record, and null where they have no value."""
-    text = pc.utf8_rtrim(cells, "\r")
-    return pc.if_else(pc.is_in(text, pa.array(["", *NULL_TOKENS], text.type)), None, text)
-
-
-def _lines(path: str, row_numbers: range, values: dict) -> pa.RecordBatch:
-    count = len(row_numbers)
-    blank = dict.fromkeys(_LINE_SCHEMA.names, pa.nulls(count, pa.string()))
-    blank["may_be_wider"] = pa.nulls(count, pa.bool_())
-    place = {"source_path": pa.repeat(path, count), "row_no": pa.array(row_numbers, pa.int64())}
-    return pa.record_batch(blank | place | values)
+        lines = []
+        for url, cells in _cells_by_file(batch):
+            if file is None or file.url != url:
+                file = _OpenFile(url, header=cells)
+                lines.append(file.header_line())
+                cells = cells.slice(1)
+            if not file.missing:
+                lines.append(file.record_lines(cells))
+        if lines:
+            yield _with_nulls(pa.concat_batches(lines))
+
+
+class _OpenFile:
+    """The file that a task is in the middle of."""
+
+    def __init__(self, url: str, header: pa.RecordBatch) -> None:
+        self.url = url
+        self.names = [(cells[0].as_py() or "").strip() for cells in header.columns]
+        self.missing = [name for name in EXPORT_HEADERS if name not in self.names]
+        self.next_row = 0
+
+    def header_line(self) -> pa.RecordBatch:
+        may_be_wider = bool(self.missing) and any(self.names[len(self.names) // 2 :])
+        return self._lines([pa.nulls(1, pa.string())] * len(TICKET_FIELDS), may_be_wider)
+
+    def record_lines(self, cells: pa.RecordBatch) -> pa.RecordBatch:
+        return self._lines([cells.column(self.names.index(name)) for name in EXPORT_HEADERS])
+
+    def _lines(self, fields: list[pa.Array], may_be_wider: bool = False) -> pa.RecordBatch:
+        count = len(fields[0])
+        self.next_row += count
+        of_file = [unquote(self.url), ", ".join(self.missing), may_be_wider]
+        columns = [np.arange(self.next_row - count, self.next_row), *([value] * count for value in of_file)]
+        return pa.record_batch(columns + fields, _LINE_ARROW_SCHEMA)
+
+
+def _cells_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut the batch where the file changes, and drop empty lines that end in CRLF."""
+    batch = batch.filter(pc.not_equal(batch["cell_0"], "\r").fill_null(True))
+    runs = pc.run_end_encode(batch["url"])
+    cells, start = batch.drop_columns("url"), 0
+    for url, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+        yield url, cells.slice(start, end - start)
+        start = end
+
+
+def _with_nulls(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """Take off the CR that ends a record, and turn fields without a value into nulls."""
+    no_values = pa.array(["", *NULL_TOKENS])
+    for field in TICKET_FIELDS:
+        text = pc.utf8_rtrim(lines[field], "\r")
+        value = pc.if_else(pc.is_in(text, no_values), None, text)
+        lines = lines.set_column(lines.schema.get_field_index(field), field, value)
+    return lines

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quietdesk.runtime.scratch import scratch_scope
+from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.sources.tables import KeyedTable
 
 
@@ -35,9 +36,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what has arrived, and return."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """``start`` the job and wait for it to end."""
+        with tuned_for_small_files(self.spark):
+            self.start(stream, interval).awaitTermination()
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose changed rows go to ``write_batch``."""

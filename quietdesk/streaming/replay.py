@@ -43,7 +43,7 @@ def replay_rows(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
     stream = reader.parquet(literal_path(inbox.uri))
     for number in sorted(int(name.partition("=")[2]) for name in waiting.names() if "=" in name):
         (waiting / f"delivery={number}").move_to(inbox / str(number))
-        job.catch_up(stream)
+        job.run(stream)
     return job.read()
 
 
@@ -55,5 +55,5 @@ def replay_exports(job: ExportImporter, archive: DataFrame, deliveries: int = DE
     delivery = in_order_of("file_id", archive, deliveries)
     for number in range(deliveries):
         unpack_archive(archive.where(delivery == number), inbox.uri)
-        job.catch_up(stream)
+        job.run(stream)
     return job.read()
