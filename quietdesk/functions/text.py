@@ -42,7 +42,9 @@ def strip(text: Column) -> Column:
 
 def is_missing(text: Column) -> Column:
     """Whether an exported field is null, empty or exactly a null token."""
-    return text.isNull() | text.isin("", *NULL_TOKENS)
+    # One literal instead of one per token, each of which would cost several calls to the JVM.
+    no_values = F.split(F.lit(",".join(["", *NULL_TOKENS])), ",")
+    return text.isNull() | F.array_contains(no_values, text)
 
 
 def fill_missing(text: Column, default: str | None) -> Column:

@@ -7,8 +7,6 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROSECOND = timedelta(microseconds=1)
-
 _YEAR = r"(?!0000)\d{4}"
 _MINUTES = r":[0-5]\d(:[0-5]\d)?"
 _ISO = rf"\A{_YEAR}-\d\d-\d\d([ T]\d\d{_MINUTES})?\z"

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import words
 from quietdesk.operators.costly import use_all_cores
-from quietdesk.operators.skew import attach, top_per_group
+from quietdesk.operators.skew import attach, listed_by, top_per_group
 from quietdesk.runtime.scratch import checkpoint
 
 _VOCABULARY_SIZE = 4096
@@ -21,7 +20,8 @@ _WORDS_PER_TOPIC = 5
 def ticket_topics(tickets: DataFrame, topics: int = 20, seed: int = 0) -> DataFrame:
     """Give each ticket a ``topic`` from 1 and that topic's ``topic_words``; null if it has no words.
 
-    Topics are k-means clusters of weighted word vectors, so equal texts share a topic.
+    Topics are k-means clusters of weighted word vectors, so equal texts share a topic. Vectors are
+    compared by angle: by distance, short texts would mostly fall to one centre near the origin.
     """
     title, description = words(F.col("title")), words(F.col("description"))
     worded = checkpoint(
@@ -36,8 +36,9 @@ def ticket_topics(tickets: DataFrame, topics: int = 20, seed: int = 0) -> DataFr
     weights = checkpoint(_word_weights(worded))
     vocabulary = weights.orderBy(F.desc(F.col("weight") * F.col("tickets")), "word").take(_VOCABULARY_SIZE)
     if vocabulary:
-        vectors = _vectorizer({row.word: row.weight for row in vocabulary}).transform(worded)
-        clustered = KMeans(k=topics, seed=seed, maxIter=10).fit(vectors.where(has_words)).transform(vectors)
+        vectors = checkpoint(_with_features(worded, {row.word: row.weight for row in vocabulary}))
+        clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=10)
+        clustered = clustering.fit(vectors.where(has_words)).transform(vectors)
     else:
         clustered = worded.withColumn("prediction", F.lit(0))
     assigned = clustered.withColumn("topic", F.when(has_words, F.col("prediction") + 1).cast("long"))
@@ -60,21 +61,19 @@ def _word_weights(worded: DataFrame) -> DataFrame:
     return counts.select("word", "tickets", (rarity * echo_rate).alias("weight"))
 
 
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"
-            ),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
+def _with_features(worded: DataFrame, weights: dict[str, float]) -> DataFrame:
+    # Every text gets the empty word, faintly, so that one without any known word has a direction too.
+    weights = weights | {"": min(weights.values()) / 100}
+    terms = worded.withColumn("terms", F.array_append("words", ""))
+    counting = CountVectorizerModel.from_vocabulary(list(weights), inputCol="terms", outputCol="present")
+    weighing = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"
     )
+    return weighing.transform(counting.transform(terms)).drop("terms", "present", "echoed")
 
 
 def _topic_words(assigned: DataFrame, weights: DataFrame) -> DataFrame:
     uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     telling_first = [F.desc(F.col("count") * F.col("weight")), "word"]
     best = top_per_group(attach(uses, weights, ["word"]), ["topic"], telling_first, _WORDS_PER_TOPIC, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
+    return best.groupBy("topic").agg(F.array_join(listed_by("place", "word"), " ").alias("topic_words"))

@@ -38,6 +38,9 @@ class Reply(NamedTuple):
     status: int = 200
 
 
+Complete = Callable[[Request], Reply]
+
+
 @dataclass(frozen=True)
 class Model:
     """A named completion function. The name is part of every cache key.
@@ -48,23 +51,28 @@ class Model:
     """
 
     name: str
-    complete: Callable[[Request], Reply]
+    complete: Complete
     add_context: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press a model. The wait between tries starts at ``backoff_seconds`` and doubles."""
+    """How hard to press a model.
+
+    The wait between tries starts at ``backoff_seconds`` and doubles. Results are saved after about
+    ``requests_per_task`` requests of each task, which bounds what a lost executor makes anyone pay twice.
+    """
 
     concurrency: int = 5
     max_tries: int = 3
     backoff_seconds: float = 1.0
     temperature: float = 0.2
     max_tokens: int = 2048
+    requests_per_task: int = 1000
 
     def __post_init__(self) -> None:
-        if self.concurrency < 1 or self.max_tries < 1:
-            raise ValueError("concurrency and max_tries must be at least 1")
+        if min(self.concurrency, self.max_tries, self.requests_per_task) < 1:
+            raise ValueError("concurrency, max_tries and requests_per_task must be at least 1")
 
 
 DEFAULT_POLICY = CallPolicy()

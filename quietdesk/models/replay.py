@@ -21,11 +21,11 @@ from quietdesk.models.base import (
     Request,
 )
 from quietdesk.operators.answers import parse_replies, read_answers
-from quietdesk.operators.skew import first_per_group
+from quietdesk.operators.skew import first_per_group, narrow
 from quietdesk.schemas import PATTERN_KEY
 
-# A log answers at once, so there is nothing to wait for between tries.
-REPLAY_POLICY = CallPolicy(backoff_seconds=0.0)
+# A log answers at once and for free, so there is nothing to wait for and little to lose.
+REPLAY_POLICY = CallPolicy(backoff_seconds=0.0, requests_per_task=200_000)
 
 _NOT_FOUND = 404
 _SCRIPT = ("statuses", "reply", "repair_reply")
@@ -41,8 +41,12 @@ def replay_model(name: str, log: DataFrame, keys: Sequence[str] = PATTERN_KEY) -
 
     The log is joined to the requests, so it can be of any size. Unlogged requests are refused.
     """
-    scripts = latest_requests(log, keys).select(*keys, F.struct(*_SCRIPT).alias("context"))
-    return Model(name, _play, lambda requests: requests.join(scripts, list(keys), "left"))
+
+    def add_script(requests: DataFrame) -> DataFrame:
+        latest = latest_requests(narrow(log, requests, keys), keys)
+        return requests.join(latest.select(*keys, F.struct(*_SCRIPT).alias("context")), list(keys), "left")
+
+    return Model(name, _play, add_script)
 
 
 def logged_answers(log: DataFrame, policy: CallPolicy = REPLAY_POLICY) -> DataFrame:

@@ -12,7 +12,7 @@ from quietdesk.functions.numbers import wide
 from quietdesk.operators.answers import consult_cache, read_answers, reusable_answers
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.members import sorted_number_pages
-from quietdesk.operators.patterns import all_pattern_sizes, memberships
+from quietdesk.operators.patterns import memberships
 from quietdesk.operators.skew import Groups, attach, first_per_group
 from quietdesk.periods import ReviewWindow
 from quietdesk.runtime.scratch import checkpoint, materialize
@@ -35,7 +35,7 @@ def audit_cache(cache: DataFrame, tickets: DataFrame, window: ReviewWindow) -> D
     model_batches = list(_model_names(cache))
     current = []
     for reach, reviewed in {"window": window.select(tickets), "all_time": tickets}.items():
-        pages = sorted_number_pages(reviewed, all_pattern_sizes(reviewed))
+        pages = sorted_number_pages(reviewed)
         for names in model_batches:
             keys = fingerprints(pages, F.explode(F.lit(names).cast("array<string>")))
             current.append(keys.select("cache_key", "model", F.lit(reach == "window").alias("in_window")))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import parse_number
 from quietdesk.functions.text import fill_missing, strip
 from quietdesk.functions.times import parse_wall_clock
-from quietdesk.operators.skew import first_per_group
+from quietdesk.operators.skew import first_per_group, narrow
+from quietdesk.runtime.scratch import materialize
 
 # What stands in for each missing text field. These fields are stripped afterwards.
 TEXT_DEFAULTS = {
@@ -88,3 +89,13 @@ def first_versions(tickets: DataFrame, order: Sequence[str]) -> DataFrame:
 def last_versions(tickets: DataFrame, order: Sequence[str]) -> DataFrame:
     """The whole last row of every ticket number, even where its values are emptier."""
     return first_per_group(tickets, ["ticket_number"], [F.desc_nulls_first(column) for column in order])
+
+
+def new_tickets(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first version of every ``offered`` ticket whose number isn't ``stored``.
+
+    The stored numbers are first narrowed to those offered, so a small import never shuffles the store.
+    """
+    numbers = materialize(offered.select("ticket_number"), "offered-numbers")
+    known = narrow(stored.select("ticket_number"), numbers, ["ticket_number"])
+    return first_versions(offered, order).join(known, "ticket_number", "left_anti")

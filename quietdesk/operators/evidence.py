@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import strip
 from quietdesk.operators.members import member_order, members_of
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
-from quietdesk.operators.skew import top_per_group
+from quietdesk.operators.skew import listed_by, top_per_group, whole_group
 from quietdesk.schemas import PATTERN_KEY
 
 # Tickets per sample, and characters of a description in an evidence line and in a short description.
@@ -39,7 +39,7 @@ def representative_sample(tickets: DataFrame, size: int = SAMPLE_SIZE) -> DataFr
     members = memberships(_with_lengths(tickets), *_SAMPLING_COLUMNS)
     sample = _sample(members, max(size, MIN_SIGNIFICANT_TICKETS))
     # The sample shows whether its pattern is significant, which saves counting the members.
-    sampled = F.count("*").over(Window.partitionBy(*PATTERN_KEY))
+    sampled = F.count("*").over(whole_group(PATTERN_KEY))
     return (
         sample.withColumn("sampled", sampled)
         .where((F.col("sampled") >= MIN_SIGNIFICANT_TICKETS) & (F.col("position") <= size))
@@ -51,7 +51,7 @@ def evidence(tickets: DataFrame, patterns: DataFrame, size: int = SAMPLE_SIZE) -
     """For each of ``patterns``, its ``sample_size`` and the sample's lines as one ``evidence`` text."""
     rendered = _with_lengths(tickets).withColumn("line", evidence_line())
     sample = _sample(members_of(rendered, patterns, *_SAMPLING_COLUMNS, "line"), size)
-    lines = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    lines = listed_by("position", "line")
     return sample.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("sample_size"), F.array_join(lines, "\n").alias("evidence")
     )

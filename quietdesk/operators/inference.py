@@ -6,8 +6,9 @@ an executor later, makes no further call. Only a task that dies midway repeats i
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -20,12 +21,14 @@ from quietdesk.models.base import (
     SUCCESS_STATUSES,
     TRANSIENT_STATUSES,
     CallPolicy,
+    Complete,
     Model,
-    Reply,
     Request,
 )
 from quietdesk.operators.answers import parse_replies
-from quietdesk.runtime.scratch import checkpoint
+from quietdesk.operators.skew import Step
+from quietdesk.runtime.scratch import ScratchFolder, checkpoint, materialize
+from quietdesk.runtime.storage import literal_path
 from quietdesk.schemas import INTEGER, TEXT, schema
 
 # What precedes an unreadable reply when it is sent back.
@@ -51,7 +54,7 @@ def complete_prompts(
     The prompt is replaced by ``attempts``, ``response``, ``error`` and ``outcome``, which is ``ok``,
     ``bad_shape`` (a success without text), ``refused`` (not worth another try) or ``exhausted``.
     """
-    return _call_all(_with_context(requests, model), model.complete, policy, system).drop("context")
+    return _in_waves(requests, model, policy, lambda wave: checkpoint(_call_all(wave, model.complete, policy, system)))
 
 
 def ask_for_json(
@@ -63,23 +66,44 @@ def ask_for_json(
     ``parsed``, ``repaired``, ``unrepaired`` or ``call_failed``. Repairs are asked for at temperature 0
     and without the system message.
     """
-    kept = [column for column in requests.columns if column != "prompt"]
+    return _in_waves(requests, model, policy, lambda wave: _call_and_repair(wave, model.complete, policy, system))
+
+
+def _in_waves(requests: DataFrame, model: Model, policy: CallPolicy, ask: Step) -> DataFrame:
+    """Apply ``ask`` to the requests and their ``context``, in portions that keep each task's share bounded."""
+    requests = materialize(requests, "requests")
+    waves = math.ceil(requests.count() / (policy.concurrency * policy.requests_per_task))
+    if model.add_context is None:
+        requests = requests.withColumn("context", F.lit(None).cast("string"))
+    else:
+        requests = model.add_context(requests)
+    if waves <= 1:
+        return ask(requests).drop("context")
+
+    spark = requests.sparkSession
+    waiting, done = ScratchFolder(spark, "waves"), ScratchFolder(spark, "replies")
+    wave = F.pmod(F.xxhash64("request_id"), F.lit(waves))
+    requests.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(waiting.uri)
+    for folder in waiting.partitions().values():
+        replies = ask(spark.read.schema(requests.schema).parquet(literal_path(folder.uri))).drop("context")
+        replies.write.mode("append").parquet(done.uri)
+    return spark.read.parquet(literal_path(done.uri))
+
+
+def _call_and_repair(requests: DataFrame, complete: Complete, policy: CallPolicy, system: str | None) -> DataFrame:
+    kept = requests.drop("prompt").columns
     is_valid, json_text, response = F.col("is_valid"), F.col("json_text"), F.col("response")
 
-    first = parse_replies(_call_all(_with_context(requests, model), model.complete, policy, system), response)
+    first = checkpoint(parse_replies(_call_all(requests, complete, policy, system), response))
     needs_repair = response.isNotNull() & ~is_valid
     settled = first.where(~needs_repair).withColumns(
-        {
-            "outcome": F.when(is_valid, "parsed").otherwise("call_failed"),
-            "repair_prompt": F.lit(None).cast("string"),
-        }
+        {"outcome": F.when(is_valid, "parsed").otherwise("call_failed"), "repair_prompt": F.lit(None).cast("string")}
     )
 
     prompt = F.concat(F.lit(REPAIR_INSTRUCTION), json_text)
-    repairs = first.where(needs_repair).select(*kept, "context", prompt.alias("repair_prompt"))
-    repairs = repairs.withColumn("prompt", F.col("repair_prompt"))
-    second = _call_all(repairs, model.complete, replace(policy, temperature=0.0), None, is_repair=True)
-    repaired = parse_replies(second, response).withColumns(
+    repairs = first.where(needs_repair).select(*kept, prompt.alias("prompt"), prompt.alias("repair_prompt"))
+    second = _call_all(repairs, complete, replace(policy, temperature=0.0), system=None, is_repair=True)
+    repaired = checkpoint(parse_replies(second, response)).withColumns(
         {
             "outcome": F.when(is_valid, "repaired").otherwise("unrepaired"),
             "error": F.when(~is_valid, F.concat_ws(": ", F.lit("no JSON object after a repair"), "error")),
@@ -90,20 +114,13 @@ def ask_for_json(
     return settled.select(*result).unionByName(repaired.select(*result))
 
 
-def _with_context(requests: DataFrame, model: Model) -> DataFrame:
-    if model.add_context is None:
-        return requests.withColumn("context", F.lit(None).cast("string"))
-    return model.add_context(requests)
-
-
 def _call_all(
-    requests: DataFrame,
-    complete: Callable[[Request], Reply],
-    policy: CallPolicy,
-    system: str | None,
-    is_repair: bool = False,
+    requests: DataFrame, complete: Complete, policy: CallPolicy, system: str | None, is_repair: bool = False
 ) -> DataFrame:
-    """Each task makes one call at a time, so the number of partitions bounds the calls in flight."""
+    """A plan that makes the calls whenever it is run, and so has to be checkpointed.
+
+    Each task makes one call at a time, so the number of partitions bounds the calls in flight.
+    """
     blank = Request(None, "", system, policy.temperature, policy.max_tokens, is_repair)
 
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +131,10 @@ def _call_all(
 
     kept = requests.drop("prompt").schema
     called = requests.repartition(policy.concurrency).mapInArrow(call_batches, schema(kept, call=_CALL_SCHEMA))
-    return checkpoint(called.select(*kept.names, "call.*"))
+    return called.select(*kept.names, "call.*")
 
 
-def _call_with_retries(complete: Callable[[Request], Reply], request: Request, policy: CallPolicy) -> _Call:
+def _call_with_retries(complete: Complete, request: Request, policy: CallPolicy) -> _Call:
     for attempt in range(1, policy.max_tries + 1):
         if attempt > 1:
             time.sleep(policy.backoff_seconds * 2 ** (attempt - 2))
@@ -127,7 +144,7 @@ def _call_with_retries(complete: Callable[[Request], Reply], request: Request, p
     return call
 
 
-def _call_once(complete: Callable[[Request], Reply], request: Request) -> _Call:
+def _call_once(complete: Complete, request: Request) -> _Call:
     """How the request ends if this try is its last."""
     try:
         text, status = complete(request)

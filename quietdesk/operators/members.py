@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.operators.patterns import memberships
-from quietdesk.operators.skew import Groups, attach, top_per_group
+from quietdesk.operators.patterns import is_pattern, memberships
+from quietdesk.operators.skew import Groups, attach, listed_by, top_per_group, whole_group
+from quietdesk.runtime.scratch import checkpoint
 from quietdesk.schemas import PATTERN_KEY, RECURRING_ISSUE
 
 
@@ -20,50 +23,56 @@ def members_of(tickets: DataFrame, patterns: DataFrame, *columns: str) -> DataFr
     return attach(memberships(tickets, *columns), patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi")
 
 
-def by_pattern(rows: DataFrame, patterns: DataFrame) -> Groups:
-    """Group ``rows`` by pattern, telling the hot ones by the ``ticket_count`` that ``patterns`` has."""
-    return Groups.of(rows, PATTERN_KEY, patterns.withColumnRenamed("ticket_count", "size"))
+def numbered_members(tickets: DataFrame, *columns: str) -> DataFrame:
+    """All tickets of every pattern, with ``columns`` and their ``position`` in time order."""
+    groups = Groups.of(memberships(tickets, "ticket_number", "created", *columns), PATTERN_KEY)
+    return _patterns_only(groups, F.count("*").over(whole_group(PATTERN_KEY))).numbered(member_order(), "position")
+
+
+def label_counts(members: DataFrame) -> DataFrame:
+    """Count each group's tickets by ``label``: the sub-issue within a recurring issue, else the issue."""
+    within_issue = F.col("pattern_type") == RECURRING_ISSUE
+    label = F.when(within_issue, F.col("sub_issue_type")).otherwise(F.col("issue_type"))
+    return members.groupBy(*PATTERN_KEY, label.alias("label")).agg(F.count("*").alias("label_count"))
 
 
-def numbered_members(tickets: DataFrame, patterns: DataFrame, *columns: str) -> DataFrame:
-    """All tickets of every pattern, with their ``position`` in time order."""
-    members = members_of(tickets, patterns, "ticket_number", "created", *columns)
-    return by_pattern(members, patterns).numbered(member_order(), "position")
+def breakdown(tickets: DataFrame) -> DataFrame:
+    """What every pattern consists of: its ``label_counts`` with their ``position``, largest first."""
+    counts = checkpoint(label_counts(memberships(tickets, "issue_type", "sub_issue_type")))
+    patterns = _patterns_only(Groups.of(counts, PATTERN_KEY), F.sum("label_count").over(whole_group(PATTERN_KEY)))
+    return patterns.numbered([F.desc("label_count"), "label"], "position")
 
 
-def sorted_number_pages(tickets: DataFrame, patterns: DataFrame) -> Groups:
-    """Every pattern's sorted ``ticket_numbers``, in pages of bounded length."""
-    members = members_of(tickets, patterns, "ticket_number")
-    return by_pattern(members, patterns).paginate(["ticket_number"], "ticket_numbers")
+def sorted_number_pages(tickets: DataFrame, patterns: DataFrame | None = None) -> Groups:
+    """The sorted ``ticket_numbers`` of ``patterns``, or of all patterns, in pages of bounded length."""
+    if patterns is not None:
+        return _grouped_members(tickets, patterns).paginate(["ticket_number"], "ticket_numbers")
+    groups = Groups.of(memberships(tickets, "ticket_number"), PATTERN_KEY)
+    return _patterns_only(groups.paginate(["ticket_number"], "ticket_numbers"), F.array_size("ticket_numbers"))
 
 
 def all_ticket_numbers(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every pattern's ``ticket_numbers`` in time order, as one array.
+    """The ``ticket_numbers`` of each of ``patterns`` in time order, as one array.
 
-    The array is as long as the pattern is large; ``numbered_members`` gives the same as rows.
+    The array is as long as the pattern is large; ``members_of`` gives the same as rows.
     """
-    members = members_of(tickets, patterns, "ticket_number", "created")
-    pages = by_pattern(members, patterns).paginate(["created", "ticket_number"], "ticket_numbers")
+    pages = _grouped_members(tickets, patterns, "created").paginate(["created", "ticket_number"], "ticket_numbers")
     return pages.join_pages("ticket_numbers")
 
 
 def first_ticket_numbers(tickets: DataFrame, patterns: DataFrame, count: int) -> DataFrame:
-    """The ``ticket_numbers`` of every pattern's ``count`` oldest tickets."""
+    """The ``ticket_numbers`` of the ``count`` oldest tickets of each of ``patterns``."""
     members = members_of(tickets, patterns, "ticket_number", "created")
     oldest = top_per_group(members, PATTERN_KEY, member_order(), count, "position")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ticket_number")))["ticket_number"]
-    return oldest.groupBy(*PATTERN_KEY).agg(in_order.alias("ticket_numbers"))
+    return oldest.groupBy(*PATTERN_KEY).agg(listed_by("position", "ticket_number").alias("ticket_numbers"))
 
 
-def label_counts(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Count each pattern's tickets by ``label``: the sub-issue within a recurring issue, else the issue."""
-    within_issue = F.col("pattern_type") == RECURRING_ISSUE
-    label = F.when(within_issue, F.col("sub_issue_type")).otherwise(F.col("issue_type"))
-    members = members_of(tickets, patterns, "issue_type", "sub_issue_type")
-    return members.groupBy(*PATTERN_KEY, label.alias("label")).agg(F.count("*").alias("label_count"))
+def _grouped_members(tickets: DataFrame, patterns: DataFrame, *columns: str) -> Groups:
+    members = members_of(tickets, patterns, "ticket_number", *columns)
+    return Groups.of(members, PATTERN_KEY, sizes=patterns.withColumnRenamed("ticket_count", "size"))
 
 
-def breakdown(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """What each pattern consists of: its ``label_counts`` with their ``position``, largest first."""
-    counts = label_counts(tickets, patterns)
-    return by_pattern(counts, patterns).numbered([F.desc("label_count"), "label"], "position")
+def _patterns_only(groups: Groups, ticket_count: Column) -> Groups:
+    """Drop the groups that are too small to be patterns, which no hot group is."""
+    counted = groups.ordinary.withColumn("ticket_count", ticket_count)
+    return replace(groups, ordinary=counted.where(is_pattern()).drop("ticket_count"))

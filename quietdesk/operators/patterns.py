@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import round_exactly
 from quietdesk.functions.text import primary_contact
 from quietdesk.functions.times import elapsed
-from quietdesk.operators.skew import attach, rank, top_per_group
+from quietdesk.operators.skew import attach, narrow, rank, top_per_group
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import (
     MULTIPLE_ISSUES,
@@ -85,11 +85,6 @@ def group_sizes(tickets: DataFrame, types: Sequence[str] = PATTERN_TYPES) -> Dat
     return memberships(tickets, types=types).groupBy(*PATTERN_KEY).agg(F.count("*").alias("ticket_count"))
 
 
-def all_pattern_sizes(tickets: DataFrame) -> DataFrame:
-    """The key and ``ticket_count`` of every pattern, computed once for the joins that follow."""
-    return materialize(group_sizes(tickets).where(is_pattern()), "pattern-sizes")
-
-
 def significant_patterns(tickets: DataFrame) -> DataFrame:
     """The key and ``ticket_count`` of every significant pattern, computed once for the joins that follow."""
     return materialize(group_sizes(tickets).where(is_significant()), "pattern-sizes")
@@ -153,7 +148,7 @@ def leading_patterns(tickets: DataFrame, top: int | None = DEFAULT_TOP) -> DataF
     if top is None:
         return rank(detect_patterns(tickets), pattern_order())
     contenders = _contenders(tickets, top)
-    stats = cluster_stats(attach(tickets, contenders, ["account"], "left_semi"))
+    stats = cluster_stats(narrow(tickets, contenders, ["account"]))
     return rank(with_noise_ratio(stats, contenders), pattern_order(), top)
 
 

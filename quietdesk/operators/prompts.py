@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import percent_text, rate_text
 from quietdesk.operators.evidence import SAMPLE_SIZE, evidence
 from quietdesk.operators.history import attach_history
-from quietdesk.operators.members import label_counts
+from quietdesk.operators.members import label_counts, members_of
+from quietdesk.operators.skew import narrow
 from quietdesk.periods import ReviewWindow
 from quietdesk.schemas import PATTERN_KEY, REPEAT_CONTACT, SAME_DAY_BURST
 
@@ -55,8 +56,7 @@ def build_prompts(
     reviewed = window.select(tickets)
     facts, fact_lines = patterns, _score_lines()
     if not window.is_all_time:
-        of_these_accounts = tickets.join(patterns.select("account").distinct(), "account", "left_semi")
-        facts = attach_history(facts, of_these_accounts, window)
+        facts = attach_history(facts, narrow(tickets, patterns, ["account"]), window)
         fact_lines += _history_lines()
     facts = facts.join(_breakdowns(reviewed, patterns), list(PATTERN_KEY))
     facts = facts.join(evidence(reviewed, patterns, template.sample_size), list(PATTERN_KEY))
@@ -68,7 +68,8 @@ def build_prompts(
 def _breakdowns(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
     largest_first = F.sort_array(F.collect_list(F.struct(-F.col("label_count"), "label", "label_count")))
     counts = F.map_from_arrays(largest_first["label"], largest_first["label_count"])
-    return label_counts(tickets, patterns).groupBy(*PATTERN_KEY).agg(F.to_json(counts).alias("breakdown"))
+    labels = label_counts(members_of(tickets, patterns, "issue_type", "sub_issue_type"))
+    return labels.groupBy(*PATTERN_KEY).agg(F.to_json(counts).alias("breakdown"))
 
 
 def _line(caption: str, value: Column) -> Column:

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quietdesk.runtime.scratch import checkpoint, materialize
+from quietdesk.runtime.session import estimated_bytes
 
 MAX_GROUP_ROWS_SETTING = "spark.quietdesk.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -24,7 +26,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    if limit < 2:
+        raise ValueError(f"{MAX_GROUP_ROWS_SETTING} must be at least 2")
+    return limit
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,14 +44,23 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.select(*dict.fromkeys(rows.columns + joined.columns[1:]))
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the ``rows`` whose keys ``wanted`` lacks if that is cheap, and else none: it only saves work.
+
+    It is cheap if ``wanted`` is small enough to broadcast. Materialize it, so that its size is known.
+    """
+    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` that may be far larger than ``rows``; both are unique by ``keys``.
 
-    A left join cannot broadcast its left side. Narrowing the table by a semi join first can, so a
-    few rows never cost a shuffle of the whole table. ``rows`` is read twice: materialize it.
+    A left join cannot broadcast its left side, so the table is narrowed first: a few materialized
+    ``rows`` never cost a shuffle of the whole table.
     """
-    wanted = table.join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(wanted, list(keys), "left")
+    return rows.join(narrow(table, rows, keys), list(keys), "left")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
@@ -152,17 +166,25 @@ class Groups:
 
     def join_pages(self, name: str) -> DataFrame:
         """Undo ``paginate``, for outputs that ask for a whole list in one value."""
-        all_pages = F.sort_array(F.collect_list(F.struct("page", name)))[name]
         return self.apply(
             lambda pages: pages.select(*self.keys, name),
-            lambda pages: pages.groupBy(*self.keys).agg(F.flatten(all_pages).alias(name)),
+            lambda pages: pages.groupBy(*self.keys).agg(F.flatten(listed_by("page", name)).alias(name)),
         ).union()
 
 
-def in_order(keys: Sequence[str], order: Order) -> WindowSpec:
+def listed_by(place: str, value: str) -> Column:
+    """Aggregate ``value`` into an array in order of ``place``, for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+
+
+def whole_group(keys: Sequence[str]) -> WindowSpec:
     """A plain window, for groups of bounded size."""
     # Spark sorts on a prefix of the first key, which a pattern's type would waste.
-    return Window.partitionBy(*sorted(keys, key=lambda key: key == "pattern_type")).orderBy(*order)
+    return Window.partitionBy(*sorted(keys, key=lambda key: key == "pattern_type"))
+
+
+def in_order(keys: Sequence[str], order: Order) -> WindowSpec:
+    return whole_group(keys).orderBy(*order)
 
 
 def up_to_here(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -31,6 +31,14 @@ class ImportResult:
     report: DataFrame
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    """The merged ``tickets``, and for each of the ``files`` whether it was accepted or which headers it lacks."""
+
+    tickets: DataFrame
+    files: DataFrame
+
+
 def import_exports(
     store: TicketStore, files: ExportFiles | Sequence[str], noise: NoiseRule = MAIL_AND_PHISHING
 ) -> ImportResult:
@@ -60,19 +68,16 @@ def import_staged_rows(store: TicketStore, rows: DataFrame, noise: NoiseRule = M
 
 def merge_exports(
     spark: SparkSession, files: ExportFiles | Sequence[str], noise: NoiseRule = MAIL_AND_PHISHING
-) -> DataFrame:
-    """The cleaned tickets of overlapping exports. Unlike in the store, the last version wins."""
-    return last_versions(storable(clean(_read(spark, files).records), noise), SOURCE_ORDER)
-
-
-def log_rejected_files(exports: Exports) -> None:
-    rejected = exports.files.where(~F.col("accepted")).select("file_name", "missing_headers")
-    log_problems(log, rejected, "passed over %r, which lacks the headers %s")
+) -> MergeResult:
+    """Clean overlapping exports into one table. Unlike in the store, a ticket's last version wins."""
+    exports = _read(spark, files)
+    return MergeResult(last_versions(storable(clean(exports.records), noise), SOURCE_ORDER), exports.files)
 
 
 def _read(spark: SparkSession, files: ExportFiles | Sequence[str]) -> Exports:
     exports = read_exports(files if isinstance(files, ExportFiles) else ExportFiles.at(spark, files))
-    log_rejected_files(exports)
+    rejected = exports.files.where(~F.col("accepted")).select("file_name", "missing_headers")
+    log_problems(log, rejected, "passed over %r, which lacks the headers %s")
     return exports
 
 

@@ -10,7 +10,8 @@ from quietdesk.operators import cache_checks, lifecycle, overlap
 from quietdesk.operators.answers import HIT, converts, read_answers
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.members import sorted_number_pages
-from quietdesk.operators.patterns import all_pattern_sizes, significant_patterns
+from quietdesk.operators.patterns import significant_patterns
+from quietdesk.operators.skew import look_up
 from quietdesk.queries.snapshot import AS_OF, LAST_30_DAYS, MODEL_IN_USE, Snapshot
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import PATTERN_KEY
@@ -37,7 +38,7 @@ def cache_clear(spark: SparkSession, folder: str) -> DataFrame:
 def pattern_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """The cache key that every pattern of the last 30 days would have under the next model."""
     tickets = Snapshot(spark, folder).recent_tickets()
-    return fingerprints(sorted_number_pages(tickets, all_pattern_sizes(tickets)), NEXT_MODEL).drop("model")
+    return fingerprints(sorted_number_pages(tickets), NEXT_MODEL).drop("model")
 
 
 def cache_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,11 +54,12 @@ def cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     pages = sorted_number_pages(tickets, significant_patterns(tickets))
     requests = latest_requests(snapshot.replies_of_model()).drop("model")
-    fresh = logged_answers(fingerprints(pages, MODEL_IN_USE).join(requests, list(PATTERN_KEY))).where(converts())
-    fresh = materialize(fresh.select(*PATTERN_KEY, "cache_key", "model", F.col("json_text").alias("result_json")), "fresh")
+    answered = logged_answers(fingerprints(pages, MODEL_IN_USE).join(requests, list(PATTERN_KEY))).where(converts())
+    fresh = answered.select(*PATTERN_KEY, "cache_key", "model", F.col("json_text").alias("result_json"))
+    fresh = materialize(fresh, "fresh-answers")
     cache.upsert(fresh, pages)
 
-    written = fresh.join(held_before, "cache_key", "left")
+    written = look_up(fresh, held_before, ["cache_key"])
     changes = written.select("cache_key", F.when(F.col("was_held"), "replaced").otherwise("inserted").alias("change"))
     entries = read_answers(cache.entries(), F.col("result_json"))
     return entries.join(changes, "cache_key", "left").select(

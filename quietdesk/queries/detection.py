@@ -93,15 +93,14 @@ def pattern_members(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets behind every pattern of the last 30 days, in time order."""
     tickets = Snapshot(spark, folder).recent_tickets()
     texts, categories = ("title", "description", "resources"), ("issue_type", "sub_issue_type")
-    numbered = members.numbered_members(tickets, patterns.all_pattern_sizes(tickets), *texts, *categories)
+    numbered = members.numbered_members(tickets, *texts, *categories)
     listed = numbered.select(*PATTERN_KEY, "ticket_number", "position", *texts, "created", *categories)
     return listed.withColumnRenamed("issue_type", "ticket_issue_type")
 
 
 def pattern_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """What every pattern of the last 30 days consists of, largest part first."""
-    tickets = Snapshot(spark, folder).recent_tickets()
-    return members.breakdown(tickets, patterns.all_pattern_sizes(tickets))
+    return members.breakdown(Snapshot(spark, folder).recent_tickets())
 
 
 def history_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from quietdesk.plans.review import Desk
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.schemas import TICKET_FIELDS
 from quietdesk.sources.csv_exports import missing_headers, read_exports
-from quietdesk.sources.ticket_store import new_tickets
 
 _TYPED_FIELDS = ("created", *cleaning.HOUR_FIELDS)
 
@@ -77,7 +76,7 @@ def import_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The last version of every ticket in the export files."""
-    merged = imports.merge_exports(spark, Snapshot(spark, folder).csv_files())
+    merged = imports.merge_exports(spark, Snapshot(spark, folder).csv_files()).tickets
     return merged.select(*TICKET_FIELDS, F.col("source_id").alias("file_id"))
 
 
@@ -85,7 +84,7 @@ def import_pattern_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The window's patterns that importing the staged rows would create or enlarge."""
     snapshot = Snapshot(spark, folder)
     offered = cleaning.storable(cleaning.clean(snapshot.export_rows()))
-    added = new_tickets(offered, snapshot.tickets(), ["export_id", "row_no"])
+    added = cleaning.new_tickets(offered, snapshot.tickets(), ["export_id", "row_no"])
     return patterns.pattern_changes(snapshot.recent_tickets(), LAST_30_DAYS.select(added))
 
 

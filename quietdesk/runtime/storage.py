@@ -32,6 +32,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def partitions(self) -> dict[str, Location]:
+        """The ``column=value`` folders of a partitioned write, by value."""
+        return {name.partition("=")[2]: self / name for name in self.names() if "=" in name}
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

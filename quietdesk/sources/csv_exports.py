@@ -110,6 +110,7 @@ def read_lines(cells: DataFrame) -> DataFrame:
     """Name the scanned cells, and store the result. Each file's ``row_no`` 0 tells its missing headers."""
     with tuned_for_small_files(cells.sparkSession):
         lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
+    # These are file names only, which Spark has already listed in this process.
     wider = lines.where(F.col("may_be_wider")).select("source_path")
     wider_paths = [row.source_path for row in wider.collect()]
     if not wider_paths:

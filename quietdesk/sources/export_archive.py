@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -21,8 +22,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
     """Write each row's ``content`` to ``<folder>/<file_id>.csv``; ``file_id`` is the import order.
 
-    Executors write the files, so ``folder`` must be on shared storage. A retried task writes the same
-    files again, and nothing reads them before all tasks are done.
+    Executors write the files, so ``folder`` must be on shared storage. A file gets its name only when
+    it is complete, and a retried task writes the same files again.
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
@@ -31,10 +32,12 @@ def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(arrow_uri)
+        hidden = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for source_id, content in zip(batch["source_id"], batch["content"]):
-                with files.open_output_stream(f"{root}/{source_id}.csv") as file:
+                with files.open_output_stream(hidden) as file:
                     file.write(content.as_buffer())
+                files.move(hidden, f"{root}/{source_id}.csv")
             yield batch.drop_columns("content")
 
     contents = archive.select(

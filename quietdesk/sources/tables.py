@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quietdesk.operators.skew import first_per_group, look_up
+from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.runtime.storage import Location, literal_path
 from quietdesk.schemas import INTEGER, schema
 
@@ -148,7 +150,7 @@ class KeyedTable(Table):
 
     def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep each key's row with the highest ``version``, in whatever order and how often rows come."""
-        latest = first_per_group(rows, self.key, [F.desc(column) for column in version])
+        latest = materialize(first_per_group(rows, self.key, [F.desc(column) for column in version]), "latest")
         stored = self.read().select(*self.key, F.struct(*version).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))
         self.upsert(look_up(latest, stored, self.key).where(is_newer))
@@ -163,6 +165,6 @@ class PartitionedTable(Table):
     def read(self) -> DataFrame:
         newest = {}
         for commit in self._live_commits():
-            folder = Location(self.spark, self._commit_path(commit.number))
-            newest.update({name: f"{folder.uri}/{name}" for name in folder.names() if "=" in name})
-        return self._scan_folders(list(newest.values())).drop(COMMIT)
+            newest |= Location(self.spark, self._commit_path(commit.number)).partitions()
+        with tuned_for_small_files(self.spark):
+            return self._scan_folders([folder.uri for folder in newest.values()]).drop(COMMIT)

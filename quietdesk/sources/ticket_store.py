@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietdesk.functions.times import month_number, utc_now
-from quietdesk.operators.cleaning import first_versions
+from quietdesk.operators.cleaning import new_tickets
 from quietdesk.schemas import CREATED_MONTH, INTEGER, STORED_TICKET_SCHEMA, TEXT, schema
 from quietdesk.sources.tables import Table
 
@@ -19,16 +17,6 @@ SOURCE_ORDER = tuple(SOURCE_SCHEMA.names)
 _STORE_SCHEMA = schema(STORED_TICKET_SCHEMA, SOURCE_SCHEMA, **{CREATED_MONTH: INTEGER})
 
 
-def new_tickets(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first version of every ``offered`` ticket whose number isn't ``stored``.
-
-    The stored numbers are first narrowed to those offered, so a small import never shuffles the store.
-    """
-    numbers = offered.select("ticket_number").distinct()
-    known = stored.select("ticket_number").join(numbers, "ticket_number", "left_semi")
-    return first_versions(offered, order).join(known, "ticket_number", "left_anti")
-
-
 class TicketStore:
     """One row per ticket number, partitioned by month. A stored ticket never changes."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quietdesk.operators.history import SCOPE
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
-from quietdesk.operators.skew import Groups, attach, top_per_group
+from quietdesk.operators.skew import Groups, attach, look_up, top_per_group
 from quietdesk.periods import ReviewWindow
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import (
@@ -47,8 +47,8 @@ class SignificanceAlerts(StreamJob):
 
         seen = F.coalesce("seen", F.lit(0))
         trigger = F.get("new", (MIN_SIGNIFICANT_TICKETS - 1 - seen).cast("int"))
-        advanced = materialize(
-            arrived.join(self.progress.read(), list(PATTERN_KEY), "left")
+        advanced = (
+            look_up(materialize(arrived, "arrivals"), self.progress.read(), PATTERN_KEY)
             .where((seen < MIN_SIGNIFICANT_TICKETS) & ~F.col("batch_id").eqNullSafe(batch_id))
             .select(
                 *PATTERN_KEY,
@@ -57,8 +57,7 @@ class SignificanceAlerts(StreamJob):
                 trigger["imported_at"].alias("alerted_at"),
                 (seen + F.array_size("new")).alias("seen"),
                 F.lit(batch_id).alias("batch_id"),
-            ),
-            "advanced-groups",
+            )
         )
         # Alerts go first: after a stop between the two writes, the rerun raises the same ones again.
         self.alerts.upsert(advanced.where(F.col("trigger_ticket").isNotNull()))
@@ -93,7 +92,7 @@ class StaleAnswers(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.outdated.read().select("cache_key", F.struct("*").alias("stored"))
-        merged = outdated_entries(self.entries, batch).join(stored, "cache_key", "left")
+        merged = look_up(materialize(outdated_entries(self.entries, batch), "outdated"), stored, ["cache_key"])
         self.outdated.upsert(
             merged.where(~F.col("stored.batch_id").eqNullSafe(batch_id)).withColumns(
                 {

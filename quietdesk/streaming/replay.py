@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.runtime.scratch import ScratchFolder
+from quietdesk.runtime.scratch import ScratchFolder, checkpoint
 from quietdesk.runtime.storage import literal_path
 from quietdesk.sources.export_archive import unpack_archive
 from quietdesk.streaming.exports import ExportImporter, watch_exports
@@ -28,7 +28,8 @@ def in_any_order(key: Sequence[str], deliveries: int = DELIVERIES) -> Column:
 def in_order_of(column: str, rows: DataFrame, deliveries: int = DELIVERIES) -> Column:
     """Cut ascending ``column`` where that gives each delivery about as many of ``rows``."""
     shares = [cut / deliveries for cut in range(1, deliveries + 1)]
-    bounds = rows.agg(F.percentile_approx(column, shares)).scalar()
+    # The estimate may differ from one evaluation to the next, so it is made once.
+    bounds = checkpoint(rows.agg(F.percentile_approx(column, shares))).scalar()
     passed = [F.coalesce(F.col(column) > F.get(bounds, cut), F.lit(False)) for cut in range(deliveries - 1)]
     return sum((has_passed.cast("int") for has_passed in passed), F.lit(0))
 
@@ -41,8 +42,9 @@ def replay_rows(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
     inbox.make_folder()
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     stream = reader.parquet(literal_path(inbox.uri))
-    for number in sorted(int(name.partition("=")[2]) for name in waiting.names() if "=" in name):
-        (waiting / f"delivery={number}").move_to(inbox / str(number))
+    deliveries = waiting.partitions()
+    for number in sorted(deliveries, key=int):
+        deliveries[number].move_to(inbox / number)
         job.run(stream)
     return job.read()
 

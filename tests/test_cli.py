@@ -16,9 +16,10 @@ def test_from_an_export_to_a_report(spark, tmp_path, monkeypatch, capsys):
     model = Model("made-up", lambda request: Reply('{"recommended_action": "Replace the printer"}'))
     monkeypatch.setattr(ChatEndpoint, "model", lambda endpoint, name: model)
     desk, export = f"{tmp_path}/desk", write_export(tmp_path / "april.csv", "1", "2", "3")
+    window = ["--window", "30", "--as-of", "2026-05-01"]
     asking = ["--model", "made-up", "--endpoint", "https://models.example"]
 
-    cli.main(["review", desk, export, "--window", "30", "--as-of", "2026-05-01", *asking, "--output", f"{tmp_path}/out"])
+    cli.main(["review", desk, export, *window, *asking, "--output", f"{tmp_path}/out"])
     report = spark.read.parquet(f"{tmp_path}/out/recommendations")
     assert tuples(report, "ticket_list", "recommended_action") == [("1, 2, 3", "Replace the printer")]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/overview")) == [(3, 1)]

@@ -26,7 +26,10 @@ def test_the_store_keeps_the_first_version_and_a_merge_the_last(spark, store, tm
     ]
     assert "'b.csv', which lacks the headers Account, Created" in caplog.text
     assert tuples(store.read(), "ticket_number", "status") == [("1", "first"), ("3", "last")]
-    assert tuples(merge_exports(spark, paths), "ticket_number", "status") == [("1", "last"), ("3", "last")]
+
+    merged = merge_exports(spark, paths)
+    assert tuples(merged.tickets, "ticket_number", "status") == [("1", "last"), ("3", "last")]
+    assert tuples(merged.files.where("NOT accepted"), "file_name") == [("b.csv",)]
 
 
 def test_noise_can_be_kept(store, tmp_path):

@@ -73,9 +73,11 @@ def test_the_wait_between_tries_doubles(spark, tmp_path):
     assert 1 <= second - first < 2 <= third - second < 4
 
 
-def test_calls_are_bounded_and_made_once_however_often_results_are_read(spark, tmp_path):
+@pytest.mark.parametrize("requests_per_task", [1000, 5])
+def test_calls_are_bounded_and_made_once_however_often_results_are_read(spark, tmp_path, requests_per_task):
     model, calls = recorded(tmp_path, lambda request: time.sleep(0.05) or Reply("{}"))
-    answers = ask_for_json(requests(spark, map(str, range(40))), model, CallPolicy(concurrency=3))
+    policy = CallPolicy(concurrency=3, requests_per_task=requests_per_task)
+    answers = ask_for_json(requests(spark, map(str, range(40))), model, policy)
     assert answers.count() == len(answers.collect()) == len(calls()) == 40
     changes = sorted(change for started, ended, _ in calls() for change in [(started, 1), (ended, -1)])
     assert max(accumulate(step for _, step in changes)) <= 3

@@ -79,8 +79,9 @@ def test_priorities_beat_always_guessing_the_commonest(spark, large_sample):
     assert (rows.priority == rows.predicted_priority).mean() >= best_constant_guess + 0.15
 
 
-def test_topics_are_balanced_and_follow_the_issue_types(spark, sample):
-    rows = predictions.ticket_topics(spark, sample).toPandas().dropna()
+@pytest.mark.parametrize("snapshot", ["sample", "large_sample"])
+def test_topics_are_balanced_and_follow_the_issue_types(spark, request, snapshot):
+    rows = predictions.ticket_topics(spark, request.getfixturevalue(snapshot)).toPandas().dropna()
     assert rows.topic.between(1, 20).all()
     assert rows.topic.value_counts(normalize=True).max() <= 0.5
     assert (rows.groupby("topic").topic_words.nunique() == 1).all()

@@ -111,7 +111,7 @@ def test_a_sample_prefers_variety_to_length(spark):
 def test_a_fingerprint_depends_on_members_and_model_only(spark):
     def key(rows, model="stub-1"):
         reviewed = WINDOW.select(frame(spark, rows))
-        keys = fingerprints(members.sorted_number_pages(reviewed, patterns.all_pattern_sizes(reviewed)), model)
+        keys = fingerprints(members.sorted_number_pages(reviewed), model)
         return keys.where("group_key = 'Printer'").first().cache_key
 
     # The SHA-256 of "recurring_issue|Acme|Printer|T01,T02,T04|stub-1".
