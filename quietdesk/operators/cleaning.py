@@ -13,6 +13,7 @@ from quietdesk.functions.text import fill_missing, strip
 from quietdesk.functions.times import parse_wall_clock
 from quietdesk.operators.skew import first_per_group, narrow
 from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import is_small
 
 # What stands in for each missing text field. These fields are stripped afterwards.
 TEXT_DEFAULTS = {
@@ -94,8 +95,9 @@ def last_versions(tickets: DataFrame, order: Sequence[str]) -> DataFrame:
 def new_tickets(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first version of every ``offered`` ticket whose number isn't ``stored``.
 
-    The stored numbers are first narrowed to those offered, so a small import never shuffles the store.
+    A large store's numbers are first narrowed to those offered, so a small import never shuffles it.
     """
-    numbers = materialize(offered.select("ticket_number"), "offered-numbers")
-    known = narrow(stored.select("ticket_number"), numbers, ["ticket_number"])
+    known = stored.select("ticket_number")
+    if not is_small(known):
+        known = narrow(known, materialize(offered.select("ticket_number").distinct(), "offered"), ["ticket_number"])
     return first_versions(offered, order).join(known, "ticket_number", "left_anti")

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.runtime.session import estimated_bytes
-
-_SMALL_SCAN_BYTES = 8 * 2**20
+from quietdesk.runtime.session import is_small
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,6 +19,4 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan so small that Spark would give it a task or two. A larger one is left as it is."""
-    if estimated_bytes(scan) > _SMALL_SCAN_BYTES:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small(scan) else scan

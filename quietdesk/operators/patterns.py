@@ -20,6 +20,7 @@ from quietdesk.functions.text import primary_contact
 from quietdesk.functions.times import elapsed
 from quietdesk.operators.skew import attach, narrow, rank, top_per_group
 from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import is_small
 from quietdesk.schemas import (
     MULTIPLE_ISSUES,
     PATTERN_KEY,
@@ -145,8 +146,8 @@ def detect_patterns(tickets: DataFrame, types: Sequence[str] = PATTERN_TYPES) ->
 
 def leading_patterns(tickets: DataFrame, top: int | None = DEFAULT_TOP) -> DataFrame:
     """The ``top`` patterns among ``tickets``, or all of them, scored and with their ``rank``."""
-    if top is None:
-        return rank(detect_patterns(tickets), pattern_order())
+    if top is None or is_small(tickets):
+        return rank(detect_patterns(tickets), pattern_order(), top)
     contenders = _contenders(tickets, top)
     stats = cluster_stats(narrow(tickets, contenders, ["account"]))
     return rank(with_noise_ratio(stats, contenders), pattern_order(), top)

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quietdesk.runtime.scratch import checkpoint, materialize
-from quietdesk.runtime.session import estimated_bytes
+from quietdesk.runtime.session import is_small
 
 MAX_GROUP_ROWS_SETTING = "spark.quietdesk.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
-MAX_BROADCAST_BYTES = 10 * 2**20
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -49,7 +48,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
 
     It is cheap if ``wanted`` is small enough to broadcast. Materialize it, so that its size is known.
     """
-    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES:
+    if not is_small(wanted):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietdesk.functions.csv_text import first_line, missing_headers
 from quietdesk.operators import cleaning, patterns, quality
 from quietdesk.plans import imports
 from quietdesk.plans.review import Desk
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.schemas import TICKET_FIELDS
-from quietdesk.sources.csv_exports import missing_headers, read_exports
+from quietdesk.sources.csv_exports import read_exports
 
 _TYPED_FIELDS = ("created", *cleaning.HOUR_FIELDS)
 
@@ -23,7 +24,8 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each export file has the eleven required headers, and which it lacks."""
-    files = Snapshot(spark, folder).export_files().withColumn("missing_headers", missing_headers(F.col("content")))
+    header = first_line(F.col("content"))
+    files = Snapshot(spark, folder).export_files().withColumn("missing_headers", missing_headers(header))
     return files.select("file_id", (F.col("missing_headers") == "").alias("accepted"), "missing_headers")
 
 

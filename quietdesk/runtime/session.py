@@ -44,7 +44,7 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     """
     tuning = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 256 * 1024,
+        "spark.sql.files.openCostInBytes": 32 * 1024,
     }
     unset = [key for key in tuning if spark.conf.get(key, None) is None]
     for key in unset:
@@ -57,5 +57,15 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which for a scan goes by its files. Runs no job."""
+    """The planner's estimate of the size of ``rows``; for a stored table, that of its files. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much of a splittable file the session gives to one task."""
+    return spark._jconf.filesMaxPartitionBytes()

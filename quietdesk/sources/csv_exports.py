@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds columns by position, so all files are read in one scan as unnamed cells, and
 each file's cells are then named after its own first record. Fields may span lines, which makes a
-file the unit of parallelism; it is streamed, never held in memory.
+file the unit of parallelism; it is streamed, never held in memory. Only a file that is too large for
+one task is split, by ``large_exports``.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from quietdesk.functions.text import NULL_TOKENS, strip
+from quietdesk.functions.text import NULL_TOKENS
 from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.runtime.storage import Location, literal_path
 from quietdesk.schemas import EXPORT_HEADERS, FLAG, INTEGER, RAW_TICKET_SCHEMA, TEXT, TICKET_FIELDS, schema
+from quietdesk.sources.large_exports import is_large, read_large_files
 
 # How many cells of a record are read at first. The rare wider file is read again with more.
 USUAL_WIDTH = 32
@@ -35,8 +37,6 @@ _LINE_SCHEMA = schema(
     schema(row_no=INTEGER, source_path=TEXT, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
 )
 _LINE_ARROW_SCHEMA = to_arrow_schema(_LINE_SCHEMA)
-_FIRST_LINE = r"\A\x{FEFF}?[\r\n]*([^\r\n]*)"
-_HEADER_CELL = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,18 @@ class Exports:
 
 def read_exports(files: ExportFiles) -> Exports:
     """Read the files once. A file that is empty or doesn't exist lacks all its headers."""
-    return describe(read_lines(scan_cells(files.manifest.sparkSession.read, files.locations)), files.manifest)
+    spark = files.manifest.sparkSession
+    cells = scan_cells(spark.read, files.locations)
+    if not may_hold_large_files(cells):
+        return describe(read_lines(cells), files.manifest)
+
+    lines = read_lines(scan_cells(spark.read, files.locations, only=~is_large(spark)))
+    split_lines, unsplittable = read_large_files(spark, files.locations)
+    if split_lines is not None:
+        lines = lines.unionByName(materialize(split_lines, "export-lines"))
+    if unsplittable:
+        lines = lines.unionByName(read_lines(scan_cells(spark.read, unsplittable)))
+    return describe(lines, files.manifest)
 
 
 def describe(lines: DataFrame, manifest: DataFrame) -> Exports:
@@ -96,13 +107,21 @@ def describe(lines: DataFrame, manifest: DataFrame) -> Exports:
 
 
 def scan_cells(
-    reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str], width: int = USUAL_WIDTH
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | Sequence[str],
+    width: int = USUAL_WIDTH,
+    only: Column | None = None,
 ) -> DataFrame:
-    """The file's ``url`` and the first ``width`` cells of every record, header included."""
+    """The file's ``url`` and the first ``width`` cells of every record, header included.
+
+    ``only`` chooses among the files by their metadata.
+    """
     cells = schema(**{f"cell_{index}": TEXT for index in range(width)})
     paths = literal_path(paths) if isinstance(paths, str) else [literal_path(path) for path in paths]
     # Left to guess the line ending, the reader garbles files that mix LF and CRLF.
     scan = reader.schema(cells).options(multiLine=True, escape='"', lineSep="\n").csv(paths)
+    if only is not None:
+        scan = scan.where(only)
     return scan.select(F.col("_metadata.file_path").alias("url"), *cells.names)
 
 
@@ -113,18 +132,10 @@ def read_lines(cells: DataFrame) -> DataFrame:
     # These are file names only, which Spark has already listed in this process.
     wider = lines.where(F.col("may_be_wider")).select("source_path")
     wider_paths = [row.source_path for row in wider.collect()]
+    lines = lines.where(~F.col("may_be_wider")).drop("may_be_wider")
     if not wider_paths:
         return lines
-    again = read_lines(scan_cells(cells.sparkSession.read, wider_paths, width=8 * len(cells.columns)))
-    return lines.where(~F.col("may_be_wider")).unionByName(again)
-
-
-def missing_headers(content: Column) -> Column:
-    """The required headers that a file's text lacks, joined by commas, without reading its records."""
-    header_line = F.regexp_extract(content, _FIRST_LINE, 1)
-    cells = F.regexp_extract_all(F.concat(F.lit(","), header_line), F.lit(_HEADER_CELL))
-    names = F.transform(cells, lambda cell: strip(F.regexp_replace(cell, r'\A"([^"]*)"?', "$1")))
-    return F.array_join(F.array_except(F.lit(list(EXPORT_HEADERS)), names), ", ")
+    return lines.unionByName(read_lines(scan_cells(cells.sparkSession.read, wider_paths, 8 * len(cells.columns))))
 
 
 def _name_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,113 @@
+"""Read one very large export with many tasks.
+
+Spark's CSV reader cannot split a file whose fields span lines, because a task that starts in the middle
+doesn't know whether it is inside quotes. Its text reader can, and counting quotes tells: a line starts
+a record if an even number of them precede it. Each task counts within its own block, for either case,
+and the totals of the earlier blocks then say which case holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quietdesk.functions.csv_text import header_names, is_regularly_quoted, missing_headers, split_cells, unquote_cell
+from quietdesk.functions.text import fill_missing
+from quietdesk.operators.skew import listed_by, up_to_here
+from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import bytes_per_task, estimated_bytes
+from quietdesk.runtime.storage import literal_path
+from quietdesk.schemas import EXPORT_HEADERS
+
+# Splitting costs two shuffles, which pays off for a file of more blocks than this.
+_MAX_BLOCKS_PER_TASK = 4
+
+_BLOCK = ["source_path", "block"]
+
+
+def may_hold_large_files(scan: DataFrame) -> bool:
+    return estimated_bytes(scan) > _MAX_BLOCKS_PER_TASK * bytes_per_task(scan.sparkSession)
+
+
+def is_large(spark: SparkSession) -> Column:
+    """In a scan, whether the file is one to split. Spark applies this to whole files, before reading."""
+    return F.col("_metadata.file_size") > _MAX_BLOCKS_PER_TASK * bytes_per_task(spark)
+
+
+def read_large_files(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFrame | None, list[str]]:
+    """The header line and the records of every large file, or None if there is none to split.
+
+    Also returns the paths of the large files that have a stray quote, as in ``a 5" disk``. It would
+    throw the count off, so they are left out and have to be read from start to end.
+    """
+    text = spark.read.text([literal_path(path) for path in locations], lineSep="\n").where(is_large(spark))
+    if text.isEmpty():
+        return None, []
+    lines = _with_row_numbers(text)
+
+    quote_if = [F.when(F.col(state), '"') for state in ("starts_inside", "ends_inside")]
+    irregular = lines.where(~is_regularly_quoted(F.concat_ws("", quote_if[0], "value", quote_if[1])))
+    irregular_paths = [row.source_path for row in irregular.select("source_path").distinct().collect()]
+    return _named(_records(lines.where(~F.col("source_path").isin(irregular_paths)))), irregular_paths
+
+
+def _with_row_numbers(text: DataFrame) -> DataFrame:
+    """Give each line the ``row_no`` of its record, 0 for the header. Empty lines between records go."""
+    is_blank = F.col("value").isin("", "\r")
+    in_block = up_to_here(_BLOCK, ["line"])
+    odd_so_far = F.col("quotes_before") % 2 == 1
+    lines = materialize(
+        text.select(
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("source_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        )
+        .withColumn("quotes_before", F.sum("quotes").over(in_block) - F.col("quotes"))
+        .withColumn("begun_if_outside", F.count_if(~is_blank & ~odd_so_far).over(in_block))
+        .withColumn("begun_if_inside", F.count_if(~is_blank & odd_so_far).over(in_block)),
+        "text-lines",
+    )
+
+    in_file = up_to_here(["source_path"], ["block"])
+    begun = F.when(F.col("block_inside"), F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), *(F.max(n).alias(n) for n in ("begun_if_outside", "begun_if_inside")))
+        .withColumn("block_inside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
+        .select(*_BLOCK, "block_inside", (F.sum(begun).over(in_file) - begun).alias("begun_earlier"))
+    )
+    return (
+        lines.join(materialize(blocks, "text-blocks"), _BLOCK)
+        .withColumn("row_no", F.col("begun_earlier") + begun - 1)
+        .withColumn("starts_inside", F.col("block_inside") != odd_so_far)
+        .withColumn("ends_inside", F.col("starts_inside") != (F.col("quotes") % 2 == 1))
+        .where(F.col("starts_inside") | ~is_blank)
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    placed = lines.withColumn("place", F.struct("block", "line"))
+    record = F.rtrim(F.array_join(listed_by("place", "value"), "\n"), F.lit("\r"))
+    return placed.groupBy("source_path", "row_no").agg(record.alias("record"))
+
+
+def _named(records: DataFrame) -> DataFrame:
+    record = F.col("record")
+    headers = records.where(F.col("row_no") == 0).select(
+        "source_path", header_names(record).alias("names"), missing_headers(record).alias("missing_headers")
+    )
+
+    def field(header: str) -> Column:
+        cell = F.get("cells", F.array_position("names", header).cast("int") - 1)
+        return fill_missing(unquote_cell(cell), None)
+
+    return (
+        records.join(materialize(headers, "headers"), "source_path")
+        .where((F.col("row_no") == 0) | (F.col("missing_headers") == ""))
+        .withColumn("cells", split_cells(record))
+        .select("row_no", "source_path", "missing_headers", *(field(h).alias(n) for h, n in EXPORT_HEADERS.items()))
+    )

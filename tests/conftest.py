@@ -35,8 +35,13 @@ def tidy_scratch():
 
 @pytest.fixture
 def hot_groups(spark):
-    """Make groups of over five rows hot, and keep their ranges in separate tasks."""
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Treat small data as if it were large: groups of over five rows are hot, and few tables are broadcast."""
+    scaled_down = {
+        MAX_GROUP_ROWS_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scaled_down):
         yield
 
 

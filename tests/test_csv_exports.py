@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quietdesk.functions.text import NULL_TOKENS
+from quietdesk.queries import ingest, ingest_sql
 from quietdesk.schemas import EXPORT_HEADERS, TICKET_FIELDS
 from quietdesk.sources.csv_exports import ExportFiles, read_exports
+from quietdesk.sources.large_exports import read_large_files
 from tests import support
-from tests.support import csv_text, ticket, tuples, write_export
+from tests.support import assert_same_rows, csv_text, run_sql, ticket, tuples, write_export
 
 VALUES = st.text(" \t\n,;\"'\\#0aé\U0001f600", max_size=5) | st.sampled_from(NULL_TOKENS)
 FILES = st.fixed_dictionaries(
@@ -62,3 +64,23 @@ def test_there_may_be_nothing_to_read(spark, tmp_path):
     exports = read_exports(ExportFiles.at(spark, [tmp_path / "absent.csv"]))
     assert tuples(exports.files, "file_name", "accepted") == [("absent.csv", False)]
     assert exports.records.isEmpty()
+
+
+def test_files_that_are_split_into_blocks_give_the_same_records(spark, awkward):
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "333"}):
+        records = ingest.csv_scan(spark, awkward)
+    assert_same_rows(records, run_sql(awkward, ingest_sql.CSV_RECORDS))
+
+
+def test_a_field_may_span_blocks_and_a_stray_quote_prevents_splitting(spark, tmp_path):
+    description = 'a "log" line,\r\n\n' * 300
+    rows = [ticket(str(number), description=description) for number in range(3)]
+    (tmp_path / "a +1%.csv").write_bytes(csv_text(rows, quoting=csv.QUOTE_ALL).encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_bytes(csv_text(rows).replace("\n1,", '\n1,a 5" disk').encode())
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        _, unsplittable = read_large_files(spark, [str(tmp_path)])
+        records = read_exports(ExportFiles.at(spark, [tmp_path])).records
+    assert unsplittable == [f"file:{tmp_path}/b.csv"]
+    assert tuples(records, "source_id", "row_no", "title", "description") == [
+        (file, row, 'a 5" disk' if (file, row) == (2, 2) else None, description) for file in (1, 2) for row in (1, 2, 3)
+    ]

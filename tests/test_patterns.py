@@ -9,10 +9,10 @@ from quietdesk import ReviewWindow, analyze
 from quietdesk.operators import evidence, history, members, patterns
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.prompts import build_prompts
-from quietdesk.queries import prompting, prompting_sql
+from quietdesk.queries import detection, detection_sql, prompting, prompting_sql
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import ANSWER_FIELDS, INTEGER, PATTERN_KEY, schema
-from tests.support import assert_same_rows, frame, run_sql, ticket, tuples
+from tests.support import assert_same_rows, frame, plan_of, run_sql, settings, ticket, tuples
 
 WINDOW = ReviewWindow.of(days=10, as_of="2024-01-31")
 TICKETS = [
@@ -63,7 +63,15 @@ def test_a_limit_below_one_is_rejected(tickets):
 def test_the_leading_pattern_may_belong_to_a_small_account(spark):
     busy = [ticket(f"B{n}", None, account="Busy", issue_type=f"Issue {n // 3}") for n in range(30)]
     small = [ticket(f"S{n}", None, account="Small", issue_type="Login", resources=f";{n}") for n in range(3)]
-    assert tuples(patterns.leading_patterns(frame(spark, busy + small), top=1), "account") == [("Small",)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert tuples(patterns.leading_patterns(frame(spark, busy + small), top=1), "account") == [("Small",)]
+
+
+def test_skipping_small_accounts_of_a_large_store_changes_no_ranking(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        leading = detection.analyze_all_time(spark, sample)
+        assert_same_rows(leading, run_sql(sample, detection_sql.LEADING_ALL_TIME_PATTERNS))
+    assert "LeftSemi, BuildRight" in plan_of(leading)
 
 
 def test_age_is_elapsed_time_and_unknown_without_dates(spark):

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from quietdesk.queries import detection, ingest, overlaps, prompting, tickets
-from tests.support import plan_of
+from quietdesk.queries import detection, ingest, ingest_sql, overlaps, prompting, tickets
+from tests.support import assert_same_rows, plan_of, run_sql, settings
 
 
 @pytest.mark.parametrize("query", [tickets.top_accounts, detection.analyze_window, overlaps.pattern_overlap])
@@ -28,3 +28,11 @@ def test_cleaning_scoring_and_parsing_stay_in_the_jvm(spark, sample, query):
 )
 def test_limits_per_group_apply_before_the_shuffle(spark, sample, query):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(query(spark, sample)))
+
+
+@pytest.mark.parametrize(("threshold", "narrows"), [("32k", True), ("1k", False)])
+def test_an_import_narrows_a_large_store_only_if_its_numbers_fit_a_broadcast(spark, sample, threshold, narrows):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        changes = ingest.import_pattern_changes(spark, sample)
+        assert ("LeftSemi, BuildRight" in plan_of(changes)) == narrows
+        assert_same_rows(changes, run_sql(sample, ingest_sql.PATTERN_CHANGES))
