@@ -38,16 +38,17 @@ class Reply(NamedTuple):
     status: int = 200
 
 
-Complete = Callable[[Request], Reply]
+Complete = Callable[[Request], Reply | str]
 
 
 @dataclass(frozen=True)
 class Model:
     """A named completion function. The name is part of every cache key.
 
-    ``complete`` runs on executors, so it must be picklable. An ``OSError`` from it counts as a
-    transport error and is tried again; any other exception fails that one request. ``add_context``
-    may join a ``context`` column to the requests, for models that need more than the prompt.
+    ``complete`` returns a ``Reply`` or just its text. It runs on executors, so it must be picklable.
+    An ``OSError`` from it counts as a transport error and is tried again; any other exception fails
+    that one request. ``add_context`` may join a ``context`` column to the requests, for models that
+    need more than the prompt.
     """
 
     name: str

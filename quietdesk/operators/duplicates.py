@@ -7,11 +7,13 @@ compared with a few leaders, and those that match one need no comparison with ea
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quietdesk.functions.times import duration
 from quietdesk.operators import shingles
 from quietdesk.operators.components import connected_components
 from quietdesk.operators.costly import compute_once
@@ -127,21 +129,25 @@ class _Search:
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The matches among rows that hold a posting's ``outline`` and an ``earlier`` one."""
-        later, earlier = F.col("outline"), F.col("earlier")
-        # In one slot the earlier text's first ticket is close enough; from the slot before, its last is.
-        witness = F.when(earlier["last_created"] < later["created"], earlier["last_number"])
-        pairs = meetings.where(shingles.could_match(later, earlier, self.rule)).select(
-            later["text"].alias("text"),
-            earlier["text"].alias("earlier_text"),
-            F.coalesce(witness, earlier["text"]).alias("duplicate_of"),
+        hopeful = meetings.where(shingles.could_match(F.col("outline"), F.col("earlier"), self.rule))
+        pairs = hopeful.select("outline.text", F.col("earlier.text").alias("earlier_text")).distinct()
+        pairs = attach(pairs, self.texts.select("text", "account", "first", "shingles"), ["text"])
+        earlier_texts = self.texts.select(
+            F.col("text").alias("earlier_text"), "account", "last", F.col("shingles").alias("others")
         )
-        texts = self.texts.select("text", "account", "shingles")
-        pairs = attach(pairs.distinct(), texts, ["text"])
-        pairs = attach(pairs, texts.toDF("earlier_text", "account", "others"), ["earlier_text", "account"])
+        # In one slot the earlier text's first ticket is close enough; from the slot before, its last may be.
+        pause = F.col("first.created") - F.col("last.created")
+        duplicate_of = F.when(pause > duration(timedelta()), F.col("last.ticket_number"))
+        pairs = attach(pairs, earlier_texts, ["earlier_text", "account"]).where(pause <= duration(self.rule.max_apart))
+
         pairs = compute_once(pairs, "shared", F.array_size(F.array_intersect("shingles", "others")))
         similarity = F.col("shared") / (F.array_size("shingles") + F.array_size("others") - F.col("shared"))
         return pairs.where(similarity >= self.rule.min_similarity).select(
-            "account", "text", "earlier_text", "duplicate_of", similarity.alias("similarity")
+            "account",
+            "text",
+            "earlier_text",
+            F.coalesce(duplicate_of, "earlier_text").alias("duplicate_of"),
+            similarity.alias("similarity"),
         )
 
 

@@ -23,6 +23,7 @@ from quietdesk.models.base import (
     CallPolicy,
     Complete,
     Model,
+    Reply,
     Request,
 )
 from quietdesk.operators.answers import parse_replies
@@ -147,7 +148,8 @@ def _call_with_retries(complete: Complete, request: Request, policy: CallPolicy)
 def _call_once(complete: Complete, request: Request) -> _Call:
     """How the request ends if this try is its last."""
     try:
-        text, status = complete(request)
+        reply = complete(request)
+        text, status = Reply(reply) if isinstance(reply, str) else reply
     except Exception as error:
         return _Call(request.attempt, "exhausted" if isinstance(error, OSError) else "refused", error=ascii(error))
     if status not in SUCCESS_STATUSES:

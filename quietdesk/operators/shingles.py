@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import words
-from quietdesk.functions.times import duration, time_slot
+from quietdesk.functions.times import time_slot
 from quietdesk.operators.costly import compute_once, use_all_cores
 from quietdesk.operators.skew import attach
 from quietdesk.runtime.scratch import materialize
@@ -60,9 +60,9 @@ def wordings(tickets: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def distinct_texts(worded: DataFrame, rule: MatchRule) -> DataFrame:
-    """One row per text, with its sorted ``shingles`` and an ``outline`` for ``could_match``.
+    """One row per text, with its ``first`` and ``last`` ticket, its sorted ``shingles`` and an ``outline``.
 
-    Outlines sort in the order in which the texts first came.
+    The outline is what ``could_match`` goes by. Outlines sort in the order in which the texts first came.
     """
     arrival = F.struct("created", "ticket_number")
     texts = worded.groupBy(*COPIES).agg(
@@ -79,12 +79,10 @@ def distinct_texts(worded: DataFrame, rule: MatchRule) -> DataFrame:
     outline = F.struct(
         F.col("first.created").alias("created"),
         F.col("first.ticket_number").alias("text"),
-        F.col("last.created").alias("last_created"),
-        F.col("last.ticket_number").alias("last_number"),
         F.array_size("shingles").alias("size"),
         _parity_bits(F.col("shingles")).alias("bits"),
     )
-    return texts.select(*COPIES, F.col("first.ticket_number").alias("text"), outline.alias("outline"), "shingles")
+    return texts.withColumns({"text": F.col("first.ticket_number"), "outline": outline}).drop("words")
 
 
 def postings(texts: DataFrame, rule: MatchRule, crowd: int) -> DataFrame:
@@ -123,7 +121,7 @@ def postings(texts: DataFrame, rule: MatchRule, crowd: int) -> DataFrame:
 
 
 def could_match(later: Column, earlier: Column, rule: MatchRule) -> Column:
-    """Whether two postings' outlines are in order and close in time, and leave room for a match.
+    """Whether two postings' outlines are in order and leave room for a match.
 
     For two texts that do match, this holds under the first shingle that they share.
     """
@@ -134,12 +132,8 @@ def could_match(later: Column, earlier: Column, rule: MatchRule) -> Column:
     precedes = (earlier["created"] < later["created"]) | (
         (earlier["created"] == later["created"]) & (earlier["text"] < later["text"])
     )
-    return (
-        (sizes - differing >= 2 * overlap_needed)
-        & (F.least(later["room"], earlier["room"]) >= overlap_needed)
-        & precedes
-        & (later["created"] - earlier["last_created"] <= duration(rule.max_apart))
-    )
+    overlap_possible = F.least((sizes - differing) / 2, later["room"], earlier["room"])
+    return (overlap_possible >= overlap_needed) & precedes
 
 
 def _parity_bits(shingles: Column) -> Column:

@@ -8,6 +8,8 @@ one task is split, by ``large_exports``.
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -15,7 +17,8 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -25,9 +28,12 @@ from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.runtime.storage import Location, literal_path
 from quietdesk.schemas import EXPORT_HEADERS, FLAG, INTEGER, RAW_TICKET_SCHEMA, TEXT, TICKET_FIELDS, schema
-from quietdesk.sources.large_exports import is_large, read_large_files
+from quietdesk.sources.large_exports import is_large, may_hold_large_files, read_large_files
 
-# How many cells of a record are read at first. The rare wider file is read again with more.
+log = logging.getLogger(__name__)
+
+# How many cells of a record are read at first. A file whose header lacks a required name among these,
+# yet has names in their second half, is read again with more.
 USUAL_WIDTH = 32
 
 MANIFEST_SCHEMA = schema(source_id=INTEGER, file_name=TEXT, source_path=TEXT)
@@ -37,6 +43,7 @@ _LINE_SCHEMA = schema(
     schema(row_no=INTEGER, source_path=TEXT, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
 )
 _LINE_ARROW_SCHEMA = to_arrow_schema(_LINE_SCHEMA)
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.* reading file (?P<url>\S+)\.\s")
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,8 @@ class ExportFiles:
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> ExportFiles:
         """The files at ``paths``, numbered from 1. A folder stands for its files, in order of name."""
+        if isinstance(paths, str):
+            raise TypeError("paths must be a list, even of one path")
         files, locations = [], {}
         for location in (Location(spark, path) for path in paths):
             if location.is_folder():
@@ -80,18 +89,18 @@ class Exports:
 
 
 def read_exports(files: ExportFiles) -> Exports:
-    """Read the files once. A file that is empty or doesn't exist lacks all its headers."""
+    """Read the files once. A file that is empty, absent or unreadable lacks all its headers."""
     spark = files.manifest.sparkSession
-    cells = scan_cells(spark.read, files.locations)
-    if not may_hold_large_files(cells):
-        return describe(read_lines(cells), files.manifest)
+    scan = scan_csv(spark.read, files.locations)
+    if not may_hold_large_files(scan):
+        return describe(_readable_lines(scan), files.manifest)
 
-    lines = read_lines(scan_cells(spark.read, files.locations, only=~is_large(spark)))
+    lines = _readable_lines(scan.where(~is_large(spark)))
     split_lines, unsplittable = read_large_files(spark, files.locations)
     if split_lines is not None:
         lines = lines.unionByName(materialize(split_lines, "export-lines"))
     if unsplittable:
-        lines = lines.unionByName(read_lines(scan_cells(spark.read, unsplittable)))
+        lines = lines.unionByName(_readable_lines(scan_csv(spark.read, unsplittable)))
     return describe(lines, files.manifest)
 
 
@@ -106,36 +115,58 @@ def describe(lines: DataFrame, manifest: DataFrame) -> Exports:
     )
 
 
-def scan_cells(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | Sequence[str],
-    width: int = USUAL_WIDTH,
-    only: Column | None = None,
+def scan_csv(
+    reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str], width: int = USUAL_WIDTH
 ) -> DataFrame:
-    """The file's ``url`` and the first ``width`` cells of every record, header included.
-
-    ``only`` chooses among the files by their metadata.
-    """
+    """The first ``width`` cells of every record, header included."""
     cells = schema(**{f"cell_{index}": TEXT for index in range(width)})
     paths = literal_path(paths) if isinstance(paths, str) else [literal_path(path) for path in paths]
     # Left to guess the line ending, the reader garbles files that mix LF and CRLF.
-    scan = reader.schema(cells).options(multiLine=True, escape='"', lineSep="\n").csv(paths)
-    if only is not None:
-        scan = scan.where(only)
-    return scan.select(F.col("_metadata.file_path").alias("url"), *cells.names)
+    return reader.schema(cells).options(multiLine=True, escape='"', lineSep="\n").csv(paths)
+
+
+def with_urls(scan: DataFrame) -> DataFrame:
+    """The scanned cells with the ``url`` of their file, as ``read_lines`` takes them."""
+    return scan.withColumn("url", F.col("_metadata.file_path"))
 
 
 def read_lines(cells: DataFrame) -> DataFrame:
     """Name the scanned cells, and store the result. Each file's ``row_no`` 0 tells its missing headers."""
+    return _with_wider_files(_stored_lines(cells), len(cells.columns))
+
+
+def _readable_lines(scan: DataFrame) -> DataFrame:
+    """Like ``read_lines``, but leaving out whole each file that the reader fails on.
+
+    ``ignoreCorruptFiles`` would keep the records before the fault, and so import part of a file.
+    """
+    failed_urls = set()
+    while True:
+        try:
+            lines = _stored_lines(with_urls(scan))
+        except Py4JJavaError as error:
+            failed = _READ_FAILURE.search(error.java_exception.getMessage() or "")
+            if failed is None or failed["url"] in failed_urls:
+                raise
+            failed_urls.add(failed["url"])
+            log.warning("cannot read %s: %.200s", unquote(failed["url"]), error.java_exception.getCause())
+            scan = scan.where(F.col("_metadata.file_path") != failed["url"].replace(":///", ":/"))
+        else:
+            return _with_wider_files(lines, len(scan.columns))
+
+
+def _stored_lines(cells: DataFrame) -> DataFrame:
     with tuned_for_small_files(cells.sparkSession):
-        lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
+        return materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
+
+
+def _with_wider_files(lines: DataFrame, width: int) -> DataFrame:
     # These are file names only, which Spark has already listed in this process.
-    wider = lines.where(F.col("may_be_wider")).select("source_path")
-    wider_paths = [row.source_path for row in wider.collect()]
+    paths = [row.source_path for row in lines.where("may_be_wider").select("source_path").collect()]
     lines = lines.where(~F.col("may_be_wider")).drop("may_be_wider")
-    if not wider_paths:
+    if not paths:
         return lines
-    return lines.unionByName(read_lines(scan_cells(cells.sparkSession.read, wider_paths, 8 * len(cells.columns))))
+    return lines.unionByName(_readable_lines(scan_csv(lines.sparkSession.read, paths, 8 * width)))
 
 
 def _name_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

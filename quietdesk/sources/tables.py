@@ -99,7 +99,10 @@ class Table:
         if self.partition_by:
             # Gives each partition few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(self._commit_path(commit.number))
+        folder = Location(self.spark, self._commit_path(commit.number))
+        rows.write.partitionBy(self.partition_by).parquet(folder.uri)
+        # On an object store, a write of no rows may leave no folder behind.
+        folder.make_folder()
         self._mark(commit)
         return commit
 

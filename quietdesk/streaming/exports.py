@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, storable
 from quietdesk.schemas import TEXT, schema
-from quietdesk.sources.csv_exports import MANIFEST_SCHEMA, describe, read_lines, scan_cells
+from quietdesk.sources.csv_exports import MANIFEST_SCHEMA, describe, read_lines, scan_csv, with_urls
 from quietdesk.sources.ticket_store import TicketStore
 from quietdesk.streaming.job import StreamJob
 
 
 def watch_exports(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream for ``ExportImporter``. Move files into ``inbox`` when they are complete."""
+    """The stream for ``ExportImporter``. Move files into ``inbox`` when they are complete.
+
+    A stream doesn't notice files of no bytes, and reads each file with one task however large it is.
+    """
     # A moved file keeps its modification time, so none may be passed over for being old.
-    return scan_cells(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d"), inbox)
+    return with_urls(scan_csv(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d"), inbox))
 
 
 class ExportImporter(StreamJob):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quietdesk.operators.estimates import heavy_patterns
 from quietdesk.queries import tickets, tickets_sql
 from tests.support import run_sql
 
@@ -34,6 +35,13 @@ def test_heavy_patterns_are_all_found_and_light_ones_left_out(spark, snapshot):
         assert row.approx_count == pytest.approx(exact[row[:2]], abs=total / 5000)
 
 
+def test_heavy_patterns_are_found_among_far_more_pairs_than_a_sketch_holds(spark):
+    account = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'hundredth' ELSE string(id) END"
+    rows = spark.range(300_000, numPartitions=20).selectExpr(f"{account} AS account", "'Login' AS issue_type")
+    counts = {row.account: row.approx_count for row in heavy_patterns(rows, one_in=100).collect()}
+    assert counts == pytest.approx({"third": 100_000, "hundredth": 3_000}, abs=600)
+
+
 def test_recurrence_gaps_occur_near_their_quantile(spark, snapshot):
     exact = {row["issue_type"]: row["gaps"] for row in run_sql(snapshot, tickets_sql.EXACT_RECURRENCE_GAPS)}
     estimates = tickets.approx_recurrence_gaps(spark, snapshot).collect()

@@ -32,6 +32,20 @@ def test_the_store_keeps_the_first_version_and_a_merge_the_last(spark, store, tm
     assert tuples(merged.files.where("NOT accepted"), "file_name") == [("b.csv",)]
 
 
+def test_a_file_that_breaks_the_reader_is_left_out_whole(store, tmp_path, caplog):
+    # Both damaged files are made up for the test.
+    (tmp_path / "a b.csv").write_text(csv_text([ticket("1")]) + "," * 30_000 + "\n", newline="")
+    (tmp_path / "b.csv.gz").write_bytes(b"not compressed at all")
+    write_export(tmp_path / "c.csv", "2")
+    assert tuples(import_exports(store, [tmp_path]).report, "file_name", "imported") == [
+        ("a b.csv", False),
+        ("b.csv.gz", False),
+        ("c.csv", True),
+    ]
+    assert "cannot read" in caplog.text
+    assert tuples(store.read(), "ticket_number") == [("2",)]
+
+
 def test_noise_can_be_kept(store, tmp_path):
     path = write_export(tmp_path / "mail.csv", "1", issue_type="Email")
     assert tuples(import_exports(store, [path], KEEP_EVERYTHING).added, "ticket_number") == [("1",)]

@@ -49,9 +49,7 @@ def test_only_transient_failures_are_tried_again(spark):
             raise KeyError("choices")
         if request.prompt == "recovers":
             return Reply("fine") if request.attempt == 3 else Reply(None, 429)
-        return {"down": Reply(None, 503), "denied": Reply("no", 401), "blank": Reply(""), "odd": Reply(None)}[
-            request.prompt
-        ]
+        return {"down": Reply(None, 503), "denied": Reply("no", 401), "blank": "", "odd": Reply(None)}[request.prompt]
 
     expected = [
         ("blank", 1, "ok", "", None),
