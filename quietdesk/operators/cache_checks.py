@@ -15,7 +15,7 @@ from quietdesk.operators.members import sorted_number_pages
 from quietdesk.operators.patterns import memberships
 from quietdesk.operators.skew import Groups, attach, first_per_group
 from quietdesk.periods import ReviewWindow
-from quietdesk.runtime.scratch import checkpoint, materialize
+from quietdesk.runtime.scratch import checkpoint
 from quietdesk.schemas import IMPACT, PATTERN_KEY
 
 _MODELS_AT_A_TIME = 1000
@@ -24,7 +24,7 @@ _MODELS_AT_A_TIME = 1000
 def look_up_patterns(tickets: DataFrame, patterns: DataFrame, model: str, cache: DataFrame | None) -> DataFrame:
     """Fingerprint ``patterns`` for ``model`` and ``consult_cache`` about them."""
     keys = fingerprints(sorted_number_pages(tickets, patterns), model)
-    return consult_cache(materialize(patterns.join(keys, list(PATTERN_KEY)), "fingerprinted"), cache)
+    return consult_cache(patterns.join(keys, list(PATTERN_KEY)), cache)
 
 
 def audit_cache(cache: DataFrame, tickets: DataFrame, window: ReviewWindow) -> DataFrame:

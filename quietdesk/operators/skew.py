@@ -56,10 +56,13 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` that may be far larger than ``rows``; both are unique by ``keys``.
 
-    A left join cannot broadcast its left side, so the table is narrowed first: a few materialized
-    ``rows`` never cost a shuffle of the whole table.
+    A left join cannot broadcast its left side, so a large table is narrowed first, which runs a job.
+    A few rows then never cost a shuffle of the whole table.
     """
-    return rows.join(narrow(table, rows, keys), list(keys), "left")
+    if not is_small(table):
+        rows = materialize(rows, "lookups")
+        table = narrow(table, rows, keys)
+    return rows.join(table, list(keys), "left")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
@@ -114,6 +117,9 @@ class Groups:
     def apply(self, to_ordinary: Step, to_hot: Step) -> Groups:
         return Groups(self.keys, to_ordinary(self.ordinary), None if self.hot is None else to_hot(self.hot))
 
+    def checkpointed(self) -> Groups:
+        return self.apply(checkpoint, checkpoint)
+
     def union(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
@@ -159,7 +165,7 @@ class Groups:
         def in_many_pages(rows: DataFrame) -> DataFrame:
             placed = _number_by_ranges(rows, self.keys, [*sort_key, value], "_place")
             page = F.call_function("div", F.col("_place") - 1, F.lit(max_group_rows(rows.sparkSession)))
-            return checkpoint(placed.groupBy(*self.keys, page.alias("page")).agg(values))
+            return placed.groupBy(*self.keys, page.alias("page")).agg(values)
 
         return self.apply(in_one_page, in_many_pages)
 

@@ -106,10 +106,10 @@ def recommend(
         patterns = materialize(leading_patterns(reviewed, max_patterns).drop("rank"), "patterns")
     candidates = patterns.where(is_significant())
 
-    number_pages = sorted_number_pages(reviewed, candidates)
-    keyed = materialize(candidates.join(fingerprints(number_pages, model.name), list(PATTERN_KEY)), "candidates")
+    number_pages = sorted_number_pages(reviewed, candidates).checkpointed()
+    keyed = candidates.join(fingerprints(number_pages, model.name), list(PATTERN_KEY))
     known = None if cache is None or force_refresh else cache.answers()
-    looked_up = materialize(consult_cache(keyed, known), "lookups")
+    looked_up = materialize(consult_cache(keyed, known), "candidates")
     is_hit = F.col("cache_state") == HIT
 
     misses = looked_up.where(~is_hit).select(*keyed.columns)
@@ -118,9 +118,11 @@ def recommend(
     if cache is not None:
         cache.upsert(asked.where(F.col("source") == FROM_MODEL), number_pages)
 
+    hits = looked_up.where(is_hit).withColumn("source", F.lit(FROM_CACHE))
+    skipped = patterns.where(~is_significant()).withColumn("source", F.lit(SKIPPED))
     outcomes = (
-        asked.unionByName(looked_up.where(is_hit).withColumn("source", F.lit(FROM_CACHE)), True)
-        .unionByName(patterns.where(~is_significant()).withColumn("source", F.lit(SKIPPED)), True)
+        asked.unionByName(hits, allowMissingColumns=True)
+        .unionByName(skipped, allowMissingColumns=True)
         .select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
     )
     result = Recommendations(outcomes, reviewed, max_patterns)

@@ -52,7 +52,7 @@ def cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tickets, cache = snapshot.recent_tickets(), snapshot.desk().cache
     held_before = cache.answers().select("cache_key", F.lit(True).alias("was_held"))
 
-    pages = sorted_number_pages(tickets, significant_patterns(tickets))
+    pages = sorted_number_pages(tickets, significant_patterns(tickets)).checkpointed()
     requests = latest_requests(snapshot.replies_of_model()).drop("model")
     answered = logged_answers(fingerprints(pages, MODEL_IN_USE).join(requests, list(PATTERN_KEY))).where(converts())
     fresh = answered.select(*PATTERN_KEY, "cache_key", "model", F.col("json_text").alias("result_json"))
@@ -84,14 +84,15 @@ def cache_audit(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_cached_answer(spark: SparkSession, folder: str) -> DataFrame:
     """For each cache miss, the earlier answer given for the most similar set of tickets."""
     snapshot = Snapshot(spark, folder)
-    misses = _looked_up(snapshot).where(F.col("cache_state") != HIT)
+    misses = materialize(_looked_up(snapshot).where(F.col("cache_state") != HIT), "misses")
     return cache_checks.nearest_answers(snapshot.recent_tickets(), misses, snapshot.cache())
 
 
 def net_impact_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets that each account's cached recommendations would prevent, gross and net of overlaps."""
     snapshot = Snapshot(spark, folder)
-    return overlap.net_impact(snapshot.recent_tickets(), _looked_up(snapshot).where(F.col("cache_state") == HIT))
+    hits = materialize(_looked_up(snapshot).where(F.col("cache_state") == HIT), "hits")
+    return overlap.net_impact(snapshot.recent_tickets(), hits)
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:

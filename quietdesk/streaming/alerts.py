@@ -9,7 +9,7 @@ from quietdesk.operators.history import SCOPE
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
 from quietdesk.operators.skew import Groups, attach, look_up, top_per_group
 from quietdesk.periods import ReviewWindow
-from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.scratch import checkpoint, materialize
 from quietdesk.schemas import (
     INTEGER,
     PATTERN_KEY,
@@ -47,8 +47,8 @@ class SignificanceAlerts(StreamJob):
 
         seen = F.coalesce("seen", F.lit(0))
         trigger = F.get("new", (MIN_SIGNIFICANT_TICKETS - 1 - seen).cast("int"))
-        advanced = (
-            look_up(materialize(arrived, "arrivals"), self.progress.read(), PATTERN_KEY)
+        advanced = checkpoint(
+            look_up(arrived, self.progress.read(), PATTERN_KEY)
             .where((seen < MIN_SIGNIFICANT_TICKETS) & ~F.col("batch_id").eqNullSafe(batch_id))
             .select(
                 *PATTERN_KEY,
@@ -92,7 +92,7 @@ class StaleAnswers(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.outdated.read().select("cache_key", F.struct("*").alias("stored"))
-        merged = look_up(materialize(outdated_entries(self.entries, batch), "outdated"), stored, ["cache_key"])
+        merged = look_up(outdated_entries(self.entries, batch), stored, ["cache_key"])
         self.outdated.upsert(
             merged.where(~F.col("stored.batch_id").eqNullSafe(batch_id)).withColumns(
                 {

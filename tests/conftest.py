@@ -13,9 +13,9 @@ from tests.support import settings, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that tries a task twice, in a zone with daylight saving, which no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

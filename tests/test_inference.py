@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 import uuid
 from itertools import accumulate
@@ -9,6 +10,7 @@ from urllib import request as http
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quietdesk import CallPolicy, Model, Reply, Request
@@ -81,6 +83,19 @@ def test_calls_are_bounded_and_made_once_however_often_results_are_read(spark, t
     assert max(accumulate(step for _, step in changes)) <= 3
 
 
+def test_a_lost_worker_repeats_only_its_own_share_of_one_wave(spark, tmp_path):
+    def complete(request):
+        if request.prompt == "17" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return request.prompt
+
+    model, calls = recorded(tmp_path, complete)
+    prompts = sorted(map(str, range(60)))
+    replies = complete_prompts(requests(spark, prompts), model, CallPolicy(concurrency=4, requests_per_task=5))
+    assert tuples(replies, "response") == [(prompt,) for prompt in prompts]
+    assert 60 <= len(calls()) < 70
+
+
 def test_an_unreadable_reply_is_sent_back_once_at_temperature_zero(spark, tmp_path):
     replies = {"good": "```\n{}\n```", "fixable": "{,}", "hopeless": "[1]"}
 
