@@ -7,13 +7,11 @@ compared with a few leaders, and those that match one need no comparison with ea
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.functions.times import duration
 from quietdesk.operators import shingles
 from quietdesk.operators.components import connected_components
 from quietdesk.operators.costly import compute_once
@@ -24,8 +22,10 @@ from quietdesk.runtime.scratch import materialize
 RESUBMISSION = MatchRule()
 
 _BLOCK = ("shingle", "slot")
-# A block of more texts than this is crowded, and is searched in tiles of about this many.
-_CROWD = 1000
+# The numbers of texts beyond which an account's slot is busy, a block is crowded, and a block is tiled.
+_BUSY_SLOT_TEXTS = 500
+_CROWDED_BLOCK_TEXTS = 50
+_TILE_TEXTS = 1000
 # A block gets new leaders as long as the last ones matched at least this share of its texts.
 _WORTHWHILE_SHARE = 0.1
 # The ``side`` of a text that is not yet known to be linked with any other.
@@ -78,10 +78,10 @@ class _Search:
 
     def __init__(self, tickets: DataFrame, rule: MatchRule) -> None:
         self.rule = rule
-        self.crowd = min(_CROWD, max_group_rows(tickets.sparkSession))
         worded = materialize(shingles.wordings(tickets, rule), "wordings")
         self.texts = materialize(shingles.distinct_texts(worded, rule), "texts")
-        self.postings = materialize(shingles.postings(self.texts, rule, self.crowd), "postings")
+        self.postings = materialize(shingles.postings(self.texts, rule, self._at_most(_BUSY_SLOT_TEXTS)), "postings")
+        self.crowded = self._crowded(_block_sizes(self.postings))
         named = attach(worded, self.texts.select(*COPIES, "text"), COPIES)
         self.tickets = named.select("ticket_number", "account", "created", "text")
 
@@ -92,40 +92,53 @@ class _Search:
     def matches_with_leaders(self) -> DataFrame | None:
         """Matches of texts in crowded blocks with leaders of those blocks; None if no block is crowded.
 
-        A block's leaders are its earliest text and, should that one be unlike the rest, one drawn by hash.
+        A block's leaders are its earliest text, its latest, which the next slot can still reach, and one
+        drawn by hash in case those two are unlike the rest.
         """
-        passes, pool = [], self.postings
-        crowded = _block_sizes(pool).where(F.col("size") > self.crowd)
-        while not (crowded := materialize(crowded, "crowded-blocks")).isEmpty():
+        passes, pool, crowded = [], self.postings, self.crowded
+        while not crowded.isEmpty():
             pool = materialize(attach(pool, crowded, _BLOCK, "left_semi"), "crowded-postings")
             drawn = F.min_by("outline", F.xxhash64("text", F.lit(len(passes))))
-            leaders = pool.groupBy(*_BLOCK).agg(F.array(F.min("outline"), drawn).alias("earlier"))
+            latest = F.max_by("outline", "outline.last_created")
+            leaders = pool.groupBy(*_BLOCK).agg(F.array(F.min("outline"), latest, drawn).alias("earlier"))
             leaders = leaders.withColumn("earlier", F.explode("earlier"))
-            passes.append(materialize(self._verify(attach(pool, leaders, _BLOCK)), "led-matches"))
+            passes.append(materialize(self._verify(attach(_probes(pool), leaders, _BLOCK)), "led-matches"))
 
             pool = pool.join(passes[-1], "text", "left_anti")
             rest = _block_sizes(pool).join(crowded.withColumnRenamed("size", "before"), list(_BLOCK))
             progressed = F.col("size") <= F.col("before") * (1 - _WORTHWHILE_SHARE)
-            crowded = rest.where(progressed & (F.col("size") > self.crowd)).drop("before")
+            crowded = self._crowded(rest.where(progressed).drop("before"))
         return reduce(DataFrame.unionByName, passes) if passes else None
 
     def matches_across_sides(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
         """The matches of ``later`` postings with ``earlier`` ones, except those within one ``side``.
 
-        A posting visits its block side by side and tile by tile. So it passes its own side in one step,
-        and a crowded block is spread over many tasks.
+        A posting visits a crowded block side by side and tile by tile. So it passes its own side in one
+        step, and the block is spread over many tasks.
         """
-        earlier = _as_earlier(earlier, F.col("side").alias("earlier_side"))
-        side = [*_BLOCK, "earlier_side"]
-        tile_count = F.ceil(F.count("*") / self.crowd).alias("tiles")
-        tilings = materialize(earlier.groupBy(*side).agg(tile_count), "tilings")
-        tiled = attach(earlier, tilings, side).withColumn("tile", F.pmod(F.xxhash64("earlier.text"), "tiles"))
-        probes = (
-            attach(_probes(later), tilings, _BLOCK)
-            .where((F.col("side") != F.col("earlier_side")) | (F.col("side") == _NO_SIDE))
+        probes, earlier = _probes(later), _as_earlier(earlier, F.col("side").alias("earlier_side"))
+        across = (F.col("side") != F.col("earlier_side")) | (F.col("side") == _NO_SIDE)
+        in_small_blocks = attach(probes, attach(earlier, self.crowded, _BLOCK, "left_anti"), _BLOCK).where(across)
+
+        crowd, side = attach(earlier, self.crowded, _BLOCK, "left_semi"), [*_BLOCK, "earlier_side"]
+        tilings = crowd.groupBy(*side).agg(
+            F.ceil(F.count("*") / self._at_most(_TILE_TEXTS)).alias("tiles"), F.max("earlier.last_created").alias("end")
+        )
+        tilings = materialize(tilings, "tilings")
+        tiled = attach(crowd, tilings, side).withColumn("tile", F.pmod(F.xxhash64("earlier.text"), "tiles"))
+        visits = (
+            attach(probes, tilings, _BLOCK)
+            .where(across & shingles.is_within_reach(F.col("outline"), F.col("end"), self.rule))
             .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         )
-        return self._verify(attach(probes, tiled.drop("tiles"), [*side, "tile"]))
+        in_tiles = attach(visits, tiled.drop("tiles", "end"), [*side, "tile"])
+        return self._verify(in_small_blocks.select("outline", "earlier").union(in_tiles.select("outline", "earlier")))
+
+    def _at_most(self, texts: int) -> int:
+        return min(texts, max_group_rows(self.texts.sparkSession))
+
+    def _crowded(self, sizes: DataFrame) -> DataFrame:
+        return materialize(sizes.where(F.col("size") > self._at_most(_CROWDED_BLOCK_TEXTS)), "crowded-blocks")
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The matches among rows that hold a posting's ``outline`` and an ``earlier`` one."""
@@ -135,10 +148,9 @@ class _Search:
         earlier_texts = self.texts.select(
             F.col("text").alias("earlier_text"), "account", "last", F.col("shingles").alias("others")
         )
-        # In one slot the earlier text's first ticket is close enough; from the slot before, its last may be.
-        pause = F.col("first.created") - F.col("last.created")
-        duplicate_of = F.when(pause > duration(timedelta()), F.col("last.ticket_number"))
-        pairs = attach(pairs, earlier_texts, ["earlier_text", "account"]).where(pause <= duration(self.rule.max_apart))
+        pairs = attach(pairs, earlier_texts, ["earlier_text", "account"])
+        # In one slot the earlier text's first ticket is close enough; from the slot before, its last is.
+        duplicate_of = F.when(F.col("last.created") < F.col("first.created"), F.col("last.ticket_number"))
 
         pairs = compute_once(pairs, "shared", F.array_size(F.array_intersect("shingles", "others")))
         similarity = F.col("shared") / (F.array_size("shingles") + F.array_size("others") - F.col("shared"))

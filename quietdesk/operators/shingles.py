@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import words
-from quietdesk.functions.times import time_slot
+from quietdesk.functions.times import duration, time_slot
 from quietdesk.operators.costly import compute_once, use_all_cores
 from quietdesk.operators.skew import attach
 from quietdesk.runtime.scratch import materialize
@@ -79,21 +79,22 @@ def distinct_texts(worded: DataFrame, rule: MatchRule) -> DataFrame:
     outline = F.struct(
         F.col("first.created").alias("created"),
         F.col("first.ticket_number").alias("text"),
+        F.col("last.created").alias("last_created"),
         F.array_size("shingles").alias("size"),
         _parity_bits(F.col("shingles")).alias("bits"),
     )
     return texts.withColumns({"text": F.col("first.ticket_number"), "outline": outline}).drop("words")
 
 
-def postings(texts: DataFrame, rule: MatchRule, crowd: int) -> DataFrame:
+def postings(texts: DataFrame, rule: MatchRule, busy_from: int) -> DataFrame:
     """Every text's postings: ``shingle``, ``slot``, ``text`` and ``outline``.
 
     The outline gains ``room``, the number of the text's shingles from this one on. Any order of an
-    account's shingles will do, and the hash order is free. But an account that has more than ``crowd``
+    account's shingles will do, and the hash order is free. But an account that has more than ``busy_from``
     texts in a slot gets its rarest shingles first, so that texts don't meet over a common greeting.
     """
-    crowded_slots = texts.groupBy("account", "slot").count().where(F.col("count") > crowd)
-    busy = materialize(crowded_slots.select("account").distinct(), "busy-accounts")
+    busy_slots = texts.groupBy("account", "slot").count().where(F.col("count") > busy_from)
+    busy = materialize(busy_slots.select("account").distinct(), "busy-accounts")
     size = F.array_size("shingles")
     least_room = F.ceil(size * (rule.min_similarity - _SLACK)).cast("int")
     own_shingle = F.xxhash64("account", "shingle").alias("shingle")
@@ -121,7 +122,7 @@ def postings(texts: DataFrame, rule: MatchRule, crowd: int) -> DataFrame:
 
 
 def could_match(later: Column, earlier: Column, rule: MatchRule) -> Column:
-    """Whether two postings' outlines are in order and leave room for a match.
+    """Whether two postings' outlines are in order and close in time, and leave room for a match.
 
     For two texts that do match, this holds under the first shingle that they share.
     """
@@ -133,7 +134,12 @@ def could_match(later: Column, earlier: Column, rule: MatchRule) -> Column:
         (earlier["created"] == later["created"]) & (earlier["text"] < later["text"])
     )
     overlap_possible = F.least((sizes - differing) / 2, later["room"], earlier["room"])
-    return (overlap_possible >= overlap_needed) & precedes
+    return (overlap_possible >= overlap_needed) & precedes & is_within_reach(later, earlier["last_created"], rule)
+
+
+def is_within_reach(outline: Column, created: Column, rule: MatchRule) -> Column:
+    """Whether a ticket of that time is recent enough to match the first ticket of an outline's text."""
+    return outline["created"] - created <= duration(rule.max_apart)
 
 
 def _parity_bits(shingles: Column) -> Column:

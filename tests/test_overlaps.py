@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from quietdesk.operators import duplicates
+from quietdesk.operators.components import connected_components
 from quietdesk.queries import overlaps, overlaps_sql
 from quietdesk.queries.snapshot_sql import SIGNIFICANT_MEMBERS
 from tests.support import frame, run_sql, ticket, tuples
@@ -36,13 +37,25 @@ def test_the_limits_of_a_match_are_inclusive(spark):
     ]
 
 
-def test_a_storm_of_alerts_is_one_group_without_comparing_all_pairs(spark):
-    start, alert = datetime(2026, 4, 1), " ".join(SENTENCE)
-    decoy = ticket("decoy", start, description=" ".join(SENTENCE[:40]))
-    # All pairs of these would be 72 million.
-    storm = [ticket(f"T{n}", start + timedelta(seconds=n), description=f"{alert} {n}") for n in range(1, 12_001)]
-    groups = duplicates.duplicate_groups(frame(spark, [decoy, *storm]))
-    assert tuples(groups.groupBy("original_ticket", "group_size").count()) == [("T1", 12_000, 12_000)]
+def test_storms_of_alerts_are_grouped_from_a_few_matches_per_ticket(spark, monkeypatch):
+    def storm(name, start, interval):
+        texts = (f"{' '.join(SENTENCE)} {name}{n}" for n in range(6000))
+        return [ticket(f"{name}{n}", start + n * interval, description=text) for n, text in enumerate(texts)]
+
+    def counting_components(edges):
+        edge_counts.append(edges.count())
+        return connected_components(edges)
+
+    edge_counts = []
+    monkeypatch.setattr(duplicates, "connected_components", counting_components)
+    rows = [
+        ticket("decoy", datetime(2026, 3, 31), description=" ".join(SENTENCE[:40])),
+        *storm("lasting", datetime(2026, 4, 1), timedelta(minutes=3)),
+        *storm("sudden", datetime(2026, 4, 25), timedelta()),
+    ]
+    groups = duplicates.duplicate_groups(frame(spark, rows)).groupBy("original_ticket", "group_size").count()
+    assert tuples(groups) == [("lasting0", 6000, 6000), ("sudden0", 6000, 6000)]
+    assert max(edge_counts) < 8 * len(rows)
 
 
 def test_pattern_cover_equals_the_plain_greedy_choice(spark, awkward, either_route):
