@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _import(desk: Desk, options: argparse.Namespace) -> Tables:
-    yield "import_report", import_exports(desk.store, options.exports, options.noise).report
+    yield "import_report", import_exports(desk.store, options.exports, options.noise).report.orderBy("file_id")
     yield from _status(desk, options)
 
 

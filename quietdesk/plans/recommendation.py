@@ -13,7 +13,7 @@ from quietdesk.models.base import DEFAULT_POLICY, CallPolicy, Model
 from quietdesk.operators.answers import BAD_IMPACT, HIT, consult_cache, converts, read_answers
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.inference import ask_for_json
-from quietdesk.operators.members import all_ticket_numbers, sorted_number_pages
+from quietdesk.operators.members import all_ticket_numbers, members_of, sorted_number_pages
 from quietdesk.operators.patterns import DEFAULT_TOP, detect_patterns, is_significant, leading_patterns
 from quietdesk.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, build_prompts
 from quietdesk.operators.reports import rank_recommendations, recommendation_table
@@ -61,6 +61,10 @@ class Recommendations:
         """``ranked`` with each pattern's ``ticket_numbers``, all of them, oldest first."""
         return self.ranked().join(all_ticket_numbers(self.tickets, self.answered()), list(PATTERN_KEY))
 
+    def source_tickets(self) -> DataFrame:
+        """The tickets behind every recommendation as rows, which suits patterns of any size."""
+        return members_of(self.tickets, self.answered(), "ticket_number", "created")
+
     def report(self) -> DataFrame:
         """The ranked recommendations as they are shown."""
         return recommendation_table(materialize(self.ranked(), "ranked"), self.tickets)

@@ -31,7 +31,7 @@ class Review:
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that the review has to show, by name, in reading order."""
-        tables = {} if self.imported is None else {"import_report": self.imported.report}
+        tables = {} if self.imported is None else {"import_report": self.imported.report.orderBy("file_id")}
         tables["overview"] = self.analysis.overview()
         tables["top_accounts"] = self.analysis.top_accounts()
         tables["top_issue_types"] = self.analysis.top_issue_types()

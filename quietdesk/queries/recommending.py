@@ -21,6 +21,11 @@ def recommend_window(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("rank", *PATTERN_KEY, *ANSWER_FIELDS, numbers, "from_cache")
 
 
+def recommendation_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tickets behind the recommendations of the standard 30-day review, one row each."""
+    return _run(Snapshot(spark, folder), DEFAULT_TOP).source_tickets()
+
+
 def recommendation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendations of the standard 30-day review, as they are shown."""
     return _run(Snapshot(spark, folder), DEFAULT_TOP).report()

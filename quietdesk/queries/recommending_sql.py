@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from quietdesk.queries.ingest_sql import GROWN_STORE
 from quietdesk.queries.prompting_sql import FRESH_ANSWERS
-from quietdesk.queries.snapshot_sql import ANSWER_COLUMNS, CACHED_ANSWERS, KEY, RECENT, fingerprint, patterns
+from quietdesk.queries.snapshot_sql import ANSWER_COLUMNS, CACHED_ANSWERS, KEY, RECENT, fingerprint, members, patterns
 
 _IMPACT = "estimated_monthly_tickets_prevented"
 
@@ -60,6 +60,11 @@ SELECT rank, {KEY}, {ANSWER_COLUMNS}, array_to_string(numbers, ',') AS source_ti
 FROM {_ranked(_outcomes(RECENT, "rank <= 20"))}
 """
 
+SOURCE_TICKETS = f"""
+WITH recommended AS {_ranked(_outcomes(RECENT, "rank <= 20"))}
+SELECT {KEY}, ticket_number, created FROM {members(RECENT)} SEMI JOIN recommended USING ({KEY})
+"""
+
 RECOMMENDATION_REPORT = _report(RECENT)
 
 RUN_SUMMARY = f"SELECT {_SUMMARY} FROM {_outcomes(RECENT, 'rank <= 20')}"

@@ -88,6 +88,7 @@ STATEMENTS = {
     caching.model_agreement: caching_sql.MODEL_AGREEMENT,
     caching.recommendation_outcomes: caching_sql.RECOMMENDATION_OUTCOMES,
     recommending.recommend_window: recommending_sql.LEADING_RECOMMENDATIONS,
+    recommending.recommendation_tickets: recommending_sql.SOURCE_TICKETS,
     recommending.recommendation_report: recommending_sql.RECOMMENDATION_REPORT,
     recommending.run_summary: recommending_sql.RUN_SUMMARY,
     recommending.recommend_all_significant: recommending_sql.ALL_OUTCOMES,
