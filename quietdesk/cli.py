@@ -58,13 +58,13 @@ def _watch(desk: Desk, options: argparse.Namespace) -> Tables:
 
 
 def _review(desk: Desk, options: argparse.Namespace) -> Tables:
-    model = options.model and ChatEndpoint(options.endpoint, options.key_variable).model(options.model)
+    endpoint = ChatEndpoint(options.endpoint, options.key_variable, options.key_header)
     review = desk.review(
         options.window,
         exports=options.exports,
         noise=options.noise,
         top=options.top,
-        model=model,
+        model=None if options.model is None else endpoint.model(options.model),
         max_patterns=options.max_patterns,
         force_refresh=options.force_refresh,
         policy=CallPolicy(concurrency=options.concurrency),
@@ -118,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     reviewing.add_argument("--model", help="name of the model to ask")
     reviewing.add_argument("--endpoint", metavar="URL", help="base address of its chat-completions service")
     reviewing.add_argument("--key-variable", metavar="NAME", help="executor environment variable with its key")
+    reviewing.add_argument("--key-header", metavar="NAME", help="header for the key, if it is no bearer token")
     reviewing.add_argument(
         "--max-patterns", type=_limit, default=DEFAULT_TOP, help='listed patterns to recommend on, or "all"'
     )

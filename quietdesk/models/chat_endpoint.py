@@ -17,13 +17,12 @@ class ChatEndpoint:
     """Where to send prompts.
 
     The key is read from the environment variable ``key_variable`` on the machine that makes the call,
-    so it is never part of a plan or a log. It is sent in ``key_header``, after ``key_prefix``.
+    so it is never part of a plan or a log. It is sent as a bearer token, or as it is in ``key_header``.
     """
 
     base_url: str
     key_variable: str | None = None
-    key_header: str = "Authorization"
-    key_prefix: str = "Bearer "
+    key_header: str | None = None
     timeout_seconds: float = 120.0
 
     def model(self, name: str) -> Model:
@@ -41,7 +40,9 @@ class ChatEndpoint:
         call = http.Request(f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode())
         call.add_header("Content-Type", "application/json")
         if self.key_variable is not None:
-            call.add_unredirected_header(self.key_header, self.key_prefix + os.environ[self.key_variable])
+            key = os.environ[self.key_variable]
+            header, value = (self.key_header, key) if self.key_header else ("Authorization", f"Bearer {key}")
+            call.add_unredirected_header(header, value)
         try:
             with http.urlopen(call, timeout=self.timeout_seconds) as response:
                 return Reply(_message_text(response.read()), response.status)

@@ -24,11 +24,11 @@ RESUBMISSION = MatchRule()
 _BLOCK = ("shingle", "slot")
 # The numbers of texts beyond which an account's slot is busy, a block is crowded, and a block is tiled.
 _BUSY_SLOT_TEXTS = 500
-_CROWDED_BLOCK_TEXTS = 50
+_CROWD_TEXTS = 50
 _TILE_TEXTS = 1000
 # A block gets new leaders as long as the last ones matched at least this share of its texts.
 _WORTHWHILE_SHARE = 0.1
-# The ``side`` of a text that is not yet known to be linked with any other.
+# A ``side`` is a crowd of texts that are already known to be linked. All other texts have this one.
 _NO_SIDE = ""
 
 
@@ -55,8 +55,7 @@ def duplicate_groups(tickets: DataFrame, rule: MatchRule = RESUBMISSION) -> Data
     if led is None:
         matches = search.all_matches()
     else:
-        sides = _components(led).select("text", F.col("component").alias("side"))
-        postings = materialize(search.postings.join(sides, "text", "left").fillna({"side": _NO_SIDE}), "sides")
+        postings = materialize(search.postings.join(_sides(led), "text", "left").fillna({"side": _NO_SIDE}), "sides")
         matches = led.unionByName(search.matches_across_sides(postings, postings))
     labelled = attach(search.tickets, _components(matches), ["account", "text"], "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "text")), "labelled")
@@ -80,8 +79,9 @@ class _Search:
         self.rule = rule
         worded = materialize(shingles.wordings(tickets, rule), "wordings")
         self.texts = materialize(shingles.distinct_texts(worded, rule), "texts")
-        self.postings = materialize(shingles.postings(self.texts, rule, self._at_most(_BUSY_SLOT_TEXTS)), "postings")
-        self.crowded = self._crowded(_block_sizes(self.postings))
+        busy_from = _at_most(_BUSY_SLOT_TEXTS, tickets)
+        self.postings = materialize(shingles.postings(self.texts, rule, busy_from), "postings")
+        self.crowded = _crowds(_block_sizes(self.postings))
         named = attach(worded, self.texts.select(*COPIES, "text"), COPIES)
         self.tickets = named.select("ticket_number", "account", "created", "text")
 
@@ -107,7 +107,7 @@ class _Search:
             pool = pool.join(passes[-1], "text", "left_anti")
             rest = _block_sizes(pool).join(crowded.withColumnRenamed("size", "before"), list(_BLOCK))
             progressed = F.col("size") <= F.col("before") * (1 - _WORTHWHILE_SHARE)
-            crowded = self._crowded(rest.where(progressed).drop("before"))
+            crowded = _crowds(rest.where(progressed).drop("before"))
         return reduce(DataFrame.unionByName, passes) if passes else None
 
     def matches_across_sides(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -122,7 +122,8 @@ class _Search:
 
         crowd, side = attach(earlier, self.crowded, _BLOCK, "left_semi"), [*_BLOCK, "earlier_side"]
         tilings = crowd.groupBy(*side).agg(
-            F.ceil(F.count("*") / self._at_most(_TILE_TEXTS)).alias("tiles"), F.max("earlier.last_created").alias("end")
+            F.ceil(F.count("*") / _at_most(_TILE_TEXTS, crowd)).alias("tiles"),
+            F.max("earlier.last_created").alias("end"),
         )
         tilings = materialize(tilings, "tilings")
         tiled = attach(crowd, tilings, side).withColumn("tile", F.pmod(F.xxhash64("earlier.text"), "tiles"))
@@ -134,12 +135,6 @@ class _Search:
         in_tiles = attach(visits, tiled.drop("tiles", "end"), [*side, "tile"])
         return self._verify(in_small_blocks.select("outline", "earlier").union(in_tiles.select("outline", "earlier")))
 
-    def _at_most(self, texts: int) -> int:
-        return min(texts, max_group_rows(self.texts.sparkSession))
-
-    def _crowded(self, sizes: DataFrame) -> DataFrame:
-        return materialize(sizes.where(F.col("size") > self._at_most(_CROWDED_BLOCK_TEXTS)), "crowded-blocks")
-
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The matches among rows that hold a posting's ``outline`` and an ``earlier`` one."""
         hopeful = meetings.where(shingles.could_match(F.col("outline"), F.col("earlier"), self.rule))
@@ -176,6 +171,20 @@ def _block_sizes(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*_BLOCK).agg(F.count("*").alias("size"))
 
 
+def _crowds(sizes: DataFrame) -> DataFrame:
+    return materialize(sizes.where(F.col("size") > _at_most(_CROWD_TEXTS, sizes)), "crowds")
+
+
+def _sides(matches: DataFrame) -> DataFrame:
+    linked = materialize(_components(matches).select("text", F.col("component").alias("side")), "linked")
+    return attach(linked, _crowds(linked.groupBy("side").agg(F.count("*").alias("size"))), ["side"], "left_semi")
+
+
+def _at_most(texts: int, rows: DataFrame) -> int:
+    """A number of texts, lowered to what the session of ``rows`` allows a group."""
+    return min(texts, max_group_rows(rows.sparkSession))
+
+
 def _components(matches: DataFrame) -> DataFrame:
     edges = matches.select("account", F.col("text").alias("node"), F.col("earlier_text").alias("other"))
     return connected_components(edges).withColumnRenamed("node", "text")

@@ -96,44 +96,47 @@ def recommend(
     force_refresh: bool = False,
     policy: CallPolicy = DEFAULT_POLICY,
     template: PromptTemplate = DEFAULT_TEMPLATE,
+    ranked_patterns: DataFrame | None = None,
 ) -> Recommendations:
     """Recommend on the significant ones of the window's first ``max_patterns`` patterns (None for all).
 
     ``tickets`` is the whole store, which gives the prompts their history. The model is asked only
     about cache misses, or about every pattern with ``force_refresh``. New answers are cached only if
     they convert, so that a bad answer cannot spoil later runs. A failed pattern doesn't stop the rest.
+    ``ranked_patterns``, from an analysis of the same window, spares detecting them again.
     """
     reviewed = window.select(tickets)
-    if max_patterns is None:
-        patterns = materialize(detect_patterns(reviewed), "patterns")
-    else:
-        patterns = materialize(leading_patterns(reviewed, max_patterns).drop("rank"), "patterns")
+    patterns = materialize(_taken_up(reviewed, max_patterns, ranked_patterns).drop("rank"), "patterns")
     candidates = patterns.where(is_significant())
 
     number_pages = sorted_number_pages(reviewed, candidates).checkpointed()
     keyed = candidates.join(fingerprints(number_pages, model.name), list(PATTERN_KEY))
     known = None if cache is None or force_refresh else cache.answers()
     looked_up = materialize(consult_cache(keyed, known), "candidates")
-    is_hit = F.col("cache_state") == HIT
+    misses = looked_up.where(F.col("cache_state") != HIT).select(*keyed.columns)
 
-    misses = looked_up.where(~is_hit).select(*keyed.columns)
-    prompts = build_prompts(misses, tickets, window, template).select(*keyed.columns, "prompt")
-    asked = materialize(_ask(prompts, model, policy, template.system), "answers")
-    if cache is not None:
-        cache.upsert(asked.where(F.col("source") == FROM_MODEL), number_pages)
-
-    hits = looked_up.where(is_hit).withColumn("source", F.lit(FROM_CACHE))
+    hits = looked_up.where(F.col("cache_state") == HIT).withColumn("source", F.lit(FROM_CACHE))
     skipped = patterns.where(~is_significant()).withColumn("source", F.lit(SKIPPED))
-    outcomes = (
-        asked.unionByName(hits, allowMissingColumns=True)
-        .unionByName(skipped, allowMissingColumns=True)
-        .select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
-    )
+    outcomes = hits.unionByName(skipped, allowMissingColumns=True).withColumn("error", F.lit(None).cast("string"))
+    if not misses.isEmpty():
+        prompts = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt")
+        asked = materialize(_ask(prompts, model, policy, template.system), "answers")
+        if cache is not None:
+            cache.upsert(asked.where(F.col("source") == FROM_MODEL), number_pages)
+        outcomes = outcomes.unionByName(asked, allowMissingColumns=True)
+
+    outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
     result = Recommendations(outcomes, reviewed, max_patterns)
     log_problems(log, result.failures(), "no recommendation for %s at %r, %r: %s")
     return result
 
 
+def _taken_up(tickets: DataFrame, limit: int | None, ranked: DataFrame | None) -> DataFrame:
+    if ranked is None:
+        return detect_patterns(tickets) if limit is None else leading_patterns(tickets, limit)
+    return ranked if limit is None else ranked.where(F.col("rank") <= limit)
+
+
 def _ask(prompts: DataFrame, model: Model, policy: CallPolicy, system: str) -> DataFrame:
     replies = ask_for_json(prompts.withColumn("request_id", F.col("cache_key")), model, policy, system)
     bad_impact = F.when(F.col("answer_state") == BAD_IMPACT, f"{IMPACT} is not an integer")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from quietdesk.periods import ReviewWindow
 from quietdesk.plans.analysis import Analysis, analyze
 from quietdesk.plans.imports import ImportResult, import_exports
 from quietdesk.plans.recommendation import Recommendations, recommend
+from quietdesk.runtime.scratch import checkpoint
 from quietdesk.sources.answer_cache import AnswerCache
 from quietdesk.sources.csv_exports import ExportFiles
 from quietdesk.sources.ticket_store import TicketStore
@@ -78,14 +79,16 @@ class Desk:
         analysis = analyze(tickets, window, top)
         if model is None:
             return Review(imported, analysis, None)
+        analysis = replace(analysis, patterns=checkpoint(analysis.patterns))
         recommendations = recommend(
             tickets,
             window,
             model,
             self.cache,
-            max_patterns=min((limit for limit in (top, max_patterns) if limit is not None), default=None),
+            max_patterns=max_patterns,
             force_refresh=force_refresh,
             policy=policy,
             template=template,
+            ranked_patterns=analysis.patterns,
         )
         return Review(imported, analysis, recommendations)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietdesk.models.base import Model
-from quietdesk.models.replay import REPLAY_POLICY, latest_requests, logged_answers, replay_model
+from quietdesk.models.replay import REPLAY_POLICY, logged_answers, replay_model
 from quietdesk.operators import answers, evidence, inference, patterns, prompts
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.runtime.scratch import materialize
@@ -35,8 +35,8 @@ def batch_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged reply without its code fence, and whether that leaves a JSON object."""
-    requests = latest_requests(Snapshot(spark, folder).reply_log(), ["reply_id"])
-    return answers.parse_replies(requests, F.col("reply")).select("reply_id", "json_text", "is_valid")
+    requests = Snapshot(spark, folder).reply_log().select("reply_id", "reply").distinct()
+    return answers.parse_replies(requests, F.col("reply")).drop("reply")
 
 
 def repair_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +47,8 @@ def repair_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fields of every logged request that ended in a JSON object."""
-    requests = latest_requests(Snapshot(spark, folder).reply_log(), ["reply_id"])
-    objects = logged_answers(requests).where(F.col("answer_state") != answers.NOT_OBJECT)
-    return objects.select("reply_id", *ANSWER_FIELDS, (~answers.converts()).alias("is_error"))
+    objects = logged_answers(Snapshot(spark, folder).reply_log()).where(F.col("answer_state") != answers.NOT_OBJECT)
+    return objects.select("reply_id", *ANSWER_FIELDS, (~answers.converts()).alias("is_error")).distinct()
 
 
 def _logged_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, Model]:

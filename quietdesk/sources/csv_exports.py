@@ -71,9 +71,10 @@ class ExportFiles:
                 files.append(location.uri)
             if location.exists():
                 locations[location.uri] = location.uri.rpartition("/")[0]
-        listed = [(number, path.rpartition("/")[2], path) for number, path in enumerate(files, start=1)]
-        scanned_once = [path for path, folder in locations.items() if folder not in locations]
-        return cls(materialize(spark.createDataFrame(listed, MANIFEST_SCHEMA), "manifest"), scanned_once)
+        columns = [range(1, len(files) + 1), [path.rpartition("/")[2] for path in files], files]
+        manifest = spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA)))
+        # A file that is named twice, or along with its folder, is scanned once and joined to each mention.
+        return cls(manifest, [path for path, folder in locations.items() if folder not in locations])
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quietdesk.queries import (
@@ -135,11 +137,19 @@ WHOLE_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def edge_case_results(request, spark, awkward):
+    """The selected queries, run several at a time: on so few rows they mostly wait for one small job."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "on_edge_cases" in item.name]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(query, spark, awkward) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_edge_cases(spark, awkward, query):
+def test_on_edge_cases(awkward, edge_case_results, query):
     expected = run_sql(awkward, STATEMENTS[query])
     assert expected, "the snapshot doesn't exercise this query"
-    assert_same_rows(query(spark, awkward), expected)
+    assert_same_rows(edge_case_results[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", HOT_GROUP_QUERIES)
