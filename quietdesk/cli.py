@@ -17,7 +17,7 @@ from quietdesk.plans.imports import import_exports
 from quietdesk.plans.review import Desk
 from quietdesk.runtime.scratch import scratch_scope
 from quietdesk.runtime.session import build_session
-from quietdesk.streaming.exports import ExportImporter, watch_exports
+from quietdesk.streaming.exports import ExportImporter
 
 SHOWN_ROWS = 100
 
@@ -51,9 +51,9 @@ def _import(desk: Desk, options: argparse.Namespace) -> Tables:
 
 
 def _watch(desk: Desk, options: argparse.Namespace) -> Tables:
-    importer = ExportImporter(desk.store, f"{desk.path}/importer", options.noise)
-    importer.run(watch_exports(importer.spark, options.inbox), options.every)
-    yield "rejected_files", importer.rejected.read()
+    importer = ExportImporter(desk.store, options.inbox, f"{desk.path}/importer", options.noise)
+    importer.run(importer.arrivals(), options.every)
+    yield "rejected_files", importer.rejected_files()
     yield from _status(desk, options)
 
 

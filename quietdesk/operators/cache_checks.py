@@ -1,4 +1,4 @@
-"""Look into the answer cache: what is still of use, what comes close, and where models disagree."""
+"""Look into the answer cache: what is still of use or outdated, what comes close, and where models disagree."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import wide
 from quietdesk.operators.answers import consult_cache, read_answers, reusable_answers
 from quietdesk.operators.fingerprints import fingerprints
+from quietdesk.operators.history import SCOPE
 from quietdesk.operators.members import sorted_number_pages
 from quietdesk.operators.patterns import memberships
-from quietdesk.operators.skew import Groups, attach, first_per_group
+from quietdesk.operators.skew import Groups, attach, first_per_group, narrow
 from quietdesk.periods import ReviewWindow
-from quietdesk.runtime.scratch import checkpoint
+from quietdesk.runtime.scratch import checkpoint, materialize
 from quietdesk.schemas import IMPACT, PATTERN_KEY
 
 _MODELS_AT_A_TIME = 1000
@@ -72,6 +73,43 @@ def nearest_answers(tickets: DataFrame, patterns: DataFrame, cache: DataFrame) -
     return nearest.select(*PATTERN_KEY, "cache_key", "shared_count", "jaccard")
 
 
+def outdated_entries(entries: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The ``entries`` that some of ``tickets`` outdate, with how many do and the earliest import of those.
+
+    Joining the two would pair every entry of a busy issue with every one of its tickets. Instead both go
+    on one timeline, newest first, on which tickets are numbered: an entry is older than the tickets with
+    a ``place`` up to its own, and only those on its list have to be looked at one by one.
+    """
+    entries = narrow(entries, tickets, SCOPE)
+    events = tickets.select(*SCOPE, "ticket_number", F.col("imported_at").alias("at")).unionByName(
+        entries.select(*SCOPE, "cache_key", F.col("created_at").alias("at")), allowMissingColumns=True
+    )
+    is_ticket = F.col("cache_key").isNull()
+    newest_first = [F.desc("at"), F.asc_nulls_last("cache_key"), "ticket_number"]
+    timeline = Groups.of(events, SCOPE).running_totals(newest_first, place=is_ticket.cast("long"))
+    timeline = materialize(timeline, "timeline")
+    placed_tickets = timeline.where(is_ticket)
+    overtaken = timeline.where(~is_ticket & (F.col("place") > 0))
+    overtaken = overtaken.select("cache_key", *SCOPE, F.col("place").alias("later"))
+
+    listed = entries.select("cache_key", *SCOPE, F.explode(F.array_distinct("ticket_numbers")).alias("ticket_number"))
+    listed = attach(listed, placed_tickets.drop("cache_key"), [*SCOPE, "ticket_number"])
+    # An entry's places are at most as many as the numbers in its one row.
+    listed_places = listed.groupBy("cache_key").agg(F.sort_array(F.collect_list("place"), False).alias("places"))
+
+    later = F.col("later")
+    exempt = F.filter(F.coalesce("places", F.array()), lambda place: place <= later)
+    oldest_exempt = F.filter(exempt, lambda place, index: place == later - index)
+    outdated = overtaken.join(listed_places, "cache_key", "left").select(
+        "cache_key",
+        *SCOPE,
+        (later - F.array_size(exempt)).alias("new_ticket_count"),
+        (later - F.array_size(oldest_exempt)).alias("place"),
+    )
+    import_times = placed_tickets.select(*SCOPE, "place", F.col("at").alias("stale_since"))
+    return attach(outdated, import_times, [*SCOPE, "place"]).drop("place")
+
+
 def model_agreement(cache: DataFrame) -> DataFrame:
     """How often two models gave the same priority and type for the same tickets, and their impact gap.
 

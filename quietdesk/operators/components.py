@@ -17,12 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges`` (``account``, ``node``, ``other``) with their component's least node.
 
     The result has ``account``, ``node`` and ``component`` for every node that is not itself the least.
-    An ordinary account is solved within one task. A hot one is contracted in passes over the cluster.
+    An ordinary account is solved within one task. A hot one is merged in passes over the cluster.
     """
     edges = checkpoint(edges.where(F.col("node") != F.col("other")).select(*_NODE, "other"))
-    labels = schema(account=TEXT, node=TEXT, component=TEXT)
-    groups = Groups.of(edges, ["account"])
-    return groups.apply(lambda rows: rows.groupBy("account").applyInArrow(_union_find, labels), _contract).union()
+    return Groups.of(edges, ["account"]).apply(_solve_per_account, _merge_into_stars).union()
+
+
+def _solve_per_account(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("account").applyInArrow(_union_find, schema(account=TEXT, node=TEXT, component=TEXT))
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
@@ -43,7 +45,7 @@ def _union_find(edges: pa.Table) -> pa.Table:
     return pa.table({"account": accounts, "node": nodes, "component": [root(node) for node in nodes]})
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _merge_into_stars(edges: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star around its least node.
 
     The number of passes grows with the logarithm of a component's size, however long its chains are

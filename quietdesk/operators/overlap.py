@@ -194,6 +194,7 @@ def _pick_in_passes(uncovered: DataFrame, max_picks: int) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while True:
+        uncovered = materialize(uncovered, "uncovered")
         gains = uncovered.groupBy(*PATTERN_KEY).agg(F.count("*").alias("new_tickets"))
         gains = gains.where(F.col("new_tickets") >= MIN_SIGNIFICANT_TICKETS)
         best = top_per_group(gains, ["account"], _best_pick_first(), max_picks, "place")
@@ -209,4 +210,4 @@ def _pick_in_passes(uncovered: DataFrame, max_picks: int) -> DataFrame:
             return all_picks
         covered = attach(uncovered, picks, PATTERN_KEY, "left_semi")
         remaining = attach(uncovered, unfinished, ["account"], "left_semi")
-        uncovered = materialize(remaining.join(covered, "ticket_number", "left_anti"), "uncovered")
+        uncovered = remaining.join(covered, "ticket_number", "left_anti")

@@ -160,8 +160,9 @@ def leading_patterns_per_account(tickets: DataFrame, top: int = DEFAULT_TOP) ->
 
 def pattern_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The patterns that ``added`` tickets create or enlarge, and whose cached answers so lapse."""
-    members = memberships(stored).withColumn("is_added", F.lit(False))
-    members = members.unionByName(memberships(added).withColumn("is_added", F.lit(True)))
+    added = materialize(memberships(added), "added-members")
+    members = memberships(narrow(stored, added, ["account"])).withColumn("is_added", F.lit(False))
+    members = members.unionByName(added.withColumn("is_added", F.lit(True)))
     groups = members.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("ticket_count"), F.count_if("is_added").alias("added_count")
     )

@@ -50,7 +50,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     if not is_small(wanted):
         return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

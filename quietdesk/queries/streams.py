@@ -21,7 +21,7 @@ _EVENT_COLUMNS = ("ticket_number", "account", "issue_type", "resources", "create
 def stream_import_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets that the store gains as the export files arrive in a watched folder."""
     snapshot = Snapshot(spark, folder)
-    job = ExportImporter(snapshot.desk().store, snapshot.scratch("importer"))
+    job = ExportImporter(snapshot.desk().store, snapshot.scratch("inbox"), snapshot.scratch("importer"))
     return replay_exports(job, snapshot.export_files()).select(*TICKET_FIELDS, F.col("source_id").alias("file_id"))
 
 

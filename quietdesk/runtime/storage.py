@@ -32,6 +32,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def empty_files(self) -> list[str]:
+        """The paths of the files of no bytes in this folder."""
+        empty = (entry for entry in self._files.listStatus(self._path) if entry.getLen() == 0 and entry.isFile())
+        return [entry.getPath().toString() for entry in empty if not is_hidden(entry.getPath().getName())]
+
     def partitions(self) -> dict[str, Location]:
         """The ``column=value`` folders of a partitioned write, by value."""
         return {name.partition("=")[2]: self / name for name in self.names() if "=" in name}
@@ -59,6 +64,11 @@ class Location:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of that name."""
+    return name.startswith((".", "_"))
+
+
 def literal_path(path: str) -> str:
     """Escape ``path`` for Spark's readers, which take a name like ``export [1].csv`` for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -18,15 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from quietdesk.functions.text import NULL_TOKENS
 from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.session import tuned_for_small_files
-from quietdesk.runtime.storage import Location, literal_path
+from quietdesk.runtime.storage import Location, is_hidden, literal_path
 from quietdesk.schemas import EXPORT_HEADERS, FLAG, INTEGER, RAW_TICKET_SCHEMA, TEXT, TICKET_FIELDS, schema
 from quietdesk.sources.large_exports import is_large, may_hold_large_files, read_large_files
 
@@ -34,11 +33,11 @@ log = logging.getLogger(__name__)
 
 # How many cells of a record are read at first. A file whose header lacks a required name among these,
 # yet has names in their second half, is read again with more.
-USUAL_WIDTH = 32
+_USUAL_WIDTH = 32
 
 MANIFEST_SCHEMA = schema(source_id=INTEGER, file_name=TEXT, source_path=TEXT)
 
-_ALL_HEADERS = ", ".join(EXPORT_HEADERS)
+ALL_HEADERS = ", ".join(EXPORT_HEADERS)
 _LINE_SCHEMA = schema(
     schema(row_no=INTEGER, source_path=TEXT, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
 )
@@ -65,16 +64,22 @@ class ExportFiles:
         files, locations = [], {}
         for location in (Location(spark, path) for path in paths):
             if location.is_folder():
-                visible = (name for name in location.names() if not name.startswith((".", "_")))
+                visible = (name for name in location.names() if not is_hidden(name))
                 files += [f"{location.uri}/{name}" for name in visible]
             else:
                 files.append(location.uri)
             if location.exists():
                 locations[location.uri] = location.uri.rpartition("/")[0]
+        # A file that is named twice, or along with its folder, is scanned once and joined to each mention.
+        scanned = [path for path, folder in locations.items() if folder not in locations]
+        return cls(cls.listed(spark, files).manifest, scanned)
+
+    @classmethod
+    def listed(cls, spark: SparkSession, files: Sequence[str], source_id: Column | None = None) -> ExportFiles:
+        """Files that a listing has found, numbered from 1 or by an expression over their ``file_name``."""
         columns = [range(1, len(files) + 1), [path.rpartition("/")[2] for path in files], files]
         manifest = spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA)))
-        # A file that is named twice, or along with its folder, is scanned once and joined to each mention.
-        return cls(manifest, [path for path, folder in locations.items() if folder not in locations])
+        return cls(manifest if source_id is None else manifest.withColumn("source_id", source_id), files)
 
 
 @dataclass(frozen=True)
@@ -92,82 +97,68 @@ class Exports:
 def read_exports(files: ExportFiles) -> Exports:
     """Read the files once. A file that is empty, absent or unreadable lacks all its headers."""
     spark = files.manifest.sparkSession
-    scan = scan_csv(spark.read, files.locations)
-    if not may_hold_large_files(scan):
-        return describe(_readable_lines(scan), files.manifest)
-
-    lines = _readable_lines(scan.where(~is_large(spark)))
-    split_lines, unsplittable = read_large_files(spark, files.locations)
-    if split_lines is not None:
-        lines = lines.unionByName(materialize(split_lines, "export-lines"))
-    if unsplittable:
-        lines = lines.unionByName(_readable_lines(scan_csv(spark.read, unsplittable)))
-    return describe(lines, files.manifest)
-
-
-def describe(lines: DataFrame, manifest: DataFrame) -> Exports:
-    """Match the result of ``read_lines`` with the manifest of its files."""
+    with tuned_for_small_files(spark):
+        lines = _all_lines(spark, files.locations)
     headers = lines.where(F.col("row_no") == 0).select("source_path", "missing_headers")
-    checked = manifest.join(headers, "source_path", "left").fillna({"missing_headers": _ALL_HEADERS})
-    records = lines.where(F.col("row_no") > 0).join(manifest, "source_path")
+    checked = files.manifest.join(headers, "source_path", "left").fillna({"missing_headers": ALL_HEADERS})
+    records = lines.where(F.col("row_no") > 0).join(files.manifest, "source_path")
     return Exports(
         files=checked.withColumn("accepted", F.col("missing_headers") == ""),
         records=records.select("source_id", "source_path", "row_no", *TICKET_FIELDS),
     )
 
 
-def scan_csv(
-    reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str], width: int = USUAL_WIDTH
-) -> DataFrame:
+def _all_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The files' records and, as ``row_no`` 0 of each file, a line that tells its ``missing_headers``."""
+    scan = _scan(spark, locations)
+    if not may_hold_large_files(scan):
+        return _read_lines(scan)
+    lines = _read_lines(scan.where(~is_large(spark)))
+    split_lines, unsplittable = read_large_files(spark, locations)
+    if split_lines is not None:
+        lines = lines.unionByName(materialize(split_lines, "export-lines"))
+    if unsplittable:
+        lines = lines.unionByName(_read_lines(_scan(spark, unsplittable)))
+    return lines
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], width: int = _USUAL_WIDTH) -> DataFrame:
     """The first ``width`` cells of every record, header included."""
     cells = schema(**{f"cell_{index}": TEXT for index in range(width)})
-    paths = literal_path(paths) if isinstance(paths, str) else [literal_path(path) for path in paths]
     # Left to guess the line ending, the reader garbles files that mix LF and CRLF.
-    return reader.schema(cells).options(multiLine=True, escape='"', lineSep="\n").csv(paths)
+    reader = spark.read.schema(cells).options(multiLine=True, escape='"', lineSep="\n")
+    return reader.csv([literal_path(path) for path in paths])
 
 
-def with_urls(scan: DataFrame) -> DataFrame:
-    """The scanned cells with the ``url`` of their file, as ``read_lines`` takes them."""
-    return scan.withColumn("url", F.col("_metadata.file_path"))
-
-
-def read_lines(cells: DataFrame) -> DataFrame:
-    """Name the scanned cells, and store the result. Each file's ``row_no`` 0 tells its missing headers."""
-    return _with_wider_files(_stored_lines(cells), len(cells.columns))
-
-
-def _readable_lines(scan: DataFrame) -> DataFrame:
-    """Like ``read_lines``, but leaving out whole each file that the reader fails on.
+def _read_lines(scan: DataFrame) -> DataFrame:
+    """Name the scanned cells and store them, leaving out whole each file that the reader fails on.
 
     ``ignoreCorruptFiles`` would keep the records before the fault, and so import part of a file.
     """
     failed_urls = set()
     while True:
+        cells = scan.withColumn("url", F.col("_metadata.file_path"))
         try:
-            lines = _stored_lines(with_urls(scan))
+            lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
         except Py4JJavaError as error:
             failed = _READ_FAILURE.search(error.java_exception.getMessage() or "")
             if failed is None or failed["url"] in failed_urls:
                 raise
             failed_urls.add(failed["url"])
-            log.warning("cannot read %s: %.200s", unquote(failed["url"]), error.java_exception.getCause())
+            cause = str(error.java_exception.getCause()).partition("\n")[0]
+            log.warning("cannot read %s: %s", unquote(failed["url"]), cause)
             scan = scan.where(F.col("_metadata.file_path") != failed["url"].replace(":///", ":/"))
         else:
             return _with_wider_files(lines, len(scan.columns))
 
 
-def _stored_lines(cells: DataFrame) -> DataFrame:
-    with tuned_for_small_files(cells.sparkSession):
-        return materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
-
-
 def _with_wider_files(lines: DataFrame, width: int) -> DataFrame:
     # These are file names only, which Spark has already listed in this process.
     paths = [row.source_path for row in lines.where("may_be_wider").select("source_path").collect()]
     lines = lines.where(~F.col("may_be_wider")).drop("may_be_wider")
     if not paths:
         return lines
-    return lines.unionByName(_readable_lines(scan_csv(lines.sparkSession.read, paths, 8 * width)))
+    return lines.unionByName(_read_lines(_scan(lines.sparkSession, paths, 8 * width)))
 
 
 def _name_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

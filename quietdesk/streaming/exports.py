@@ -2,50 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, storable
-from quietdesk.schemas import TEXT, schema
-from quietdesk.sources.csv_exports import MANIFEST_SCHEMA, describe, read_lines, scan_csv, with_urls
+from quietdesk.runtime.storage import Location, literal_path
+from quietdesk.schemas import INTEGER, TEXT, schema
+from quietdesk.sources.csv_exports import ALL_HEADERS, MANIFEST_SCHEMA, ExportFiles, read_exports
 from quietdesk.sources.ticket_store import TicketStore
 from quietdesk.streaming.job import StreamJob
 
-
-def watch_exports(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream for ``ExportImporter``. Move files into ``inbox`` when they are complete.
-
-    A stream doesn't notice files of no bytes, and reads each file with one task however large it is.
-    """
-    # A moved file keeps its modification time, so none may be passed over for being old.
-    return with_urls(scan_csv(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d"), inbox))
+_FILE_SCHEMA = schema(path=TEXT, modificationTime=TimestampType(), length=INTEGER, content=BinaryType())
 
 
 class ExportImporter(StreamJob):
-    """Add the new tickets of arriving exports to a store, and list the files that lack headers.
+    """Add the new tickets of the exports that arrive in ``inbox`` to a store. Move files there when complete.
 
     Files that arrive together are taken in order of the number that their names start with, which
     becomes their ``source_id``, and then of their paths. The store is the only state: it recognizes a
     repeat however late it comes, and so also a batch that is run again.
     """
 
-    def __init__(self, store: TicketStore, path: str, noise: NoiseRule = MAIL_AND_PHISHING) -> None:
+    def __init__(self, store: TicketStore, inbox: str, path: str, noise: NoiseRule = MAIL_AND_PHISHING) -> None:
         super().__init__(store.spark, path)
         self.store = store
+        self.inbox = Location(store.spark, inbox)
         self.noise = noise
         self.rejected = self._table("rejected", schema(MANIFEST_SCHEMA, missing_headers=TEXT), ["source_path"])
 
+    def arrivals(self) -> DataFrame:
+        """The stream to run the job on: the ``path`` of each new file.
+
+        The files themselves are read as in any import, so a large one is split and a damaged one reported.
+        """
+        # A moved file keeps its modification time, so none may be passed over for being old.
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", "36500d")
+        return reader.load(literal_path(self.inbox.uri)).select("path")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = read_lines(batch)
-        name = F.substring_index("source_path", "/", -1)
-        number = F.regexp_extract(name, r"\A-?\d+", 0).try_cast("long")
-        manifest = lines.where(F.col("row_no") == 0).select(
-            number.alias("source_id"), name.alias("file_name"), "source_path"
-        )
-        exports = describe(lines, manifest)
+        # These are file names only, which the stream has already listed in this process. It repeats
+        # them all for each name that looks like a pattern, such as "export [1].csv".
+        paths = [row.path for row in batch.distinct().collect()]
+        exports = read_exports(ExportFiles.listed(self.spark, paths, _leading_number()))
         self.rejected.upsert(exports.files.where(~F.col("accepted")))
         self.store.add(storable(clean(exports.records), self.noise))
 
     def read(self) -> DataFrame:
         """The stored tickets that came from export files."""
         return self.store.read().where(F.col("source_path").isNotNull())
+
+    def rejected_files(self) -> DataFrame:
+        """The files that lack headers. Those of no bytes, which a stream passes over, are looked up now."""
+        empty = ExportFiles.listed(self.spark, self.inbox.empty_files(), _leading_number()).manifest
+        return self.rejected.read().unionByName(empty.withColumn("missing_headers", F.lit(ALL_HEADERS)))
+
+
+def _leading_number() -> Column:
+    return F.regexp_extract("file_name", r"\A-?\d+", 0).try_cast("long")

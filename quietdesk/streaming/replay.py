@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quietdesk.runtime.scratch import ScratchFolder, checkpoint
 from quietdesk.runtime.storage import literal_path
 from quietdesk.sources.export_archive import unpack_archive
-from quietdesk.streaming.exports import ExportImporter, watch_exports
+from quietdesk.streaming.exports import ExportImporter
 from quietdesk.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -50,12 +50,9 @@ def replay_rows(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
 
 
 def replay_exports(job: ExportImporter, archive: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Let the archived export files arrive in order of ``file_id``, and return the job's result."""
-    inbox = ScratchFolder(job.spark, "inbox")
-    inbox.make_folder()
-    stream = watch_exports(job.spark, inbox.uri)
+    """Let the archived export files arrive in the job's inbox in order of ``file_id``, and return the job's result."""
     delivery = in_order_of("file_id", archive, deliveries)
     for number in range(deliveries):
-        unpack_archive(archive.where(delivery == number), inbox.uri)
-        job.run(stream)
+        unpack_archive(archive.where(delivery == number), job.inbox.uri)
+        job.run(job.arrivals())
     return job.read()

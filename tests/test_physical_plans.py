@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from quietdesk.operators.cleaning import clean, new_tickets, storable
 from quietdesk.queries import detection, ingest, ingest_sql, overlaps, prompting, tickets
+from quietdesk.queries.snapshot import Snapshot
+from quietdesk.schemas import TICKET_FIELDS
 from tests.support import assert_same_rows, plan_of, run_sql, settings
 
 
@@ -32,7 +35,8 @@ def test_limits_per_group_apply_before_the_shuffle(spark, sample, query):
 
 @pytest.mark.parametrize(("threshold", "narrows"), [("32k", True), ("1k", False)])
 def test_an_import_narrows_a_large_store_only_if_its_numbers_fit_a_broadcast(spark, sample, threshold, narrows):
+    snapshot, order = Snapshot(spark, sample), ["export_id", "row_no"]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        changes = ingest.import_pattern_changes(spark, sample)
-        assert ("LeftSemi, BuildRight" in plan_of(changes)) == narrows
-        assert_same_rows(changes, run_sql(sample, ingest_sql.PATTERN_CHANGES))
+        new = new_tickets(storable(clean(snapshot.export_rows())), snapshot.tickets(), order)
+        assert ("LeftSemi, BuildRight" in plan_of(new)) == narrows
+        assert_same_rows(new.select(*TICKET_FIELDS, *order), run_sql(sample, ingest_sql.NEW_STAGED_TICKETS))

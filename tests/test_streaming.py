@@ -10,7 +10,7 @@ from quietdesk.runtime.storage import Location
 from quietdesk.schemas import STORED_TICKET_SCHEMA
 from quietdesk.streaming.alerts import SignificanceAlerts, StaleAnswers
 from quietdesk.streaming.counts import PatternScores, SameDayBursts
-from quietdesk.streaming.exports import ExportImporter, watch_exports
+from quietdesk.streaming.exports import ExportImporter
 from quietdesk.streaming.job import StreamJob
 from quietdesk.streaming.latest import LatestAnswers, LatestTickets
 from quietdesk.streaming.replay import in_any_order, in_order_of, replay_rows
@@ -90,15 +90,18 @@ def test_scores_follow_the_account_total_from_batch_to_batch(spark, tmp_path):
 def test_a_watched_folder_is_imported_once_and_bad_files_are_listed(spark, tmp_path, failing_runs):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    importer = ExportImporter(TicketStore(spark, f"{tmp_path}/store"), f"{tmp_path}/job")
+    importer = ExportImporter(TicketStore(spark, f"{tmp_path}/store"), str(inbox), f"{tmp_path}/job")
 
     write_export(inbox / "10 later.csv", "1", status="second")
     write_export(inbox / "9 earlier.csv", "1", status="first")
-    (inbox / "notes.csv").write_text("Ticket Number;Title\n")
-    importer.run(watch_exports(spark, str(inbox)))
+    # These three damaged files are made up for the test.
+    (inbox / "notes [1].csv").write_text("Ticket Number;Title\n")
+    (inbox / "broken.csv.gz").write_text("not compressed at all")
+    (inbox / "empty.csv").touch()
+    importer.run(importer.arrivals())
     assert tuples(importer.read(), "ticket_number", "status", "source_id") == [("1", "first", 9)]
 
     write_export(inbox / "unnumbered.csv", "1", "2", status="third")
-    importer.run(watch_exports(spark, str(inbox)))
+    importer.run(importer.arrivals())
     assert tuples(importer.read(), "ticket_number", "status") == [("1", "first"), ("2", "third")]
-    assert tuples(importer.rejected.read(), "file_name") == [("notes.csv",)]
+    assert tuples(importer.rejected_files(), "file_name") == [("broken.csv.gz",), ("empty.csv",), ("notes [1].csv",)]
