@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.operators.patterns import is_pattern, memberships
-from quietdesk.operators.skew import Groups, attach, listed_by, top_per_group, whole_group
+from quietdesk.operators.skew import Groups, attach, listed_by, narrow, top_per_group, whole_group
 from quietdesk.runtime.scratch import checkpoint
 from quietdesk.schemas import PATTERN_KEY, RECURRING_ISSUE
 
@@ -20,7 +20,8 @@ def member_order() -> list[Column]:
 
 def members_of(tickets: DataFrame, patterns: DataFrame, *columns: str) -> DataFrame:
     """The pattern key and ``columns`` of every ticket in one of ``patterns``."""
-    return attach(memberships(tickets, *columns), patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi")
+    members = memberships(narrow(tickets, patterns, ["account"]), *columns)
+    return attach(members, patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi")
 
 
 def numbered_members(tickets: DataFrame, *columns: str) -> DataFrame:

@@ -44,11 +44,12 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the ``rows`` whose keys ``wanted`` lacks if that is cheap, and else none: it only saves work.
+    """Drop the ``rows`` whose keys ``wanted`` lacks if that pays, and else none: it only saves work.
 
-    It is cheap if ``wanted`` is small enough to broadcast. Materialize it, so that its size is known.
+    It pays if ``wanted`` is small enough to broadcast and ``rows`` is not. Materialize ``wanted``, so
+    that its size is known.
     """
-    if not is_small(wanted):
+    if is_small(rows) or not is_small(wanted):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 

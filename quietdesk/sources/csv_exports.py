@@ -35,6 +35,10 @@ log = logging.getLogger(__name__)
 # yet has names in their second half, is read again with more.
 _USUAL_WIDTH = 32
 
+# Quotes are doubled and no other character is special. The line ending is given because a reader that
+# is left to guess it garbles files that mix LF and CRLF.
+_DIALECT = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
 MANIFEST_SCHEMA = schema(source_id=INTEGER, file_name=TEXT, source_path=TEXT)
 
 ALL_HEADERS = ", ".join(EXPORT_HEADERS)
@@ -125,9 +129,7 @@ def _all_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
 def _scan(spark: SparkSession, paths: Sequence[str], width: int = _USUAL_WIDTH) -> DataFrame:
     """The first ``width`` cells of every record, header included."""
     cells = schema(**{f"cell_{index}": TEXT for index in range(width)})
-    # Left to guess the line ending, the reader garbles files that mix LF and CRLF.
-    reader = spark.read.schema(cells).options(multiLine=True, escape='"', lineSep="\n")
-    return reader.csv([literal_path(path) for path in paths])
+    return spark.read.schema(cells).options(**_DIALECT).csv([literal_path(path) for path in paths])
 
 
 def _read_lines(scan: DataFrame) -> DataFrame:

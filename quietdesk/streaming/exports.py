@@ -53,7 +53,10 @@ class ExportImporter(StreamJob):
         return self.store.read().where(F.col("source_path").isNotNull())
 
     def rejected_files(self) -> DataFrame:
-        """The files that lack headers. Those of no bytes, which a stream passes over, are looked up now."""
+        """The files that lack headers or could not be read. The stream doesn't return to them.
+
+        Files of no bytes, which a stream passes over, are looked up now.
+        """
         empty = ExportFiles.listed(self.spark, self.inbox.empty_files(), _leading_number()).manifest
         return self.rejected.read().unionByName(empty.withColumn("missing_headers", F.lit(ALL_HEADERS)))
 

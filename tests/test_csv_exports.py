@@ -13,7 +13,7 @@ from quietdesk.sources.large_exports import read_large_files
 from tests import support
 from tests.support import assert_same_rows, csv_text, run_sql, ticket, tuples, write_export
 
-VALUES = st.text(" \t\n,;\"'\\#0aé\U0001f600", max_size=5) | st.sampled_from(NULL_TOKENS)
+VALUES = st.text(" \0\t\n,;\"'\\#0aé\U0001f600", max_size=5) | st.sampled_from(NULL_TOKENS)
 FILES = st.fixed_dictionaries(
     {
         "records": st.lists(st.fixed_dictionaries(dict.fromkeys(TICKET_FIELDS, VALUES)), max_size=5),

@@ -1,5 +1,7 @@
 """Column functions for text, numbers and times."""
 
+import re
+from contextlib import suppress
 from datetime import datetime
 
 from quietdesk.functions import numbers, text, times
@@ -57,6 +59,32 @@ def test_parse_wall_clock(spark):
     assert_maps(spark, times.parse_wall_clock, cases | dict.fromkeys([*junk, "today", "", None]))
 
 
+def python_time(value):
+    value = value.strip(" ")
+    if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?", value, re.ASCII):
+        day, value = "%Y-%m-%d", value.replace("T", " ")
+    elif re.fullmatch(r"\d\d?/\d\d?/\d{4}( \d\d?:\d\d(:\d\d)?( [AP]M)?)?", value, re.ASCII):
+        day = "%m/%d/%Y"
+    else:
+        return None
+    for time in ["", " %H:%M", " %H:%M:%S", " %I:%M %p", " %I:%M:%S %p"]:
+        with suppress(ValueError):
+            return datetime.strptime(value, day + time)
+    return None
+
+
+def test_a_time_with_any_one_slip_is_read_as_python_reads_it(spark):
+    wholes = ["2026-03-08T02:30:59", "2024-02-29 23:00", "0001-12-31", "12/31/2026 12:00:01 AM", "2/9/2026 1:05 PM"]
+    texts = {
+        whole[:at] + slip + whole[at + replaced :]
+        for whole in wholes
+        for at in range(len(whole) + 1)
+        for slip in ["", *"0123469-/:.T Z\t\u0663"]
+        for replaced in (0, 1)
+    }
+    assert_maps(spark, times.parse_wall_clock, {value: python_time(value) for value in texts})
+
+
 def test_parse_number(spark):
     cases = {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "5.": 5.0, "+1E2": 100.0}
     junk = ["NaN", "inf", "1e999", "1,200", "1:30", "2f", "0x10", ".", "", None]

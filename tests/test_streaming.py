@@ -1,5 +1,7 @@
 """Streaming jobs show every batch at once, and resume after a failure without loss or double counting."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -87,6 +89,23 @@ def test_scores_follow_the_account_total_from_batch_to_batch(spark, tmp_path):
     assert scores_after(ticket("3", "2026-04-20"), ticket("4", "2026-01-01")) == [("Login", 2, 0.667)]
 
 
+def test_a_running_job_corrects_a_burst_when_a_late_ticket_comes(spark, tmp_path):
+    def bursts_after(*tickets):
+        frame(spark, tickets).coalesce(1).write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+        return tuples(job.read(), "burst_date", "ticket_count")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job, day = SameDayBursts(spark, f"{tmp_path}/job"), date(2025, 1, 6)
+    query = job.start(spark.readStream.schema(STORED_TICKET_SCHEMA).parquet(str(inbox)), "100 milliseconds")
+    try:
+        assert bursts_after(*(ticket(number, str(day)) for number in "123"), ticket("4", "2030-01-01")) == [(day, 3)]
+        assert bursts_after(ticket("5", str(day))) == [(day, 4)]
+    finally:
+        query.stop()
+
+
 def test_a_watched_folder_is_imported_once_and_bad_files_are_listed(spark, tmp_path, failing_runs):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
