@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,7 @@ from quietdesk.streaming.exports import ExportImporter
 SHOWN_ROWS = 100
 
 Tables = Iterator[tuple[str, DataFrame]]
+Command = Callable[[Desk, argparse.Namespace], Tables]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,6 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
 
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("quietdesk").setLevel(logging.INFO)
     with scratch_scope():
         for name, table in options.run(Desk(build_session(), options.desk), options):
             if options.output is None:
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quietdesk", description="Find preventable work in help-desk tickets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("desk", help="folder of the ticket store and the answer cache")
         added.add_argument("--output", help=f"write the tables here instead of showing {SHOWN_ROWS} rows of each")

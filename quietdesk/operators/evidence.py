@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import strip
+from quietdesk.operators.costly import use_all_cores
 from quietdesk.operators.members import member_order, members_of
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
 from quietdesk.operators.skew import listed_by, top_per_group, whole_group
@@ -36,7 +37,8 @@ def representative_sample(tickets: DataFrame, size: int = SAMPLE_SIZE) -> DataFr
     Tier 1 is the longest description of each sub-issue, to show the range of the problem. Tier 2
     fills the remaining places with the longest of the rest, for detail.
     """
-    members = memberships(_with_lengths(tickets), *_SAMPLING_COLUMNS)
+    measured = _with_lengths(tickets).select("account", "issue_type", "resources", *_SAMPLING_COLUMNS)
+    members = memberships(use_all_cores(measured), *_SAMPLING_COLUMNS)
     sample = _sample(members, max(size, MIN_SIGNIFICANT_TICKETS))
     # The sample shows whether its pattern is significant, which saves counting the members.
     sampled = F.count("*").over(whole_group(PATTERN_KEY))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ WATCHED_FIELDS = ("account", "issue_type", "sub_issue_type", "resources", "statu
 def export_quality(rows: DataFrame) -> DataFrame:
     """Count, per staged export, the rows that an import would fill in, blank out or drop."""
 
-    def unreadable(field: str, parse) -> Column:
+    def unreadable(field: str, parse: Callable[[Column], Column]) -> Column:
         return ~is_missing(F.col(field)) & parse(F.col(field)).isNull()
 
     faults = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, last_versions, storable
-from quietdesk.plans.problems import log_problems
+from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.sources.csv_exports import ExportFiles, Exports, read_exports
 from quietdesk.sources.ticket_store import SOURCE_ORDER, TicketStore
 
@@ -30,6 +30,10 @@ class ImportResult:
     added: DataFrame
     report: DataFrame
 
+    def summary(self) -> DataFrame:
+        """One row with the report's totals."""
+        return self.report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS))
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -56,14 +60,14 @@ def import_exports(
         "missing_headers",
         *COUNTS,
     )
-    return ImportResult(added, report.fillna(0, COUNTS))
+    return _finished(added, report.fillna(0, COUNTS))
 
 
 def import_staged_rows(store: TicketStore, rows: DataFrame, noise: NoiseRule = MAIL_AND_PHISHING) -> ImportResult:
     """Import exports that are staged as rows of text, in order of ``export_id`` and ``row_no``."""
     records = rows.withColumns({"source_id": F.col("export_id"), "source_path": F.lit(None).cast("string")})
     added, counts = _import_records(store, records, noise)
-    return ImportResult(added, counts.select(F.col("source_id").alias("export_id"), *COUNTS))
+    return _finished(added, counts.select(F.col("source_id").alias("export_id"), *COUNTS))
 
 
 def merge_exports(
@@ -74,6 +78,12 @@ def merge_exports(
     return MergeResult(last_versions(storable(clean(exports.records), noise), SOURCE_ORDER), exports.files)
 
 
+def _finished(added: DataFrame, report: DataFrame) -> ImportResult:
+    result = ImportResult(added, report)
+    log_summary(log, "import", result.summary)
+    return result
+
+
 def _read(spark: SparkSession, files: ExportFiles | Sequence[str]) -> Exports:
     exports = read_exports(files if isinstance(files, ExportFiles) else ExportFiles.at(spark, files))
     rejected = exports.files.where(~F.col("accepted")).select("file_name", "missing_headers")

@@ -18,7 +18,7 @@ from quietdesk.operators.patterns import DEFAULT_TOP, detect_patterns, is_signif
 from quietdesk.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, build_prompts
 from quietdesk.operators.reports import rank_recommendations, recommendation_table
 from quietdesk.periods import ReviewWindow
-from quietdesk.plans.problems import log_problems
+from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import ANSWER_FIELDS, IMPACT, PATTERN_KEY
 from quietdesk.sources.answer_cache import AnswerCache
@@ -128,6 +128,7 @@ def recommend(
     outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
     result = Recommendations(outcomes, reviewed, max_patterns)
     log_problems(log, result.failures(), "no recommendation for %s at %r, %r: %s")
+    log_summary(log, "recommendations", result.summary)
     return result
 
 

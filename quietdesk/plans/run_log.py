@@ -1,8 +1,9 @@
-"""Tell the log about the inputs that a job passed over."""
+"""Tell the log what a job did and what it passed over."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -19,3 +20,10 @@ def log_problems(log: logging.Logger, problems: DataFrame, message: str) -> None
         log.warning(message, *row)
     if len(rows) > LOGGED_PROBLEMS:
         log.warning("there are more like these; the job's result lists them all")
+
+
+def log_summary(log: logging.Logger, job: str, summary: Callable[[], DataFrame]) -> None:
+    """Note a job's one-row ``summary``, which is computed only if the log would show it."""
+    if log.isEnabledFor(logging.INFO):
+        figures = summary().first().asDict()
+        log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quietdesk.models.base import Model
 from quietdesk.models.replay import REPLAY_POLICY, logged_answers, replay_model
 from quietdesk.operators import answers, evidence, inference, patterns, prompts
+from quietdesk.operators.costly import use_all_cores
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import ANSWER_FIELDS, PATTERN_KEY
@@ -47,7 +48,8 @@ def repair_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fields of every logged request that ended in a JSON object."""
-    objects = logged_answers(Snapshot(spark, folder).reply_log()).where(F.col("answer_state") != answers.NOT_OBJECT)
+    log = use_all_cores(Snapshot(spark, folder).reply_log())
+    objects = logged_answers(log).where(F.col("answer_state") != answers.NOT_OBJECT)
     return objects.select("reply_id", *ANSWER_FIELDS, (~answers.converts()).alias("is_error")).distinct()
 
 

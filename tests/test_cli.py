@@ -8,7 +8,9 @@ from tests.support import tuples, write_export
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
+def shared_session(spark, monkeypatch, caplog):
+    """Give the commands the tests' session, and have the log level that they set put back."""
+    caplog.set_level("INFO", "quietdesk")
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 

@@ -19,12 +19,14 @@ def test_the_store_keeps_the_first_version_and_a_merge_the_last(spark, store, tm
     (tmp_path / "b.csv").write_text(csv_text([ticket("2")]).replace("Account", "Client").replace("Created", "On"))
     paths = [tmp_path / "a.csv", tmp_path / "b.csv", write_export(tmp_path / "c.csv", "1", "3", status="last")]
 
+    caplog.set_level("INFO", "quietdesk")
     assert tuples(import_exports(store, paths).report) == [
         (1, "a.csv", True, "", 1, 1, 1, 1),
         (2, "b.csv", False, "Account, Created", 0, 0, 0, 0),
         (3, "c.csv", True, "", 1, 1, 0, 0),
     ]
     assert "'b.csv', which lacks the headers Account, Created" in caplog.text
+    assert "import: new_count=2, skipped_count=2, excluded_count=1, rejected_count=1" in caplog.text
     assert tuples(store.read(), "ticket_number", "status") == [("1", "first"), ("3", "last")]
 
     merged = merge_exports(spark, paths)

@@ -42,6 +42,7 @@ def test_only_good_answers_spare_later_calls(spark, desk, caplog):
     tickets = recurring(spark, good=6, empty=5, bad=4, silent=3, small=2)
     model, calls = model_with(spark, good={IMPACT: 4}, empty={}, bad={IMPACT: "about 5"})
 
+    caplog.set_level("INFO", "quietdesk")
     first = recommend(tickets, WINDOW, model, desk.cache)
     assert tuples(first.summary()) == [(1, 4, 0, 2, 2, 4)]
     assert tuples(first.failures(), "account", "error") == [
@@ -49,6 +50,7 @@ def test_only_good_answers_spare_later_calls(spark, desk, caplog):
         ("silent", "KeyError('silent')"),
     ]
     assert "no recommendation for recurring_issue at 'bad'" in caplog.text
+    assert "cache_hits=0, model_answers=2, failed_count=2, total_impact=4" in caplog.text
     assert tuples(desk.cache.answers(), "account") == [("empty",), ("good",)]
     assert calls.value == 4
 
