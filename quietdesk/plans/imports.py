@@ -94,12 +94,15 @@ def _read(spark: SparkSession, files: ExportFiles | Sequence[str]) -> Exports:
 def _import_records(store: TicketStore, records: DataFrame, noise: NoiseRule) -> tuple[DataFrame, DataFrame]:
     tickets = clean(records)
     added = store.add(storable(tickets, noise))
-    is_noise, has_number = noise.matches(), F.col("ticket_number").isNotNull()
-    seen = tickets.groupBy("source_id").agg(
-        F.count_if(is_noise).alias("excluded_count"),
-        F.count_if(~is_noise & ~has_number).alias("rejected_count"),
-        F.count_if(~is_noise & has_number).alias("offered_count"),
+    fate = F.when(noise.matches(), "excluded").when(F.isnull("ticket_number"), "rejected").otherwise("offered")
+    fates = tickets.select("source_id", fate.alias("fate")).union(added.select("source_id", F.lit("new")))
+    new, offered, excluded, rejected = (
+        F.count_if(F.col("fate") == name) for name in ("new", "offered", "excluded", "rejected")
     )
-    stored = added.groupBy("source_id").agg(F.count("*").alias("new_count"))
-    counts = seen.join(stored, "source_id", "left").fillna({"new_count": 0})
-    return added, counts.withColumn("skipped_count", F.col("offered_count") - F.col("new_count"))
+    counts = fates.groupBy("source_id").agg(
+        new.alias("new_count"),
+        (offered - new).alias("skipped_count"),
+        excluded.alias("excluded_count"),
+        rejected.alias("rejected_count"),
+    )
+    return added, counts
