@@ -32,6 +32,15 @@ def test_from_an_export_to_a_report(spark, tmp_path, monkeypatch, capsys):
     assert "|3|0|" in shown.replace(" ", "")
 
 
+def test_importing_and_watching_fill_the_same_store(tmp_path, capsys):
+    desk, inbox = f"{tmp_path}/desk", tmp_path / "inbox"
+    inbox.mkdir()
+    write_export(inbox / "later.csv", "1", "2")
+    cli.main(["import", desk, write_export(tmp_path / "mail.csv", "1", "3", issue_type="Email"), "--keep-noise"])
+    cli.main(["watch", desk, str(inbox)])
+    assert "|3|0|" in capsys.readouterr().out.replace(" ", "").rpartition("status")[2]
+
+
 def test_a_desk_that_does_not_exist_is_empty(tmp_path, capsys):
     cli.main(["status", f"{tmp_path}/nowhere"])
     assert "|0|0|" in capsys.readouterr().out.replace(" ", "")

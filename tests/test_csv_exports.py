@@ -2,6 +2,7 @@
 
 import csv
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +61,11 @@ def test_files_are_taken_in_the_order_given_whatever_their_names(spark, tmp_path
     assert tuples(exports.records, "source_id", "ticket_number") == [(1, "1"), (3, "2"), (4, "1")]
 
 
+def test_a_lone_path_is_not_taken_for_a_list_of_letters(spark):
+    with pytest.raises(TypeError):
+        ExportFiles.at(spark, "april.csv")
+
+
 def test_there_may_be_nothing_to_read(spark, tmp_path):
     exports = read_exports(ExportFiles.at(spark, [tmp_path / "absent.csv"]))
     assert tuples(exports.files, "file_name", "accepted") == [("absent.csv", False)]

@@ -71,6 +71,14 @@ def test_a_stopped_import_stores_nothing_and_can_be_started_again(store, tmp_pat
     assert import_exports(store, paths).added.isEmpty()
 
 
+def test_compacting_the_store_keeps_every_ticket_as_it_was(store, tmp_path):
+    for name, created in {"a": "2026-03-31", "b": "2026-04-01", "c": None}.items():
+        import_exports(store, [write_export(tmp_path / f"{name}.csv", name, created=created)])
+    before = tuples(store.read())
+    store.table.compact()
+    assert (tuples(store.read()), len(store.table.unused_folders())) == (before, 3)
+
+
 def test_a_window_reads_only_its_months_of_the_store(store, tmp_path):
     times = {"old": "2026-02-28", "early": "2026-03-01", "in": "2026-03-15", "undated": None}
     (tmp_path / "a.csv").write_text(csv_text(ticket(*item) for item in times.items()), newline="")
