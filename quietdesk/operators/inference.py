@@ -59,15 +59,24 @@ def complete_prompts(
 
 
 def ask_for_json(
-    requests: DataFrame, model: Model, policy: CallPolicy = DEFAULT_POLICY, system: str | None = None
+    requests: DataFrame,
+    model: Model,
+    policy: CallPolicy = DEFAULT_POLICY,
+    system: str | None = None,
+    after_wave: Step | None = None,
 ) -> DataFrame:
     """Get a JSON object for each ``request_id`` and ``prompt``, sending an unreadable reply back once.
 
     The prompt is replaced by ``json_text``, ``repair_prompt``, ``error`` and ``outcome``, which is
     ``parsed``, ``repaired``, ``unrepaired`` or ``call_failed``. Repairs are asked for at temperature 0
-    and without the system message.
+    and without the system message. ``after_wave`` is applied to each wave's rows before the next starts.
     """
-    return _in_waves(requests, model, policy, lambda wave: _call_and_repair(wave, model.complete, policy, system))
+
+    def ask(wave: DataFrame) -> DataFrame:
+        replies = _call_and_repair(wave, model.complete, policy, system)
+        return replies if after_wave is None else after_wave(replies)
+
+    return _in_waves(requests, model, policy, ask)
 
 
 def _in_waves(requests: DataFrame, model: Model, policy: CallPolicy, ask: Step) -> DataFrame:

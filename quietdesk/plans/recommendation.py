@@ -101,8 +101,10 @@ def recommend(
     """Recommend on the significant ones of the window's first ``max_patterns`` patterns (None for all).
 
     ``tickets`` is the whole store, which gives the prompts their history. The model is asked only
-    about cache misses, or about every pattern with ``force_refresh``. New answers are cached only if
-    they convert, so that a bad answer cannot spoil later runs. A failed pattern doesn't stop the rest.
+    about cache misses, or about every pattern with ``force_refresh``. New answers are cached wave by
+    wave, so that a stopped run keeps what it paid for, and only if they convert, so that a bad answer
+    cannot spoil later runs. A failed pattern doesn't stop the rest.
+
     ``ranked_patterns``, from an analysis of the same window, spares detecting them again.
     """
     reviewed = window.select(tickets)
@@ -115,14 +117,19 @@ def recommend(
     looked_up = materialize(consult_cache(keyed, known), "candidates")
     misses = looked_up.where(F.col("cache_state") != HIT).select(*keyed.columns)
 
+    def convert_and_cache(replies: DataFrame) -> DataFrame:
+        answers = materialize(_converted(replies, misses.columns), "answers")
+        if cache is not None:
+            cache.upsert(answers.where(F.col("source") == FROM_MODEL), number_pages)
+        return answers
+
     hits = looked_up.where(F.col("cache_state") == HIT).withColumn("source", F.lit(FROM_CACHE))
     skipped = patterns.where(~is_significant()).withColumn("source", F.lit(SKIPPED))
     outcomes = hits.unionByName(skipped, allowMissingColumns=True).withColumn("error", F.lit(None).cast("string"))
     if not misses.isEmpty():
-        prompts = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt")
-        asked = materialize(_ask(prompts, model, policy, template.system), "answers")
-        if cache is not None:
-            cache.upsert(asked.where(F.col("source") == FROM_MODEL), number_pages)
+        prompts = build_prompts(misses, tickets, window, template)
+        requests = prompts.select(*misses.columns, "prompt", F.col("cache_key").alias("request_id"))
+        asked = ask_for_json(requests, model, policy, template.system, after_wave=convert_and_cache)
         outcomes = outcomes.unionByName(asked, allowMissingColumns=True)
 
     outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
@@ -138,11 +145,10 @@ def _taken_up(tickets: DataFrame, limit: int | None, ranked: DataFrame | None) -
     return ranked if limit is None else ranked.where(F.col("rank") <= limit)
 
 
-def _ask(prompts: DataFrame, model: Model, policy: CallPolicy, system: str) -> DataFrame:
-    replies = ask_for_json(prompts.withColumn("request_id", F.col("cache_key")), model, policy, system)
+def _converted(replies: DataFrame, pattern_columns: list[str]) -> DataFrame:
     bad_impact = F.when(F.col("answer_state") == BAD_IMPACT, f"{IMPACT} is not an integer")
     return read_answers(replies, F.col("json_text")).select(
-        *prompts.drop("prompt").columns,
+        *pattern_columns,
         F.when(converts(), FROM_MODEL).otherwise(FAILED).alias("source"),
         F.col("json_text").alias("result_json"),
         *ANSWER_FIELDS,

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from quietdesk import Desk, Model, Reply, ReviewWindow, recommend
+from quietdesk import CallPolicy, Desk, Model, Reply, ReviewWindow, recommend
 from quietdesk.schemas import IMPACT
 from tests.support import frame, ticket, tuples
 
@@ -73,6 +73,27 @@ def test_an_unchanged_rerun_is_free_until_it_is_forced_or_the_cache_cleared(spar
     assert (desk.cache.clear(), desk.cache.clear()) == (1, 0)
 
 
+def test_a_run_that_stops_between_waves_keeps_the_answers_it_paid_for(spark, desk, monkeypatch):
+    accounts = [f"account{letter}" for letter in "abcdefghijkl"]
+    tickets, policy = recurring(spark, **dict.fromkeys(accounts, 3)), CallPolicy(concurrency=2, requests_per_task=2)
+    model, calls = model_with(spark, **dict.fromkeys(accounts, {IMPACT: 1}))
+    upsert = desk.cache.upsert
+
+    def upsert_and_stop(answers, number_pages):
+        upsert(answers, number_pages)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(desk.cache, "upsert", upsert_and_stop)
+        recommend(tickets, WINDOW, model, desk.cache, policy=policy)
+    paid = calls.value
+    assert 0 < paid < 12
+
+    resumed = recommend(tickets, WINDOW, model, desk.cache, policy=policy)
+    assert tuples(resumed.summary()) == [(0, 12, paid, 12 - paid, 0, 12)]
+    assert calls.value == desk.cache.answers().count() == 12
+
+
 def test_the_report_ranks_by_priority_then_impact(spark):
     model, _ = model_with(
         spark,
