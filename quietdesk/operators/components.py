@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges never leave an account."""
+"""Connected components of a graph."""
 
 from __future__ import annotations
 
@@ -10,17 +10,16 @@ from quietdesk.operators.skew import Groups, attach
 from quietdesk.runtime.scratch import checkpoint, materialize
 from quietdesk.schemas import TEXT, schema
 
-_NODE = ("account", "node")
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges`` (``account``, ``node``, ``other``) with their component's least node.
 
     The result has ``account``, ``node`` and ``component`` for every node that is not itself the least.
-    An ordinary account is solved within one task. A hot one is merged in passes over the cluster.
+    No edge leaves an account. An ordinary one is solved within one task, a hot one in passes over the
+    cluster.
     """
-    edges = checkpoint(edges.where(F.col("node") != F.col("other")).select(*_NODE, "other"))
-    return Groups.of(edges, ["account"]).apply(_solve_per_account, _merge_into_stars).union()
+    edges = checkpoint(edges.where(F.col("node") != F.col("other")).select("account", "node", "other"))
+    return Groups.of(edges, ["account"]).apply(_solve_per_account, merge_into_stars).union()
 
 
 def _solve_per_account(edges: DataFrame) -> DataFrame:
@@ -45,11 +44,13 @@ def _union_find(edges: pa.Table) -> pa.Table:
     return pa.table({"account": accounts, "node": nodes, "component": [root(node) for node in nodes]})
 
 
-def _merge_into_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its least node.
+def merge_into_stars(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` but the least of its ``component``, without any task seeing a whole component.
 
-    The number of passes grows with the logarithm of a component's size, however long its chains are
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    ``edges`` has ``node`` and ``other``, which differ; further columns name separate graphs. Large-star
+    and small-star steps alternate until every component is a star around its least node. The number of
+    passes grows with the logarithm of a component's size, however long its chains are (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014).
     """
     while True:
         edges = materialize(_small_star(_large_star(edges)), "stars")
@@ -59,24 +60,31 @@ def _merge_into_stars(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of the node and its neighbours."""
-    neighbours = edges.unionByName(_edge(edges, "other", "node"))
-    least = neighbours.groupBy(*_NODE).agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return _edge(attach(neighbours.where(F.col("other") > F.col("node")), least, _NODE), "other", "least")
+    node, neighbours = _node_key(edges), edges.unionByName(_edge(edges, "other", "node"))
+    least = neighbours.groupBy(*node).agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    greater = attach(neighbours.where(F.col("other") > F.col("node")), least, node)
+    return _edge(greater, "other", "least").select(*edges.columns)
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    least = downward.groupBy(*_NODE).agg(F.min("other").alias("least"))
+    node = _node_key(downward)
+    least = downward.groupBy(*node).agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _edge(attach(downward, least, _NODE).withColumn("moved", moved), "moved", "least").distinct()
+    lesser = attach(downward, least, node).withColumn("moved", moved)
+    return _edge(lesser, "moved", "least").select(*downward.columns).distinct()
 
 
 def _is_forest_of_stars(downward: DataFrame) -> bool:
     """Whether every node that points down has no other edge."""
     neighbours = downward.unionByName(_edge(downward, "other", "node"))
-    degrees = neighbours.groupBy(*_NODE).agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    degrees = neighbours.groupBy(*_node_key(downward)).agg(F.count("*").alias("degree"), F.min("other").alias("least"))
     return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
+def _node_key(edges: DataFrame) -> list[str]:
+    return [name for name in edges.columns if name != "other"]
+
+
 def _edge(rows: DataFrame, node: str, other: str) -> DataFrame:
-    return rows.select("account", F.col(node).alias("node"), F.col(other).alias("other"))
+    return rows.withColumns({"node": F.col(node), "other": F.col(other)})

@@ -137,7 +137,7 @@ class Groups:
         so_far = up_to_here(self.keys, order)
         return self.apply(
             lambda rows: rows.withColumns({name: F.sum(each).over(so_far) for name, each in weights.items()}),
-            lambda rows: _totals_by_ranges(rows, self.keys, order, **weights),
+            lambda rows: totals_by_ranges(rows, self.keys, order, **weights),
         ).union()
 
     def with_previous(self, order: Sequence[str], name: str) -> DataFrame:
@@ -221,7 +221,8 @@ def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name:
     return _with_carry(ranged, ranges, keys, carry).select(*rows.columns, place.alias(name))
 
 
-def _totals_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, **weights: Column) -> DataFrame:
+def totals_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, **weights: Column) -> DataFrame:
+    """Like ``Groups.running_totals``, with every group spread over many tasks."""
     ranged = _cut_into_ranges(rows, keys, order)
     ranges = ranged.groupBy(*keys, "_range").agg(*(F.sum(each).alias(name) for name, each in weights.items()))
     across, within = up_to_here(keys, ["_range"]), up_to_here([*keys, "_range"], ["_row"])

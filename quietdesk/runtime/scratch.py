@@ -11,17 +11,18 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quietdesk.runtime.session import default_settings
 from quietdesk.runtime.storage import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
-class ScratchFolder(Location):
-    """A folder with a new, random name below the cluster's shared folder."""
+class _OwnFolder(Location):
+    """A folder that this run has made, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        application = spark.sparkContext.applicationId
-        super().__init__(spark, f"{shared_folder(spark)}/quietdesk-{application}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if (scope := _current_scope.get()) is not None:
             scope.append(self)
 
@@ -29,16 +30,34 @@ class ScratchFolder(Location):
         self._files.delete(self._path, True)
 
 
-_current_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+class ScratchFolder(_OwnFolder):
+    """A folder with a new, random name below the cluster's shared folder."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        application = spark.sparkContext.applicationId
+        super().__init__(spark, f"{shared_folder(spark)}/quietdesk-{application}/{label}-{uuid.uuid4().hex}")
+
+
+class _Checkpoint(_OwnFolder):
+    """A new checkpoint of some rows, and the folder that Spark made for it."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        shared_folder(rows.sparkSession)
+        self.rows = rows.checkpoint()
+        written = self.rows._jdf.queryExecution().logical().rdd()
+        super().__init__(rows.sparkSession, written.getCheckpointFile().get())
+
+
+_current_scope: ContextVar[list[_OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders that the block makes when it ends.
+    """Discard the scratch folders and checkpoints that the block makes when it ends.
 
     DataFrames built in the block may read those folders, so write or show them inside it.
     """
-    made: list[ScratchFolder] = []
+    made: list[_OwnFolder] = []
     token = _current_scope.set(made)
     try:
         yield
@@ -63,16 +82,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and once, for results that are read again in full."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _Checkpoint(rows).rows
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and once, into a scratch Parquet table.
 
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size, so
-    later joins broadcast it exactly when it is under the session's broadcast threshold.
+    later joins broadcast it exactly when it is under the session's broadcast threshold. The shuffle
+    files that led to it are released at once.
     """
     folder = ScratchFolder(rows.sparkSession, label)
-    rows.write.parquet(folder.uri)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder.uri))

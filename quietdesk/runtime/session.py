@@ -1,9 +1,13 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session gives the same results, but splits a join on a hot key only if it has the adaptive
+settings below.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list and read many small files in fewer tasks, unless the session says how.
 
     By default Spark starts a task per listed file, and counts a file as 4 MB when it packs a scan.
@@ -46,14 +62,7 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": 32 * 1024,
     }
-    unset = [key for key in tuning if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, tuning[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return default_settings(spark, tuning)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# URI schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class Location:
     """A file or folder that Spark can reach."""
@@ -20,6 +24,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address as ``pyarrow.fs`` takes it, for tasks that open files themselves."""
+        scheme, _, rest = self.uri.partition(":")
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

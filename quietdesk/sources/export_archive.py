@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,9 +14,6 @@ from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.storage import Location
 from quietdesk.sources.csv_exports import MANIFEST_SCHEMA, ExportFiles
 
-# URI schemes that Hadoop and Arrow spell differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
     """Write each row's ``content`` to ``<folder>/<file_id>.csv``; ``file_id`` is the import order.
@@ -27,8 +23,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    scheme, _, rest = target.uri.partition(":")
-    arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    arrow_uri = target.arrow_uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(arrow_uri)
