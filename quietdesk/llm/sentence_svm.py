@@ -66,7 +66,7 @@ class SentenceSvm:
     @classmethod
     def _constant(cls, labels: np.ndarray) -> SentenceSvm:
         share = np.clip(labels.sum() / max(len(labels), 1), 0.01, 0.99)
-        return cls(np.zeros(FEATURES, np.float32), 0.0, np.array([0, 0, np.log(share / (1 - share))]))
+        return cls(np.zeros(FEATURES, np.float32), 0.0, np.array([0, 0, 0, np.log(share / (1 - share))]))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, how likely each text is positive."""
@@ -148,11 +148,12 @@ def _worst(margins: np.ndarray, text_offsets: np.ndarray, counts: np.ndarray) ->
 
 
 def _evidence(margins: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """For each text: its worst sentence's margin, its witnesses' mean margin, and a constant."""
+    """For each text: the margins of its worst two witnesses, or twice the only one's; their mean; and a constant."""
     counts = _witnesses(np.diff(text_offsets))
     worst = np.clip(margins[_worst(margins, text_offsets, counts)], -1, 1).astype(np.float64)
     firsts = offsets_of(counts)[:-1]
-    return np.column_stack([worst[firsts], np.add.reduceat(worst, firsts) / counts, np.ones(len(counts))])
+    mean = np.add.reduceat(worst, firsts) / counts
+    return np.column_stack([worst[firsts], worst[firsts + (counts > 1)], mean, np.ones(len(counts))])
 
 
 def _fit_margin(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:

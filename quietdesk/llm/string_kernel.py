@@ -1,8 +1,8 @@
 """A gap-weighted subsequence kernel on sentences (Lodhi et al., "Text Classification using String Kernels", 2002).
 
 Two strings are alike by the subsequences of five characters that they share. A subsequence may skip
-characters, and each skip lowers its weight, so ``idxiot`` stays close to ``idiot``. Subsequences are
-hashed, which makes the kernel a dot product of sparse vectors.
+up to two characters, and each skip lowers its weight, so ``idxiot`` stays close to ``idiot``.
+Subsequences are hashed, which makes the kernel a dot product of sparse vectors.
 """
 
 from __future__ import annotations
@@ -53,20 +53,18 @@ class Strings:
             offsets = self.offsets[run.start : run.stop + 1]
             yield Strings(self.codes[offsets[0] : offsets[-1]], offsets - offsets[0])
 
-    def subsequences(self, max_skips: int | None = None) -> Iterator[tuple[np.ndarray, float]]:
+    def subsequences(self, max_skips: int = MAX_SKIPS) -> Iterator[tuple[np.ndarray, float]]:
         """For each way of skipping, the feature that starts at every character, and its weight.
 
         Feature 0 stands for a subsequence that would run past the end of its string.
         """
-        max_skips = MAX_SKIPS if max_skips is None else max_skips
         size, codes = len(self.codes), np.pad(self.codes, (0, SUBSEQUENCE_LENGTH + max_skips))
         prefixes = [(extend_hashes(0, self.codes), 0)]
         for taken in range(1, SUBSEQUENCE_LENGTH):
             prefixes = [
                 (extend_hashes(hashes, codes[place : place + size]), place)
                 for hashes, last in prefixes
-                for place in (last + 1, last + 2)
-                if place - taken <= max_skips
+                for place in range(last + 1, taken + max_skips + 1)
             ]
         for hashes, last in prefixes:
             features = hashes >> (32 - FEATURE_BITS)

@@ -50,9 +50,8 @@ def test_landmark_coordinates_reproduce_the_kernel():
     def features(text):
         found = Counter()
         for places in combinations(range(len(text)), SUBSEQUENCE_LENGTH):
-            skips = [after - before - 1 for before, after in pairwise(places)]
-            if max(skips) <= 1 and sum(skips) <= MAX_SKIPS:
-                found["".join(text[place] for place in places)] += GAP_DECAY ** sum(skips)
+            if (skips := places[-1] - places[0] + 1 - SUBSEQUENCE_LENGTH) <= MAX_SKIPS:
+                found["".join(text[place] for place in places)] += GAP_DECAY**skips
         return found
 
     landmarks, others = [" idiot ", "idiotic", "stupid"], ["an idxiot", "ab", "stuupid idiots", "nothing alike"]
