@@ -1 +1 @@
-"""Small MLlib models, trained on the desk's own data, for what categories and counts don't tell."""
+"""Small models, trained on the desk's own data, for what categories and counts don't tell."""

@@ -1,23 +1,18 @@
-"""Learn a ticket's category from its title and description, with naive Bayes over hashed words."""
+"""Learn a ticket's category from its title and description, with naive Bayes."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import words
 from quietdesk.functions.times import midnight
-from quietdesk.learning.classifier import fit_and_predict, probability_of
+from quietdesk.learning.naive_bayes import classify
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, first_versions
 from quietdesk.operators.costly import use_all_cores
-from quietdesk.runtime.scratch import checkpoint
-
-_HASHED_WORDS = 2**15
-_SMOOTHING = 0.1
+from quietdesk.runtime.scratch import materialize
 
 
 def predict_issue_types(tickets: DataFrame, train_before: date) -> DataFrame:
@@ -27,12 +22,8 @@ def predict_issue_types(tickets: DataFrame, train_before: date) -> DataFrame:
     """
     tickets = use_all_cores(tickets.select("ticket_number", "title", "description", "created", "issue_type"))
     trains = _created_before(train_before) & (F.col("issue_type") != "")
-    return _classify_text(tickets, trains, "issue_type").select(
-        "ticket_number",
-        "issue_type",
-        F.col("predicted").alias("predicted_issue_type"),
-        F.try_element_at("probabilities", "predicted").alias("confidence"),
-    )
+    classified = _classify_text(tickets, trains, "issue_type").withColumnRenamed("predicted", "predicted_issue_type")
+    return classified.select("ticket_number", "issue_type", "predicted_issue_type", "confidence")
 
 
 def score_noise(rows: DataFrame, train_before: date, noise: NoiseRule = MAIL_AND_PHISHING) -> DataFrame:
@@ -42,8 +33,9 @@ def score_noise(rows: DataFrame, train_before: date, noise: NoiseRule = MAIL_AND
     """
     tickets = first_versions(clean(rows).where(F.col("ticket_number").isNotNull()), ["export_id", "row_no"])
     labelled = tickets.select("ticket_number", "title", "description", "created", noise.matches().alias("is_noise"))
-    scored = _classify_text(checkpoint(labelled), _created_before(train_before), "is_noise")
-    return scored.select("ticket_number", "is_noise", probability_of(F.lit(True)).alias("noise_score"))
+    scored = _classify_text(materialize(labelled, "labelled-tickets"), _created_before(train_before), "is_noise")
+    score = F.when(F.col("predicted"), F.col("confidence")).otherwise(F.coalesce("doubt", F.lit(0.0)))
+    return scored.select("ticket_number", "is_noise", score.alias("noise_score"))
 
 
 def _created_before(day: date) -> Column:
@@ -52,5 +44,6 @@ def _created_before(day: date) -> Column:
 
 def _classify_text(tickets: DataFrame, trains: Column, label: str) -> DataFrame:
     worded = tickets.withColumn("words", words(F.concat_ws(" ", "title", "description")))
-    features = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features").transform(worded)
-    return fit_and_predict(NaiveBayes(smoothing=_SMOOTHING), features.where(trains), features.where(~trains), label)
+    unseen = worded.where(~trains)
+    predictions = classify(worded.where(trains).withColumnRenamed(label, "label"), unseen, "ticket_number")
+    return unseen.select("ticket_number", label).join(predictions, "ticket_number", "left")

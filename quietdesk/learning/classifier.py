@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model has weights for every class, so this bounds its size. Rarer labels are never predicted.
-MAX_CLASSES = 256
-
 
-def fit_and_predict(estimator: Estimator, training: DataFrame, unseen: DataFrame, label: str) -> DataFrame:
-    """Learn ``label`` from ``features`` and give the ``unseen`` rows ``predicted`` and ``probabilities``.
+def fit_and_predict(
+    estimator: Estimator, training: DataFrame, unseen: DataFrame, label: str, values: Sequence[object]
+) -> DataFrame:
+    """Learn ``label``, one of ``values``, from ``features``; give ``unseen`` rows ``predicted`` and ``probabilities``.
 
     ``probabilities`` maps each label to its probability. With a single label in training, that one is
     certain; with none, the map is empty and ``predicted`` is null.
     """
-    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_CLASSES)
+    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label).take(len(values) + 1)
+    if {row[label] for row in commonest} - set(values):
+        raise ValueError(f"{label} must be one of {values}")
     label_type = training.schema[label].dataType.simpleString()
     classes = F.lit([row[label] for row in commonest]).cast(f"array<{label_type}>")
     if len(commonest) < 2:
         scored = unseen.withColumn("scores", F.array_repeat(F.lit(1.0), len(commonest)))
     else:
         indexed = training.select("features", (F.array_position(classes, F.col(label)) - 1).alias("label"))
-        model = estimator.fit(indexed.where(F.col("label") >= 0))
+        model = estimator.fit(indexed)
         scored = model.transform(unseen).withColumn("scores", vector_to_array(F.col("probability")))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return scored.select(

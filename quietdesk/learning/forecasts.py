@@ -17,33 +17,41 @@ from quietdesk.operators.patterns import MIN_PATTERN_TICKETS
 from quietdesk.runtime.scratch import checkpoint
 from quietdesk.schemas import PATTERN_TYPES
 
-# How many earlier forecasts are replayed for training, and how many periods each feature looks back.
-_REHEARSALS = 3
+# How many periods each feature looks back.
 _LOOK_BACK_PERIODS = (1, 2, 4, 8)
 
 
-def forecast_recurrence(tickets: DataFrame, forecast_day: date, days: int = 30) -> DataFrame:
+def forecast_recurrence(tickets: DataFrame, forecast_day: date, days: int = 30, rehearsals: int = 3) -> DataFrame:
     """The ``probability`` that each known recurring issue forms a pattern in the ``days`` ahead.
 
-    The model learns by rehearsal: it makes the same forecast for each of the last few periods, whose
-    outcomes were known by ``forecast_day``. ``recurred`` is what really happened, for checking.
+    The model learns by rehearsal: it makes the same forecast for each of the last ``rehearsals``
+    periods, whose outcomes were known by ``forecast_day``. That bounds the labelled rows per issue; their
+    features count all its tickets. ``recurred`` is what really happened, for checking.
     """
+    if rehearsals < 1:
+        raise ValueError("at least one rehearsal is needed")
     # Period 0 is the one to forecast, period 1 the one before it, and so on.
     period = -F.floor(F.datediff(F.col("created").cast("date"), F.lit(forecast_day)) / days)
-    periods_back = period - F.col("target")
+    periods_back = F.col("period") - F.col("target")
+
+    def tickets_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     cases = checkpoint(
         tickets.where(F.col("created").isNotNull() & (F.col("issue_type") != ""))
-        .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(_REHEARSALS))))
+        .groupBy(*SCOPE, period.alias("period"))
+        .count()
+        .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(rehearsals))))
         .groupBy(*SCOPE, "target")
         .agg(
-            F.count_if(periods_back > 0).alias("history_count"),
-            (F.count_if(periods_back == 0) >= MIN_PATTERN_TICKETS).alias("recurred"),
-            *(F.count_if(periods_back.between(1, back)).alias(f"last_{back}") for back in _LOOK_BACK_PERIODS),
+            tickets_if(periods_back > 0).alias("history_count"),
+            (tickets_if(periods_back == 0) >= MIN_PATTERN_TICKETS).alias("recurred"),
+            *(tickets_if(periods_back.between(1, back)).alias(f"last_{back}") for back in _LOOK_BACK_PERIODS),
         )
         .where(F.col("history_count") >= MIN_PATTERN_TICKETS)
     )
     counts = ["history_count", *(f"last_{back}" for back in _LOOK_BACK_PERIODS)]
-    scored = _regress(cases, [F.log1p(count) for count in counts], F.col("target") > 0, "recurred")
+    scored = _regress(cases, [F.log1p(count) for count in counts], F.col("target") > 0, "recurred", [True, False])
     probability = F.round(probability_of(F.lit(True)), 6)
     return scored.select(*SCOPE, "history_count", "recurred", probability.alias("probability"))
 
@@ -63,12 +71,13 @@ def predict_priorities(cache: DataFrame, train_before: date) -> DataFrame:
         )
     )
     features = [F.log1p("size"), *((F.col("pattern_type") == kind).cast("double") for kind in PATTERN_TYPES)]
-    scored = _regress(cases, features, F.col("created_at") < midnight(train_before), "priority")
+    trains = F.col("created_at") < midnight(train_before)
+    scored = _regress(cases, features, trains, "priority", ["high", "medium", "low"])
     return scored.select("cache_key", "priority", F.coalesce("predicted", F.lit("medium")).alias("predicted_priority"))
 
 
-def _regress(cases: DataFrame, features: list[Column], trains: Column, label: str) -> DataFrame:
+def _regress(cases: DataFrame, features: list[Column], trains: Column, label: str, values: list[object]) -> DataFrame:
     named = {f"feature_{index}": feature for index, feature in enumerate(features)}
     vectors = VectorAssembler(inputCols=list(named), outputCol="features").transform(cases.withColumns(named))
     regression = LogisticRegression(regParam=1e-3, maxIter=15)
-    return fit_and_predict(regression, vectors.where(trains), vectors.where(~trains), label)
+    return fit_and_predict(regression, vectors.where(trains), vectors.where(~trains), label, values)

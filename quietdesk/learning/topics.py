@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.text import words
 from quietdesk.operators.costly import use_all_cores
 from quietdesk.operators.skew import attach, listed_by, top_per_group
-from quietdesk.runtime.scratch import checkpoint
+from quietdesk.runtime.scratch import checkpoint, materialize
+from quietdesk.schemas import schema
 
-_VOCABULARY_SIZE = 4096
+_TIE_BREAKERS = 4
 _WORDS_PER_TOPIC = 5
 
 
-def ticket_topics(tickets: DataFrame, topics: int = 20, seed: int = 0) -> DataFrame:
+def ticket_topics(tickets: DataFrame, topics: int = 20, seed: int = 0, dimensions: int = 2**15) -> DataFrame:
     """Give each ticket a ``topic`` from 1 and that topic's ``topic_words``; null if it has no words.
 
     Topics are k-means clusters of weighted word vectors, so equal texts share a topic. Vectors are
-    compared by angle: by distance, short texts would mostly fall to one centre near the origin.
+    compared by angle: by distance, short texts would mostly fall to one centre near the origin. Every
+    word counts with its own weight, at the one of the ``dimensions`` that it hashes to.
     """
     title, description = words(F.col("title")), words(F.col("description"))
     worded = checkpoint(
@@ -32,16 +33,14 @@ def ticket_topics(tickets: DataFrame, topics: int = 20, seed: int = 0) -> DataFr
             F.array_intersect(title, description).alias("echoed"),
         )
     )
-    has_words = F.array_size("words") > 0
-    weights = checkpoint(_word_weights(worded))
-    vocabulary = weights.orderBy(F.desc(F.col("weight") * F.col("tickets")), "word").take(_VOCABULARY_SIZE)
-    if vocabulary:
-        vectors = checkpoint(_with_features(worded, {row.word: row.weight for row in vocabulary}))
-        clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=10)
-        clustered = clustering.fit(vectors.where(has_words)).transform(vectors)
+    weights = materialize(_word_weights(worded), "word-weights")
+    vectors = checkpoint(_vectors(worded, weights, dimensions))
+    if vectors.isEmpty():
+        clustered = vectors.withColumn("prediction", F.lit(0))
     else:
-        clustered = worded.withColumn("prediction", F.lit(0))
-    assigned = clustered.withColumn("topic", F.when(has_words, F.col("prediction") + 1).cast("long"))
+        clustered = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=10).fit(vectors).transform(vectors)
+    numbered = clustered.select("ticket_number", (F.col("prediction") + 1).cast("long").alias("topic"))
+    assigned = worded.join(materialize(numbered, "topics"), "ticket_number", "left")
     return attach(assigned, _topic_words(assigned, weights), ["topic"], "left").select(
         "ticket_number", "issue_type", "topic", "topic_words"
     )
@@ -61,15 +60,28 @@ def _word_weights(worded: DataFrame) -> DataFrame:
     return counts.select("word", "tickets", (rarity * echo_rate).alias("weight"))
 
 
-def _with_features(worded: DataFrame, weights: dict[str, float]) -> DataFrame:
-    # Every text gets the empty word, faintly, so that one without any known word has a direction too.
-    weights = weights | {"": min(weights.values()) / 100}
-    terms = worded.withColumn("terms", F.array_append("words", ""))
-    counting = CountVectorizerModel.from_vocabulary(list(weights), inputCol="terms", outputCol="present")
-    weighing = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"
-    )
-    return weighing.transform(counting.transform(terms)).drop("terms", "present", "echoed")
+def _vectors(worded: DataFrame, weights: DataFrame, dimensions: int) -> DataFrame:
+    """The ``features`` of each ticket that has words.
+
+    A few faint values that depend on the text follow the words. Without them, all texts that share no
+    word with any centre would tie, and fall to the first.
+    """
+    uses = attach(worded.select("ticket_number", F.explode("words").alias("word")), weights, ["word"])
+    place = F.pmod(F.hash("word"), F.lit(dimensions)).alias("place")
+    entries = uses.groupBy("ticket_number", place).agg(F.max("weight").alias("weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "weight")))
+    listed = entries.groupBy("ticket_number").agg(in_order.alias("entries"))
+    extra = F.sequence(F.lit(dimensions), F.lit(dimensions + _TIE_BREAKERS - 1))
+    places, values = F.col("entries.place"), F.col("entries.weight")
+    faint = F.transform(extra, lambda salt: F.xxhash64(places, salt) / 2.0**70 * F.array_max(values))
+    features = _sparse_vector(dimensions + _TIE_BREAKERS, F.concat(places, extra), F.concat(values, faint))
+    return listed.select("ticket_number", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes one, but reads one from JSON."""
+    parts = [F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")]
+    return F.from_json(F.to_json(F.struct(F.struct(*parts).alias("vector"))), schema(vector=VectorUDT()))["vector"]
 
 
 def _topic_words(assigned: DataFrame, weights: DataFrame) -> DataFrame:

@@ -102,3 +102,21 @@ def test_only_tickets_with_words_get_a_topic(spark, titles):
 )
 def test_no_rows_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()
+
+
+def test_every_label_is_learned_however_many_there_are(spark):
+    rows = [
+        ticket(f"{label}-{copy}", "2026-01-01" if copy else None, title=f"help fault{label}", issue_type=f"K{label}")
+        for label in range(500)
+        for copy in range(13)
+    ]
+    predicted = categories.predict_issue_types(frame(spark, rows), APRIL_1).collect()
+    assert len(predicted) == 500 and all(row.predicted_issue_type == row.issue_type for row in predicted)
+
+
+def test_rare_words_count_towards_topics_too(spark):
+    titles = [" ".join(f"word{pair}x{place}" for place in range(20)) for pair in range(600)]
+    rows = [ticket(str(number), title=title, description=title) for number, title in enumerate(titles * 2)]
+    found = {int(row.ticket_number): row.topic for row in topics.ticket_topics(frame(spark, rows)).collect()}
+    assert max(Counter(found.values()).values()) <= len(rows) / 2
+    assert all(found[number] == found[number + 600] for number in range(600))
