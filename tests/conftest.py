@@ -54,13 +54,13 @@ def either_route(request):
 @pytest.fixture(scope="session")
 def sample():
     """A snapshot of 10,000 tickets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """A snapshot of 100,000 tickets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,9 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """A snapshot whose tables have no rows."""
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+def _snapshot(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
