@@ -13,7 +13,6 @@ from quietdesk.models.chat_endpoint import ChatEndpoint
 from quietdesk.operators.cleaning import KEEP_EVERYTHING, MAIL_AND_PHISHING
 from quietdesk.operators.patterns import DEFAULT_TOP
 from quietdesk.periods import ReviewWindow
-from quietdesk.plans.imports import import_exports
 from quietdesk.plans.review import Desk
 from quietdesk.runtime.scratch import scratch_scope
 from quietdesk.runtime.session import build_session
@@ -48,12 +47,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _import(desk: Desk, options: argparse.Namespace) -> Tables:
-    yield "import_report", import_exports(desk.store, options.exports, options.noise).report.orderBy("file_id")
+    imported = desk.import_exports(options.exports, options.noise, options.time_formats)
+    yield "import_report", imported.report.orderBy("file_id")
     yield from _status(desk, options)
 
 
 def _watch(desk: Desk, options: argparse.Namespace) -> Tables:
-    importer = ExportImporter(desk.store, options.inbox, f"{desk.path}/importer", options.noise)
+    importer = ExportImporter(desk.store, options.inbox, f"{desk.path}/importer", options.noise, options.time_formats)
     importer.run(importer.arrivals(), options.every)
     yield "rejected_files", importer.rejected_files()
     yield from _status(desk, options)
@@ -65,6 +65,7 @@ def _review(desk: Desk, options: argparse.Namespace) -> Tables:
         options.window,
         exports=options.exports,
         noise=options.noise,
+        time_formats=options.time_formats,
         top=options.top,
         model=None if options.model is None else endpoint.model(options.model),
         max_patterns=options.max_patterns,
@@ -78,6 +79,18 @@ def _status(desk: Desk, options: argparse.Namespace) -> Tables:
     yield "status", desk.status()
 
 
+def _compact(desk: Desk, options: argparse.Namespace) -> Tables:
+    desk.compact()
+    yield from _status(desk, options)
+
+
+def _find(desk: Desk, options: argparse.Namespace) -> Tables:
+    if options.cache_key:
+        yield "cache_entries", desk.cache.entries(options.cache_key)
+    else:
+        yield "tickets", desk.store.find(numbers=options.number, account=options.account, issue_type=options.issue_type)
+
+
 def _clear_cache(desk: Desk, options: argparse.Namespace) -> Tables:
     print(f"removed {desk.cache.clear()} cached recommendations")
     yield from _status(desk, options)
@@ -138,7 +151,22 @@ def _parser() -> argparse.ArgumentParser:
             default=MAIL_AND_PHISHING,
             help="import mail and phishing tickets too",
         )
+        reader.add_argument(
+            "--time-format",
+            dest="time_formats",
+            action="append",
+            default=[],
+            metavar="PATTERN",
+            help='a further format of the Created column, such as "d/M/yyyy H:mm"; may be repeated',
+        )
+
+    finding = command("find", _find, "fetch stored tickets, or cache entries")
+    finding.add_argument("--number", nargs="+", help="only the tickets with these numbers")
+    finding.add_argument("--account", help="only this account's tickets")
+    finding.add_argument("--issue-type", help="only the tickets of this issue type")
+    finding.add_argument("--cache-key", nargs="+", help="fetch these cache entries instead of tickets")
 
+    command("compact", _compact, "rewrite the store and the cache in order, which speeds up lookups")
     command("status", _status, "count the stored tickets and cached recommendations")
     command("clear-cache", _clear_cache, "forget all cached recommendations and keep the tickets")
     return parser

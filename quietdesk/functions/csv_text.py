@@ -1,4 +1,4 @@
-"""Expressions over the text of CSV records, for where Spark's file reader cannot be used."""
+"""Expressions over the text of CSV records."""
 
 from __future__ import annotations
 
@@ -10,34 +10,24 @@ from quietdesk.schemas import EXPORT_HEADERS
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = f',("{_QUOTED_TEXT}"?[^,]*|[^,]*)'
-_REGULAR_CELL = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _FIRST_LINE = r"\A\x{FEFF}?[\r\n]*([^\r\n]*)"
 
 
-def first_line(content: Column) -> Column:
-    """The first line of a file that isn't empty, without any byte-order mark."""
-    return F.regexp_extract(content, _FIRST_LINE, 1)
+def cells(record: Column) -> Column:
+    """All cells of a record, without their quotes."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA)), _unquote)
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA))
+def header_names(content: Column) -> Column:
+    """The stripped cells of a file's first line that isn't empty, without any byte-order mark."""
+    return F.transform(cells(F.regexp_extract(content, _FIRST_LINE, 1)), strip)
 
 
-def unquote_cell(cell: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
-
-
-def is_regularly_quoted(record: Column) -> Column:
-    """Whether quotes only enclose whole cells or are doubled within them."""
-    return record.rlike(rf"\A{_REGULAR_CELL}(?:,{_REGULAR_CELL})*+\r?\z")
+def missing_headers(names: Column) -> Column:
+    """The required headers that ``names`` lacks, in their usual order and joined by commas."""
+    return F.array_join(F.array_except(F.lit(list(EXPORT_HEADERS)), names), ", ")
 
 
-def header_names(header: Column) -> Column:
-    return F.transform(split_cells(header), lambda cell: strip(unquote_cell(cell)))
-
-
-def missing_headers(header: Column) -> Column:
-    """The required headers that a header record lacks, in their usual order and joined by commas."""
-    return F.array_join(F.array_except(F.lit(list(EXPORT_HEADERS)), header_names(header)), ", ")
+def _unquote(cell: Column) -> Column:
+    unquoted = F.replace(F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)

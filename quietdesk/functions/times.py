@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -13,10 +14,11 @@ _ISO = rf"\A{_YEAR}-\d\d-\d\d([ T]\d\d{_MINUTES})?\z"
 _MONTH_FIRST = rf"\A\d\d?/\d\d?/{_YEAR}( \d\d?{_MINUTES}| (0?[1-9]|1[0-2]){_MINUTES} [AP]M)?\z"
 
 
-def parse_wall_clock(text: Column) -> Column:
+def parse_wall_clock(text: Column, further_formats: Sequence[str] = ()) -> Column:
     """Read ``2026-04-24[ 09:15[:30]]`` or ``4/24/2026[ 9:15[:30][ AM]]``; anything else is null.
 
-    Every value is read by itself, so one export may mix the forms.
+    Every value is read by itself, so one export may mix the forms. Where those give no time,
+    ``further_formats`` are tried in order; they are Spark datetime patterns, like ``d/M/yyyy H:mm``.
     """
     text = F.trim(text)
     year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$1-$2$4")
@@ -25,9 +27,17 @@ def parse_wall_clock(text: Column) -> Column:
         .when(text.endswith("PM") & ~text.contains(" 12:"), duration(timedelta(hours=12)))
         .otherwise(duration(timedelta()))
     )
-    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz")).when(
+    usual = F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz")).when(
         text.rlike(_MONTH_FIRST), year_first.try_cast("timestamp_ntz") + meridiem_shift
     )
+    return F.coalesce(usual, *(_parse_as(text, pattern) for pattern in further_formats))
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    """Spark's only parser that doesn't fail on bad text applies a zone, so it is told to use UTC."""
+    micros = F.unix_micros(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))
+    moment = midnight(date(1970, 1, 1)) + duration(timedelta(microseconds=1)) * micros
+    return F.when(moment >= midnight(date.min), moment)
 
 
 def duration(length: timedelta) -> Column:

@@ -32,23 +32,23 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """A try's text and HTTP status. A success without text means a response of the wrong shape."""
+    """A try's HTTP status, and the answer or the reason for a refusal. A success without text has the wrong shape."""
 
     text: str | None
     status: int = 200
 
 
-Complete = Callable[[Request], Reply | str]
+Complete = Callable[[Request], Reply | str | None]
 
 
 @dataclass(frozen=True)
 class Model:
     """A named completion function. The name is part of every cache key.
 
-    ``complete`` returns a ``Reply`` or just its text. It runs on executors, so it must be picklable.
-    An ``OSError`` from it counts as a transport error and is tried again; any other exception fails
-    that one request. ``add_context`` may join a ``context`` column to the requests, for models that
-    need more than the prompt.
+    ``complete`` returns a ``Reply``, just its text, or None if it has nobody to ask. It runs on
+    executors, so it must be picklable. An ``OSError`` from it counts as a transport error and is tried
+    again; any other exception fails that one request. ``add_context`` may join a ``context`` column to
+    the requests, for models that need more than the prompt.
     """
 
     name: str

@@ -47,7 +47,7 @@ class ChatEndpoint:
             with http.urlopen(call, timeout=self.timeout_seconds) as response:
                 return Reply(_message_text(response.read()), response.status)
         except HTTPError as refusal:
-            return Reply(None, refusal.code)
+            return Reply(refusal.read().decode(errors="replace"), refusal.code)
         except HTTPException:
             return Reply(None, TRANSPORT_ERROR)
 

@@ -27,7 +27,6 @@ from quietdesk.schemas import PATTERN_KEY
 # A log answers at once and for free, so there is nothing to wait for and little to lose.
 REPLAY_POLICY = CallPolicy(backoff_seconds=0.0, requests_per_task=200_000)
 
-_NOT_FOUND = 404
 _SCRIPT = ("statuses", "reply", "repair_reply")
 
 
@@ -39,7 +38,7 @@ def latest_requests(log: DataFrame, keys: Sequence[str] = PATTERN_KEY) -> DataFr
 def replay_model(name: str, log: DataFrame, keys: Sequence[str] = PATTERN_KEY) -> Model:
     """A model that treats each request as the latest one in ``log`` with the same ``keys`` went.
 
-    The log is joined to the requests, so it can be of any size. Unlogged requests are refused.
+    The log is joined to the requests, so it can be of any size. Unlogged requests get no reply.
     """
 
     def add_script(requests: DataFrame) -> DataFrame:
@@ -65,10 +64,10 @@ def logged_answers(log: DataFrame, policy: CallPolicy = REPLAY_POLICY) -> DataFr
     return read_answers(replies.drop("is_valid", *_SCRIPT), F.col("json_text"))
 
 
-def _play(request: Request) -> Reply:
+def _play(request: Request) -> Reply | None:
     script = request.context
     if script is None:
-        return Reply(None, _NOT_FOUND)
+        return None
     if request.is_repair:
         return Reply(script["repair_reply"])
     status = dict(enumerate(script["statuses"], start=1)).get(request.attempt)

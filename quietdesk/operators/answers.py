@@ -84,7 +84,7 @@ def consult_cache(fingerprinted: DataFrame, cache: DataFrame | None) -> DataFram
     if cache is None:
         found = fingerprinted.withColumn("result_json", F.lit(None).cast("string"))
     else:
-        found = look_up(fingerprinted, cache.select("cache_key", "result_json"), ["cache_key"])
+        found = look_up(fingerprinted, cache.select("cache_key", "result_json"), "cache_key")
     stored = F.col("result_json")
     state = F.when(stored.isNull(), ABSENT).when(is_reusable(), HIT).otherwise(UNUSABLE)
     of_hits = {column: F.when(is_reusable(), F.col(column)) for column in ("result_json", *ANSWER_FIELDS)}

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +10,12 @@ from quietdesk.operators.answers import consult_cache, read_answers, reusable_an
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.history import SCOPE
 from quietdesk.operators.members import sorted_number_pages
-from quietdesk.operators.patterns import memberships
+from quietdesk.operators.patterns import memberships, pattern_issue_type
 from quietdesk.operators.skew import Groups, attach, first_per_group, narrow
 from quietdesk.periods import ReviewWindow
 from quietdesk.runtime.scratch import checkpoint, materialize
 from quietdesk.schemas import IMPACT, PATTERN_KEY
 
-_MODELS_AT_A_TIME = 1000
-
 
 def look_up_patterns(tickets: DataFrame, patterns: DataFrame, model: str, cache: DataFrame | None) -> DataFrame:
     """Fingerprint ``patterns`` for ``model`` and ``consult_cache`` about them."""
@@ -32,15 +27,20 @@ def audit_cache(cache: DataFrame, tickets: DataFrame, window: ReviewWindow) -> D
     """Each entry's ``answer_state`` and its ``reach``: which review would still look its key up.
 
     That is a review of the ``window``, else one of ``all_time``; an entry that neither finds is ``stale``.
+    A pattern is hashed only under the models that have an entry of its type, account and issue.
     """
-    model_batches = list(_model_names(cache))
-    current = []
-    for reach, reviewed in {"window": window.select(tickets), "all_time": tickets}.items():
-        pages = sorted_number_pages(reviewed)
-        for names in model_batches:
-            keys = fingerprints(pages, F.explode(F.lit(names).cast("array<string>")))
-            current.append(keys.select("cache_key", "model", F.lit(reach == "window").alias("in_window")))
-    reached = reduce(DataFrame.unionByName, current).groupBy("cache_key", "model")
+    scope = ["pattern_type", *SCOPE]
+    models = materialize(cache.select(*scope, "model").distinct(), "cached-models")
+
+    def with_models(pages: DataFrame) -> DataFrame:
+        return attach(pages.withColumn("issue_type", pattern_issue_type()), models, scope)
+
+    def current_keys(reviewed: DataFrame, in_window: bool) -> DataFrame:
+        pages = sorted_number_pages(narrow(reviewed, models, ["account"])).apply(with_models, with_models)
+        return fingerprints(pages, F.col("model")).select("cache_key", "model", F.lit(in_window).alias("in_window"))
+
+    current = current_keys(window.select(tickets), True).union(current_keys(tickets, False))
+    reached = current.groupBy("cache_key", "model")
     reached = reached.agg(F.when(F.bool_or("in_window"), "window").otherwise("all_time").alias("reach"))
     states = read_answers(cache, F.col("result_json")).select("cache_key", "model", "answer_state")
     audited = states.join(reached, ["cache_key", "model"], "left").fillna({"reach": "stale"})
@@ -78,7 +78,8 @@ def outdated_entries(entries: DataFrame, tickets: DataFrame) -> DataFrame:
 
     Joining the two would pair every entry of a busy issue with every one of its tickets. Instead both go
     on one timeline, newest first, on which tickets are numbered: an entry is older than the tickets with
-    a ``place`` up to its own, and only those on its list have to be looked at one by one.
+    a ``place`` up to its own, and only those on its list have to be looked at one by one. Each ticket
+    brings the keys of the entries that it is ``listed_in``, so no entry's list is read.
     """
     entries = narrow(entries, tickets, SCOPE)
     events = tickets.select(*SCOPE, "ticket_number", F.col("imported_at").alias("at")).unionByName(
@@ -92,7 +93,7 @@ def outdated_entries(entries: DataFrame, tickets: DataFrame) -> DataFrame:
     overtaken = timeline.where(~is_ticket & (F.col("place") > 0))
     overtaken = overtaken.select("cache_key", *SCOPE, F.col("place").alias("later"))
 
-    listed = entries.select("cache_key", *SCOPE, F.explode(F.array_distinct("ticket_numbers")).alias("ticket_number"))
+    listed = tickets.select(F.explode("listed_in").alias("cache_key"), *SCOPE, "ticket_number")
     listed = attach(listed, placed_tickets.drop("cache_key"), [*SCOPE, "ticket_number"])
     # An entry's places are at most as many as the numbers in its one row.
     listed_places = listed.groupBy("cache_key").agg(F.sort_array(F.collect_list("place"), False).alias("places"))
@@ -168,14 +169,3 @@ def _impact_gaps(answers: DataFrame, contests: DataFrame) -> DataFrame:
 
 def _distinct_numbers() -> Column:
     return F.array_distinct(F.array_compact("ticket_numbers"))
-
-
-def _model_names(cache: DataFrame) -> Iterator[list[str]]:
-    """The cache's model names, in batches of bounded size. There is at least one batch."""
-    remaining = cache.select("model").distinct()
-    while True:
-        names = [row.model for row in remaining.orderBy("model").take(_MODELS_AT_A_TIME)]
-        yield names
-        if len(names) < _MODELS_AT_A_TIME:
-            return
-        remaining = remaining.where(F.col("model") > names[-1])

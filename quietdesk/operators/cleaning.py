@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import parse_number
 from quietdesk.functions.text import fill_missing, strip
 from quietdesk.functions.times import parse_wall_clock
-from quietdesk.operators.skew import first_per_group, narrow
+from quietdesk.operators.skew import first_per_group, narrow_sorted
 from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.session import is_small
 
@@ -48,10 +48,10 @@ MAIL_AND_PHISHING = NoiseRule()
 KEEP_EVERYTHING = NoiseRule(issue_types=(), sub_issue_types=())
 
 
-def coerce_types(records: DataFrame) -> DataFrame:
-    """Read ``created`` as a wall-clock time or null, and the hours as numbers or 0."""
+def coerce_types(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Read ``created`` in the usual or further ``time_formats``, else as null, and the hours as numbers or 0."""
     hours = {field: F.coalesce(parse_number(F.col(field)), F.lit(0.0)) for field in HOUR_FIELDS}
-    return records.withColumns({"created": parse_wall_clock(F.col("created")), **hours})
+    return records.withColumns({"created": parse_wall_clock(F.col("created"), time_formats), **hours})
 
 
 def clean_text(records: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def clean_text(records: DataFrame) -> DataFrame:
     return records.withColumns({**filled, **verbatim})
 
 
-def clean(records: DataFrame) -> DataFrame:
+def clean(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Exported records as typed, tidy tickets. No row is dropped and other columns pass through."""
-    return coerce_types(clean_text(records))
+    return coerce_types(clean_text(records), time_formats)
 
 
 def exclude_noise(tickets: DataFrame, noise: NoiseRule = MAIL_AND_PHISHING) -> DataFrame:
@@ -95,9 +95,11 @@ def last_versions(tickets: DataFrame, order: Sequence[str]) -> DataFrame:
 def new_tickets(offered: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first version of every ``offered`` ticket whose number isn't ``stored``.
 
-    A large store's numbers are first narrowed to those offered, so a small import never shuffles it.
+    A large store's numbers are first narrowed to those offered, so a small import never shuffles it,
+    and reads only the files that can hold them.
     """
     known = stored.select("ticket_number")
     if not is_small(known):
-        known = narrow(known, materialize(offered.select("ticket_number").distinct(), "offered"), ["ticket_number"])
+        numbers = materialize(offered.select("ticket_number").distinct(), "offered")
+        known = narrow_sorted(known, numbers, "ticket_number")
     return first_versions(offered, order).join(known, "ticket_number", "left_anti")

@@ -33,7 +33,11 @@ _NO_SIDE = ""
 
 
 def near_duplicates(tickets: DataFrame, rule: MatchRule = RESUBMISSION) -> DataFrame:
-    """Every ticket that matches an earlier one, with one such ticket and their ``similarity``."""
+    """Every ticket that matches an earlier one, with one such ticket and their exact ``similarity``.
+
+    That is all that ``duplicate_of`` promises, at any size: it need not be the most similar match.
+    ``duplicate_groups`` names one first ticket for a whole chain.
+    """
     search = _Search(tickets, rule)
     led = search.matches_with_leaders()
     if led is None:

@@ -9,7 +9,9 @@ from quietdesk.functions.text import strip
 from quietdesk.operators.costly import use_all_cores
 from quietdesk.operators.members import member_order, members_of
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
-from quietdesk.operators.skew import listed_by, top_per_group, whole_group
+from quietdesk.operators.skew import listed_by, narrow_sorted, top_per_group, whole_group
+from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.session import is_small
 from quietdesk.schemas import PATTERN_KEY
 
 # Tickets per sample, and characters of a description in an evidence line and in a short description.
@@ -49,10 +51,23 @@ def representative_sample(tickets: DataFrame, size: int = SAMPLE_SIZE) -> DataFr
     )
 
 
-def evidence(tickets: DataFrame, patterns: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """For each of ``patterns``, its ``sample_size`` and the sample's lines as one ``evidence`` text."""
-    rendered = _with_lengths(tickets).withColumn("line", evidence_line())
-    sample = _sample(members_of(rendered, patterns, *_SAMPLING_COLUMNS, "line"), size)
+def measured_members(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The members of ``patterns`` with their categories and the length of their descriptions, but no text."""
+    return materialize(members_of(_with_lengths(tickets), patterns, *_SAMPLING_COLUMNS, "issue_type"), "members")
+
+
+def evidence(tickets: DataFrame, members: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """For each pattern of the ``measured_members``, its ``sample_size`` and the sample's lines as one ``evidence``.
+
+    Only the tickets that were sampled are rendered.
+    """
+    chosen = _sample(members, size).select(*PATTERN_KEY, "position", "ticket_number")
+    texts = tickets.select("ticket_number", "title", "issue_type", "sub_issue_type", "description")
+    if not is_small(texts):
+        chosen = materialize(chosen, "sample")
+        texts = narrow_sorted(texts, chosen, "ticket_number")
+    texts = texts.withColumn("description", F.substring("description", 1, EVIDENCE_CHARACTERS))
+    sample = chosen.join(texts, "ticket_number").withColumn("line", evidence_line())
     lines = listed_by("position", "line")
     return sample.groupBy(*PATTERN_KEY).agg(
         F.count("*").alias("sample_size"), F.array_join(lines, "\n").alias("evidence")

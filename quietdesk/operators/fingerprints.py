@@ -25,9 +25,8 @@ _SUBJECT = (*PATTERN_KEY, "model")
 def fingerprints(number_pages: Groups, model: str | Column) -> DataFrame:
     """The pattern key, ``model`` and ``cache_key``, from the patterns' pages of sorted ticket numbers.
 
-    ``model`` is a name, or a column that gives or explodes into names. A hot pattern is sorted and
-    cut into pages by many tasks; only the hashing, which is sequential by nature, then runs in one
-    task, page by page.
+    ``model`` is a name or a column of names. A hot pattern is sorted and cut into pages by many tasks;
+    only the hashing, which is sequential by nature, then runs in one task, page by page.
     """
     model = F.lit(model) if isinstance(model, str) else model
     whole = _text_parts(number_pages.ordinary, model)

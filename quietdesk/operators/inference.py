@@ -1,6 +1,6 @@
 """Put a table of prompts to a language model.
 
-Calls cost money, so every result is checkpointed before it is returned: reading it again, or losing
+Calls cost money, so every result is stored before it is returned: reading it again, or losing
 an executor later, makes no further call. Only a task that dies midway repeats its calls.
 """
 
@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quietdesk.models.base import (
     DEFAULT_POLICY,
     SUCCESS_STATUSES,
     TRANSIENT_STATUSES,
+    TRANSPORT_ERROR,
     CallPolicy,
     Complete,
     Model,
@@ -27,8 +29,7 @@ from quietdesk.models.base import (
     Request,
 )
 from quietdesk.operators.answers import parse_replies
-from quietdesk.operators.skew import Step
-from quietdesk.runtime.scratch import ScratchFolder, checkpoint, materialize
+from quietdesk.runtime.scratch import ScratchFolder, materialize
 from quietdesk.runtime.storage import literal_path
 from quietdesk.schemas import INTEGER, TEXT, schema
 
@@ -37,14 +38,22 @@ REPAIR_INSTRUCTION = "Return ONLY valid JSON with no explanation or markdown:\n"
 
 
 class _Call(NamedTuple):
-    attempts: int
+    attempts: int | None
     outcome: str
     response: str | None = None
     error: str | None = None
+    last_status: int | None = None
+    service_reason: str | None = None
 
 
-_CALL_SCHEMA = schema(attempts=INTEGER, outcome=TEXT, response=TEXT, error=TEXT)
-_CALL_TYPE = pa.struct(dict.fromkeys(_Call._fields, pa.string()) | {"attempts": pa.int64()})
+_CALL_SCHEMA = schema(**dict.fromkeys(_Call._fields, TEXT) | {"attempts": INTEGER, "last_status": INTEGER})
+_CALL_TYPE = to_arrow_type(_CALL_SCHEMA)
+
+# How a request's first call went.
+CALL_FACTS = ("attempts", "last_status", "service_reason")
+
+# Takes one wave's rows, and the companions of its requests if there are any.
+WaveStep = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def complete_prompts(
@@ -52,10 +61,15 @@ def complete_prompts(
 ) -> DataFrame:
     """Call ``model`` for each row's ``request_id`` and ``prompt``; a failure is a row like any other.
 
-    The prompt is replaced by ``attempts``, ``response``, ``error`` and ``outcome``, which is ``ok``,
-    ``bad_shape`` (a success without text), ``refused`` (not worth another try) or ``exhausted``.
+    The prompt is replaced by ``attempts``, ``response``, ``error``, ``last_status``, a refusal's
+    ``service_reason``, and ``outcome``, which is ``ok``, ``bad_shape`` (a success without text),
+    ``refused`` (not worth another try), ``exhausted`` or ``no_reply``.
     """
-    return _in_waves(requests, model, policy, lambda wave: checkpoint(_call_all(wave, model.complete, policy, system)))
+
+    def ask(wave: DataFrame, _: None) -> DataFrame:
+        return materialize(_call_all(wave, model.complete, policy, system), "replies")
+
+    return _in_waves(requests, model, policy, ask)
 
 
 def ask_for_json(
@@ -63,24 +77,31 @@ def ask_for_json(
     model: Model,
     policy: CallPolicy = DEFAULT_POLICY,
     system: str | None = None,
-    after_wave: Step | None = None,
+    after_wave: WaveStep | None = None,
+    companions: DataFrame | None = None,
 ) -> DataFrame:
     """Get a JSON object for each ``request_id`` and ``prompt``, sending an unreadable reply back once.
 
-    The prompt is replaced by ``json_text``, ``repair_prompt``, ``error`` and ``outcome``, which is
-    ``parsed``, ``repaired``, ``unrepaired`` or ``call_failed``. Repairs are asked for at temperature 0
-    and without the system message. ``after_wave`` is applied to each wave's rows before the next starts.
+    The prompt is replaced by ``json_text``, ``repair_prompt``, ``error``, the first call's facts and
+    ``call_outcome``, and ``outcome``, which is ``parsed``, ``repaired``, ``unrepaired`` or ``call_failed``.
+    Repairs are asked for at temperature 0 and without the system message. ``after_wave`` is applied to
+    each wave's rows before the next starts, and gets the ``companions`` with the same ``request_id``.
     """
 
-    def ask(wave: DataFrame) -> DataFrame:
+    def ask(wave: DataFrame, own_companions: DataFrame | None) -> DataFrame:
         replies = _call_and_repair(wave, model.complete, policy, system)
-        return replies if after_wave is None else after_wave(replies)
+        return replies if after_wave is None else after_wave(replies, own_companions)
 
-    return _in_waves(requests, model, policy, ask)
+    return _in_waves(requests, model, policy, ask, companions)
 
 
-def _in_waves(requests: DataFrame, model: Model, policy: CallPolicy, ask: Step) -> DataFrame:
-    """Apply ``ask`` to the requests and their ``context``, in portions that keep each task's share bounded."""
+def _in_waves(
+    requests: DataFrame, model: Model, policy: CallPolicy, ask: WaveStep, companions: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``ask`` to the requests and their ``context``, in portions that keep each task's share bounded.
+
+    Both tables are dealt into waves once, so a wave reads nothing but its own rows.
+    """
     requests = materialize(requests, "requests")
     waves = math.ceil(requests.count() / (policy.concurrency * policy.requests_per_task))
     if model.add_context is None:
@@ -88,23 +109,32 @@ def _in_waves(requests: DataFrame, model: Model, policy: CallPolicy, ask: Step)
     else:
         requests = model.add_context(requests)
     if waves <= 1:
-        return ask(requests).drop("context")
+        return ask(requests, companions).drop("context")
+
+    done = ScratchFolder(requests.sparkSession, "replies")
+    dealt = {} if companions is None else _dealt(companions, waves)
+    for number, wave in _dealt(requests, waves).items():
+        own = None if companions is None else dealt.get(number, companions.limit(0))
+        with scratch_scope():
+            ask(wave, own).drop("context").write.mode("append").parquet(done.uri)
+    return requests.sparkSession.read.parquet(literal_path(done.uri))
 
-    spark = requests.sparkSession
-    waiting, done = ScratchFolder(spark, "waves"), ScratchFolder(spark, "replies")
+
+def _dealt(rows: DataFrame, waves: int) -> dict[str, DataFrame]:
+    folder = ScratchFolder(rows.sparkSession, "waves")
     wave = F.pmod(F.xxhash64("request_id"), F.lit(waves))
-    requests.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(waiting.uri)
-    for folder in waiting.partitions().values():
-        replies = ask(spark.read.schema(requests.schema).parquet(literal_path(folder.uri))).drop("context")
-        replies.write.mode("append").parquet(done.uri)
-    return spark.read.parquet(literal_path(done.uri))
+    rows.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.uri)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {number: reader.parquet(literal_path(part.uri)) for number, part in folder.partitions().items()}
 
 
 def _call_and_repair(requests: DataFrame, complete: Complete, policy: CallPolicy, system: str | None) -> DataFrame:
-    kept = requests.drop("prompt").columns
+    """Replies are stored as they come and parsed when read, so the few calling tasks do nothing else."""
+    kept = [*requests.drop("prompt").columns, "first_call"]
     is_valid, json_text, response = F.col("is_valid"), F.col("json_text"), F.col("response")
 
-    first = checkpoint(parse_replies(_call_all(requests, complete, policy, system), response))
+    first = parse_replies(materialize(_call_all(requests, complete, policy, system), "replies"), response)
+    first = first.withColumn("first_call", F.struct(F.col("outcome").alias("call_outcome"), *CALL_FACTS))
     needs_repair = response.isNotNull() & ~is_valid
     settled = first.where(~needs_repair).withColumns(
         {"outcome": F.when(is_valid, "parsed").otherwise("call_failed"), "repair_prompt": F.lit(None).cast("string")}
@@ -113,21 +143,22 @@ def _call_and_repair(requests: DataFrame, complete: Complete, policy: CallPolicy
     prompt = F.concat(F.lit(REPAIR_INSTRUCTION), json_text)
     repairs = first.where(needs_repair).select(*kept, prompt.alias("prompt"), prompt.alias("repair_prompt"))
     second = _call_all(repairs, complete, replace(policy, temperature=0.0), system=None, is_repair=True)
-    repaired = checkpoint(parse_replies(second, response)).withColumns(
+    repaired = parse_replies(materialize(second, "repairs"), response).withColumns(
         {
             "outcome": F.when(is_valid, "repaired").otherwise("unrepaired"),
             "error": F.when(~is_valid, F.concat_ws(": ", F.lit("no JSON object after a repair"), "error")),
         }
     )
 
-    result = [*kept, "outcome", F.when(is_valid, json_text).alias("json_text"), "repair_prompt", "error"]
+    valid_text = F.when(is_valid, json_text).alias("json_text")
+    result = [*kept[:-1], "outcome", valid_text, "repair_prompt", "error", "first_call.*"]
     return settled.select(*result).unionByName(repaired.select(*result))
 
 
 def _call_all(
     requests: DataFrame, complete: Complete, policy: CallPolicy, system: str | None, is_repair: bool = False
 ) -> DataFrame:
-    """A plan that makes the calls whenever it is run, and so has to be checkpointed.
+    """A plan that makes the calls whenever it is run, and so has to be stored.
 
     Each task makes one call at a time, so the number of partitions bounds the calls in flight.
     """
@@ -156,15 +187,22 @@ def _call_with_retries(complete: Complete, request: Request, policy: CallPolicy)
 
 def _call_once(complete: Complete, request: Request) -> _Call:
     """How the request ends if this try is its last."""
+    tries = request.attempt
     try:
-        reply = complete(request)
+        if (reply := complete(request)) is None:
+            return _Call(None, "no_reply", error="the model has no reply")
         text, status = Reply(reply) if isinstance(reply, str) else reply
+    except OSError as error:
+        return _Call(tries, "exhausted", error=ascii(error), last_status=TRANSPORT_ERROR)
     except Exception as error:
-        return _Call(request.attempt, "exhausted" if isinstance(error, OSError) else "refused", error=ascii(error))
-    if status not in SUCCESS_STATUSES:
-        outcome = "exhausted" if status in TRANSIENT_STATUSES else "refused"
-        return _Call(request.attempt, outcome, error=f"status {status}")
-    if not isinstance(text, str):
-        return _Call(request.attempt, "bad_shape", error="a response without text")
+        return _Call(tries, "refused", error=ascii(error))
     # Half a surrogate pair, as in a reply cut off within an emoji, has no UTF-8 form.
-    return _Call(request.attempt, "ok", text.encode(errors="replace").decode())
+    text = text.encode(errors="replace").decode() if isinstance(text, str) else None
+    if status in TRANSIENT_STATUSES:
+        return _Call(tries, "exhausted", error=f"status {status}", last_status=status)
+    if status not in SUCCESS_STATUSES:
+        error = f"status {status}: {text}" if text else f"status {status}"
+        return _Call(tries, "refused", error=error, last_status=status, service_reason=text)
+    if text is None:
+        return _Call(tries, "bad_shape", error="a response without text", last_status=status)
+    return _Call(tries, "ok", text, last_status=status)

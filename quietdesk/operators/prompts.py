@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.numbers import percent_text, rate_text
-from quietdesk.operators.evidence import SAMPLE_SIZE, evidence
+from quietdesk.operators.evidence import SAMPLE_SIZE, evidence, measured_members
 from quietdesk.operators.history import attach_history
-from quietdesk.operators.members import label_counts, members_of
+from quietdesk.operators.members import label_counts
 from quietdesk.operators.skew import narrow
 from quietdesk.periods import ReviewWindow
 from quietdesk.schemas import PATTERN_KEY, REPEAT_CONTACT, SAME_DAY_BURST
@@ -58,18 +58,18 @@ def build_prompts(
     if not window.is_all_time:
         facts = attach_history(facts, narrow(tickets, patterns, ["account"]), window)
         fact_lines += _history_lines()
-    facts = facts.join(_breakdowns(reviewed, patterns), list(PATTERN_KEY))
-    facts = facts.join(evidence(reviewed, patterns, template.sample_size), list(PATTERN_KEY))
+    members = measured_members(reviewed, patterns)
+    facts = facts.join(_breakdowns(members), list(PATTERN_KEY))
+    facts = facts.join(evidence(reviewed, members, template.sample_size), list(PATTERN_KEY))
     sample = F.format_string("Sample (%d of %d tickets):\n%s", "sample_size", "ticket_count", "evidence")
     paragraphs = [F.lit(template.opening), F.concat_ws("\n", *fact_lines), sample, F.lit(template.closing)]
     return facts.withColumn("prompt", F.concat_ws("\n\n", *paragraphs))
 
 
-def _breakdowns(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
+def _breakdowns(members: DataFrame) -> DataFrame:
     largest_first = F.sort_array(F.collect_list(F.struct(-F.col("label_count"), "label", "label_count")))
     counts = F.map_from_arrays(largest_first["label"], largest_first["label_count"])
-    labels = label_counts(members_of(tickets, patterns, "issue_type", "sub_issue_type"))
-    return labels.groupBy(*PATTERN_KEY).agg(F.to_json(counts).alias("breakdown"))
+    return label_counts(members).groupBy(*PATTERN_KEY).agg(F.to_json(counts).alias("breakdown"))
 
 
 def _line(caption: str, value: Column) -> Column:

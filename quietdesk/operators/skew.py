@@ -7,8 +7,13 @@ many tasks. Both routes give the same result.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from quietdesk.runtime.session import is_small
 
 MAX_GROUP_ROWS_SETTING = "spark.quietdesk.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+_KEY_RANGES = 32
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -54,16 +60,30 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a ``table`` that may be far larger than ``rows``; both are unique by ``keys``.
+def narrow_sorted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``narrow``, for a ``table`` whose files are sorted by the text ``key``.
+
+    The ``wanted`` keys, if they are within the broadcast threshold, are covered by a few ranges that
+    part where neighbours have the least in common. The scan skips the files outside those ranges.
+    """
+    if is_small(table) or not is_small(wanted):
+        return table
+    keys = sorted(wanted.select(key).dropna().toArrow()[key].to_pylist())
+    cuts = heapq.nsmallest(_KEY_RANGES - 1, range(1, len(keys)), lambda at: len(commonprefix(keys[at - 1 : at + 1])))
+    ranges = [F.col(key).between(keys[start], keys[end - 1]) for start, end in pairwise(sorted({0, *cuts, len(keys)}))]
+    return narrow(table.where(reduce(or_, ranges, F.lit(False))), wanted, [key])
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a ``table`` that may be far larger than ``rows``; both are unique by the text ``key``.
 
     A left join cannot broadcast its left side, so a large table is narrowed first, which runs a job.
     A few rows then never cost a shuffle of the whole table.
     """
     if not is_small(table):
         rows = materialize(rows, "lookups")
-        table = narrow(table, rows, keys)
-    return rows.join(table, list(keys), "left")
+        table = narrow_sorted(table, rows, key)
+    return rows.join(table, key, "left")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:

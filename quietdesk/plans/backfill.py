@@ -33,7 +33,8 @@ def backfill_pattern_history(
 ) -> DataFrame:
     """Compute the given ``review_days``, or all up to the calendar's anchor, and return the whole table.
 
-    Computing a day again, as after a late import, replaces that day's rows and no others.
+    Computing a day again, as after a late import, replaces that day's rows and no others, even if it
+    now has none.
     """
     for day in review_days:
         if day > calendar.anchor or (calendar.anchor - day).days % calendar.every_days:
@@ -44,5 +45,8 @@ def backfill_pattern_history(
         tickets = tickets.where(F.col("created") < midnight(max(review_days)))
     patterns = patterns_by_review(tickets, calendar)
     table = pattern_history(tickets.sparkSession, path)
-    table.append(patterns.where(F.col("review_date").isin(*review_days)) if review_days else patterns)
+    if review_days:
+        table.replace_partitions(patterns.where(F.col("review_date").isin(*review_days)), review_days)
+    else:
+        table.replace(patterns)
     return table.read()

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietdesk.functions.times import utc_now
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, last_versions, storable
 from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.sources.csv_exports import ExportFiles, Exports, read_exports
+from quietdesk.sources.tables import Table
 from quietdesk.sources.ticket_store import SOURCE_ORDER, TicketStore
 
 log = logging.getLogger(__name__)
@@ -24,7 +26,8 @@ class ImportResult:
     """The tickets that an import ``added``, and its ``report`` with one row per export.
 
     The report counts each record once, under the first that applies: excluded (noise), rejected (no
-    ticket number), skipped (number already stored or seen) or new.
+    ticket number), skipped (number already stored or seen) or new. For files it also has the ``outcome``,
+    the ``error`` of a failed one, and the ``undated_count`` among the new tickets.
     """
 
     added: DataFrame
@@ -37,45 +40,63 @@ class ImportResult:
 
 @dataclass(frozen=True)
 class MergeResult:
-    """The merged ``tickets``, and for each of the ``files`` whether it was accepted or which headers it lacks."""
+    """The merged ``tickets``, and for each of the ``files`` whether it was accepted or else why not."""
 
     tickets: DataFrame
     files: DataFrame
 
 
 def import_exports(
-    store: TicketStore, files: ExportFiles | Sequence[str], noise: NoiseRule = MAIL_AND_PHISHING
+    store: TicketStore,
+    files: ExportFiles | Sequence[str],
+    noise: NoiseRule = MAIL_AND_PHISHING,
+    *,
+    time_formats: Sequence[str] = (),
+    quarantine: Table | None = None,
 ) -> ImportResult:
     """Import CSV exports, given as paths in order; the first record of every new number is stored.
 
-    A file that lacks headers is reported and the others go on. The import takes effect wholly or not
-    at all, and repeating it adds nothing, so a stopped import is simply started again.
+    A file that is absent, unreadable, empty or short of headers stores nothing. It is reported, and
+    listed in ``quarantine``, and the others go on. The import takes effect wholly or not at all, and
+    repeating it adds nothing, so a stopped import is simply started again. ``time_formats`` are Spark
+    datetime patterns to try after the usual forms.
     """
     exports = _read(store.spark, files)
-    added, counts = _import_records(store, exports.records, noise)
+    if quarantine is not None:
+        quarantine.append(exports.failed_files().withColumn("found_at", utc_now()))
+        quarantine.tidy()
+    added, counts = _import_records(store, clean(exports.records, time_formats), noise)
     report = exports.files.join(counts, "source_id", "left").select(
         F.col("source_id").alias("file_id"),
         "file_name",
         F.col("accepted").alias("imported"),
         "missing_headers",
         *COUNTS,
+        "undated_count",
+        "outcome",
+        "error",
     )
-    return _finished(added, report.fillna(0, COUNTS))
+    return _finished(added, report.fillna(0, [*COUNTS, "undated_count"]))
 
 
 def import_staged_rows(store: TicketStore, rows: DataFrame, noise: NoiseRule = MAIL_AND_PHISHING) -> ImportResult:
     """Import exports that are staged as rows of text, in order of ``export_id`` and ``row_no``."""
     records = rows.withColumns({"source_id": F.col("export_id"), "source_path": F.lit(None).cast("string")})
-    added, counts = _import_records(store, records, noise)
+    added, counts = _import_records(store, clean(records), noise)
     return _finished(added, counts.select(F.col("source_id").alias("export_id"), *COUNTS))
 
 
 def merge_exports(
-    spark: SparkSession, files: ExportFiles | Sequence[str], noise: NoiseRule = MAIL_AND_PHISHING
+    spark: SparkSession,
+    files: ExportFiles | Sequence[str],
+    noise: NoiseRule = MAIL_AND_PHISHING,
+    *,
+    time_formats: Sequence[str] = (),
 ) -> MergeResult:
     """Clean overlapping exports into one table. Unlike in the store, a ticket's last version wins."""
     exports = _read(spark, files)
-    return MergeResult(last_versions(storable(clean(exports.records), noise), SOURCE_ORDER), exports.files)
+    tickets = storable(clean(exports.records, time_formats), noise)
+    return MergeResult(last_versions(tickets, SOURCE_ORDER), exports.files)
 
 
 def _finished(added: DataFrame, report: DataFrame) -> ImportResult:
@@ -86,16 +107,15 @@ def _finished(added: DataFrame, report: DataFrame) -> ImportResult:
 
 def _read(spark: SparkSession, files: ExportFiles | Sequence[str]) -> Exports:
     exports = read_exports(files if isinstance(files, ExportFiles) else ExportFiles.at(spark, files))
-    rejected = exports.files.where(~F.col("accepted")).select("file_name", "missing_headers")
-    log_problems(log, rejected, "passed over %r, which lacks the headers %s")
+    log_problems(log, exports.failed_files().select("file_name", "error"), "passed over %r: %s")
     return exports
 
 
-def _import_records(store: TicketStore, records: DataFrame, noise: NoiseRule) -> tuple[DataFrame, DataFrame]:
-    tickets = clean(records)
+def _import_records(store: TicketStore, tickets: DataFrame, noise: NoiseRule) -> tuple[DataFrame, DataFrame]:
     added = store.add(storable(tickets, noise))
     fate = F.when(noise.matches(), "excluded").when(F.isnull("ticket_number"), "rejected").otherwise("offered")
-    fates = tickets.select("source_id", fate.alias("fate")).union(added.select("source_id", F.lit("new")))
+    fates = tickets.select("source_id", fate.alias("fate"), F.lit(False).alias("is_undated"))
+    fates = fates.union(added.select("source_id", F.lit("new"), F.isnull("created")))
     new, offered, excluded, rejected = (
         F.count_if(F.col("fate") == name) for name in ("new", "offered", "excluded", "rejected")
     )
@@ -104,5 +124,6 @@ def _import_records(store: TicketStore, records: DataFrame, noise: NoiseRule) ->
         (offered - new).alias("skipped_count"),
         excluded.alias("excluded_count"),
         rejected.alias("rejected_count"),
+        F.count_if("is_undated").alias("undated_count"),
     )
     return added, counts

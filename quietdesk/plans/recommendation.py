@@ -12,15 +12,16 @@ from quietdesk.functions.numbers import total
 from quietdesk.models.base import DEFAULT_POLICY, CallPolicy, Model
 from quietdesk.operators.answers import BAD_IMPACT, HIT, consult_cache, converts, read_answers
 from quietdesk.operators.fingerprints import fingerprints
-from quietdesk.operators.inference import ask_for_json
+from quietdesk.operators.inference import CALL_FACTS, ask_for_json
 from quietdesk.operators.members import all_ticket_numbers, members_of, sorted_number_pages
 from quietdesk.operators.patterns import DEFAULT_TOP, detect_patterns, is_significant, leading_patterns
 from quietdesk.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, build_prompts
 from quietdesk.operators.reports import rank_recommendations, recommendation_table
+from quietdesk.operators.skew import attach
 from quietdesk.periods import ReviewWindow
 from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.runtime.scratch import materialize
-from quietdesk.schemas import ANSWER_FIELDS, IMPACT, PATTERN_KEY
+from quietdesk.schemas import ANSWER_FIELDS, IMPACT, INTEGER, PATTERN_KEY, PATTERN_KEY_SCHEMA, TEXT, schema
 from quietdesk.sources.answer_cache import AnswerCache
 
 log = logging.getLogger(__name__)
@@ -31,13 +32,16 @@ FROM_MODEL = "model"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+_WHY_SCHEMA = schema(cause=TEXT, attempts=INTEGER, last_status=INTEGER, service_reason=TEXT, error=TEXT)
+FAILURE_SCHEMA = schema(PATTERN_KEY_SCHEMA, schema(ticket_count=INTEGER), _WHY_SCHEMA)
+
 
 @dataclass(frozen=True)
 class Recommendations:
     """What one run came to. Reading any of its tables, however often, makes no model call.
 
     ``outcomes`` has one row per pattern taken up, with its scores, ``cache_key``, ``source``, answer
-    fields and ``error``. ``tickets`` are those of the window.
+    fields and the facts of its ``failures``. ``tickets`` are those of the window.
     """
 
     outcomes: DataFrame
@@ -51,7 +55,7 @@ class Recommendations:
     def answered(self) -> DataFrame:
         """Cached and new recommendations together, told apart by ``from_cache``."""
         answered = self.outcomes.where(F.col("source").isin(FROM_CACHE, FROM_MODEL))
-        return answered.withColumn("from_cache", F.col("source") == FROM_CACHE).drop("source", "error")
+        return answered.withColumn("from_cache", F.col("source") == FROM_CACHE).drop("source", *_WHY_SCHEMA.names)
 
     def ranked(self) -> DataFrame:
         """The recommendations with their ``rank``, most urgent first."""
@@ -70,8 +74,12 @@ class Recommendations:
         return recommendation_table(materialize(self.ranked(), "ranked"), self.tickets)
 
     def failures(self) -> DataFrame:
-        """The significant patterns that got no answer, and why. The next run asks about them again."""
-        return self.outcomes.where(F.col("source") == FAILED).select(*PATTERN_KEY, "error")
+        """The significant patterns that got no answer, and why. The next run asks about them again.
+
+        ``cause`` is ``no_reply``, ``refused`` (with the ``service_reason``), ``exhausted``, ``bad_shape``,
+        ``unrepaired`` or ``bad_impact``. ``attempts`` and ``last_status`` leave a repair out of account.
+        """
+        return self.outcomes.where(F.col("source") == FAILED).select(*FAILURE_SCHEMA.names)
 
     def summary(self) -> DataFrame:
         """One row that counts the patterns by outcome and totals the impact, overlaps not netted."""
@@ -117,24 +125,28 @@ def recommend(
     looked_up = materialize(consult_cache(keyed, known), "candidates")
     misses = looked_up.where(F.col("cache_state") != HIT).select(*keyed.columns)
 
-    def convert_and_cache(replies: DataFrame) -> DataFrame:
+    def convert_and_cache(replies: DataFrame, own_pages: DataFrame | None) -> DataFrame:
         answers = materialize(_converted(replies, misses.columns), "answers")
         if cache is not None:
-            cache.upsert(answers.where(F.col("source") == FROM_MODEL), number_pages)
+            cache.upsert(answers.where(F.col("source") == FROM_MODEL), own_pages)
         return answers
 
     hits = looked_up.where(F.col("cache_state") == HIT).withColumn("source", F.lit(FROM_CACHE))
     skipped = patterns.where(~is_significant()).withColumn("source", F.lit(SKIPPED))
-    outcomes = hits.unionByName(skipped, allowMissingColumns=True).withColumn("error", F.lit(None).cast("string"))
+    no_failure = {field.name: F.lit(None).cast(field.dataType) for field in _WHY_SCHEMA}
+    outcomes = hits.unionByName(skipped, allowMissingColumns=True).withColumns(no_failure)
     if not misses.isEmpty():
-        prompts = build_prompts(misses, tickets, window, template)
-        requests = prompts.select(*misses.columns, "prompt", F.col("cache_key").alias("request_id"))
-        asked = ask_for_json(requests, model, policy, template.system, after_wave=convert_and_cache)
+        request_id = F.col("cache_key").alias("request_id")
+        requests = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt", request_id)
+        pages = cache and attach(number_pages.union(), misses.select(*PATTERN_KEY, request_id), PATTERN_KEY)
+        asked = ask_for_json(requests, model, policy, template.system, convert_and_cache, companions=pages)
         outcomes = outcomes.unionByName(asked, allowMissingColumns=True)
+        if cache is not None:
+            cache.table.tidy()
 
-    outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, "error")
+    outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, *_WHY_SCHEMA.names)
     result = Recommendations(outcomes, reviewed, max_patterns)
-    log_problems(log, result.failures(), "no recommendation for %s at %r, %r: %s")
+    log_problems(log, result.failures().select(*PATTERN_KEY, "error"), "no recommendation for %s at %r, %r: %s")
     log_summary(log, "recommendations", result.summary)
     return result
 
@@ -147,10 +159,14 @@ def _taken_up(tickets: DataFrame, limit: int | None, ranked: DataFrame | None) -
 
 def _converted(replies: DataFrame, pattern_columns: list[str]) -> DataFrame:
     bad_impact = F.when(F.col("answer_state") == BAD_IMPACT, f"{IMPACT} is not an integer")
+    outcome = F.col("outcome")
+    cause = F.when(outcome == "call_failed", F.col("call_outcome")).when(outcome == "unrepaired", outcome)
     return read_answers(replies, F.col("json_text")).select(
         *pattern_columns,
         F.when(converts(), FROM_MODEL).otherwise(FAILED).alias("source"),
         F.col("json_text").alias("result_json"),
         *ANSWER_FIELDS,
+        F.when(~converts(), cause.otherwise(BAD_IMPACT)).alias("cause"),
+        *CALL_FACTS,
         F.coalesce("error", bad_impact).alias("error"),
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quietdesk.functions.times import utc_now
 from quietdesk.models.base import DEFAULT_POLICY, CallPolicy, Model
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule
 from quietdesk.operators.patterns import DEFAULT_TOP
@@ -15,10 +16,12 @@ from quietdesk.operators.reports import row_counts
 from quietdesk.periods import ReviewWindow
 from quietdesk.plans.analysis import Analysis, analyze
 from quietdesk.plans.imports import ImportResult, import_exports
-from quietdesk.plans.recommendation import Recommendations, recommend
+from quietdesk.plans.recommendation import FAILURE_SCHEMA, Recommendations, recommend
 from quietdesk.runtime.scratch import checkpoint
+from quietdesk.schemas import WALL_CLOCK, schema
 from quietdesk.sources.answer_cache import AnswerCache
-from quietdesk.sources.csv_exports import ExportFiles
+from quietdesk.sources.csv_exports import FAILED_FILE_SCHEMA, ExportFiles
+from quietdesk.sources.tables import Table
 from quietdesk.sources.ticket_store import TicketStore
 
 
@@ -45,12 +48,34 @@ class Review:
 
 
 class Desk:
-    """The ticket store and the answer cache in one folder. Both come into being when first written."""
+    """A folder with the ticket store, the answer cache, and logs of the files and patterns that failed.
+
+    Each comes into being when first written.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.store = TicketStore(spark, f"{path}/tickets")
         self.cache = AnswerCache(spark, f"{path}/recommendation_cache")
+        self.quarantine = Table(spark, f"{path}/quarantine", schema(FAILED_FILE_SCHEMA, found_at=WALL_CLOCK))
+        self.failures = Table(spark, f"{path}/failures", schema(FAILURE_SCHEMA, found_at=WALL_CLOCK))
+
+    def import_exports(
+        self, files: ExportFiles | Sequence[str], noise: NoiseRule = MAIL_AND_PHISHING, time_formats: Sequence[str] = ()
+    ) -> ImportResult:
+        """Import into the store, and list the files that fail in ``quarantine``."""
+        return import_exports(self.store, files, noise, time_formats=time_formats, quarantine=self.quarantine)
+
+    def log_failures(self, recommendations: Recommendations) -> DataFrame:
+        """Add a run's unanswered patterns to ``failures``, and return them as written."""
+        written = self.failures.append(recommendations.failures().withColumn("found_at", utc_now()))
+        self.failures.tidy()
+        return written
+
+    def compact(self) -> None:
+        """Rewrite the store and the cache in order of their keys. Both stay readable, also after a stop."""
+        self.store.table.compact()
+        self.cache.table.compact()
 
     def status(self) -> DataFrame:
         """One row: how many tickets and cached recommendations there are."""
@@ -62,6 +87,7 @@ class Desk:
         *,
         exports: ExportFiles | Sequence[str] = (),
         noise: NoiseRule = MAIL_AND_PHISHING,
+        time_formats: Sequence[str] = (),
         top: int | None = DEFAULT_TOP,
         model: Model | None = None,
         max_patterns: int | None = DEFAULT_TOP,
@@ -74,7 +100,7 @@ class Desk:
         ``max_patterns`` limits how many of the listed patterns go on to cost a model call, so that a
         longer list is free. Either limit may be None.
         """
-        imported = import_exports(self.store, exports, noise) if exports else None
+        imported = self.import_exports(exports, noise, time_formats) if exports else None
         tickets = self.store.read()
         analysis = analyze(tickets, window, top)
         if model is None:
@@ -91,4 +117,5 @@ class Desk:
             template=template,
             ranked_patterns=analysis.patterns,
         )
+        self.log_failures(recommendations)
         return Review(imported, analysis, recommendations)

@@ -57,9 +57,9 @@ def cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     answered = logged_answers(fingerprints(pages, MODEL_IN_USE).join(requests, list(PATTERN_KEY))).where(converts())
     fresh = answered.select(*PATTERN_KEY, "cache_key", "model", F.col("json_text").alias("result_json"))
     fresh = materialize(fresh, "fresh-answers")
-    cache.upsert(fresh, pages)
+    cache.upsert(fresh, pages.union())
 
-    written = look_up(fresh, held_before, ["cache_key"])
+    written = look_up(fresh, held_before, "cache_key")
     changes = written.select("cache_key", F.when(F.col("was_held"), "replaced").otherwise("inserted").alias("change"))
     entries = read_answers(cache.entries(), F.col("result_json"))
     return entries.join(changes, "cache_key", "left").select(

@@ -77,8 +77,9 @@ def cluster_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_noise_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """The share that every pattern of the whole store has of its account's tickets."""
-    found = patterns.detect_patterns(Snapshot(spark, folder).tickets())
-    return found.select(*PATTERN_KEY, "ticket_count", "account_noise_ratio")
+    tickets = Snapshot(spark, folder).tickets()
+    sizes = patterns.group_sizes(tickets).where(patterns.is_pattern())
+    return patterns.with_noise_ratio(sizes, patterns.account_totals(tickets))
 
 
 def account_top_patterns(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietdesk.functions.csv_text import first_line, missing_headers
+from quietdesk.functions.csv_text import header_names, missing_headers
 from quietdesk.operators import cleaning, patterns, quality
 from quietdesk.plans import imports
 from quietdesk.plans.review import Desk
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.schemas import TICKET_FIELDS
 from quietdesk.sources.csv_exports import read_exports
+from quietdesk.streaming.replay import DELIVERIES, in_order_of
 
 _TYPED_FIELDS = ("created", *cleaning.HOUR_FIELDS)
 
@@ -24,8 +25,8 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each export file has the eleven required headers, and which it lacks."""
-    header = first_line(F.col("content"))
-    files = Snapshot(spark, folder).export_files().withColumn("missing_headers", missing_headers(header))
+    names = header_names(F.col("content"))
+    files = Snapshot(spark, folder).export_files().withColumn("missing_headers", missing_headers(names))
     return files.select("file_id", (F.col("missing_headers") == "").alias("accepted"), "missing_headers")
 
 
@@ -61,7 +62,8 @@ def import_report(spark: SparkSession, folder: str) -> DataFrame:
 def import_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Import the export files, and report on each."""
     snapshot = Snapshot(spark, folder)
-    return imports.import_exports(snapshot.desk().store, snapshot.csv_files()).report
+    report = imports.import_exports(snapshot.desk().store, snapshot.csv_files()).report
+    return report.select("file_id", "file_name", "imported", "missing_headers", *imports.COUNTS)
 
 
 def import_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +78,17 @@ def import_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*TICKET_FIELDS, F.col("source_id").isNotNull().alias("is_new"))
 
 
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """A store that took over the tickets in several appends and was then compacted, with each one's file."""
+    snapshot = Snapshot(spark, folder)
+    desk, tickets = snapshot.desk(with_tickets=False), snapshot.tickets()
+    delivery = in_order_of("imported_at", tickets)
+    for number in range(DELIVERIES):
+        desk.store.take_over(tickets.where(delivery == number))
+    desk.compact()
+    return desk.store.read().select(*tickets.columns, F.input_file_name().alias("data_file"))
+
+
 def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The last version of every ticket in the export files."""
     merged = imports.merge_exports(spark, Snapshot(spark, folder).csv_files()).tickets

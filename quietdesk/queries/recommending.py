@@ -42,6 +42,13 @@ def recommend_all_significant(spark: SparkSession, folder: str) -> DataFrame:
     return candidates.select(*PATTERN_KEY, "ticket_count", "source", *ANSWER_FIELDS)
 
 
+def recommendation_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The significant patterns of the last 30 days that a run leaves unanswered, as its log of failures has them."""
+    snapshot = Snapshot(spark, folder)
+    desk = snapshot.desk()
+    return desk.log_failures(_run(snapshot, None, desk)).drop("error", "found_at")
+
+
 def rank_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The cached and new recommendations for all significant patterns, in one order of urgency."""
     ranked = _run(Snapshot(spark, folder), max_patterns=None).ranked()
@@ -65,7 +72,7 @@ def recommend_force_refresh(spark: SparkSession, folder: str) -> DataFrame:
     desk = snapshot.desk()
     held_before = desk.cache.answers().select("cache_key", F.lit(True).alias("was_held"))
     review = desk.review(ALL_TIME, model=snapshot.model(), force_refresh=True, policy=REPLAY_POLICY)
-    return look_up(review.recommendations.ranked(), held_before, ["cache_key"]).select(
+    return look_up(review.recommendations.ranked(), held_before, "cache_key").select(
         "rank", *PATTERN_KEY, *ANSWER_FIELDS, "cache_key", F.isnotnull("was_held").alias("replaced")
     )
 

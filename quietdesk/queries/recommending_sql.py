@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quietdesk.queries.ingest_sql import GROWN_STORE
-from quietdesk.queries.prompting_sql import FRESH_ANSWERS
+from quietdesk.queries.prompting_sql import CALL_OUTCOMES, FRESH_ANSWERS, REPAIRED_REPLIES
 from quietdesk.queries.snapshot_sql import ANSWER_COLUMNS, CACHED_ANSWERS, KEY, RECENT, fingerprint, members, patterns
 
 _IMPACT = "estimated_monthly_tickets_prevented"
@@ -73,6 +73,20 @@ ALL_OUTCOMES = f"""
 SELECT {KEY}, ticket_count, source, {ANSWER_COLUMNS} FROM {_outcomes(RECENT, "ticket_count >= 3")}
 """
 
+UNANSWERED_PATTERNS = f"""
+WITH latest AS (
+    FROM model_replies WHERE model = 'stub-1' QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY reply_id DESC) = 1
+)
+SELECT {KEY}, ticket_count,
+    CASE WHEN reply_id IS NULL THEN 'no_reply' WHEN called.outcome <> 'ok' THEN called.outcome
+        WHEN repaired.outcome = 'unrepaired' THEN 'unrepaired' ELSE 'bad_impact' END AS cause,
+    attempts, if(attempts > 0, coalesce(statuses[attempts], 0), NULL)::BIGINT AS last_status,
+    if(cause = 'refused', reply, NULL) AS service_reason
+FROM {_outcomes(RECENT, "ticket_count >= 3")} LEFT JOIN latest USING ({KEY})
+LEFT JOIN ({CALL_OUTCOMES}) called USING (reply_id) LEFT JOIN ({REPAIRED_REPLIES}) repaired USING (reply_id)
+WHERE source = 'failed'
+"""
+
 ALL_RANKED = f"SELECT rank, {KEY}, priority, {_IMPACT}, from_cache FROM {_ranked(_outcomes(RECENT))}"
 
 RERUN_SUMMARIES = f"""

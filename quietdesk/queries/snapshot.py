@@ -70,10 +70,11 @@ class Snapshot:
         """The model in use, played by its log."""
         return replay_model(MODEL_IN_USE, self.replies_of_model())
 
-    def desk(self) -> Desk:
+    def desk(self, with_tickets: bool = True) -> Desk:
         """A scratch desk that starts as the snapshot's ticket store and cache, or empty without them."""
         desk = Desk(self.spark, self.scratch("desk"))
-        for table, target in {"tickets": desk.store, "recommendation_cache": desk.cache}.items():
+        targets = {"recommendation_cache": desk.cache} | ({"tickets": desk.store} if with_tickets else {})
+        for table, target in targets.items():
             if Location(self.spark, self._path(table)).exists():
                 target.start_from(self._path(table))
         return desk

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from urllib.parse import quote
 
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 # URI schemes that Hadoop and Arrow spell differently.
@@ -26,9 +27,7 @@ class Location:
 
     @property
     def arrow_uri(self) -> str:
-        """The address as ``pyarrow.fs`` takes it, for tasks that open files themselves."""
-        scheme, _, rest = self.uri.partition(":")
-        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        return arrow_uri(self.uri)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -40,12 +39,14 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(entry.base_name for entry in self._entries())
 
-    def empty_files(self) -> list[str]:
-        """The paths of the files of no bytes in this folder."""
-        empty = (entry for entry in self._files.listStatus(self._path) if entry.getLen() == 0 and entry.isFile())
-        return [entry.getPath().toString() for entry in empty if not is_hidden(entry.getPath().getName())]
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file in this folder, by name, whatever it is called."""
+        return {entry.base_name: entry.size for entry in self._entries() if entry.is_file}
+
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
 
     def partitions(self) -> dict[str, Location]:
         """The ``column=value`` folders of a partitioned write, by value."""
@@ -73,10 +74,16 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def _entries(self) -> list[FileInfo]:
+        """Listed by Arrow, because through the JVM every entry would take several calls."""
+        files, root = FileSystem.from_uri(self.arrow_uri)
+        return files.get_file_info(FileSelector(root))
+
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file of that name."""
-    return name.startswith((".", "_"))
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as ``pyarrow.fs`` takes it, for tasks that open files themselves."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
 def literal_path(path: str) -> str:

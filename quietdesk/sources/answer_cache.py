@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +34,22 @@ class AnswerCache:
         """One row per entry, without its ticket numbers."""
         return self.table.read().where(F.col("page").isNull() | (F.col("page") == 0)).select(*_ANSWER_COLUMNS)
 
-    def entries(self) -> DataFrame:
-        """One row per entry, with all its ticket numbers in one array."""
+    def entries(self, cache_keys: Sequence[str] | None = None) -> DataFrame:
+        """One row per entry, or per entry with one of ``cache_keys``, with all its ticket numbers in one array."""
         rows = self.table.read()
+        if cache_keys is not None:
+            rows = rows.where(F.col("cache_key").isin(list(cache_keys)))
         pages = Groups(_ANSWER_COLUMNS, rows.where(F.isnull("page")), rows.where(F.isnotnull("page")))
         return pages.join_pages("ticket_numbers").select(*CACHE_SCHEMA.names)
 
-    def upsert(self, answers: DataFrame, number_pages: Groups) -> None:
-        """Insert or replace ``answers``: the pattern key, ``cache_key``, ``model`` and ``result_json``."""
+    def upsert(self, answers: DataFrame, number_pages: DataFrame) -> None:
+        """Insert or replace ``answers``: the pattern key, ``cache_key``, ``model`` and ``result_json``.
+
+        Nothing stored is read or rewritten; ``table.tidy()`` after the last of a series merges the writes.
+        """
         answers = answers.select(*PATTERN_KEY, "cache_key", "model", "result_json")
-        entries = attach(number_pages.union(), answers, PATTERN_KEY)
-        self.table.upsert(entries.withColumns({"issue_type": pattern_issue_type(), "created_at": utc_now()}))
+        entries = attach(number_pages, answers, PATTERN_KEY)
+        self.table.append(entries.withColumns({"issue_type": pattern_issue_type(), "created_at": utc_now()}))
 
     def clear(self) -> int:
         """Empty the cache, and return how many entries it had."""

@@ -1,226 +1,122 @@
-"""Read ticket exports: UTF-8 CSV files, each with its columns in its own order.
+"""Read ticket exports: UTF-8 CSV files, plain or compressed, each with its columns in its own order.
 
-Spark's CSV reader binds columns by position, so all files are read in one scan as unnamed cells, and
-each file's cells are then named after its own first record. Fields may span lines, which makes a
-file the unit of parallelism; it is streamed, never held in memory. Only a file that is too large for
-one task is split, by ``large_exports``.
+All files are read in one distributed pass, which also finds the ones that are absent or damaged. A
+file's name and size have no bearing on what is read from it.
 """
 
 from __future__ import annotations
 
-import logging
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quietdesk.functions.text import NULL_TOKENS
+from quietdesk.functions.csv_text import cells, header_names, missing_headers
+from quietdesk.functions.text import fill_missing
 from quietdesk.runtime.scratch import materialize
-from quietdesk.runtime.session import tuned_for_small_files
-from quietdesk.runtime.storage import Location, is_hidden, literal_path
-from quietdesk.schemas import EXPORT_HEADERS, FLAG, INTEGER, RAW_TICKET_SCHEMA, TEXT, TICKET_FIELDS, schema
-from quietdesk.sources.large_exports import is_large, may_hold_large_files, read_large_files
-
-log = logging.getLogger(__name__)
-
-# How many cells of a record are read at first. A file whose header lacks a required name among these,
-# yet has names in their second half, is read again with more.
-_USUAL_WIDTH = 32
-
-# Quotes are doubled and no other character is special. The line ending is given because a reader that
-# is left to guess it garbles files that mix LF and CRLF.
-_DIALECT = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+from quietdesk.runtime.storage import Location
+from quietdesk.schemas import EXPORT_HEADERS, INTEGER, TEXT, schema
+from quietdesk.sources.export_blocks import read_in_blocks, read_whole_files
 
 MANIFEST_SCHEMA = schema(source_id=INTEGER, file_name=TEXT, source_path=TEXT)
+FAILED_FILE_SCHEMA = schema(MANIFEST_SCHEMA, outcome=TEXT, missing_headers=TEXT, error=TEXT)
 
-ALL_HEADERS = ", ".join(EXPORT_HEADERS)
-_LINE_SCHEMA = schema(
-    schema(row_no=INTEGER, source_path=TEXT, missing_headers=TEXT, may_be_wider=FLAG), RAW_TICKET_SCHEMA
-)
-_LINE_ARROW_SCHEMA = to_arrow_schema(_LINE_SCHEMA)
-_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.* reading file (?P<url>\S+)\.\s")
+# The values of ``outcome``, beside ``absent`` and ``unreadable``.
+EMPTY, BAD_HEADERS, IMPORTED = "empty", "bad_headers", "imported"
+NO_HEADER_LINE = "the file has no header line"
 
 
 @dataclass(frozen=True)
 class ExportFiles:
-    """Export files in import order.
-
-    ``manifest`` has each file's ``source_id``, ``file_name`` and ``source_path``. ``locations`` are the
-    files and folders that have to be scanned to read them.
-    """
+    """``count`` files in import order. ``manifest`` has their ``source_id``, ``file_name`` and ``source_path``."""
 
     manifest: DataFrame
-    locations: Sequence[str]
+    count: int
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> ExportFiles:
-        """The files at ``paths``, numbered from 1. A folder stands for its files, in order of name."""
+        """The files at ``paths``, numbered from 1. A folder stands for its exports, in order of name."""
         if isinstance(paths, str):
             raise TypeError("paths must be a list, even of one path")
-        files, locations = [], {}
+        files = []
         for location in (Location(spark, path) for path in paths):
             if location.is_folder():
-                visible = (name for name in location.names() if not is_hidden(name))
-                files += [f"{location.uri}/{name}" for name in visible]
+                files += [f"{location.uri}/{name}" for name in sorted(location.file_sizes()) if is_export(name)]
             else:
                 files.append(location.uri)
-            if location.exists():
-                locations[location.uri] = location.uri.rpartition("/")[0]
-        # A file that is named twice, or along with its folder, is scanned once and joined to each mention.
-        scanned = [path for path, folder in locations.items() if folder not in locations]
-        return cls(cls.listed(spark, files).manifest, scanned)
+        return cls.listed(spark, files)
 
     @classmethod
-    def listed(cls, spark: SparkSession, files: Sequence[str], source_id: Column | None = None) -> ExportFiles:
-        """Files that a listing has found, numbered from 1 or by an expression over their ``file_name``."""
+    def listed(cls, spark: SparkSession, files: Sequence[str]) -> ExportFiles:
+        """Files by their full addresses, numbered from 1."""
         columns = [range(1, len(files) + 1), [path.rpartition("/")[2] for path in files], files]
-        manifest = spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA)))
-        return cls(manifest if source_id is None else manifest.withColumn("source_id", source_id), files)
+        return cls(spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA))), len(files))
 
 
 @dataclass(frozen=True)
 class Exports:
     """What a set of export files holds.
 
-    ``files`` is the manifest with ``accepted`` and ``missing_headers``. ``records`` has the source
-    columns and the eleven fields, as text or null, of every record of an accepted file.
+    ``files`` is the manifest with ``accepted``, ``outcome``, ``missing_headers`` and the ``error`` in
+    words. ``records`` has the source columns and the eleven fields, as text or null, of every record of
+    an accepted file.
     """
 
     files: DataFrame
     records: DataFrame
 
-
-def read_exports(files: ExportFiles) -> Exports:
-    """Read the files once. A file that is empty, absent or unreadable lacks all its headers."""
-    spark = files.manifest.sparkSession
-    with tuned_for_small_files(spark):
-        lines = _all_lines(spark, files.locations)
-    headers = lines.where(F.col("row_no") == 0).select("source_path", "missing_headers")
-    checked = files.manifest.join(headers, "source_path", "left").fillna({"missing_headers": ALL_HEADERS})
-    records = lines.where(F.col("row_no") > 0).join(files.manifest, "source_path")
-    return Exports(
-        files=checked.withColumn("accepted", F.col("missing_headers") == ""),
-        records=records.select("source_id", "source_path", "row_no", *TICKET_FIELDS),
-    )
+    def failed_files(self) -> DataFrame:
+        return self.files.where(~F.col("accepted")).select(*FAILED_FILE_SCHEMA.names)
 
 
-def _all_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The files' records and, as ``row_no`` 0 of each file, a line that tells its ``missing_headers``."""
-    scan = _scan(spark, locations)
-    if not may_hold_large_files(scan):
-        return _read_lines(scan)
-    lines = _read_lines(scan.where(~is_large(spark)))
-    split_lines, unsplittable = read_large_files(spark, locations)
-    if split_lines is not None:
-        lines = lines.unionByName(materialize(split_lines, "export-lines"))
-    if unsplittable:
-        lines = lines.unionByName(_read_lines(_scan(spark, unsplittable)))
-    return lines
+def is_export(name: str) -> bool:
+    """Whether a file in a folder is meant to be imported, unlike ``.unfinished`` or ``_SUCCESS``."""
+    return not name.startswith(".") and (not name.startswith("_") or ".csv" in name.lower())
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], width: int = _USUAL_WIDTH) -> DataFrame:
-    """The first ``width`` cells of every record, header included."""
-    cells = schema(**{f"cell_{index}": TEXT for index in range(width)})
-    return spark.read.schema(cells).options(**_DIALECT).csv([literal_path(path) for path in paths])
-
-
-def _read_lines(scan: DataFrame) -> DataFrame:
-    """Name the scanned cells and store them, leaving out whole each file that the reader fails on.
-
-    ``ignoreCorruptFiles`` would keep the records before the fault, and so import part of a file.
-    """
-    failed_urls = set()
-    while True:
-        cells = scan.withColumn("url", F.col("_metadata.file_path"))
-        try:
-            lines = materialize(cells.mapInArrow(_name_cells, _LINE_SCHEMA), "export-lines")
-        except Py4JJavaError as error:
-            failed = _READ_FAILURE.search(error.java_exception.getMessage() or "")
-            if failed is None or failed["url"] in failed_urls:
-                raise
-            failed_urls.add(failed["url"])
-            cause = str(error.java_exception.getCause()).partition("\n")[0]
-            log.warning("cannot read %s: %s", unquote(failed["url"]), cause)
-            scan = scan.where(F.col("_metadata.file_path") != failed["url"].replace(":///", ":/"))
-        else:
-            return _with_wider_files(lines, len(scan.columns))
-
-
-def _with_wider_files(lines: DataFrame, width: int) -> DataFrame:
-    # These are file names only, which Spark has already listed in this process.
-    paths = [row.source_path for row in lines.where("may_be_wider").select("source_path").collect()]
-    lines = lines.where(~F.col("may_be_wider")).drop("may_be_wider")
-    if not paths:
-        return lines
-    return lines.unionByName(_read_lines(_scan(lines.sparkSession, paths, 8 * width)))
-
-
-def _name_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry each file's header along to its records, which follow it in the same partition.
-
-    A window over the file would do the same, at the price of shuffling every record.
-    """
-    file = None
-    for batch in batches:
-        lines = []
-        for url, cells in _cells_by_file(batch):
-            if file is None or file.url != url:
-                file = _OpenFile(url, header=cells)
-                lines.append(file.header_line())
-                cells = cells.slice(1)
-            if not file.missing:
-                lines.append(file.record_lines(cells))
-        if lines:
-            yield _with_nulls(pa.concat_batches(lines))
-
-
-class _OpenFile:
-    """The file that a task is in the middle of."""
-
-    def __init__(self, url: str, header: pa.RecordBatch) -> None:
-        self.url = url
-        self.names = [(cells[0].as_py() or "").strip() for cells in header.columns]
-        self.missing = [name for name in EXPORT_HEADERS if name not in self.names]
-        self.next_row = 0
-
-    def header_line(self) -> pa.RecordBatch:
-        may_be_wider = bool(self.missing) and any(self.names[len(self.names) // 2 :])
-        return self._lines([pa.nulls(1, pa.string())] * len(TICKET_FIELDS), may_be_wider)
-
-    def record_lines(self, cells: pa.RecordBatch) -> pa.RecordBatch:
-        return self._lines([cells.column(self.names.index(name)) for name in EXPORT_HEADERS])
-
-    def _lines(self, fields: list[pa.Array], may_be_wider: bool = False) -> pa.RecordBatch:
-        count = len(fields[0])
-        self.next_row += count
-        of_file = [unquote(self.url), ", ".join(self.missing), may_be_wider]
-        columns = [np.arange(self.next_row - count, self.next_row), *([value] * count for value in of_file)]
-        return pa.record_batch(columns + fields, _LINE_ARROW_SCHEMA)
-
-
-def _cells_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut the batch where the file changes, and drop empty lines that end in CRLF."""
-    batch = batch.filter(pc.not_equal(batch["cell_0"], "\r").fill_null(True))
-    runs = pc.run_end_encode(batch["url"])
-    cells, start = batch.drop_columns("url"), 0
-    for url, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-        yield url, cells.slice(start, end - start)
-        start = end
-
-
-def _with_nulls(lines: pa.RecordBatch) -> pa.RecordBatch:
-    """Take off the CR that ends a record, and turn fields without a value into nulls."""
-    no_values = pa.array(["", *NULL_TOKENS])
-    for field in TICKET_FIELDS:
-        text = pc.utf8_rtrim(lines[field], "\r")
-        value = pc.if_else(pc.is_in(text, no_values), None, text)
-        lines = lines.set_column(lines.schema.get_field_index(field), field, value)
-    return lines
+def read_exports(files: ExportFiles) -> Exports:
+    """Read the files. One that is absent, unreadable in any part, empty or short of headers gives no records."""
+    rows = _stored(read_whole_files(files.manifest, files.count))
+    large = rows.where(F.col("size").isNotNull())
+    if not large.isEmpty():
+        rows = rows.union(_stored(read_in_blocks(large)))
+
+    checked = materialize(_checked(files.manifest, rows), "export-files")
+    accepted = checked.where("accepted").select("source_id", "source_path", "places")
+    records = rows.where(F.col("row_no") > 0).join(accepted, "source_path")
+    fields = [F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(EXPORT_HEADERS.values())]
+    return Exports(checked.drop("places"), records.select("source_id", "source_path", "row_no", *fields))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Replace each record by its ``cells``; those of row 0 are the file's header names."""
+    record = F.col("record")
+    values = F.transform(cells(record), lambda cell: fill_missing(cell, None))
+    split = rows.withColumn("cells", F.when(F.col("row_no") == 0, header_names(record)).otherwise(values))
+    return materialize(split.drop("record"), "export-records")
+
+
+def _checked(manifest: DataFrame, rows: DataFrame) -> DataFrame:
+    """The manifest with each file's outcome, and the ``places`` of the required headers among its cells."""
+    findings = rows.where((F.col("row_no") == 0) | F.col("fault").isNotNull()).groupBy("source_path")
+    findings = findings.agg(F.max("cells").alias("names"), F.max(F.struct("fault", "error")).alias("worst"))
+
+    names, fault = F.col("names"), F.col("worst.fault")
+    missing = F.when(fault.isNull(), missing_headers(F.coalesce(names, F.array()))).otherwise("")
+
+    def unless_faulty(if_faulty: str, if_empty: str, if_lacking: Column | str) -> Column:
+        return F.coalesce(if_faulty, F.when(names.isNull(), if_empty).when(missing != "", if_lacking))
+
+    failure = unless_faulty("worst.fault", EMPTY, BAD_HEADERS)
+    places = F.transform(F.lit(list(EXPORT_HEADERS)), lambda name: F.array_position(names, name).cast("int") - 1)
+    return manifest.join(findings, "source_path", "left").select(
+        *MANIFEST_SCHEMA.names,
+        failure.isNull().alias("accepted"),
+        F.coalesce(failure, F.lit(IMPORTED)).alias("outcome"),
+        missing.alias("missing_headers"),
+        unless_faulty("worst.error", NO_HEADER_LINE, F.concat(F.lit("it lacks the headers "), missing)).alias("error"),
+        places.alias("places"),
+    )

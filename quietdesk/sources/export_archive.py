@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.runtime.scratch import materialize
@@ -15,9 +15,10 @@ from quietdesk.runtime.storage import Location
 from quietdesk.sources.csv_exports import MANIFEST_SCHEMA, ExportFiles
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
-    """Write each row's ``content`` to ``<folder>/<file_id>.csv``; ``file_id`` is the import order.
+def unpack_archive(archive: DataFrame, folder: str, name: Column | None = None) -> ExportFiles:
+    """Write each row's ``content`` to ``folder``, as ``<file_id>.csv`` or under ``name``.
 
+    ``file_id`` is the import order. A row without content is listed all the same, but gets no file.
     Executors write the files, so ``folder`` must be on shared storage. A file gets its name only when
     it is complete, and a retried task writes the same files again.
     """
@@ -29,16 +30,19 @@ def unpack_archive(archive: DataFrame, folder: str) -> ExportFiles:
         files, root = FileSystem.from_uri(arrow_uri)
         hidden = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
-            for source_id, content in zip(batch["source_id"], batch["content"]):
-                with files.open_output_stream(hidden) as file:
-                    file.write(content.as_buffer())
-                files.move(hidden, f"{root}/{source_id}.csv")
+            for path, content in zip(batch["source_path"].to_pylist(), batch["content"]):
+                if content.is_valid:
+                    with files.open_output_stream(hidden) as file:
+                        file.write(content.as_buffer())
+                    files.move(hidden, f"{root}/{path.rpartition('/')[2]}")
             yield batch.drop_columns("content")
 
+    name = F.format_string("%d.csv", "file_id") if name is None else name
     contents = archive.select(
         F.col("file_id").alias("source_id"),
         "file_name",
-        F.format_string("%s/%d.csv", F.lit(target.uri), "file_id").alias("source_path"),
+        F.concat(F.lit(f"{target.uri}/"), name).alias("source_path"),
         "content",
     )
-    return ExportFiles(materialize(contents.mapInArrow(write_files, MANIFEST_SCHEMA), "manifest"), [target.uri])
+    manifest = materialize(contents.mapInArrow(write_files, MANIFEST_SCHEMA), "manifest")
+    return ExportFiles(manifest, manifest.count())

@@ -8,42 +8,50 @@ have many readers but only one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quietdesk.operators.skew import first_per_group, look_up
+from quietdesk.operators.skew import Step
 from quietdesk.runtime.session import tuned_for_small_files
 from quietdesk.runtime.storage import Location, literal_path
 from quietdesk.schemas import INTEGER, schema
 
 COMMIT = "commit"
+MAX_COMMITS = 16
 
-# A commit adds to the ones before it, replaces them, or stands for Parquet files kept elsewhere.
-_APPEND, _REPLACE, _ORIGIN = "append", "replace", "origin"
-_MARKER = re.compile(rf"_(\d+)\.({_APPEND}|{_REPLACE}|{_ORIGIN})")
+# A commit adds to the ones before it, or replaces them: all, or those from a given number on.
+# Commit 0 stands for Parquet files kept elsewhere.
+_MARKER = re.compile(r"_(?P<number>\d+)\.(?:append|origin|(?P<replace>replace)(?:-(?P<first>\d+))?)")
 _FOLDER = re.compile(rf"{COMMIT}=(\d+)")
 _ORIGIN_PATH_FILE = "_origin_path"
-
-
-class _Commit(NamedTuple):
-    number: int
-    kind: str
+# Merged files get about the larger number of rows. Where that would idle cores, at least the smaller.
+_MIN_FILE_ROWS, _FILE_ROWS = 10_000, 1_000_000
 
 
 class Table:
-    """A table that grows by appends. One that doesn't exist yet reads as empty."""
+    """A table that grows by appends. One that doesn't exist yet reads as empty.
+
+    Files are sorted by ``key``, so that a filter on it skips most of them by their statistics.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.columns = columns
+        self.key = list(key)
         self.partition_by = list(partition_by)
 
     def start_from(self, parquet_path: str) -> None:
@@ -54,63 +62,91 @@ class Table:
         if self.folder.names():
             raise FileExistsError(f"{self.folder.uri} is not empty")
         (self.folder / _ORIGIN_PATH_FILE).create(origin.uri)
-        self._mark(_Commit(0, _ORIGIN))
+        (self.folder / "_0.origin").create()
 
     def read(self) -> DataFrame:
-        return self._scan(self._live_commits()).drop(COMMIT)
+        return self._resolve(self._live_commits())
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and return them as read back from the table."""
-        return self._scan([self._write(rows, _APPEND)]).drop(COMMIT)
+        """Add ``rows`` without reading the table, and return them as read back from it."""
+        return self._scan([self._write(self._gathered(rows), "append")]).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self._write(rows, _REPLACE)
+        self._write(self._gathered(rows), "replace")
 
     def compact(self) -> None:
-        """Rewrite the content as one commit, which is quicker to read than many."""
-        self.replace(self.read())
+        """Rewrite the content as one commit, in which no two files of a partition overlap in their keys."""
+        self._merge(self._live_commits())
+
+    def tidy(self, max_commits: int = MAX_COMMITS) -> None:
+        """If there are too many commits, merge the newest, back to the oldest one that they rival in size.
+
+        A row's commit thus about doubles whenever it is rewritten, and a large base is left alone.
+        """
+        commits = self._live_commits()
+        if len(commits) > max(max_commits, 1):
+            sizes = [Location(self.spark, self._path(commit)).total_bytes() for commit in commits]
+            rivalled = (place for place, so_far in enumerate(accumulate(sizes)) if sizes[place] <= sum(sizes) - so_far)
+            self._merge(commits[next(rivalled, -2) :])
+
+    def live_folders(self) -> list[str]:
+        return [self._path(commit) for commit in self._live_commits()]
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned commits, which can be deleted once no running job reads them."""
-        live = {commit.number for commit in self._live_commits()}
-        unused = [number for number in self._numbers() if number not in live and number < max(live, default=0)]
-        return [self._commit_path(number) for number in sorted(unused)]
+        live = self._live_commits()
+        return [self._path(number) for number in sorted({*self._numbers()} - {*live}) if number < max(live, default=0)]
+
+    def _resolve(self, commits: Sequence[int]) -> DataFrame:
+        """What consecutive ``commits`` come to."""
+        return self._scan(commits).drop(COMMIT)
+
+    def _merge(self, commits: Sequence[int]) -> None:
+        if commits:
+            rows, count = self._prepared(self._resolve(commits)), self._scan(commits).count()
+            wanted = max(math.ceil(count / _FILE_ROWS), self.spark.sparkContext.defaultParallelism)
+            tasks, order = min(wanted, 1 + count // _MIN_FILE_ROWS), self.partition_by + self.key
+            self._write(rows.repartitionByRange(tasks, *order) if order else rows, f"replace-{commits[0]}")
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.columns))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give each partition few files, yet split a large one over many tasks."""
+        rows = self._prepared(rows)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, kind: str, empty_folders: Iterable[str] = ()) -> int:
+        commit, order = max(self._numbers(), default=0) + 1, self.partition_by + self.key
+        folder = Location(self.spark, self._path(commit))
+        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(self.partition_by).parquet(folder.uri)
+        # On an object store, a write of no rows may leave no folder behind.
+        for made in (folder, *(folder / name for name in empty_folders)):
+            made.make_folder()
+        (self.folder / f"_{commit}.{kind}").create()
+        return commit
 
     def _numbers(self) -> list[int]:
         return [int(found[1]) for name in self.folder.names() if (found := _FOLDER.fullmatch(name))]
 
-    def _live_commits(self) -> list[_Commit]:
+    def _live_commits(self) -> list[int]:
         markers = (found for name in self.folder.names() if (found := _MARKER.fullmatch(name)))
-        commits = sorted(_Commit(int(found[1]), found[2]) for found in markers)
-        start = max((commit.number for commit in commits if commit.kind == _REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.folder.uri}/{COMMIT}={number}"
-
-    def _mark(self, commit: _Commit) -> None:
-        (self.folder / f"_{commit.number}.{commit.kind}").create()
-
-    def _write(self, rows: DataFrame, kind: str) -> _Commit:
-        commit = _Commit(max(self._numbers(), default=0) + 1, kind)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.columns))
-        if self.partition_by:
-            # Gives each partition few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = Location(self.spark, self._commit_path(commit.number))
-        rows.write.partitionBy(self.partition_by).parquet(folder.uri)
-        # On an object store, a write of no rows may leave no folder behind.
-        folder.make_folder()
-        self._mark(commit)
-        return commit
+        live: list[int] = []
+        for marker in sorted(markers, key=lambda found: int(found["number"])):
+            if marker["replace"]:
+                live = [commit for commit in live if commit < int(marker["first"] or 0)]
+            live.append(int(marker["number"]))
+        return live
+
+    def _path(self, commit: int) -> str:
+        return f"{self.folder.uri}/{COMMIT}={commit}" if commit else (self.folder / _ORIGIN_PATH_FILE).read_text()
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[int]) -> DataFrame:
         """The rows of ``commits``, each with the number of its commit."""
-        rows = self._scan_folders([self._commit_path(number) for number, kind in commits if kind != _ORIGIN])
-        if commits and commits[0].kind == _ORIGIN:
-            origin_path = literal_path((self.folder / _ORIGIN_PATH_FILE).read_text())
-            origin = self.spark.read.schema(self.columns).parquet(origin_path)
+        rows = self._scan_folders([self._path(commit) for commit in commits if commit])
+        if 0 in commits:
+            origin = self.spark.read.schema(self.columns).parquet(literal_path(self._path(0)))
             rows = rows.unionByName(origin.withColumn(COMMIT, F.lit(0)))
         return rows
 
@@ -123,21 +159,14 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table in which the rows written for a key replace that key's earlier rows.
+    """A table in which the rows appended for a key replace that key's earlier rows, which reading hides."""
 
-    An upsert writes only its own rows, and reading hides what they replace. After ``max_commits``
-    upserts the table is compacted.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], max_commits: int = 32
-    ) -> None:
-        super().__init__(spark, path, columns)
-        self.key = list(key)
-        self.max_commits = max_commits
+    def upsert(self, rows: DataFrame) -> None:
+        """``append`` and ``tidy``."""
+        self.append(rows)
+        self.tidy()
 
-    def read(self) -> DataFrame:
-        commits = self._live_commits()
+    def _resolve(self, commits: Sequence[int]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) > 1:
             newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max(COMMIT).alias("newest"))
@@ -145,28 +174,35 @@ class KeyedTable(Table):
             rows = rows.join(newest, self.key, "left").where(is_current)
         return rows.select(*self.columns.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        self._write(rows, _APPEND)
-        if len(self._live_commits()) > self.max_commits:
-            self.compact()
 
-    def upsert_newer(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Keep each key's row with the highest ``version``, in whatever order and how often rows come."""
-        latest = first_per_group(rows, self.key, [F.desc(column) for column in version])
-        stored = self.read().select(*self.key, F.struct(*version).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))
-        self.upsert(look_up(latest, stored, self.key).where(is_newer))
+class FoldedTable(KeyedTable):
+    """A table in which ``fold`` says what all the rows appended for a key come to, in whatever order."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], fold: Step) -> None:
+        super().__init__(spark, path, columns, key)
+        self.fold = fold
+
+    def _resolve(self, commits: Sequence[int]) -> DataFrame:
+        return self.fold(self._scan(commits).drop(COMMIT)).select(*self.columns.names)
 
 
 class PartitionedTable(Table):
-    """A table in which an append replaces the partitions that it has rows for."""
+    """A table whose partitions are replaced one by one."""
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, partition: str) -> None:
-        super().__init__(spark, path, columns, [partition])
+        super().__init__(spark, path, columns, partition_by=[partition])
 
-    def read(self) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Make ``rows`` the content of the partitions with these ``values``; one without rows is emptied."""
+        self._write(self._gathered(rows), "append", [f"{self.partition_by[0]}={value}" for value in values])
+
+    def _merge(self, commits: Sequence[int]) -> None:
+        # Merging only some commits would forget the partitions that they emptied.
+        super()._merge(self._live_commits())
+
+    def _resolve(self, commits: Sequence[int]) -> DataFrame:
         newest = {}
-        for commit in self._live_commits():
-            newest |= Location(self.spark, self._commit_path(commit.number)).partitions()
+        for commit in commits:
+            newest |= Location(self.spark, self._path(commit)).partitions()
         with tuned_for_small_files(self.spark):
             return self._scan_folders([folder.uri for folder in newest.values()]).drop(COMMIT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,17 @@ SOURCE_ORDER = tuple(SOURCE_SCHEMA.names)
 _STORE_SCHEMA = schema(STORED_TICKET_SCHEMA, SOURCE_SCHEMA, **{CREATED_MONTH: INTEGER})
 
 
+class _ByMonth(Table):
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        return super()._prepared(rows.withColumn(CREATED_MONTH, F.coalesce(month_number(F.col("created")), F.lit(0))))
+
+
 class TicketStore:
-    """One row per ticket number, partitioned by month. A stored ticket never changes."""
+    """One row per ticket number, partitioned by month and sorted by number. A stored ticket never changes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = Table(spark, path, _STORE_SCHEMA, partition_by=[CREATED_MONTH])
+        self.table = _ByMonth(spark, path, _STORE_SCHEMA, ["ticket_number"], partition_by=[CREATED_MONTH])
 
     def start_from(self, parquet_path: str) -> TicketStore:
         """Begin with an existing table of tickets, without copying it."""
@@ -32,11 +39,26 @@ class TicketStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def find(
+        self, *, numbers: Sequence[str] | None = None, account: str | None = None, issue_type: str | None = None
+    ) -> DataFrame:
+        """The tickets that meet all the given conditions, which reach the scan."""
+        tickets = self.read() if numbers is None else self.read().where(F.col("ticket_number").isin(list(numbers)))
+        for column, value in {"account": account, "issue_type": issue_type}.items():
+            tickets = tickets if value is None else tickets.where(F.col(column) == value)
+        return tickets
+
     def add(self, tickets: DataFrame) -> DataFrame:
         """Store the first version of every unknown ticket number, all or nothing; return what was added.
 
         ``tickets`` are cleaned, have a number and carry the source columns.
         """
         new = new_tickets(tickets, self.read(), SOURCE_ORDER)
-        month = F.coalesce(month_number(F.col("created")), F.lit(0))
-        return self.table.append(new.withColumns({"imported_at": utc_now(), CREATED_MONTH: month}))
+        added = self.table.append(new.withColumn("imported_at", utc_now()))
+        self.table.tidy()
+        return added
+
+    def take_over(self, tickets: DataFrame) -> None:
+        """Append the tickets of another store as they are, ``imported_at`` included, unless already stored."""
+        no_source = dict.fromkeys(SOURCE_ORDER, F.lit(None))
+        self.table.append(new_tickets(tickets, self.read(), ["imported_at"]).withColumns(no_source))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as exports, tickets and model replies arrive.
 
 Tickets can be imported a year late and must still count, so no job sets a watermark. Each writes its
-tables so that a batch which is run again after a failure changes nothing.
+tables so that a batch which is run again after a failure changes nothing. A batch only appends to
+them; what its rows replace is settled on reading, and when small commits are merged.
 """

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from quietdesk.operators.cache_checks import outdated_entries
 from quietdesk.operators.history import SCOPE
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
-from quietdesk.operators.skew import look_up, top_per_group
 from quietdesk.periods import ReviewWindow
-from quietdesk.runtime.scratch import checkpoint
+from quietdesk.runtime.scratch import materialize
+from quietdesk.runtime.storage import literal_path
 from quietdesk.schemas import (
+    CACHE_SCHEMA,
     INTEGER,
     PATTERN_KEY,
     PATTERN_KEY_SCHEMA,
@@ -26,43 +28,34 @@ from quietdesk.streaming.job import StreamJob
 class SignificanceAlerts(StreamJob):
     """One alert for each group of the window, raised by the ticket that makes it significant.
 
-    Tickets arrive in order of ``imported_at``, then number. Per group the job remembers only its first
-    ticket and how many it has seen, up to the one that raises the alert.
+    Tickets arrive in order of ``imported_at``, then number. Spark's state store keeps each group's first
+    three, with the batches they came in, and an alert is written in the batch that brings the third.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: ReviewWindow) -> None:
         super().__init__(spark, path)
         self.window = window
         alerts = schema(PATTERN_KEY_SCHEMA, first_ticket=TEXT, trigger_ticket=TEXT, alerted_at=WALL_CLOCK)
-        progress = schema(PATTERN_KEY_SCHEMA, first_ticket=TEXT, seen=INTEGER, batch_id=INTEGER)
         self.alerts = self._table("alerts", alerts, PATTERN_KEY)
-        self.progress = self._table("progress", progress, PATTERN_KEY)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return memberships(self.window.select(stream), "imported_at", "ticket_number")
+        # In a stream this is the time of the batch, and stays so when the batch is run again.
+        batch = F.current_timestamp()
+        members = memberships(self.window.select(stream), "imported_at", "ticket_number").withColumn("batch", batch)
+        arrival = F.struct("imported_at", "ticket_number", "batch")
+        # Unlike a list of all members, this aggregate stays small in a hot group. Spark has no public one like it.
+        earliest = InternalFunction.collect_top_k(arrival, MIN_SIGNIFICANT_TICKETS, True)
+        groups = members.groupBy(*PATTERN_KEY).agg(F.sort_array(earliest).alias("earliest"))
+        trigger = F.get("earliest", MIN_SIGNIFICANT_TICKETS - 1)
+        return groups.where(trigger["batch"] == batch).select(
+            *PATTERN_KEY,
+            F.get("earliest", 0)["ticket_number"].alias("first_ticket"),
+            trigger["ticket_number"].alias("trigger_ticket"),
+            trigger["imported_at"].alias("alerted_at"),
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        order = ["imported_at", "ticket_number"]
-        earliest = top_per_group(batch, PATTERN_KEY, order, MIN_SIGNIFICANT_TICKETS, "place")
-        arrived = earliest.groupBy(*PATTERN_KEY).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("new"))
-
-        seen = F.coalesce("seen", F.lit(0))
-        trigger = F.get("new", (MIN_SIGNIFICANT_TICKETS - 1 - seen).cast("int"))
-        advanced = checkpoint(
-            look_up(arrived, self.progress.read(), PATTERN_KEY)
-            .where((seen < MIN_SIGNIFICANT_TICKETS) & ~F.col("batch_id").eqNullSafe(batch_id))
-            .select(
-                *PATTERN_KEY,
-                F.coalesce("first_ticket", F.get("new", 0)["ticket_number"]).alias("first_ticket"),
-                trigger["ticket_number"].alias("trigger_ticket"),
-                trigger["imported_at"].alias("alerted_at"),
-                (seen + F.array_size("new")).alias("seen"),
-                F.lit(batch_id).alias("batch_id"),
-            )
-        )
-        # Alerts go first: after a stop between the two writes, the rerun raises the same ones again.
-        self.alerts.upsert(advanced.where(F.col("trigger_ticket").isNotNull()))
-        self.progress.upsert(advanced)
+        self.alerts.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -72,12 +65,15 @@ class StaleAnswers(StreamJob):
     """The cached recurring-issue answers that tickets have outdated since they were written.
 
     A ticket outdates an entry of its account and issue type if it was imported after the entry was
-    stored and isn't on its list. The ``cache`` is only read.
+    stored and isn't on its list. The job takes a copy of the ``cache`` when it is first made. The lists
+    stream into Spark's state store once, by ticket number, so a batch looks up only its own tickets.
     """
 
     def __init__(self, spark: SparkSession, path: str, cache: DataFrame) -> None:
         super().__init__(spark, path)
-        self.entries = cache.where(F.col("pattern_type") == RECURRING_ISSUE)
+        self.entries = self._table("entries", CACHE_SCHEMA, [*SCOPE, "cache_key"])
+        if not self.entries.live_folders():
+            self.entries.append(cache.where(F.col("pattern_type") == RECURRING_ISSUE))
         columns = schema(
             cache_key=TEXT,
             account=TEXT,
@@ -86,23 +82,35 @@ class StaleAnswers(StreamJob):
             stale_since=WALL_CLOCK,
             batch_id=INTEGER,
         )
-        self.outdated = self._table("outdated", columns, ["cache_key"])
+        self.outdated = self._table("outdated", columns, ["cache_key"], _sum_earlier_batches)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*SCOPE, "ticket_number", "imported_at")
+        entries = self.spark.readStream.schema(CACHE_SCHEMA).parquet(literal_path(self.entries.live_folders()[0]))
+        number = F.explode(F.array_distinct("ticket_numbers")).alias("ticket_number")
+        listed = entries.select(*SCOPE, number, "cache_key")
+        both = listed.unionByName(stream.select(*SCOPE, "ticket_number", "imported_at"), allowMissingColumns=True)
+        tickets = both.groupBy(*SCOPE, "ticket_number").agg(
+            F.max("imported_at").alias("imported_at"), F.collect_list("cache_key").alias("listed_in")
+        )
+        return tickets.where(F.col("imported_at").isNotNull())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.outdated.read().select("cache_key", F.struct("*").alias("stored"))
-        merged = look_up(outdated_entries(self.entries, batch), stored, ["cache_key"])
-        self.outdated.upsert(
-            merged.where(~F.col("stored.batch_id").eqNullSafe(batch_id)).withColumns(
-                {
-                    "new_ticket_count": F.col("new_ticket_count") + F.coalesce("stored.new_ticket_count", F.lit(0)),
-                    "stale_since": F.least("stale_since", "stored.stale_since"),
-                    "batch_id": F.lit(batch_id),
-                }
-            )
-        )
+        outdated = outdated_entries(self.entries.read(), materialize(batch, "arrivals"))
+        self.outdated.upsert(outdated.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.outdated.read().drop("batch_id")
+        return _summed(self.outdated.read()).drop("batch_id")
+
+
+def _sum_earlier_batches(rows: DataFrame) -> DataFrame:
+    """Count a repeated batch once. Only an entry's latest batch can still be repeated, so it stays apart."""
+    is_latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy("cache_key"))
+    return _summed(rows.withColumn("is_latest", is_latest).distinct(), "is_latest")
+
+
+def _summed(rows: DataFrame, *apart: str) -> DataFrame:
+    return rows.groupBy("cache_key", *SCOPE, *apart).agg(
+        F.sum("new_ticket_count").alias("new_ticket_count"),
+        F.min("stale_since").alias("stale_since"),
+        F.max("batch_id").alias("batch_id"),
+    )

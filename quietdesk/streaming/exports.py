@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, storable
+from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.storage import Location, literal_path
-from quietdesk.schemas import INTEGER, TEXT, schema
-from quietdesk.sources.csv_exports import ALL_HEADERS, MANIFEST_SCHEMA, ExportFiles, read_exports
+from quietdesk.schemas import EXPORT_HEADERS, INTEGER, TEXT, schema
+from quietdesk.sources.csv_exports import (
+    EMPTY,
+    FAILED_FILE_SCHEMA,
+    NO_HEADER_LINE,
+    ExportFiles,
+    is_export,
+    read_exports,
+)
 from quietdesk.sources.ticket_store import TicketStore
 from quietdesk.streaming.job import StreamJob
 
+_HIDDEN = "a stream doesn't see names that start with an underscore; rename the file or import it directly"
 _FILE_SCHEMA = schema(path=TEXT, modificationTime=TimestampType(), length=INTEGER, content=BinaryType())
 
 
@@ -24,41 +35,61 @@ class ExportImporter(StreamJob):
     repeat however late it comes, and so also a batch that is run again.
     """
 
-    def __init__(self, store: TicketStore, inbox: str, path: str, noise: NoiseRule = MAIL_AND_PHISHING) -> None:
+    def __init__(
+        self,
+        store: TicketStore,
+        inbox: str,
+        path: str,
+        noise: NoiseRule = MAIL_AND_PHISHING,
+        time_formats: Sequence[str] = (),
+    ) -> None:
         super().__init__(store.spark, path)
         self.store = store
         self.inbox = Location(store.spark, inbox)
         self.noise = noise
-        self.rejected = self._table("rejected", schema(MANIFEST_SCHEMA, missing_headers=TEXT), ["source_path"])
+        self.time_formats = time_formats
+        self.rejected = self._table("rejected", FAILED_FILE_SCHEMA, ["source_path"])
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, files_per_batch: int | None = 10_000) -> DataFrame:
         """The stream to run the job on: the ``path`` of each new file.
 
-        The files themselves are read as in any import, so a large one is split and a damaged one reported.
+        A longer backlog is worked off in several batches, the files with the oldest times first. The files
+        themselves are read as in any import, so a large one is split and a damaged one reported.
         """
         # A moved file keeps its modification time, so none may be passed over for being old.
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", "36500d")
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(literal_path(self.inbox.uri)).select("path")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # These are file names only, which the stream has already listed in this process. It repeats
-        # them all for each name that looks like a pattern, such as "export [1].csv".
-        paths = [row.path for row in batch.distinct().collect()]
-        exports = read_exports(ExportFiles.listed(self.spark, paths, _leading_number()))
-        self.rejected.upsert(exports.files.where(~F.col("accepted")))
-        self.store.add(storable(clean(exports.records), self.noise))
+        # The stream repeats all paths for each name that looks like a pattern, such as "export [1].csv".
+        named = batch.distinct().select(F.substring_index("path", "/", -1), "path").toDF("file_name", "source_path")
+        manifest = materialize(named.withColumn("source_id", _leading_number()), "manifest")
+        exports = read_exports(ExportFiles(manifest, manifest.count()))
+        self.rejected.upsert(exports.failed_files())
+        self.store.add(storable(clean(exports.records, self.time_formats), self.noise))
 
     def read(self) -> DataFrame:
         """The stored tickets that came from export files."""
         return self.store.read().where(F.col("source_path").isNotNull())
 
     def rejected_files(self) -> DataFrame:
-        """The files that lack headers or could not be read. The stream doesn't return to them.
+        """The files that were not imported, and why. The stream doesn't return to them.
 
-        Files of no bytes, which a stream passes over, are looked up now.
+        Those that a stream passes over, for having no bytes or a name like ``_april.csv``, are looked up now.
         """
-        empty = ExportFiles.listed(self.spark, self.inbox.empty_files(), _leading_number()).manifest
-        return self.rejected.read().unionByName(empty.withColumn("missing_headers", F.lit(ALL_HEADERS)))
+        sizes = {name: size for name, size in self.inbox.file_sizes().items() if is_export(name)}
+        unseen = {
+            (EMPTY, ", ".join(EXPORT_HEADERS), NO_HEADER_LINE): [name for name in sizes if not sizes[name]],
+            ("hidden", "", _HIDDEN): [name for name in sizes if sizes[name] and name.startswith("_")],
+        }
+        rejected = self.rejected.read()
+        for findings, names in unseen.items():
+            files = ExportFiles.listed(self.spark, [f"{self.inbox.uri}/{name}" for name in names]).manifest
+            files = files.select(_leading_number(), "file_name", "source_path", *map(F.lit, findings))
+            rejected = rejected.union(files)
+        return rejected
 
 
 def _leading_number() -> Column:

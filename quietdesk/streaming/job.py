@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quietdesk.operators.skew import Step
 from quietdesk.runtime.scratch import scratch_scope
 from quietdesk.runtime.session import tuned_for_small_files
-from quietdesk.sources.tables import KeyedTable
+from quietdesk.sources.tables import FoldedTable, KeyedTable
 
 
 class StreamJob(ABC):
@@ -53,8 +54,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _table(self, name: str, columns: StructType, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", columns, key)
+    def _table(self, name: str, columns: StructType, key: Sequence[str], fold: Step | None = None) -> KeyedTable:
+        table = (self.spark, f"{self.path}/{name}", columns, key)
+        return KeyedTable(*table) if fold is None else FoldedTable(*table, fold)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

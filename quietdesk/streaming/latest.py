@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quietdesk.models.replay import logged_answers
 from quietdesk.operators.answers import converts
 from quietdesk.operators.cleaning import MAIL_AND_PHISHING, NoiseRule, clean, storable
+from quietdesk.operators.skew import Step, first_per_group
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import ANSWER_SCHEMA, INTEGER, PATTERN_KEY_SCHEMA, TEXT, TICKET_SCHEMA, schema
 from quietdesk.streaming.job import StreamJob
@@ -22,14 +23,14 @@ class LatestTickets(StreamJob):
     def __init__(self, spark: SparkSession, path: str, noise: NoiseRule = MAIL_AND_PHISHING) -> None:
         super().__init__(spark, path)
         self.noise = noise
-        columns = schema(TICKET_SCHEMA, export_id=INTEGER, row_no=INTEGER)
-        self.tickets = self._table("tickets", columns, ["ticket_number"])
+        columns, version = schema(TICKET_SCHEMA, export_id=INTEGER, row_no=INTEGER), ["export_id", "row_no"]
+        self.tickets = self._table("tickets", columns, ["ticket_number"], _highest(["ticket_number"], version))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return storable(clean(stream), self.noise)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.tickets.upsert_newer(batch, version=["export_id", "row_no"])
+        self.tickets.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.tickets.read()
@@ -43,7 +44,8 @@ class LatestAnswers(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.answers = self._table("answers", schema(_REQUEST_SCHEMA, ANSWER_SCHEMA), _SUBJECT_SCHEMA.names)
+        columns, subject = schema(_REQUEST_SCHEMA, ANSWER_SCHEMA), _SUBJECT_SCHEMA.names
+        self.answers = self._table("answers", columns, subject, _highest(subject, ["reply_id"]))
         self.failures = self._table("failures", schema(_REQUEST_SCHEMA, reason=TEXT), ["reply_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -54,7 +56,12 @@ class LatestAnswers(StreamJob):
         reason = F.when(F.col("was_delivered"), F.col("answer_state")).otherwise("call_failed")
         failed = requests.where(~converts()).select(*_REQUEST_SCHEMA.names, reason.alias("reason"))
         self.failures.upsert(failed.distinct())
-        self.answers.upsert_newer(requests.where(converts()), version=["reply_id"])
+        self.answers.upsert(requests.where(converts()))
 
     def read(self) -> DataFrame:
         return self.answers.read()
+
+
+def _highest(key: list[str], version: list[str]) -> Step:
+    """Keep each key's row with the highest ``version``, in whatever order and how often rows come."""
+    return lambda rows: first_per_group(rows, key, [F.desc(column) for column in version])

@@ -54,5 +54,6 @@ def replay_exports(job: ExportImporter, archive: DataFrame, deliveries: int = DE
     delivery = in_order_of("file_id", archive, deliveries)
     for number in range(deliveries):
         unpack_archive(archive.where(delivery == number), job.inbox.uri)
-        job.run(job.arrivals())
+        # A delivery's files are written in no particular order, so they have to be taken together.
+        job.run(job.arrivals(files_per_batch=None))
     return job.read()

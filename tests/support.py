@@ -2,6 +2,7 @@
 
 import csv
 import io
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -104,6 +105,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values):
     """Run the block with session settings that are otherwise unset."""

@@ -1,6 +1,7 @@
 """Reading CSV exports."""
 
 import csv
+import gzip
 
 import pytest
 from hypothesis import given, settings
@@ -9,10 +10,10 @@ from hypothesis import strategies as st
 from quietdesk.functions.text import NULL_TOKENS
 from quietdesk.queries import ingest, ingest_sql
 from quietdesk.schemas import EXPORT_HEADERS, TICKET_FIELDS
+from quietdesk.sources import export_blocks
 from quietdesk.sources.csv_exports import ExportFiles, read_exports
-from quietdesk.sources.large_exports import read_large_files
 from tests import support
-from tests.support import assert_same_rows, csv_text, run_sql, ticket, tuples, write_export
+from tests.support import assert_same_rows, csv_text, jobs_of, run_sql, ticket, tuples, write_export, write_snapshot
 
 VALUES = st.text(" \0\t\n,;\"'\\#0aé\U0001f600", max_size=5) | st.sampled_from(NULL_TOKENS)
 FILES = st.fixed_dictionaries(
@@ -78,15 +79,65 @@ def test_files_that_are_split_into_blocks_give_the_same_records(spark, awkward):
     assert_same_rows(records, run_sql(awkward, ingest_sql.CSV_RECORDS))
 
 
-def test_a_field_may_span_blocks_and_a_stray_quote_prevents_splitting(spark, tmp_path):
+def test_a_field_may_span_blocks_even_after_a_stray_quote(spark, tmp_path):
     description = 'a "log" line,\r\n\n' * 300
     rows = [ticket(str(number), description=description) for number in range(3)]
     (tmp_path / "a +1%.csv").write_bytes(csv_text(rows, quoting=csv.QUOTE_ALL).encode("utf-8-sig"))
     (tmp_path / "b.csv").write_bytes(csv_text(rows).replace("\n1,", '\n1,a 5" disk').encode())
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        _, unsplittable = read_large_files(spark, [str(tmp_path)])
         records = read_exports(ExportFiles.at(spark, [tmp_path])).records
-    assert unsplittable == [f"file:{tmp_path}/b.csv"]
     assert tuples(records, "source_id", "row_no", "title", "description") == [
         (file, row, 'a 5" disk' if (file, row) == (2, 2) else None, description) for file in (1, 2) for row in (1, 2, 3)
     ]
+
+
+@pytest.fixture(params=[1 << 27, 100], ids=["whole", "in blocks"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr(export_blocks, "bytes_per_task", lambda spark: request.param)
+
+
+def test_the_reader_and_the_header_check_agree_on_unusual_files(spark, tmp_path, either_size):
+    *leading, last = EXPORT_HEADERS
+    header = ",".join(EXPORT_HEADERS)
+    contents = [
+        ",".join([*leading, *[""] * 25, last]) + "\nwide" + "," * 35 + "Login\n",
+        f"{header}\nsurplus{',' * 21_000}\n",
+        f'"Notes\nmore",{header}\n,split header\n',
+        f"{header}\r\ncr\r,,,,,,,,,,Login\r\n",
+    ]
+    folder = write_snapshot(tmp_path, export_files=[{"file_id": n, "content": text} for n, text in enumerate(contents)])
+    records = tuples(ingest.csv_scan(spark, folder), "file_id", "ticket_number", "issue_type")
+    assert records == [(0, "wide", "Login"), (1, "surplus", None), (3, "cr\r", "Login")]
+    report = tuples(ingest.import_exports(spark, folder), "file_id", "imported", "missing_headers")
+    assert report == tuples(ingest.check_headers(spark, folder))
+
+
+def test_every_failed_file_gets_its_true_reason_and_gives_no_record(spark, tmp_path, either_size):
+    good = csv_text([ticket(str(number)) for number in range(20)]).encode()
+    # The damaged files are made up for the test.
+    files = {
+        "_april.csv": (good, "imported"),
+        "packed.csv.gz": (gzip.compress(good), "imported"),
+        "cut.csv.gz": (gzip.compress(good)[:-10], "unreadable"),
+        "stump.csv.gz": (gzip.compress(b"")[:10], "unreadable"),
+        "latin.csv": (good + b"\xff", "unreadable"),
+        "blank.csv": (b"\xef\xbb\xbf" + b"\r\n" * 99 + b"\r", "empty"),
+        "other.csv": (good.replace(b",", b";"), "bad_headers"),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "_SUCCESS").touch()
+    exports = read_exports(ExportFiles.at(spark, [tmp_path, tmp_path / "mistyped.csv"]))
+    found = exports.files.collect()
+    expected = {name: outcome for name, (_, outcome) in files.items()} | {"mistyped.csv": "absent"}
+    assert {row.file_name: row.outcome for row in found} == expected
+    assert all(bool(row.error) != row.accepted for row in found) and exports.records.count() == 40
+
+
+def test_damaged_files_cost_no_further_pass(spark, tmp_path):
+    # The damaged files are made up for the test.
+    paths = [tmp_path / f"{number}.csv.gz" for number in range(12)]
+    for path in paths:
+        path.write_text("not compressed at all")
+    few, many = (jobs_of(spark, lambda: read_exports(ExportFiles.at(spark, some))) for some in (paths[:2], paths))
+    assert few == many

@@ -1,11 +1,17 @@
 """Importing into the ticket store, and merging exports."""
 
+from datetime import datetime
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
-from quietdesk import ReviewWindow, TicketStore, import_exports, merge_exports
+from quietdesk import Desk, ReviewWindow, TicketStore, import_exports, merge_exports
 from quietdesk.operators.cleaning import KEEP_EVERYTHING
+from quietdesk.queries import ingest
+from quietdesk.queries.snapshot import Snapshot
 from quietdesk.runtime.storage import Location
-from tests.support import csv_text, plan_of, ticket, tuples, write_export
+from tests.support import assert_same_rows, csv_text, plan_of, ticket, tuples, write_export
 
 
 @pytest.fixture
@@ -21,11 +27,11 @@ def test_the_store_keeps_the_first_version_and_a_merge_the_last(spark, store, tm
 
     caplog.set_level("INFO", "quietdesk")
     assert tuples(import_exports(store, paths).report) == [
-        (1, "a.csv", True, "", 1, 1, 1, 1),
-        (2, "b.csv", False, "Account, Created", 0, 0, 0, 0),
-        (3, "c.csv", True, "", 1, 1, 0, 0),
+        (1, "a.csv", True, "", 1, 1, 1, 1, 0, "imported", None),
+        (2, "b.csv", False, "Account, Created", 0, 0, 0, 0, 0, "bad_headers", "it lacks the headers Account, Created"),
+        (3, "c.csv", True, "", 1, 1, 0, 0, 0, "imported", None),
     ]
-    assert "'b.csv', which lacks the headers Account, Created" in caplog.text
+    assert "'b.csv': it lacks the headers Account, Created" in caplog.text
     assert "import: new_count=2, skipped_count=2, excluded_count=1, rejected_count=1" in caplog.text
     assert tuples(store.read(), "ticket_number", "status") == [("1", "first"), ("3", "last")]
 
@@ -34,18 +40,33 @@ def test_the_store_keeps_the_first_version_and_a_merge_the_last(spark, store, tm
     assert tuples(merged.files.where("NOT accepted"), "file_name") == [("b.csv",)]
 
 
-def test_a_file_that_breaks_the_reader_is_left_out_whole(store, tmp_path, caplog):
-    # Both damaged files are made up for the test.
+def test_a_damaged_file_is_quarantined_and_surplus_fields_are_ignored(spark, tmp_path, caplog):
+    # Both odd files are made up for the test.
     (tmp_path / "a b.csv").write_text(csv_text([ticket("1")]) + "," * 30_000 + "\n", newline="")
     (tmp_path / "b.csv.gz").write_bytes(b"not compressed at all")
     write_export(tmp_path / "c.csv", "2")
-    assert tuples(import_exports(store, [tmp_path]).report, "file_name", "imported") == [
-        ("a b.csv", False),
+    desk = Desk(spark, f"{tmp_path}/desk")
+    assert tuples(desk.import_exports([tmp_path]).report, "file_name", "imported") == [
+        ("a b.csv", True),
         ("b.csv.gz", False),
         ("c.csv", True),
     ]
-    assert "cannot read" in caplog.text
-    assert tuples(store.read(), "ticket_number") == [("2",)]
+    [(path, outcome, error)] = tuples(desk.quarantine.read(), "source_path", "outcome", "error")
+    assert (path, outcome) == (f"file:{tmp_path}/b.csv.gz", "unreadable") and error in caplog.text
+    assert tuples(desk.store.read(), "ticket_number") == [("1",), ("2",)]
+
+
+def test_further_time_formats_apply_where_the_usual_ones_give_no_time(store, tmp_path):
+    times = {
+        "3/4/2026 9:15": datetime(2026, 3, 4, 9, 15),
+        "24/4/2026 9:15": datetime(2026, 4, 24, 9, 15),
+        "2026-03-08 02:30:00.25": datetime(2026, 3, 8, 2, 30, 0, 250_000),
+        "31/4/2026 9:15": None,
+        "24/4/0000 9:15": None,
+    }
+    (tmp_path / "a.csv").write_text(csv_text(ticket(text) | {"created": text} for text in times), newline="")
+    added = import_exports(store, [tmp_path], time_formats=["d/M/yyyy H:mm", "yyyy-MM-dd HH:mm:ss.SSSSSS"]).added
+    assert dict(tuples(added, "ticket_number", "created")) == times
 
 
 def test_noise_can_be_kept(store, tmp_path):
@@ -86,3 +107,25 @@ def test_a_window_reads_only_its_months_of_the_store(store, tmp_path):
     selected = ReviewWindow.of(since="2026-03-15", as_of="2026-05-01").select(store.read())
     assert tuples(selected, "ticket_number") == [("in",)]
     assert "202603" in plan_of(selected).partition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_a_compacted_store_has_few_files_whose_numbers_do_not_overlap(spark, large_sample):
+    stored, tickets = ingest.compact_store(spark, large_sample), Snapshot(spark, large_sample).tickets()
+    digest = [F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct(*tickets.columns))))]
+    assert stored.agg(*digest).first() == tickets.agg(*digest).first()
+    files = stored.groupBy(F.trunc(F.col("created").cast("date"), "month"), "data_file")
+    ranges = tuples(files.agg(F.min("ticket_number"), F.max("ticket_number")).drop("data_file"))
+    assert all(one[2] < following[1] for one, following in pairwise(ranges) if one[0] == following[0])
+    assert 0 < len(ranges) - len({month for month, _, _ in ranges}) <= 10
+
+
+def test_lookups_reach_the_scan_of_a_compacted_desk(spark, awkward):
+    snapshot = Snapshot(spark, awkward)
+    desk, stored, entry = snapshot.desk(), snapshot.tickets().first(), snapshot.cache().first()
+    desk.compact()
+    assert tuples(desk.status()) == [(snapshot.tickets().count(), snapshot.cache().count())]
+    found = desk.store.find(numbers=[stored.ticket_number], account=stored.account, issue_type=stored.issue_type)
+    assert_same_rows(found.select(*stored.asDict()), [stored.asDict()])
+    assert "ticket_number" in plan_of(found).split("PushedFilters")[1]
+    found = desk.cache.entries([entry.cache_key])
+    assert found.collect() == [entry] and "EqualTo(cache_key" in plan_of(found)

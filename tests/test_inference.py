@@ -54,13 +54,13 @@ def test_only_transient_failures_are_tried_again(spark):
         return {"down": Reply(None, 503), "denied": Reply("no", 401), "blank": "", "odd": Reply(None)}[request.prompt]
 
     expected = [
-        ("blank", 1, "ok", "", None),
-        ("buggy", 1, "refused", None, "KeyError('choices')"),
-        ("denied", 1, "refused", None, "status 401"),
-        ("down", 3, "exhausted", None, "status 503"),
-        ("odd", 1, "bad_shape", None, "a response without text"),
-        ("recovers", 3, "ok", "fine", None),
-        ("unplugged", 3, "exhausted", None, "ConnectionError('no route')"),
+        ("blank", 1, "ok", "", None, 200, None),
+        ("buggy", 1, "refused", None, "KeyError('choices')", None, None),
+        ("denied", 1, "refused", None, "status 401: no", 401, "no"),
+        ("down", 3, "exhausted", None, "status 503", 503, None),
+        ("odd", 1, "bad_shape", None, "a response without text", 200, None),
+        ("recovers", 3, "ok", "fine", None, 200, None),
+        ("unplugged", 3, "exhausted", None, "ConnectionError('no route')", 0, None),
     ]
     asked = requests(spark, [row[0] for row in expected])
     assert tuples(complete_prompts(asked, Model("flaky", complete), NO_WAITING)) == expected
@@ -142,13 +142,15 @@ def test_a_chat_endpoint_sends_the_prompt_and_the_key(monkeypatch):
     }
 
 
-@pytest.mark.parametrize(("body", "status"), [(b"<html>", 200), (b'{"choices": []}', 200), (b"", 429)])
-def test_a_chat_endpoint_passes_failures_on(monkeypatch, body, status):
+@pytest.mark.parametrize(
+    ("body", "status", "text"), [(b"<html>", 200, None), (b'{"choices": []}', 200, None), (b"no key", 403, "no key")]
+)
+def test_a_chat_endpoint_passes_failures_on(monkeypatch, body, status, text):
     def answer(call, timeout):
         if status != 200:
-            raise HTTPError(call.full_url, status, "refused", {}, None)
+            raise HTTPError(call.full_url, status, "refused", {}, io.BytesIO(body))
         return Response(body)
 
     monkeypatch.setattr(http, "urlopen", answer)
     model = ChatEndpoint("https://models.example").model("small")
-    assert model.complete(Request(1, "why?", None, 0.0, 64)) == Reply(None, status)
+    assert model.complete(Request(1, "why?", None, 0.0, 64)) == Reply(text, status)

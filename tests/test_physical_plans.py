@@ -5,8 +5,10 @@ import re
 import pytest
 
 from quietdesk.operators.cleaning import clean, new_tickets, storable
-from quietdesk.queries import detection, ingest, ingest_sql, overlaps, prompting, tickets
+from quietdesk.operators.skew import narrow_sorted
+from quietdesk.queries import caching, detection, ingest, ingest_sql, overlaps, prompting, tickets
 from quietdesk.queries.snapshot import Snapshot
+from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import TICKET_FIELDS
 from tests.support import assert_same_rows, plan_of, run_sql, settings
 
@@ -40,3 +42,29 @@ def test_an_import_narrows_a_large_store_only_if_its_numbers_fit_a_broadcast(spa
         new = new_tickets(storable(clean(snapshot.export_rows())), snapshot.tickets(), order)
         assert ("LeftSemi, BuildRight" in plan_of(new)) == narrows
         assert_same_rows(new.select(*TICKET_FIELDS, *order), run_sql(sample, ingest_sql.NEW_STAGED_TICKETS))
+
+
+def test_a_few_wanted_keys_reach_the_scan_of_a_large_table_as_ranges(spark, sample):
+    stored = Snapshot(spark, sample).tickets()
+    wanted = materialize(stored.select("ticket_number").limit(100), "wanted")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        narrowed = narrow_sorted(stored, wanted, "ticket_number")
+        assert "PushedFilters: [Or(Or(" in plan_of(narrowed) and narrowed.count() == 100
+
+
+def test_the_noise_ratio_does_not_shuffle_by_resources(spark, sample):
+    assert not re.search(r"hashpartitioning\(.*resources", plan_of(detection.account_noise_ratio(spark, sample)))
+
+
+def test_the_audit_joins_patterns_to_their_models_instead_of_trying_all(spark, sample):
+    assert "Generate explode([stub" not in plan_of(caching.cache_audit(spark, sample))
+
+
+def test_evidence_is_sampled_before_any_text_is_attached(spark, sample):
+    plan = plan_of(prompting.build_prompts(spark, sample))
+    assert "line#" not in plan.partition("WindowGroupLimit")[2].partition("FileScan")[0]
+
+
+def test_replies_are_parsed_outside_the_calling_tasks(spark, sample):
+    plan = plan_of(prompting.repair_responses(spark, sample))
+    assert "from_json" in plan and "MapInArrow" not in plan

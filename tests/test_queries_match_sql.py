@@ -94,6 +94,7 @@ STATEMENTS = {
     recommending.recommendation_report: recommending_sql.RECOMMENDATION_REPORT,
     recommending.run_summary: recommending_sql.RUN_SUMMARY,
     recommending.recommend_all_significant: recommending_sql.ALL_OUTCOMES,
+    recommending.recommendation_failures: recommending_sql.UNANSWERED_PATTERNS,
     recommending.rank_recommendations: recommending_sql.ALL_RANKED,
     recommending.recommend_rerun: recommending_sql.RERUN_SUMMARIES,
     recommending.recommend_force_refresh: recommending_sql.REFRESHED_RECOMMENDATIONS,

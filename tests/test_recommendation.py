@@ -94,6 +94,23 @@ def test_a_run_that_stops_between_waves_keeps_the_answers_it_paid_for(spark, des
     assert calls.value == desk.cache.answers().count() == 12
 
 
+def test_each_of_many_waves_reads_only_its_own_lists_and_the_cache_is_merged_once(spark, desk, monkeypatch):
+    accounts = [f"account{number}x" for number in range(200)]
+    model, calls = model_with(spark, **dict.fromkeys(accounts, {IMPACT: 1}))
+    upsert, files_read = desk.cache.upsert, []
+
+    def noting_upsert(answers, number_pages):
+        files_read.append(number_pages.inputFiles())
+        upsert(answers, number_pages)
+
+    monkeypatch.setattr(desk.cache, "upsert", noting_upsert)
+    tickets, policy = recurring(spark, **dict.fromkeys(accounts, 3)), CallPolicy(concurrency=1, requests_per_task=6)
+    recommend(tickets, WINDOW, model, desk.cache, policy=policy)
+    assert len(files_read) > 32 and spark.read.parquet(*(file for own in files_read for file in own)).count() == 200
+    assert calls.value == desk.cache.answers().count() == 200
+    assert sum("replace" in name for name in desk.cache.table.folder.names()) == 1
+
+
 def test_the_report_ranks_by_priority_then_impact(spark):
     model, _ = model_with(
         spark,

@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quietdesk import TicketStore
 from quietdesk.queries import ingest_sql, prompting_sql, streams_sql
 from quietdesk.queries.snapshot import LAST_30_DAYS, Snapshot
 from quietdesk.runtime.storage import Location
 from quietdesk.schemas import STORED_TICKET_SCHEMA
+from quietdesk.sources.tables import KeyedTable
 from quietdesk.streaming.alerts import SignificanceAlerts, StaleAnswers
 from quietdesk.streaming.counts import PatternScores, SameDayBursts
 from quietdesk.streaming.exports import ExportImporter
@@ -48,6 +50,13 @@ def snapshot(spark, awkward):
     return Snapshot(spark, awkward)
 
 
+def test_a_batch_does_not_read_what_earlier_ones_wrote(spark, snapshot, tmp_path, monkeypatch):
+    scan, scanned = KeyedTable._scan, []
+    monkeypatch.setattr(KeyedTable, "_scan", lambda table, commits: scanned.append(commits) or scan(table, commits))
+    replay_rows(LatestTickets(spark, tmp_path), snapshot.export_rows(), in_any_order(["row_no"], 2))
+    assert scanned == [[1], [2], [1, 2]]
+
+
 def test_bursts_survive_failures(spark, snapshot, tmp_path, failing_runs):
     result = replay_rows(SameDayBursts(spark, tmp_path), snapshot.tickets(), in_any_order(["title"], 2))
     assert_same_rows(result, run_sql(snapshot.folder, streams_sql.BURSTS))
@@ -59,10 +68,13 @@ def test_alerts_survive_failures(spark, snapshot, tmp_path, failing_runs):
     assert_same_rows(result, run_sql(snapshot.folder, streams_sql.SIGNIFICANCE_ALERTS))
 
 
-def test_stale_answers_survive_failures(spark, snapshot, tmp_path, failing_runs):
+def test_stale_answers_survive_failures_and_compaction(spark, snapshot, tmp_path, failing_runs, monkeypatch):
     job = StaleAnswers(spark, tmp_path, snapshot.cache())
     result = replay_rows(job, snapshot.tickets(), in_any_order(["ticket_number"], 2))
     assert_same_rows(result, run_sql(snapshot.folder, streams_sql.STALE_ANSWERS))
+    monkeypatch.undo()
+    job.outdated.compact()
+    assert tuples(job.read()) == tuples(result)
 
 
 def test_latest_tickets_survive_failures(spark, snapshot, tmp_path, failing_runs):
@@ -121,6 +133,29 @@ def test_a_watched_folder_is_imported_once_and_bad_files_are_listed(spark, tmp_p
     assert tuples(importer.read(), "ticket_number", "status", "source_id") == [("1", "first", 9)]
 
     write_export(inbox / "unnumbered.csv", "1", "2", status="third")
+    write_export(inbox / "_april.csv", "3")
     importer.run(importer.arrivals())
     assert tuples(importer.read(), "ticket_number", "status") == [("1", "first"), ("2", "third")]
-    assert tuples(importer.rejected_files(), "file_name") == [("broken.csv.gz",), ("empty.csv",), ("notes [1].csv",)]
+    assert tuples(importer.rejected_files(), "file_name", "outcome") == [
+        ("_april.csv", "hidden"),
+        ("broken.csv.gz", "unreadable"),
+        ("empty.csv", "empty"),
+        ("notes [1].csv", "bad_headers"),
+    ]
+
+
+def test_a_backlog_of_files_is_taken_whole_in_bounded_batches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in "123":
+        write_export(tmp_path / "inbox" / f"{number}.csv", number)
+    importer = ExportImporter(TicketStore(spark, f"{tmp_path}/store"), f"{tmp_path}/inbox", f"{tmp_path}/job")
+    importer.run(importer.arrivals(files_per_batch=2))
+    assert [spark.read.parquet(folder).count() for folder in importer.store.table.live_folders()] == [2, 1]
+
+
+def test_an_alert_is_written_once_in_the_batch_of_its_third_ticket(spark, tmp_path):
+    tickets = frame(spark, [ticket(number) for number in "1234"])
+    job = SignificanceAlerts(spark, tmp_path, LAST_30_DAYS)
+    replay_rows(job, tickets, F.greatest(F.col("ticket_number").cast("int"), F.lit(2)))
+    written = [tuples(spark.read.parquet(folder), "trigger_ticket") for folder in job.alerts.live_folders()]
+    assert written == [[], [("3",)], []]

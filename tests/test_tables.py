@@ -8,9 +8,9 @@ import pytest
 
 from quietdesk import ReviewCalendar
 from quietdesk.plans.backfill import backfill_pattern_history
-from quietdesk.runtime.scratch import ScratchFolder, scratch_scope, shared_folder
+from quietdesk.runtime.scratch import ScratchFolder, checkpoint, scratch_scope, shared_folder
 from quietdesk.schemas import INTEGER, TEXT, schema
-from quietdesk.sources.tables import KeyedTable
+from quietdesk.sources.tables import FoldedTable, KeyedTable
 from tests.support import frame, ticket, tuples
 
 COLUMNS = schema(key=TEXT, value=INTEGER)
@@ -18,7 +18,7 @@ COLUMNS = schema(key=TEXT, value=INTEGER)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, f"{tmp_path}/table", COLUMNS, ["key"], max_commits=3)
+    return KeyedTable(spark, f"{tmp_path}/table", COLUMNS, ["key"])
 
 
 def rows(spark, **values):
@@ -55,15 +55,28 @@ def test_a_write_that_fails_midway_changes_nothing(spark, table):
 def test_many_upserts_are_compacted(spark, table):
     for value in range(4):
         table.upsert(rows(spark, same=value, **{f"own{value}": value}))
+        table.tidy(max_commits=3)
     assert tuples(table.read()) == [("own0", 0), ("own1", 1), ("own2", 2), ("own3", 3), ("same", 3)]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"commit=5"}
     assert [Path(folder).name for folder in table.unused_folders()] == [f"commit={n}" for n in (1, 2, 3, 4)]
 
 
-def test_an_older_version_never_replaces_a_newer(spark, table):
-    table.upsert_newer(rows(spark, a=5, b=5).union(rows(spark, a=2)), ["value"])
-    table.upsert_newer(rows(spark, a=4, b=6), ["value"])
+def test_small_upserts_are_merged_without_rewriting_a_large_base(spark, table):
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    for value in range(4):
+        table.upsert(rows(spark, **{"7": -value}))
+        table.tidy(max_commits=2)
+    assert [Path(folder).name for folder in table.live_folders()] == ["commit=1", "commit=8"]
+    assert table.read().count() == 50_000 and tuples(table.read().where("key = '7'")) == [("7", -3)]
+
+
+def test_an_older_version_never_replaces_a_newer(spark, tmp_path):
+    table = FoldedTable(spark, tmp_path, COLUMNS, ["key"], lambda all_: all_.groupBy("key").max().toDF(*COLUMNS.names))
+    table.upsert(rows(spark, a=5, b=5).union(rows(spark, a=2)))
+    table.upsert(rows(spark, a=4, b=6))
     assert tuples(table.read()) == [("a", 5), ("b", 6)]
+    table.compact()
+    assert tuples(spark.read.parquet(*table.live_folders())) == [("a", 5), ("b", 6)]
 
 
 def test_backfilling_a_review_day_again_replaces_only_that_day(spark, tmp_path):
@@ -72,6 +85,8 @@ def test_backfilling_a_review_day_again_replaces_only_that_day(spark, tmp_path):
     backfill_pattern_history(frame(spark, tickets[:3]), calendar, path)
     history = backfill_pattern_history(frame(spark, tickets), calendar, path, [date(2026, 4, 17)])
     assert tuples(history, "review_date", "ticket_count") == [(date(2026, 4, 17), 4), (date(2026, 5, 1), 3)]
+    emptied = backfill_pattern_history(frame(spark, tickets[:1]), calendar, path, [date(2026, 4, 17)])
+    assert tuples(emptied, "review_date", "ticket_count") == [(date(2026, 5, 1), 3)]
     with pytest.raises(ValueError, match="no review"):
         backfill_pattern_history(frame(spark, tickets), calendar, path, [date(2026, 4, 18)])
 
@@ -85,6 +100,17 @@ def test_a_scope_discards_only_the_scratch_folders_made_in_it(spark):
     assert (outer.exists(), inner.exists()) == (True, False)
 
 
+def test_no_checkpoint_outlives_its_scope(spark):
+    def checkpoints():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+
+    before = checkpoints()
+    with scratch_scope():
+        numbers = checkpoint(spark.range(5))
+        assert checkpoints() - before and numbers.count() == 5
+    assert not checkpoints() - before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
