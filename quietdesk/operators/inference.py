@@ -29,7 +29,7 @@ from quietdesk.models.base import (
     Request,
 )
 from quietdesk.operators.answers import parse_replies
-from quietdesk.runtime.scratch import ScratchFolder, materialize
+from quietdesk.runtime.scratch import ScratchFolder, materialize, scratch_scope
 from quietdesk.runtime.storage import literal_path
 from quietdesk.schemas import INTEGER, TEXT, schema
 

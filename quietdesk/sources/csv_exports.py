@@ -28,13 +28,26 @@ FAILED_FILE_SCHEMA = schema(MANIFEST_SCHEMA, outcome=TEXT, missing_headers=TEXT,
 EMPTY, BAD_HEADERS, IMPORTED = "empty", "bad_headers", "imported"
 NO_HEADER_LINE = "the file has no header line"
 
+_FILES_PER_TASK = 200
+
 
 @dataclass(frozen=True)
 class ExportFiles:
-    """``count`` files in import order. ``manifest`` has their ``source_id``, ``file_name`` and ``source_path``."""
+    """Export files in import order.
+
+    ``manifest`` has each one's ``source_id``, ``file_name`` and ``source_path``. ``paths`` has every
+    ``source_path`` once, spread over the tasks that are to read them.
+    """
 
     manifest: DataFrame
-    count: int
+    paths: DataFrame
+
+    @classmethod
+    def of(cls, manifest: DataFrame) -> ExportFiles:
+        """The files of a stored ``manifest`` that names none twice."""
+        count, cores = manifest.count(), manifest.sparkSession.sparkContext.defaultParallelism
+        tasks = max(count // _FILES_PER_TASK, min(count, cores), 1)
+        return cls(manifest, manifest.select("source_path").repartition(tasks))
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> ExportFiles:
@@ -53,7 +66,9 @@ class ExportFiles:
     def listed(cls, spark: SparkSession, files: Sequence[str]) -> ExportFiles:
         """Files by their full addresses, numbered from 1."""
         columns = [range(1, len(files) + 1), [path.rpartition("/")[2] for path in files], files]
-        return cls(spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA))), len(files))
+        manifest = pa.table(columns, schema=to_arrow_schema(MANIFEST_SCHEMA))
+        paths = pa.table({"source_path": manifest["source_path"].unique()})
+        return cls(spark.createDataFrame(manifest), spark.createDataFrame(paths))
 
 
 @dataclass(frozen=True)
@@ -79,7 +94,7 @@ def is_export(name: str) -> bool:
 
 def read_exports(files: ExportFiles) -> Exports:
     """Read the files. One that is absent, unreadable in any part, empty or short of headers gives no records."""
-    rows = _stored(read_whole_files(files.manifest, files.count))
+    rows = _stored(read_whole_files(files.paths))
     large = rows.where(F.col("size").isNotNull())
     if not large.isEmpty():
         rows = rows.union(_stored(read_in_blocks(large)))

@@ -44,5 +44,4 @@ def unpack_archive(archive: DataFrame, folder: str, name: Column | None = None)
         F.concat(F.lit(f"{target.uri}/"), name).alias("source_path"),
         "content",
     )
-    manifest = materialize(contents.mapInArrow(write_files, MANIFEST_SCHEMA), "manifest")
-    return ExportFiles(manifest, manifest.count())
+    return ExportFiles.of(materialize(contents.mapInArrow(write_files, MANIFEST_SCHEMA), "manifest"))

@@ -4,7 +4,7 @@ Spark's CSV reader passes over files with certain names, hides bytes that aren't
 on a damaged file, and cannot split a file whose fields span lines. So tasks open the files themselves
 and find the ends of the records; everything else is left to Spark expressions.
 
-A line starts either inside or outside quotes. For a file of many blocks, each block is first surveyed
+A line starts either inside or outside quotes. For a file of many blocks, each block is first probed
 for both cases, which settles the true case and the first row number of the next. Any cut therefore
 gives the same records as reading the file from its start.
 """
@@ -34,29 +34,25 @@ ABSENT, UNREADABLE = "absent", "unreadable"
 # A row is a record, a fault, or the size of a file that is left to be read in blocks.
 _ROW_SCHEMA = schema(source_path=TEXT, row_no=INTEGER, record=TEXT, fault=TEXT, error=TEXT, size=INTEGER)
 _BLOCK_SCHEMA = schema(source_path=TEXT, start=INTEGER, inside=FLAG, first_row=INTEGER, error=TEXT)
-_SURVEY_SCHEMA = schema(source_path=TEXT, start=INTEGER, inside=FLAG, ends_inside=FLAG, records=INTEGER, error=TEXT)
+_PROBE_SCHEMA = schema(source_path=TEXT, start=INTEGER, inside=FLAG, ends_inside=FLAG, records=INTEGER, error=TEXT)
 
 _COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
-_FILES_PER_TASK = 200
 _BYTES_PER_BATCH = 8 << 20
 _QUOTED = rb'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = re.compile(rb'(?:(?:%s"|(?!"))[^,]*+,)*+%s' % (_QUOTED, _QUOTED))
 
 
-def read_whole_files(paths: DataFrame, file_count: int) -> DataFrame:
+def read_whole_files(paths: DataFrame) -> DataFrame:
     """The rows of each ``source_path``. A file that can be split and is worth it gives only its ``size``."""
-    spark = paths.sparkSession
-    block_bytes = bytes_per_task(spark)
+    block_bytes = bytes_per_task(paths.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         files = _Files()
-        for path in sorted({path for batch in batches for path in batch["source_path"].to_pylist()}):
+        for path in chain.from_iterable(batch["source_path"].to_pylist() for batch in batches):
             size = 0 if path.endswith(_COMPRESSED) else files.size(path)
             yield from [{"source_path": path, "size": size}] if size > block_bytes else _rows(files, path)
 
-    tasks = max(math.ceil(file_count / _FILES_PER_TASK), min(file_count, spark.sparkContext.defaultParallelism), 1)
-    spread = paths.select("source_path").repartition(tasks, "source_path")
-    return spread.mapInArrow(lambda batches: _batched(read(batches)), _ROW_SCHEMA)
+    return paths.mapInArrow(lambda batches: _batched(read(batches)), _ROW_SCHEMA)
 
 
 def read_in_blocks(sizes: DataFrame) -> DataFrame:
@@ -67,10 +63,10 @@ def read_in_blocks(sizes: DataFrame) -> DataFrame:
     count = blocks.count()
     tasks = min(count, max(count * block_bytes // _BYTES_PER_BATCH, sizes.sparkSession.sparkContext.defaultParallelism))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = _Files()
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield _survey(files, length=block_bytes, **block)
+            yield _probe(files, length=block_bytes, **block)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         files = _Files()
@@ -80,8 +76,8 @@ def read_in_blocks(sizes: DataFrame) -> DataFrame:
             else:
                 yield {"source_path": block["source_path"], "fault": UNREADABLE, "error": error}
 
-    surveys = blocks.repartition(tasks).mapInArrow(survey, _SURVEY_SCHEMA)
-    settled = materialize(surveys.groupBy("source_path").applyInArrow(_settle, _BLOCK_SCHEMA), "export-blocks")
+    probes = blocks.repartition(tasks).mapInArrow(probe, _PROBE_SCHEMA)
+    settled = materialize(probes.groupBy("source_path").applyInArrow(_settle, _BLOCK_SCHEMA), "export-blocks")
     return settled.repartition(tasks).mapInArrow(lambda batches: _batched(read(batches)), _ROW_SCHEMA)
 
 
@@ -155,7 +151,7 @@ def _records(lines: Iterator[tuple[int, bytes]], length: float, inside: bool) ->
         yield b"".join(parts)
 
 
-def _survey(files: _Files, source_path: str, start: int, length: int) -> pa.RecordBatch:
+def _probe(files: _Files, source_path: str, start: int, length: int) -> pa.RecordBatch:
     """For either case of the block's start, how it ends and how many records start in it."""
     ends_inside, records, error = [False, True], [0, 0], None
     try:
@@ -166,12 +162,12 @@ def _survey(files: _Files, source_path: str, start: int, length: int) -> pa.Reco
     except OSError as fault:
         error = str(fault)
     columns = [[source_path] * 2, [start] * 2, [False, True], ends_inside, records, [error] * 2]
-    return pa.record_batch(columns, to_arrow_schema(_SURVEY_SCHEMA))
+    return pa.record_batch(columns, to_arrow_schema(_PROBE_SCHEMA))
 
 
-def _settle(surveys: pa.Table) -> pa.Table:
+def _settle(probes: pa.Table) -> pa.Table:
     """Follow one file's blocks from its start, which is outside quotes."""
-    cases = {(case["start"], case["inside"]): case for case in surveys.to_pylist()}
+    cases = {(case["start"], case["inside"]): case for case in probes.to_pylist()}
     inside, first_row, blocks = False, 0, []
     for start in sorted({start for start, _ in cases}):
         case = cases[start, inside]

@@ -66,7 +66,7 @@ class ExportImporter(StreamJob):
         # The stream repeats all paths for each name that looks like a pattern, such as "export [1].csv".
         named = batch.distinct().select(F.substring_index("path", "/", -1), "path").toDF("file_name", "source_path")
         manifest = materialize(named.withColumn("source_id", _leading_number()), "manifest")
-        exports = read_exports(ExportFiles(manifest, manifest.count()))
+        exports = read_exports(ExportFiles.of(manifest))
         self.rejected.upsert(exports.failed_files())
         self.store.add(storable(clean(exports.records, self.time_formats), self.noise))
 
