@@ -33,10 +33,11 @@ def remove_repeated_chunks(docs: DataFrame, *, radius: int = 1, lone_line_words:
     if radius < 1:
         raise ValueError("radius must be at least 1")
     chunks = materialize(_chunks_of_repeated_lines(docs, radius), "line-chunks")
-    repeats = materialize(_repeats(docs, chunks, lone_line_words), "repeated-chunks")
-
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
-    rows = docs.join(repeats.toDF(key, removed), document_key() == F.col(key), "left")
+    # With the id inside the key, both joins read the same columns of the texts, and so share one shuffle.
+    keyed = docs.withColumn(key, document_key())
+    repeats = _repeats(keyed.select("text", key), chunks.toDF(key, "chunks"), key, lone_line_words)
+    rows = keyed.join(repeats.toDF(key, removed), key, "left").withColumn("doc_id", F.col(key)["doc_id"])
     return with_fields(rows, _without(F.col("text"), F.coalesce(removed, F.array()))).drop(key, removed)
 
 
@@ -87,7 +88,7 @@ def _cut(hashes: Column, places: Column, radius: int) -> Column:
     return let(F.filter(F.sequence(F.lit(0), F.size(places) - 1), starts_chunk), chunks)
 
 
-def _repeats(docs: DataFrame, chunks: DataFrame, lone_line_words: int) -> DataFrame:
+def _repeats(texts: DataFrame, chunks: DataFrame, key: str, lone_line_words: int) -> DataFrame:
     """For each document, those of its chunks whose bytes occur earlier in the corpus."""
 
     def with_bytes(lines: Column) -> Column:
@@ -97,14 +98,16 @@ def _repeats(docs: DataFrame, chunks: DataFrame, lone_line_words: int) -> DataFr
 
         return F.transform("chunks", spelled)
 
-    texts = docs.select(document_key().alias("key"), "text").join(chunks, "key")
-    found = texts.select("key", F.inline(let(_lines(F.col("text")), with_bytes)))
-    worded_lines = F.size(F.filter(_lines(F.col("content")), lambda line: line.rlike(WORD_PATTERN)))
-    found = materialize(found.where((worded_lines > 1) | (word_count(F.col("content")) > lone_line_words)), "chunks")
+    found = texts.join(chunks, key).select(key, F.inline(let(_lines(F.col("text")), with_bytes)))
+    content, occurrence = F.col("content"), F.struct(key, "chunk")
+    worded_lines = F.size(F.filter(_lines(content), lambda line: line.rlike(WORD_PATTERN)))
+    found = compute_once(found, "may_go", (worded_lines > 1) | (word_count(content) > lone_line_words))
 
-    firsts = found.groupBy("content").agg(F.min(F.struct("key", "chunk")).alias("first")).select("first.*")
-    later = found.select("key", "chunk").subtract(firsts)
-    return later.groupBy("key").agg(F.collect_list("chunk"))
+    # A chunk that may not go is a group of its own.
+    groups = found.groupBy(F.when(F.col("may_go"), content), F.when(~F.col("may_go"), occurrence))
+    firsts = groups.agg(F.min(occurrence).alias("first")).select("first.*")
+    later = chunks.select(key, F.explode("chunks").alias("chunk")).subtract(firsts)
+    return later.groupBy(key).agg(F.collect_list("chunk"))
 
 
 def _without(text: Column, chunks: Column) -> Column:

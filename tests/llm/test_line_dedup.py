@@ -7,7 +7,9 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from quietdesk.llm.line_dedup import remove_repeated_chunks
+from quietdesk.llm.queries import texts_without_repeats
 from tests.llm.support import ODD_ROWS, documents, keeps_clashing_columns, with_clashing_columns, words
+from tests.support import plan_of, settings
 
 PASSAGE = [f"shared line {number}" for number in range(40)]
 
@@ -82,5 +84,12 @@ def test_odd_rows_all_come_back(spark):
     assert {row.n_lines for row in found if row.text is None} == {0}
 
 
+def test_the_texts_are_shuffled_once(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = texts_without_repeats(spark, sample)
+        assert any(row.n_lines_removed for row in result.collect())
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("documents.parquet") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
