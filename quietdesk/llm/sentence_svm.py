@@ -21,9 +21,9 @@ WITNESS_SHARE = 0.1
 
 _EXAMPLES_PER_TEXT = 3
 _FRAGMENT_CHARS = SUBSEQUENCE_LENGTH + 2
-_ROUNDS = 3
-_MIN_SURPRISE = 10.0
-_MIN_RATE_RATIO = 10.0
+_REFITS = 3
+# A first landmark is this many times commoner in positive texts, by a log-likelihood ratio of at least this.
+_MIN_RATE_RATIO, _MIN_SURPRISE = 10.0, 10.0
 _SLACK_COST = 1.0
 _CALIBRATION_RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -48,12 +48,12 @@ class SentenceSvm:
             return cls._constant(labels)
 
         ends, negatives = starts + SUBSEQUENCE_LENGTH, np.empty(0, np.int64)
-        for _ in range(_ROUNDS):
+        for _ in range(_REFITS):
             margins = sample.sentences.dot(weights)
             positives, hardest = sample.examples(margins, True), sample.examples(margins, False)
             negatives = np.union1d(negatives, hardest)
             for examples in (positives, hardest):
-                more_starts, more_ends = sample.leading_fragments(weights, examples, landmarks // (4 * _ROUNDS))
+                more_starts, more_ends = sample.leading_fragments(weights, examples, landmarks // (4 * _REFITS))
                 starts, ends = np.append(starts, more_starts), np.append(ends, more_ends)
 
             space = Nystroem(sample.sentences.cut_out(starts, ends))
@@ -121,7 +121,7 @@ class _Sample:
     def leading_fragments(self, weights: np.ndarray, examples: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the fragments that add most to the margins of ``examples``, with some context.
 
-        As landmarks they let the next round tell an insult from a harmless word that resembles it.
+        As landmarks they let the next fit tell an insult from a harmless word that resembles it.
         """
         chosen = self.sentences.take(examples)
         terms = np.concatenate([part.terms(weights) for part in chosen.parts()])
