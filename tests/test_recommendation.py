@@ -105,7 +105,7 @@ def test_each_of_many_waves_reads_only_its_own_lists_and_the_cache_is_merged_onc
 
     monkeypatch.setattr(desk.cache, "upsert", noting_upsert)
     tickets, policy = recurring(spark, **dict.fromkeys(accounts, 3)), CallPolicy(concurrency=1, requests_per_task=6)
-    recommend(tickets, WINDOW, model, desk.cache, policy=policy)
+    recommend(tickets, WINDOW, model, desk.cache, max_patterns=None, policy=policy)
     assert len(files_read) > 32 and spark.read.parquet(*(file for own in files_read for file in own)).count() == 200
     assert calls.value == desk.cache.answers().count() == 200
     assert sum("replace" in name for name in desk.cache.table.folder.names()) == 1
