@@ -9,7 +9,7 @@ from quietdesk.functions.text import strip
 from quietdesk.operators.costly import use_all_cores
 from quietdesk.operators.members import member_order, members_of
 from quietdesk.operators.patterns import MIN_SIGNIFICANT_TICKETS, memberships
-from quietdesk.operators.skew import listed_by, narrow_sorted, top_per_group, whole_group
+from quietdesk.operators.skew import narrow_sorted, top_per_group, whole_group
 from quietdesk.runtime.scratch import materialize
 from quietdesk.runtime.session import is_small
 from quietdesk.schemas import PATTERN_KEY
@@ -56,22 +56,15 @@ def measured_members(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
     return materialize(members_of(_with_lengths(tickets), patterns, *_SAMPLING_COLUMNS, "issue_type"), "members")
 
 
-def evidence(tickets: DataFrame, members: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    """For each pattern of the ``measured_members``, its ``sample_size`` and the sample's lines as one ``evidence``.
-
-    Only the tickets that were sampled are rendered.
-    """
+def sample_lines(tickets: DataFrame, members: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+    """Sample the ``measured_members``, and only then fetch the text for each one's ``position`` and ``line``."""
     chosen = _sample(members, size).select(*PATTERN_KEY, "position", "ticket_number")
     texts = tickets.select("ticket_number", "title", "issue_type", "sub_issue_type", "description")
     if not is_small(texts):
         chosen = materialize(chosen, "sample")
         texts = narrow_sorted(texts, chosen, "ticket_number")
-    texts = texts.withColumn("description", F.substring("description", 1, EVIDENCE_CHARACTERS))
-    sample = chosen.join(texts, "ticket_number").withColumn("line", evidence_line())
-    lines = listed_by("position", "line")
-    return sample.groupBy(*PATTERN_KEY).agg(
-        F.count("*").alias("sample_size"), F.array_join(lines, "\n").alias("evidence")
-    )
+    lines = texts.select("ticket_number", evidence_line().alias("line"))
+    return chosen.join(lines, "ticket_number").drop("ticket_number")
 
 
 def _with_lengths(tickets: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from quietdesk.models.base import (
 )
 from quietdesk.operators.answers import parse_replies
 from quietdesk.runtime.scratch import ScratchFolder, materialize, scratch_scope
+from quietdesk.runtime.session import is_small
 from quietdesk.runtime.storage import literal_path
 from quietdesk.schemas import INTEGER, TEXT, schema
 
@@ -85,7 +86,8 @@ def ask_for_json(
     The prompt is replaced by ``json_text``, ``repair_prompt``, ``error``, the first call's facts and
     ``call_outcome``, and ``outcome``, which is ``parsed``, ``repaired``, ``unrepaired`` or ``call_failed``.
     Repairs are asked for at temperature 0 and without the system message. ``after_wave`` is applied to
-    each wave's rows before the next starts, and gets the ``companions`` with the same ``request_id``.
+    each wave's rows before the next starts, and gets the ``companions`` that match its requests in the
+    columns they have in common.
     """
 
     def ask(wave: DataFrame, own_companions: DataFrame | None) -> DataFrame:
@@ -103,7 +105,9 @@ def _in_waves(
     Both tables are dealt into waves once, so a wave reads nothing but its own rows.
     """
     requests = materialize(requests, "requests")
-    waves = math.ceil(requests.count() / (policy.concurrency * policy.requests_per_task))
+    wave_size = policy.concurrency * policy.requests_per_task
+    # A small table is counted by one task, which saves a shuffle.
+    waves = math.ceil((requests.coalesce(1) if is_small(requests) else requests).count() / wave_size)
     if model.add_context is None:
         requests = requests.withColumn("context", F.lit(None).cast("string"))
     else:
@@ -112,17 +116,18 @@ def _in_waves(
         return ask(requests, companions).drop("context")
 
     done = ScratchFolder(requests.sparkSession, "replies")
-    dealt = {} if companions is None else _dealt(companions, waves)
-    for number, wave in _dealt(requests, waves).items():
+    keys = ["request_id"] if companions is None else [name for name in companions.columns if name in requests.columns]
+    dealt = {} if companions is None else _dealt(companions, keys, waves)
+    for number, wave in _dealt(requests, keys, waves).items():
         own = None if companions is None else dealt.get(number, companions.limit(0))
         with scratch_scope():
             ask(wave, own).drop("context").write.mode("append").parquet(done.uri)
     return requests.sparkSession.read.parquet(literal_path(done.uri))
 
 
-def _dealt(rows: DataFrame, waves: int) -> dict[str, DataFrame]:
+def _dealt(rows: DataFrame, keys: list[str], waves: int) -> dict[str, DataFrame]:
     folder = ScratchFolder(rows.sparkSession, "waves")
-    wave = F.pmod(F.xxhash64("request_id"), F.lit(waves))
+    wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
     rows.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.uri)
     reader = rows.sparkSession.read.schema(rows.schema)
     return {number: reader.parquet(literal_path(part.uri)) for number, part in folder.partitions().items()}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietdesk.functions.numbers import percent_text, rate_text
-from quietdesk.operators.evidence import SAMPLE_SIZE, evidence, measured_members
+from quietdesk.operators.evidence import SAMPLE_SIZE, measured_members, sample_lines
 from quietdesk.operators.history import attach_history
 from quietdesk.operators.members import label_counts
 from quietdesk.operators.skew import narrow
@@ -58,18 +58,24 @@ def build_prompts(
     if not window.is_all_time:
         facts = attach_history(facts, narrow(tickets, patterns, ["account"]), window)
         fact_lines += _history_lines()
-    members = measured_members(reviewed, patterns)
-    facts = facts.join(_breakdowns(members), list(PATTERN_KEY))
-    facts = facts.join(evidence(reviewed, members, template.sample_size), list(PATTERN_KEY))
+    facts = facts.join(_member_facts(reviewed, patterns, template.sample_size), list(PATTERN_KEY))
     sample = F.format_string("Sample (%d of %d tickets):\n%s", "sample_size", "ticket_count", "evidence")
     paragraphs = [F.lit(template.opening), F.concat_ws("\n", *fact_lines), sample, F.lit(template.closing)]
     return facts.withColumn("prompt", F.concat_ws("\n\n", *paragraphs))
 
 
-def _breakdowns(members: DataFrame) -> DataFrame:
-    largest_first = F.sort_array(F.collect_list(F.struct(-F.col("label_count"), "label", "label_count")))
-    counts = F.map_from_arrays(largest_first["label"], largest_first["label_count"])
-    return label_counts(members).groupBy(*PATTERN_KEY).agg(F.to_json(counts).alias("breakdown"))
+def _member_facts(tickets: DataFrame, patterns: DataFrame, sample_size: int) -> DataFrame:
+    """Each pattern's ``breakdown`` by category, its ``sample_size``, and the sample's lines as one ``evidence``."""
+    members = measured_members(tickets, patterns)
+    parts = label_counts(members).unionByName(sample_lines(tickets, members, sample_size), allowMissingColumns=True)
+    is_line = F.col("position").isNotNull()
+    labels = F.sort_array(F.collect_list(F.when(~is_line, F.struct(-F.col("label_count"), "label", "label_count"))))
+    lines = F.sort_array(F.collect_list(F.when(is_line, F.struct("position", "line"))))
+    return parts.groupBy(*PATTERN_KEY).agg(
+        F.to_json(F.map_from_arrays(labels["label"], labels["label_count"])).alias("breakdown"),
+        F.count_if(is_line).alias("sample_size"),
+        F.array_join(lines["line"], "\n").alias("evidence"),
+    )
 
 
 def _line(caption: str, value: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from operator import or_
 from os.path import commonprefix
@@ -138,8 +138,9 @@ class Groups:
     def apply(self, to_ordinary: Step, to_hot: Step) -> Groups:
         return Groups(self.keys, to_ordinary(self.ordinary), None if self.hot is None else to_hot(self.hot))
 
-    def checkpointed(self) -> Groups:
-        return self.apply(checkpoint, checkpoint)
+    def materialized(self) -> Groups:
+        store = partial(materialize, label="groups")
+        return self.apply(store, store)
 
     def union(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)

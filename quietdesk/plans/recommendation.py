@@ -17,7 +17,6 @@ from quietdesk.operators.members import all_ticket_numbers, members_of, sorted_n
 from quietdesk.operators.patterns import DEFAULT_TOP, detect_patterns, is_significant, leading_patterns
 from quietdesk.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, build_prompts
 from quietdesk.operators.reports import rank_recommendations, recommendation_table
-from quietdesk.operators.skew import attach
 from quietdesk.periods import ReviewWindow
 from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.runtime.scratch import materialize
@@ -119,7 +118,7 @@ def recommend(
     patterns = materialize(_taken_up(reviewed, max_patterns, ranked_patterns).drop("rank"), "patterns")
     candidates = patterns.where(is_significant())
 
-    number_pages = sorted_number_pages(reviewed, candidates).checkpointed()
+    number_pages = sorted_number_pages(reviewed, candidates).materialized()
     keyed = candidates.join(fingerprints(number_pages, model.name), list(PATTERN_KEY))
     known = None if cache is None or force_refresh else cache.answers()
     looked_up = materialize(consult_cache(keyed, known), "candidates")
@@ -138,7 +137,7 @@ def recommend(
     if not misses.isEmpty():
         request_id = F.col("cache_key").alias("request_id")
         requests = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt", request_id)
-        pages = cache and attach(number_pages.union(), misses.select(*PATTERN_KEY, request_id), PATTERN_KEY)
+        pages = None if cache is None else number_pages.union()
         asked = ask_for_json(requests, model, policy, template.system, convert_and_cache, companions=pages)
         outcomes = outcomes.unionByName(asked, allowMissingColumns=True)
         if cache is not None:

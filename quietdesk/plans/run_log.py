@@ -15,7 +15,7 @@ def log_problems(log: logging.Logger, problems: DataFrame, message: str) -> None
 
     The job's result holds all of them; the log only draws attention to it.
     """
-    rows = problems.take(LOGGED_PROBLEMS + 1)
+    rows = problems.orderBy(*problems.columns).take(LOGGED_PROBLEMS + 1)
     for row in rows[:LOGGED_PROBLEMS]:
         log.warning(message, *row)
     if len(rows) > LOGGED_PROBLEMS:

@@ -52,7 +52,7 @@ def cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tickets, cache = snapshot.recent_tickets(), snapshot.desk().cache
     held_before = cache.answers().select("cache_key", F.lit(True).alias("was_held"))
 
-    pages = sorted_number_pages(tickets, significant_patterns(tickets)).checkpointed()
+    pages = sorted_number_pages(tickets, significant_patterns(tickets)).materialized()
     requests = latest_requests(snapshot.replies_of_model()).drop("model")
     answered = logged_answers(fingerprints(pages, MODEL_IN_USE).join(requests, list(PATTERN_KEY))).where(converts())
     fresh = answered.select(*PATTERN_KEY, "cache_key", "model", F.col("json_text").alias("result_json"))
