@@ -36,10 +36,10 @@ class Location:
         return self._files.isDirectory(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
+        """The sorted names in this folder, but for checksums and unfinished files; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.base_name for entry in self._entries())
+        return sorted(entry.base_name for entry in self._entries() if not entry.base_name.startswith("."))
 
     def file_sizes(self) -> dict[str, int]:
         """The size of each file in this folder, by name, whatever it is called."""
