@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from quietdesk.llm.text_arrays import as_bytes, lists, offsets_of, pieces, runs_of
+from quietdesk.llm.text_arrays import as_bytes, lists, offsets_of, pieces, runs_of, scramble
 
 _BYTES_PER_CALL = 1 << 11
-_MAX_CACHE_BYTES = 48 << 20
+# The cache has this many slots, each for a word of up to so many bytes and ids.
+_CACHE_SLOTS, _CACHED_BYTES, _CACHED_IDS = 1 << 21, 24, 7
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
 
@@ -25,7 +29,7 @@ class TextEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never padded or truncated.
 
     A plain byte-level tokenizer never merges across the end of a word, and most words of a corpus are
-    repeats. With such a tokenizer, each distinct word is therefore encoded once and then looked up.
+    repeats. With such a tokenizer, only the words that a cache lacks are therefore encoded.
     """
 
     def __init__(self, definition: str) -> None:
@@ -37,8 +41,7 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
             self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-            self._known_words = pa.array([], pa.large_binary())
-            self._known_ids = pa.array([], pa.list_(pa.uint32()))
+            self._cache = _WordCache(len(self._token_bytes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them. Null is empty."""
@@ -55,23 +58,65 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[n_known:].to_pylist())])
-        if coded.dictionary.nbytes + ids.nbytes <= _MAX_CACHE_BYTES:
-            self._known_words, self._known_ids = coded.dictionary, ids
-        return ids.take(coded.indices[n_known:])
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        coded = words.dictionary_encode()
+        keys, slots = self._cache.places(coded.dictionary)
+        is_known, known = self._cache.get(keys, slots)
+        fresh = self._encode_words(coded.dictionary.filter(~is_known))
+        self._cache.put(keys[~is_known], slots[~is_known], fresh)
+        place = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([known, fresh]).take(place[coded.indices.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in a call where they join at word ends, and part the ids by their lengths in bytes."""
-        data, offsets = b"".join(words), offsets_of([len(word) for word in words])
+        data, offsets = _joined(words)
         bad_joints = offsets[~_word_ends(np.frombuffer(data, np.uint8))[offsets]]
         calls = np.union1d(bad_joints, offsets[[run.start for run in runs_of(np.diff(offsets), _BYTES_PER_CALL)]])
         ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, pieces(data, calls).to_pylist())])
         return lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+class _WordCache:
+    """The ids of recent words, in fixed memory. A word has one slot, and takes it from whichever was there.
+
+    A key is the whole word, filled up with a byte that UTF-8 never has, so a hit is exact. Its bits are
+    inverted, which makes an unused slot that of the empty word.
+    """
+
+    def __init__(self, vocabulary_size: int) -> None:
+        self._keys = np.zeros((_CACHE_SLOTS, _CACHED_BYTES // 8), np.uint64)
+        # The number of ids, then the ids.
+        self._ids = np.zeros((_CACHE_SLOTS, 1 + _CACHED_IDS), np.min_scalar_type(vocabulary_size))
+
+    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = _joined(words)
+        keys = sliding_window_view(np.frombuffer(data + bytes(_CACHED_BYTES), np.uint8), _CACHED_BYTES)[offsets[:-1]]
+        filling = np.triu(np.full((_CACHED_BYTES + 1, _CACHED_BYTES), 0xFF, np.uint8))
+        keys = ~(keys | filling.take(np.diff(offsets), axis=0, mode="clip")).view(np.uint64)
+        return keys, reduce(lambda hashes, part: scramble(hashes + part), keys.T, 0) % len(self._keys)
+
+    def get(self, keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        is_known = (self._keys[slots] == keys).all(axis=1)
+        rows = self._ids[slots[is_known]]
+        ids = rows[:, 1:][np.arange(_CACHED_IDS) < rows[:, :1]]
+        return is_known, lists(offsets_of(rows[:, 0]), ids.astype(np.uint32))
+
+    def put(self, keys: np.ndarray, slots: np.ndarray, ids: pa.ListArray) -> None:
+        offsets = ids.offsets.to_numpy()
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] == 0) & (np.diff(offsets) <= _CACHED_IDS))
+        chosen = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        windows = sliding_window_view(np.pad(ids.values.to_numpy(), (0, _CACHED_IDS)), _CACHED_IDS)
+        self._keys[slots[chosen]] = keys[chosen]
+        self._ids[slots[chosen]] = np.column_stack([np.diff(offsets)[chosen], windows[offsets[chosen]]])
+
+
+def _joined(words: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all ``words``, and their offsets among them."""
+    [data] = pc.binary_join(lists([0, len(words)], words), pa.scalar(b"", words.type)).to_pylist()
+    return data, offsets_of(pc.binary_length(words).to_numpy())
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

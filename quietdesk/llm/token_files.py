@@ -25,7 +25,7 @@ from quietdesk.llm.token_encoding import TextEncoder, vocabulary_size
 from quietdesk.llm.token_shards import DOCUMENT, ShardReader, ShardWriter, bits_for
 from quietdesk.runtime.storage import Location, literal_path
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 19
 _TOKENS_AT_ONCE = 1 << 20
 
 

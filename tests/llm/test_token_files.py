@@ -21,8 +21,9 @@ from quietdesk.llm.token_files import read_tokens, write_tokens
 from quietdesk.llm.token_shards import DOCUMENT, ShardReader, ShardWriter, bits_for, pack, unpack
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns, words
 
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "'", "é", "à", "漢", "🙂", "7"]
-TEXTS = st.lists(st.sampled_from([*TRICKY, "a", "the", ".", "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
+SPACES = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000"]
+PIECES = [*SPACES, "'s", "'", "é", "à", "漢", "🙂", "7", "a", "the", ".", "\0" * 23, "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -48,10 +49,20 @@ def test_encoding_word_by_word_equals_the_library(encoders, texts):
     assert_same_ids(encoders, texts)
 
 
-def test_a_full_cache_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(token_encoding, "_MAX_CACHE_BYTES", 0)
-    for _ in range(2):
-        assert_same_ids(encoders, [" ".join(words(2000, 1))])
+def test_a_crowded_cache_and_words_too_long_for_it_change_nothing(monkeypatch):
+    monkeypatch.setattr(token_encoding, "_CACHE_SLOTS", 5)
+    encoders = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8")), Tokenizer.from_file(tokenizer_file())
+    long_words = [f"a {'internationalization':=<{length}}{last}" for length in range(20, 26) for last in "!?"]
+    for text in [" ".join(words(2000, 1, vocabulary=20)), *long_words] * 2:
+        assert_same_ids(encoders, [text])
+
+
+def test_a_known_word_is_not_encoded_again(monkeypatch):
+    encoder = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    texts = pa.array(["said twice, word for word"])
+    first, _ = encoder.encode(texts)
+    monkeypatch.setattr(encoder, "_ids", pytest.fail)
+    assert encoder.encode(texts)[0].tolist() == first.tolist()
 
 
 @pytest.mark.parametrize("bits", range(1, 33))
