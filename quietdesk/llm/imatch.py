@@ -10,6 +10,7 @@ to sparse, so the share of equal parts falls gradually with the edits. Only Spar
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,12 +37,16 @@ class IMatch:
 
     lexicon: DataFrame
     size: int
-    families: int = 5
+    families: int = 7
     depth: int = 6
     thinning: int = 3
     min_terms: int = 5
     max_shipped_terms: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.families <= 10 or self.depth < 1 or self.thinning <= 1:
+            raise ValueError("there must be 1 to 10 families, each of subsets that get thinner")
+
     @classmethod
     def fit(cls, docs: DataFrame, min_idf: float = 1.5, max_idf: float = 9.0, **recipe: int) -> IMatch:
         """Keep the terms of two or more rows whose ``ln(rows / rows with the term)`` lies within the band.
@@ -108,14 +113,21 @@ class IMatch:
         return F.lower(let(F.sort_array(enough), parts))
 
     def _chain(self, terms: Column, family: int, level: int) -> Column:
-        """The hashes of a family's subsets from ``level`` on, each drawn from the terms of the one before."""
+        """The hashes of a family's subsets from ``level`` on, each drawn from the terms of the one before.
+
+        A term is a random number, and each family draws by its own bits of it. Subsets after the first
+        have few terms, and get short hashes.
+        """
 
         def hashes(subset: Column) -> Column:
-            own = F.when(F.size(subset) > 0, F.hex(F.xxhash64(subset))).otherwise("")
+            digest = F.xxhash64(subset) if level == 0 else F.shiftrightunsigned(F.xxhash64(subset), 32)
+            own = F.when(F.size(subset) > 0, F.hex(digest)).otherwise("")
             return own if level + 1 == self.depth else F.concat_ws("-", own, self._chain(subset, family, level + 1))
 
-        seed = F.lit(family * self.depth + level)
-        return let(F.filter(terms, lambda term: F.xxhash64(term.bitwiseXOR(seed)) % self.thinning == 0), hashes)
+        bits = 63 // self.families
+        mask = (2**bits - 1) << family * bits
+        limit = math.ceil(2**bits / self.thinning ** (level + 1)) << family * bits
+        return let(F.filter(terms, lambda term: term.bitwiseAND(mask) < limit), hashes)
 
 
 def likeness(first: Column, second: Column) -> Column:
