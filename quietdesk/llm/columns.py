@@ -32,6 +32,14 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def rows_for(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted``, whose only column holds a ``key``, one whole row of ``docs`` that has it."""
+    name = unused_name(docs, "key")
+    # Unless the types agree down to their nullability, the join shuffles the texts a second time.
+    originals = docs.withColumn(name, key.cast(wanted.schema[0].dataType)).dropDuplicates([name])
+    return originals.join(wanted.toDF(name), name).drop(name)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, where a lambda would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.llm.columns import document_key, unused_name
+from quietdesk.llm.columns import document_key, rows_for
 from quietdesk.llm.prefix_signatures import SIGNATURE_COLUMNS, PrefixScheme
 from quietdesk.llm.shingle_sets import describe, linkable_sets
 from quietdesk.operators.components import merge_into_stars
@@ -77,10 +77,8 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """One whole row of each group, the one with the least id."""
-        key = unused_name(self.docs, "key")
-        firsts = self._with_first().where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-        kept = self.docs.withColumn(key, document_key()).dropDuplicates([key])
-        return kept.join(materialize(firsts, "first-documents"), key, "left_semi").drop(key)
+        firsts = self._with_first().where(F.col("key") == F.col("first")).select("key").distinct()
+        return rows_for(self.docs, document_key(), firsts)
 
     def membership(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, and the ``set_id`` that it shares with its copies."""

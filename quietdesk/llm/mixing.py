@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.llm.columns import document_key, unused_name, word_count
+from quietdesk.llm.columns import document_key, rows_for, word_count
 from quietdesk.operators.skew import attach, totals_by_ranges
 from quietdesk.runtime.scratch import materialize
 
@@ -55,11 +55,8 @@ class Mixture:
 
         Rows that agree in ``doc_id``, ``source`` and ``text`` are emitted as copies of one of them.
         """
-        key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-        drawn = self._draw(docs).where(F.col("copies") > 0).select("key", "copies").toDF(key, copies)
-        originals = docs.withColumn(key, _row_key()).dropDuplicates([key])
-        emitted = originals.join(drawn, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        return emitted.drop(key, copies)
+        drawn = self._draw(docs).select(F.explode(F.array_repeat("key", F.col("copies").cast("int"))))
+        return rows_for(docs, _row_key(), drawn)
 
     def _draw(self, docs: DataFrame) -> DataFrame:
         sizes = docs.select(_row_key().alias("key"), _source_key(), word_count(F.col("text")).alias("size"))

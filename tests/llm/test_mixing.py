@@ -8,7 +8,7 @@ from quietdesk.llm.corpus import rotating_mixture
 from quietdesk.llm.mixing import Mixture
 from quietdesk.llm.queries import source_mix
 from tests.llm.support import ODD_ROWS, documents, keeps_clashing_columns, with_clashing_columns
-from tests.support import tuples
+from tests.support import plan_of, settings, tuples
 
 
 def source(name, first_id, sizes):
@@ -58,3 +58,9 @@ def test_the_query_shares_out_all_words(spark, sample):
     assert sum({row.source: row.target for row in drawn}.values()) == pytest.approx(sum(row.size for row in drawn))
     assert all(row.taken == row.size * row.copies <= 3 * row.size for row in drawn)
     assert_near_targets(drawn)
+
+
+def test_the_texts_are_shuffled_once(spark):
+    docs = documents(spark, source("web", 0, range(20)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning(cast(key" not in plan_of(rotating_mixture(docs).apply(docs))
