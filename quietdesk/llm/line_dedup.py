@@ -5,13 +5,19 @@ where a rolling hash over their line hashes has a local minimum. Those cuts depe
 alone, so a passage is cut alike wherever it stands. Chunks are then grouped by their bytes, and all
 but the first of each group are removed.
 
-Both groupings are aggregated before they are shuffled, and neither is joined back on its key: only the
+A passage may begin or end in the middle of a chunk. So the chunks that are seen for the first time, and
+only those, are also compared in their smallest pieces (after Kruus et al., "Bimodal Content Defined
+Chunking for Backup Streams", 2010).
+
+Every grouping is aggregated before it is shuffled, and none is joined back on its key: only the
 rows that are alone or first return to their documents. A line or passage may therefore be as common
 as it likes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +32,19 @@ def remove_repeated_chunks(docs: DataFrame, *, radius: int = 1, lone_line_words:
     Lines end at line feeds and compare byte for byte. Chunks average ``2 * radius + 1`` lines. One may
     go if it has two lines with words, or over ``lone_line_words`` words, as a whole paragraph on one
     line does. The first occurrence stays: the one with the least ``doc_id``, then the earliest in its text.
+    Repeated pieces of the other chunks go by the same rule; they count as lines, but not as chunks.
 
     Every row is returned. A null text stays null and has no lines; an empty text is one line. Rows
     that agree in ``doc_id`` and ``text`` are one document and get the same result.
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
-    chunks = materialize(_chunks_of_repeated_lines(docs, radius), "line-chunks")
+    chunked = materialize(_chunks_of_repeated_lines(docs, radius), "chunked-lines")
+    chunks = materialize(_removable(chunked, lone_line_words), "line-chunks")
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
     # With the id inside the key, both joins read the same columns of the texts, and so share one shuffle.
     keyed = docs.withColumn(key, document_key())
-    repeats = _repeats(keyed.select("text", key), chunks.toDF(key, "chunks"), key, lone_line_words)
+    repeats = _repeats(keyed.select("text", key), chunks.toDF(key, "chunks"), key)
     rows = keyed.join(repeats.toDF(key, removed), key, "left").withColumn("doc_id", F.col(key)["doc_id"])
     return with_fields(rows, _without(F.col("text"), F.coalesce(removed, F.array()))).drop(key, removed)
 
@@ -46,10 +54,13 @@ def _lines(text: Column) -> Column:
 
 
 def _chunks_of_repeated_lines(docs: DataFrame, radius: int) -> DataFrame:
-    """For each document (``key``), the ``chunks`` (``first`` line, ``length``) that might repeat."""
-    hashes = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
-    hashed = docs.select(document_key().alias("key"), hashes.alias("hashes")).dropDuplicates(["key"])
-    hashed = materialize(hashed, "line-hashes")
+    """For each document (``key``), the ``chunks`` (``first`` line, ``length``) that might repeat.
+
+    Beside them are all its lines' ``hashes`` and numbers of ``words``, and the ``places`` of the repeated ones.
+    """
+    hashes = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line)).alias("hashes")
+    words = F.transform(_lines(F.col("text")), word_count).alias("words")
+    hashed = materialize(docs.select(document_key().alias("key"), hashes, words).dropDuplicates(["key"]), "line-hashes")
 
     lines = hashed.select("key.*", F.posexplode("hashes").alias("place", "line")).groupBy("line")
     key_parts = hashed.schema["key"].dataType.names
@@ -60,7 +71,7 @@ def _chunks_of_repeated_lines(docs: DataFrame, radius: int) -> DataFrame:
     places = F.sequence(F.lit(0), F.size("hashes") - 1)
     rows = compute_once(rows, "places", F.array_except(places, F.coalesce("unique", F.array())))
     rows = rows.where(F.size("places") > 0)
-    return rows.select("key", _cut(F.col("hashes"), F.col("places"), radius).alias("chunks"))
+    return rows.drop("unique").withColumn("chunks", _cut(F.col("hashes"), F.col("places"), radius))
 
 
 def _cut(hashes: Column, places: Column, radius: int) -> Column:
@@ -81,44 +92,99 @@ def _cut(hashes: Column, places: Column, radius: int) -> Column:
     def chunks(starts: Column) -> Column:
         def chunk(start: Column, number: Column) -> Column:
             end = F.coalesce(F.get(starts, number + 1), F.size(places))
-            return F.struct(places[start].alias("first"), (end - start).alias("length"))
+            return _chunk(places[start], end - start)
 
         return F.transform(starts, chunk)
 
     return let(F.filter(F.sequence(F.lit(0), F.size(places) - 1), starts_chunk), chunks)
 
 
-def _repeats(texts: DataFrame, chunks: DataFrame, key: str, lone_line_words: int) -> DataFrame:
+def _chunk(first: Column, length: Column | int) -> Column:
+    return F.struct(first.alias("first"), F.lit(length).alias("length"))
+
+
+def _places_in(chunks: Column, lines_before: int = 0) -> Column:
+    runs = F.transform(chunks, lambda c: F.sequence(c["first"] - lines_before, c["first"] + c["length"] - 1))
+    return F.array_distinct(F.flatten(runs))
+
+
+def _part_of(per_line: Column | str, chunk: Column) -> Column:
+    return F.slice(per_line, chunk["first"] + 1, chunk["length"])
+
+
+def _removable(chunked: DataFrame, lone_line_words: int) -> DataFrame:
+    """For each document, the ``chunks`` to compare: ``whole`` ones that may go, and pieces of those that will stay."""
+
+    def may_go(chunk: Column) -> Column:
+        words = _part_of("words", chunk)
+        return (F.size(F.array_remove(words, 0)) > 1) | (F.array_max(words) > lone_line_words)
+
+    def digested(chunk: Column) -> Column:
+        return F.struct(chunk.alias("chunk"), F.xxhash64(_part_of("hashes", chunk)).alias("digest"))
+
+    def marked(chunks: Column, whole: bool) -> Column:
+        return F.transform(chunks, lambda chunk: chunk.withField("whole", F.lit(whole)))
+
+    divisible = F.filter("chunks", lambda chunk: chunk["length"] > 1)
+    digests = chunked.select("key", F.inline(F.transform(divisible, digested))).groupBy("digest")
+    firsts = digests.agg(F.min(F.struct("key", "chunk")).alias("first")).select("first.*")
+    rows = chunked.join(firsts.groupBy("key").agg(F.collect_list("chunk").alias("new")), "key", "left")
+
+    whole = F.filter("chunks", may_go)
+    staying = F.concat(F.coalesce("new", F.array()), F.filter(divisible, lambda chunk: ~may_go(chunk)))
+    chunks = F.concat(marked(whole, True), marked(_pieces(staying, whole, lone_line_words), False))
+    return compute_once(rows, "chunks", chunks).where(F.size("chunks") > 0).select("key", "chunks")
+
+
+def _pieces(staying: Column, whole: Column, lone_line_words: int) -> Column:
+    """The shortest runs that may go in and around the ``staying`` chunks, except those that are ``whole`` chunks.
+
+    Such a run is a long line, two lines with words, or two with a blank line between them.
+    """
+
+    def words(place: Column) -> Column:
+        return F.get("words", place)
+
+    def of_length(length: int, starts: Column, fits: Callable[[Column], Column]) -> Column:
+        taken = F.filter(whole, lambda chunk: chunk["length"] == length)["first"]
+        ending_on_repeat = F.array_intersect(starts, F.transform("places", lambda last: last - (length - 1)))
+        firsts = F.array_except(F.filter(ending_on_repeat, fits), taken)
+        return F.transform(firsts, lambda first: _chunk(first, length))
+
+    def pieces(starts: Column) -> Column:
+        return F.concat(
+            of_length(1, starts, lambda at: words(at) > lone_line_words),
+            of_length(2, starts, lambda at: (words(at) > 0) & (words(at + 1) > 0)),
+            of_length(3, starts, lambda at: (words(at) > 0) & (words(at + 1) == 0) & (words(at + 2) > 0)),
+        )
+
+    return let(F.array_intersect(_places_in(staying, lines_before=2), "places"), pieces)
+
+
+def _repeats(texts: DataFrame, chunks: DataFrame, key: str) -> DataFrame:
     """For each document, those of its chunks whose bytes occur earlier in the corpus."""
 
     def with_bytes(lines: Column) -> Column:
         def spelled(chunk: Column) -> Column:
-            content = F.slice(lines, chunk["first"] + 1, chunk["length"])
-            return F.struct(chunk.alias("chunk"), F.array_join(content, "\n").alias("content"))
+            return F.struct(chunk.alias("chunk"), F.array_join(_part_of(lines, chunk), "\n").alias("content"))
 
         return F.transform("chunks", spelled)
 
     found = texts.join(chunks, key).select(key, F.inline(let(_lines(F.col("text")), with_bytes)))
-    content, occurrence = F.col("content"), F.struct(key, "chunk")
-    worded_lines = F.size(F.filter(_lines(content), lambda line: line.rlike(WORD_PATTERN)))
-    found = compute_once(found, "may_go", (worded_lines > 1) | (word_count(content) > lone_line_words))
-
-    # A chunk that may not go is a group of its own.
-    groups = found.groupBy(F.when(F.col("may_go"), content), F.when(~F.col("may_go"), occurrence))
-    firsts = groups.agg(F.min(occurrence).alias("first")).select("first.*")
+    firsts = found.groupBy("content").agg(F.min(F.struct(key, "chunk")).alias("first")).select("first.*")
     later = chunks.select(key, F.explode("chunks").alias("chunk")).subtract(firsts)
     return later.groupBy(key).agg(F.collect_list("chunk"))
 
 
 def _without(text: Column, chunks: Column) -> Column:
     def result(lines: Column) -> Column:
-        cut = F.flatten(F.transform(chunks, lambda c: F.sequence(c["first"], c["first"] + c["length"] - 1)))
+        cut = _places_in(chunks)
         kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut), lambda place: lines[place])
         return F.struct(
             F.when(F.size(chunks) > 0, F.array_join(kept, "\n")).otherwise(text).alias("text"),
             F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
             F.size(cut).cast("long").alias("n_lines_removed"),
-            F.size(chunks).cast("long").alias("n_chunks_removed"),
+            F.size(F.filter(chunks, lambda chunk: chunk["whole"])).cast("long").alias("n_chunks_removed"),
         )
 
     return let(_lines(text), result)

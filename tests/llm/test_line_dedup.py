@@ -47,15 +47,28 @@ def test_cuts_fall_back_into_step_after_a_shift_or_an_edit(spark):
     def chunks(start, end):
         return set(pairwise([start, *(place for place in minima if start + 1 < place < end - 1), end]))
 
-    def lines_of_new_chunks(start, end):
-        return [line for first, last in sorted(chunks(start, end) - chunks(0, 40)) for line in PASSAGE[first:last]]
-
     texts = [PASSAGE, PASSAGE[5:], [*PASSAGE[:20], "edited", *PASSAGE[21:]]]
-    around_edit = [*lines_of_new_chunks(0, 20), "edited", *lines_of_new_chunks(21, 40)]
-    assert cleaned(spark, texts) == [PASSAGE, lines_of_new_chunks(5, 40), around_edit]
+    found = sorted(remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts)))).collect())
+    in_step = [set(), chunks(5, 40) & chunks(0, 40), (chunks(0, 20) | chunks(21, 40)) & chunks(0, 40)]
+    assert [row.n_chunks_removed for row in found] == list(map(len, in_step))
+    assert [row.text.splitlines() for row in found] == [PASSAGE, [], ["edited"]]
     assert all(len(chunks(*run) - chunks(0, 40)) <= 1 for run in [(5, 40), (0, 20), (21, 40)]) and len(minima) > 8
 
 
+def test_an_excerpt_goes_wherever_it_begins_and_ends_within_chunks(spark):
+    paragraph = " ".join(words(51, 1))
+    original = [*PASSAGE[:9], paragraph, *PASSAGE[9:]]
+    excerpts = [[paragraph], *(original[first : first + size] for size in (2, 3) for first in range(38))]
+    frames = [[f"before {number}", f"after {number}"] for number in range(len(excerpts))]
+    quoting = [[before, *excerpt, after] for (before, after), excerpt in zip(frames, excerpts)]
+    assert cleaned(spark, [original, original, *quoting]) == [original, [], *frames]
+
+
+def test_a_passage_with_blank_lines_between_its_lines_goes(spark):
+    spaced = "\n\n".join(PASSAGE).split("\n")
+    assert cleaned(spark, [spaced, ["before", *spaced, "after"]]) == [spaced, ["before", "after"]]
+
+
 def test_only_lines_that_stand_earlier_with_a_neighbour_are_removed(spark):
     chance = random.Random(3)
     texts = [[f"line {chance.randrange(8)}" for _ in range(chance.randrange(1, 12))] for _ in range(80)]
