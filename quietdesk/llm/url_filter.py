@@ -10,20 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quietdesk.llm.association_rules import RuleMiner, matches
 from quietdesk.llm.columns import ascii_lower, unused_name, with_fields
 from quietdesk.operators.costly import compute_once
-from quietdesk.operators.skew import attach
 from quietdesk.runtime.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
-# Every token has a prefix, so none equals this item.
-_BLOCKED = "blocked"
 
 
 @dataclass(frozen=True)
@@ -77,47 +74,14 @@ def apply_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFr
     return with_fields(with_fields(pages, parts), F.coalesce(*fitting, no_rule))
 
 
-def mine_rules(
-    labelled: DataFrame,
-    *,
-    min_support: float = 0.005,
-    min_count: int = 3,
-    min_confidence: float = 0.95,
-    max_rule_tokens: int = 3,
-    tokens_per_url: int = 12,
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, miner: RuleMiner = RuleMiner()) -> DataFrame:
     """Learn blocking rules (``tokens``, ``support``, ``confidence``, ``index_token``) from ``url`` and ``verdict``.
 
-    A rule's tokens occur together in ``min_support`` of the labelled rows and ``min_count`` of them as
-    blocked URLs, and ``min_confidence`` of all the rows that have them are blocked. A rule that extends
-    another is dropped. Rows without a verdict teach nothing, and repeated rows count each time.
-
-    A URL of n frequent tokens has 2^n frequent combinations, so mining sees the ``tokens_per_url`` of
-    each that go most with blocking. Matching sees all its tokens.
+    Every token of every URL counts. Rows without a verdict teach nothing, repeated rows count each time,
+    and a table without blocked URLs gives no rule.
     """
     urls = labelled.where(F.col("verdict").isNotNull())
-    urls = urls.select(tokens_of(F.col("url")).alias("tokens"), (F.col("verdict") == BLOCK).alias("blocked"))
-    urls = materialize(urls, "labelled-urls")
-    total = urls.count()
-    least = max(min_count, min_support * total)
-
-    tokens = urls.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    tokens = tokens.agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-    tokens = materialize(tokens.where(F.col("n_blocked") >= least), "frequent-tokens")
-    if tokens.isEmpty():
-        no_figures = [F.lit(0.0).alias("support"), F.lit(0.0).alias("confidence")]
-        return tokens.select(F.array("token").alias("tokens"), *no_figures, F.col("token").alias("index_token"))
-
-    # The margin keeps the count that FP-growth derives from this share from being rounded up.
-    miner = FPGrowth(minSupport=(least - 1e-6) / total, minConfidence=min_confidence)
-    found = miner.fit(materialize(_baskets(urls, tokens, tokens_per_url), "baskets")).associationRules
-    found = found.where((F.col("consequent")[0] == _BLOCKED) & (F.size("antecedent") <= max_rule_tokens))
-    found = found.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence")
-
-    by_token = found.withColumn("token", F.explode("tokens")).join(tokens, "token").groupBy(*found.columns)
-    rules = materialize(by_token.agg(F.min(F.struct("n_urls", "token"))["token"].alias("index_token")), "url-rules")
-    extending = _matches(rules.select("tokens"), rules).where(F.col("rule")["tokens"] != F.col("tokens"))
-    return materialize(rules.join(extending, "tokens", "left_anti"), "url-rules")
+    return miner.mine(urls.select(tokens_of(F.col("url")).alias("tokens"), (F.col("verdict") == BLOCK).alias("label")))
 
 
 def judge(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -129,9 +93,9 @@ def judge(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRul
     """
     key, best = unused_name(pages, "url_key"), unused_name(pages, "best_rule")
     rule = F.col("rule")
-    matches = _matches(compute_once(pages.select("url"), "tokens", tokens_of(F.col("url"))), mined_rules)
+    fitting = matches(compute_once(pages.select("url"), "tokens", tokens_of(F.col("url"))), mined_rules)
     strongest = F.max(F.struct(rule["confidence"], rule["support"], rule["tokens"].alias("tokens")))["tokens"]
-    matched = materialize(matches.groupBy(F.col("url").alias(key)).agg(strongest.alias(best)), "matched-urls")
+    matched = materialize(fitting.groupBy(F.col("url").alias(key)).agg(strongest.alias(best)), "matched-urls")
 
     judged = apply_site_rules(pages.join(matched, F.col("url") == F.col(key), "left"), site_rules)
     verdict = F.coalesce("verdict", F.when(F.isnull(best), ALLOW).otherwise(BLOCK))
@@ -140,20 +104,3 @@ def judge(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRul
 
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, group), F.lit(""))
-
-
-def _baskets(urls: DataFrame, frequent: DataFrame, tokens_per_url: int) -> DataFrame:
-    """The ``items`` of each labelled row: its most telling frequent tokens, and whether it is blocked."""
-    distinct = urls.select("tokens").distinct().withColumn("token", F.explode("tokens"))
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("n_urls") / F.col("n_blocked"), "token")))["token"]
-    top = F.slice(ranked, 1, tokens_per_url).alias("top")
-    leading = attach(distinct, frequent, ["token"]).groupBy("tokens").agg(top)
-    items = F.array_append(F.coalesce("top", F.array()), F.when(F.col("blocked"), _BLOCKED))
-    return attach(urls, leading, ["tokens"], "left").select(F.array_compact(items).alias("items"))
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each of ``rows`` with each ``rule`` that its ``tokens`` contain, found through the rule's rarest token."""
-    index = rules.select("index_token", F.struct("tokens", "support", "confidence").alias("rule"))
-    candidates = attach(rows.withColumn("index_token", F.explode("tokens")), index, ["index_token"])
-    return candidates.where(F.forall(F.col("rule")["tokens"], lambda token: F.array_contains("tokens", token)))

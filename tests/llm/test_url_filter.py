@@ -65,7 +65,7 @@ def test_mined_rules_equal_brute_force(spark, labelled):
 def test_mined_rules_judge_unseen_and_odd_urls(spark, labelled):
     long_path = "/".join(f"part{number}" for number in range(2000))
     odd_labels = [(None, BLOCK), ("https://maps.test/", None), *[(f"https://long.test/{long_path}", BLOCK)] * 5]
-    rules = mine_rules(table(spark, labelled + odd_labels), tokens_per_url=6)
+    rules = mine_rules(table(spark, labelled + odd_labels))
     expected = [
         ("http://my-CASINO.example/", BLOCK),
         ("http://my-CASINO.example/", BLOCK),
