@@ -52,18 +52,45 @@ def sorted_number_pages(tickets: DataFrame, patterns: DataFrame | None = None) -
     return _patterns_only(groups.paginate(["ticket_number"], "ticket_numbers"), F.array_size("ticket_numbers"))
 
 
-def all_ticket_numbers(tickets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The ``ticket_numbers`` of each of ``patterns`` in time order, as one array.
+def dated_number_pages(tickets: DataFrame, patterns: DataFrame) -> Groups:
+    """The ``sorted_number_pages`` of ``patterns``, with the ``times`` at which those tickets were created."""
 
-    The array is as long as the pattern is large; ``members_of`` gives the same as rows.
+    def paired(members: DataFrame) -> DataFrame:
+        return members.withColumn("member", F.struct("ticket_number", "created"))
+
+    def parted(pages: DataFrame) -> DataFrame:
+        lists = {"ticket_numbers": F.col("members.ticket_number"), "times": F.col("members.created")}
+        return pages.withColumns(lists).drop("members")
+
+    members = _grouped_members(tickets, patterns, "created").apply(paired, paired)
+    return members.paginate(["member"], "members").apply(parted, parted)
+
+
+def members_in(dated_pages: Groups, patterns: DataFrame) -> DataFrame:
+    """The pattern key, ``ticket_number`` and ``created`` of every ticket on the pages of ``patterns``."""
+    pages = attach(dated_pages.union(), patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi")
+    members = F.inline(F.arrays_zip("ticket_numbers", "times"))
+    return pages.select(*PATTERN_KEY, members.alias("ticket_number", "created"))
+
+
+def all_ticket_numbers(dated_pages: Groups) -> DataFrame:
+    """Each pattern's ``ticket_numbers`` in time order, as one array.
+
+    The array is as long as the pattern is large; ``members_in`` gives the same as rows.
     """
-    pages = _grouped_members(tickets, patterns, "created").paginate(["created", "ticket_number"], "ticket_numbers")
-    return pages.join_pages("ticket_numbers")
+
+    def sortable(created: Column, number: Column) -> Column:
+        return F.struct(F.isnull(created).alias("undated"), created.alias("created"), number.alias("number"))
+
+    def zipped(pages: DataFrame) -> DataFrame:
+        return pages.withColumn("members", F.zip_with("times", "ticket_numbers", sortable))
+
+    whole = dated_pages.apply(zipped, zipped).join_pages("members")
+    return whole.select(*PATTERN_KEY, F.sort_array("members")["number"].alias("ticket_numbers"))
 
 
-def first_ticket_numbers(tickets: DataFrame, patterns: DataFrame, count: int) -> DataFrame:
-    """The ``ticket_numbers`` of the ``count`` oldest tickets of each of ``patterns``."""
-    members = members_of(tickets, patterns, "ticket_number", "created")
+def first_ticket_numbers(members: DataFrame, count: int) -> DataFrame:
+    """The ``ticket_numbers`` of the ``count`` oldest ``members`` of each pattern."""
     oldest = top_per_group(members, PATTERN_KEY, member_order(), count, "position")
     return oldest.groupBy(*PATTERN_KEY).agg(listed_by("position", "ticket_number").alias("ticket_numbers"))
 

@@ -66,15 +66,15 @@ def rank_recommendations(recommendations: DataFrame, limit: int | None = None) -
     return rank(recommendations, [urgency, F.desc(IMPACT), F.desc("from_cache"), *pattern_order()], limit)
 
 
-def recommendation_table(ranked: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Ranked recommendations with labels, their oldest ``tickets`` and the impact of all together.
+def recommendation_table(ranked: DataFrame, members: DataFrame) -> DataFrame:
+    """Ranked recommendations with labels, their oldest ``members`` and the impact of all together.
 
     Overlapping patterns are not netted out of ``total_impact``. ``ranked`` is read several times:
     materialize it.
     """
     priority = F.col("priority")
     more = F.when(F.col("ticket_count") > CITED_TICKETS, "...")
-    return ranked.join(first_ticket_numbers(tickets, ranked, CITED_TICKETS), list(PATTERN_KEY)).select(
+    return ranked.join(first_ticket_numbers(members, CITED_TICKETS), list(PATTERN_KEY)).select(
         "rank",
         F.when(priority == "high", HIGH_PRIORITY_LABEL).otherwise(F.upper(priority)).alias("priority_label"),
         _relabel(F.col("recommendation_type"), TYPE_LABELS).alias("type_label"),

@@ -13,10 +13,11 @@ from quietdesk.models.base import DEFAULT_POLICY, CallPolicy, Model
 from quietdesk.operators.answers import BAD_IMPACT, HIT, consult_cache, converts, read_answers
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.inference import CALL_FACTS, ask_for_json
-from quietdesk.operators.members import all_ticket_numbers, members_of, sorted_number_pages
+from quietdesk.operators.members import all_ticket_numbers, dated_number_pages, members_in
 from quietdesk.operators.patterns import DEFAULT_TOP, detect_patterns, is_significant, leading_patterns
 from quietdesk.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, build_prompts
 from quietdesk.operators.reports import rank_recommendations, recommendation_table
+from quietdesk.operators.skew import Groups
 from quietdesk.periods import ReviewWindow
 from quietdesk.plans.run_log import log_problems, log_summary
 from quietdesk.runtime.scratch import materialize
@@ -37,14 +38,14 @@ FAILURE_SCHEMA = schema(PATTERN_KEY_SCHEMA, schema(ticket_count=INTEGER), _WHY_S
 
 @dataclass(frozen=True)
 class Recommendations:
-    """What one run came to. Reading any of its tables, however often, makes no model call.
+    """What one run came to. Reading any of its tables, however often, makes no model call and reads no ticket.
 
     ``outcomes`` has one row per pattern taken up, with its scores, ``cache_key``, ``source``, answer
-    fields and the facts of its ``failures``. ``tickets`` are those of the window.
+    fields and the facts of its ``failures``. ``pages`` list the tickets of the significant ones.
     """
 
     outcomes: DataFrame
-    tickets: DataFrame
+    pages: Groups
     max_patterns: int | None
 
     def candidates(self) -> DataFrame:
@@ -62,15 +63,15 @@ class Recommendations:
 
     def ranked_with_tickets(self) -> DataFrame:
         """``ranked`` with each pattern's ``ticket_numbers``, all of them, oldest first."""
-        return self.ranked().join(all_ticket_numbers(self.tickets, self.answered()), list(PATTERN_KEY))
+        return self.ranked().join(all_ticket_numbers(self.pages), list(PATTERN_KEY))
 
     def source_tickets(self) -> DataFrame:
         """The tickets behind every recommendation as rows, which suits patterns of any size."""
-        return members_of(self.tickets, self.answered(), "ticket_number", "created")
+        return members_in(self.pages, self.answered())
 
     def report(self) -> DataFrame:
         """The ranked recommendations as they are shown."""
-        return recommendation_table(materialize(self.ranked(), "ranked"), self.tickets)
+        return recommendation_table(materialize(self.ranked(), "ranked"), self.source_tickets())
 
     def failures(self) -> DataFrame:
         """The significant patterns that got no answer, and why. The next run asks about them again.
@@ -118,7 +119,7 @@ def recommend(
     patterns = materialize(_taken_up(reviewed, max_patterns, ranked_patterns).drop("rank"), "patterns")
     candidates = patterns.where(is_significant())
 
-    number_pages = sorted_number_pages(reviewed, candidates).materialized()
+    number_pages = dated_number_pages(reviewed, candidates).materialized()
     keyed = candidates.join(fingerprints(number_pages, model.name), list(PATTERN_KEY))
     known = None if cache is None or force_refresh else cache.answers()
     looked_up = materialize(consult_cache(keyed, known), "candidates")
@@ -137,14 +138,14 @@ def recommend(
     if not misses.isEmpty():
         request_id = F.col("cache_key").alias("request_id")
         requests = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt", request_id)
-        pages = None if cache is None else number_pages.union()
+        pages = None if cache is None else number_pages.union().drop("times")
         asked = ask_for_json(requests, model, policy, template.system, convert_and_cache, companions=pages)
         outcomes = outcomes.unionByName(asked, allowMissingColumns=True)
         if cache is not None:
             cache.table.tidy()
 
     outcomes = outcomes.select(*patterns.columns, "cache_key", "source", *ANSWER_FIELDS, *_WHY_SCHEMA.names)
-    result = Recommendations(outcomes, reviewed, max_patterns)
+    result = Recommendations(outcomes, number_pages, max_patterns)
     log_problems(log, result.failures().select(*PATTERN_KEY, "error"), "no recommendation for %s at %r, %r: %s")
     log_summary(log, "recommendations", result.summary)
     return result

@@ -6,7 +6,7 @@ import pytest
 
 from quietdesk.operators.cleaning import clean, new_tickets, storable
 from quietdesk.operators.skew import narrow_sorted
-from quietdesk.queries import caching, detection, ingest, ingest_sql, overlaps, prompting, tickets
+from quietdesk.queries import caching, detection, ingest, ingest_sql, overlaps, prompting, recommending, tickets
 from quietdesk.queries.snapshot import Snapshot
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import TICKET_FIELDS
@@ -68,3 +68,10 @@ def test_evidence_is_sampled_before_any_text_is_attached(spark, sample):
 def test_replies_are_parsed_outside_the_calling_tasks(spark, sample):
     plan = plan_of(prompting.repair_responses(spark, sample))
     assert "from_json" in plan and "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [recommending.recommend_window, recommending.recommendation_tickets, recommending.recommendation_report]
+)
+def test_a_finished_run_lists_its_tickets_without_reading_the_store_again(spark, sample, query):
+    assert not any("tickets.parquet" in path for path in query(spark, sample).inputFiles())
