@@ -3,9 +3,10 @@
 Shingles and whole sets are known by their hashes, of 56 and 64 bits. Documents with equal sets share a
 ``set_id`` and count once, which removes groups of exact copies before any shuffle.
 
-A corpus has about as many shingles as words, too many to shuffle as rows. They travel as parcels: for
-one bucket, some sets with a run of values each. Parcels go first by shingle, to be counted, and then
-those of the shingles that several sets have go back by set.
+A corpus has about as many shingles as words, too many to shuffle as rows. Only those of the sets that
+pass ``shingle_screen`` are shuffled in full, and they travel as parcels: for one bucket, some sets with a
+run of values each. Parcels go first by shingle, to be counted, and then those of the shingles that
+several sets have go back by set.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietdesk.llm.columns import WORD_PATTERN, document_key, text_function, with_fields
+from quietdesk.llm.shingle_screen import VALUES_PER_DISPATCH, buckets_for, probe_share, screen
 from quietdesk.llm.text_arrays import Words, byte_class, lists, offsets_of, ranges, run_offsets, scramble, slices
 from quietdesk.operators.skew import max_group_rows
 from quietdesk.runtime.scratch import materialize
@@ -32,8 +34,6 @@ SHINGLE_BITS = 56
 
 _WORD_BYTES = byte_class(WORD_PATTERN)
 _PARCEL = "bucket int, sets array<long>, counts array<int>, values array<long>"
-_VALUES_PER_BUCKET = 2_000_000
-_VALUES_PER_DISPATCH = 500_000
 # A shingle at the limit of a hot group is reported by this many of its sets on average, and counts as hot
 # from half as many. The list of hot shingles only balances the buckets; no link depends on it.
 _REPORTS_AT_LIMIT = 16
@@ -45,44 +45,54 @@ def frequency_level(n_sets: np.ndarray | int) -> np.ndarray:
     return np.minimum(3 * np.log2(n_sets), 127).astype(np.int64)
 
 
-def describe(docs: DataFrame, width: int) -> DataFrame:
-    """For each row, its document ``key``, its ``set_id`` and ``size``, and a few ``reported`` shingles."""
+def describe(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """For each row, its document ``key``, its ``set_id``, ``size`` and ``probes``, and a few ``reported`` shingles."""
     cutoff = (2**64 - 1) // _sets_per_report(docs.sparkSession)
+    probes_below = math.ceil(probe_share(threshold) * 2**SHINGLE_BITS)
 
     def measure(texts: pa.Array) -> dict:
         ids, sets = zip(*_shingle_sets(texts, width))
         reported = [each[scramble((each ^ set_id).view(np.uint64)) <= cutoff] for set_id, each in zip(ids, sets)]
+        probes = [each[: each.searchsorted(probes_below)] for each in sets]
+        n_probes = np.array([len(some) for some in probes])
         return {
             "set_id": np.array(ids),
             "size": np.array([len(shingles) for shingles in sets]),
+            "n_probes": n_probes,
+            "probes": lists(offsets_of(n_probes), np.concatenate(probes)),
             "reported": lists(offsets_of([len(some) for some in reported]), np.concatenate(reported)),
         }
 
-    described = text_function(measure, "set_id long, size long, reported array<long>")("text")
+    fields = "set_id long, size long, n_probes long, probes array<long>, reported array<long>"
+    described = text_function(measure, fields)("text")
     return materialize(with_fields(docs.select(document_key().alias("key"), "text"), described).drop("text"), "set-ids")
 
 
 def linkable_sets(docs: DataFrame, described: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ``set_id``, ``size`` and ``tokens`` of each set that has enough shared shingles to reach ``threshold``.
 
-    A token is a shingle of two or more sets, with its frequency level in the high bits. Tokens are sorted.
+    A token is a shingle of two or more screened sets, with its frequency level in the high bits. Tokens are sorted.
     """
     spark = docs.sparkSession
-    distinct = materialize(described.where(F.col("size") > 0).drop("key").distinct(), "distinct-sets")
-    total = distinct.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / _VALUES_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    copies = described.where(F.col("size") > 0).groupBy("set_id", "size", "n_probes", "reported")
+    distinct = materialize(copies.agg(F.min("key.text_hash").alias("text_hash")), "distinct-sets")
 
     reports = distinct.select(F.explode("reported").alias("shingle")).groupBy("shingle").count()
     hot = reports.where(F.col("count") >= _REPORTS_AT_LIMIT // 2).orderBy(F.desc("count"), "shingle")
     hot = hot.limit(_MAX_HOT_SHINGLES).toArrow()
     hot_counts = hot["count"].to_numpy() * _sets_per_report(spark)
+
+    hopeful = screen(distinct.drop("reported"), described, hot["shingle"].to_numpy(), threshold)
+    hopeful = materialize(hopeful, "screened-sets")
+    buckets = buckets_for(hopeful, "size")
     post = _Post(width, threshold, buckets, hot["shingle"].combine_chunks(), hot_counts)
 
-    shingles = docs.select("text").mapInArrow(post.send_shingles, _PARCEL)
+    texts = docs.select("text").join(hopeful, F.xxhash64("text") == F.col("text_hash"), "left_semi")
+    shingles = texts.mapInArrow(post.send_shingles, _PARCEL)
     tokens = shingles.groupBy("bucket").applyInArrow(lambda parcels: post.return_shared(parcels), _PARCEL)
     # A set's size goes along as a value of level 0, which sorts before its tokens.
     bucket = F.pmod("set_id", F.lit(buckets)).cast("int")
-    sizes = distinct.select(bucket, F.array("set_id"), F.array(F.lit(1)), F.array("size"))
+    sizes = hopeful.select(bucket, F.array("set_id"), F.array(F.lit(1)), F.array("size"))
     gathered = tokens.union(sizes).groupBy("bucket")
     sets = gathered.applyInArrow(lambda parcels: post.assemble(parcels), "set_id long, size long, tokens array<long>")
     return materialize(sets, "linkable-sets")
@@ -128,7 +138,7 @@ class _Post:
                     seen.add(set_id)
                     waiting[set_id] = shingles
                     n_waiting += len(shingles)
-            if n_waiting >= _VALUES_PER_DISPATCH:
+            if n_waiting >= VALUES_PER_DISPATCH:
                 yield self._by_shingle(waiting)
                 waiting, n_waiting = {}, 0
         if n_waiting:
