@@ -7,7 +7,8 @@ from quietdesk.operators import duplicates
 from quietdesk.operators.components import connected_components
 from quietdesk.queries import overlaps, overlaps_sql
 from quietdesk.queries.snapshot_sql import SIGNIFICANT_MEMBERS
-from tests.support import frame, run_sql, ticket, tuples
+from tests.busy_account import busy_snapshot, largest_table
+from tests.support import assert_same_rows, frame, run_sql, ticket, tuples
 
 SENTENCE = [f"word{index}" for index in range(60)]
 
@@ -58,6 +59,13 @@ def test_storms_of_alerts_are_grouped_from_a_few_matches_per_ticket(spark, monke
     assert max(edge_counts) < 8 * len(rows)
 
 
+def test_a_busy_account_is_grouped_without_a_row_per_shingle(spark, tmp_path, monkeypatch):
+    folder, n_tickets = busy_snapshot(tmp_path)
+    groups, most_rows = largest_table(spark, monkeypatch, lambda: overlaps.duplicate_ticket_groups(spark, folder))
+    assert_same_rows(groups, run_sql(folder, overlaps_sql.DUPLICATE_GROUPS))
+    assert most_rows <= 2 * n_tickets
+
+
 def test_pattern_cover_equals_the_plain_greedy_choice(spark, awkward, either_route):
     accounts = defaultdict(lambda: defaultdict(set))
     for row in run_sql(awkward, f"FROM {SIGNIFICANT_MEMBERS}"):
