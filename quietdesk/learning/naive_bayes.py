@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quietdesk.operators.skew import attach
+from quietdesk.operators.skew import attach, rank
 from quietdesk.runtime.scratch import materialize
 
 # The share of every label's words that is put down to the language at large.
 _BACKGROUND_SHARE = 0.2
+# Labels are scored in panels of this many, a column each, so that a word of a text takes one row per panel.
+_PANEL_LABELS = 32
 
 
 def classify(training: DataFrame, unseen: DataFrame, key: str) -> DataFrame:
@@ -19,28 +21,65 @@ def classify(training: DataFrame, unseen: DataFrame, key: str) -> DataFrame:
     word gets the commonest label. Without training rows there are no rows.
 
     Smoothing with the background leaves a label that shares no word with a text at its prior, so only
-    the pairs of word and label that occur are ever joined, and the probabilities are still exact.
+    the pairs of word and panel that occur are ever joined, and the probabilities are still exact.
     """
     training = materialize(training.select("label", F.array_distinct("words").alias("words")), "training-words")
     priors = training.groupBy("label").agg((F.count("*") / F.lit(training.count())).alias("prior"))
-    priors = materialize(priors, "label-priors")
-    commonest = priors.agg(F.min(F.struct(-F.col("prior"), "label"))["label"]).scalar()
+    labels = _seat_labels(materialize(priors, "label-priors"))
+    seats = [f"evidence_{seat}" for seat in range(max(min(labels.count(), _PANEL_LABELS), 1))]
 
     uses = unseen.select(key, F.explode(F.array_distinct("words")).alias("word"))
-    votes = attach(uses, _word_evidence(training), ["word"]).select(key, "label", "evidence")
-    votes = votes.union(unseen.select(key, commonest, F.lit(0.0)))
-    scores = attach(votes.groupBy(key, "label").agg(F.sum("evidence").alias("evidence")), priors, ["label"])
+    votes = attach(uses, _by_panel(_word_evidence(training), labels, seats), ["word"]).drop("word")
+    for_commonest = unseen.select(key, F.lit(0).alias("panel"), F.lit(0.0).alias(seats[0]))
+    votes = votes.unionByName(for_commonest, allowMissingColumns=True)
+    totals = votes.groupBy(key, "panel").agg(F.array(*map(F.sum, seats)).alias("evidence"))
 
-    score = F.log("prior") + F.col("evidence")
-    best = F.min(F.struct((-score).alias("cost"), "label")).over(Window.partitionBy(key))
-    rivals = F.sum(F.when(F.col("label") != F.col("best.label"), F.exp(score + F.col("best.cost"))).otherwise(0))
+    best = F.min("leader").over(Window.partitionBy(key))
+    beaten = F.col("others") + (F.col("leader.label") != F.col("best.label")).cast("int")
+    rivals = F.sum(beaten * F.exp(F.col("best.cost") - F.col("leader.cost")))
     unmatched = F.greatest(1 - F.sum("prior"), F.lit(0)) * F.exp(F.col("best.cost"))
-    decided = scores.withColumn("best", best).groupBy(key, "best").agg((rivals + unmatched).alias("odds_against"))
+    leaders = _panel_leaders(totals, labels, key).withColumn("best", best)
+    decided = leaders.groupBy(key, "best").agg((rivals + unmatched).alias("odds_against"))
     odds = F.col("odds_against")
     confidence, doubt = (1 / (1 + odds)).alias("confidence"), (odds / (1 + odds)).alias("doubt")
     return decided.select(key, F.col("best.label").alias("predicted"), confidence, doubt)
 
 
+def _seat_labels(priors: DataFrame) -> DataFrame:
+    """Give each label a ``panel`` and a ``seat`` in it, both counted from 0, the commonest label first."""
+    place = F.col("rank") - 1
+    seating = {"panel": F.floor(place / _PANEL_LABELS), "seat": place % _PANEL_LABELS}
+    return materialize(rank(priors, [F.desc("prior"), "label"]).withColumns(seating).drop("rank"), "label-seats")
+
+
+def _by_panel(evidence: DataFrame, labels: DataFrame, seats: list[str]) -> DataFrame:
+    """One row per ``word`` and ``panel``, with the evidence for each of its ``seats``, or null."""
+    columns = [F.max(F.when(F.col("seat") == seat, F.col("evidence"))).alias(name) for seat, name in enumerate(seats)]
+    return materialize(attach(evidence, labels, ["label"]).groupBy("word", "panel").agg(*columns), "panel-evidence")
+
+
+def _panel_leaders(totals: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Of a panel's labels with votes: the ``leader``, the odds of the ``others`` against it, and their ``prior``."""
+    panels = labels.groupBy("panel").agg(F.sort_array(F.collect_list(F.struct("seat", "label", "prior"))).alias("all"))
+
+    def scored(seated: Column, evidence: Column) -> Column:
+        cost = -(F.log(seated["prior"]) + evidence)
+        return F.struct(cost.alias("cost"), seated["label"].alias("label"), seated["prior"].alias("prior"))
+
+    def add_odds(total: Column, voted: Column) -> Column:
+        odds = F.exp(F.col("leader.cost") - voted["cost"])
+        return total + F.when(voted["label"] != F.col("leader.label"), odds).otherwise(0)
+
+    with_votes = F.filter(F.zip_with("all", "evidence", scored), lambda label: label["cost"].isNotNull())
+    scores = attach(totals, panels, ["panel"]).withColumn("voted", with_votes)
+    return scores.withColumn("leader", F.array_min("voted")).select(
+        key,
+        "leader",
+        F.aggregate("voted", F.lit(0.0), add_odds).alias("others"),
+        F.aggregate("voted", F.lit(0.0), lambda total, voted: total + voted["prior"]).alias("prior"),
+    )
+
+
 def _word_evidence(training: DataFrame) -> DataFrame:
     """By how much each ``word`` raises the log-likelihood of each ``label`` that it occurs with."""
     uses = training.select("label", F.explode("words").alias("word"))

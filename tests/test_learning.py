@@ -1,12 +1,14 @@
 """The models are accurate on held-out rows, never see those rows' answers, and cope with little data."""
 
+import math
 from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from quietdesk.learning import categories, forecasts, topics
+from quietdesk.learning import categories, forecasts, naive_bayes, topics
+from quietdesk.operators.skew import attach
 from quietdesk.queries import predictions
 from quietdesk.queries.snapshot import Snapshot
 from quietdesk.schemas import EXPORT_ROW_SCHEMA
@@ -114,6 +116,26 @@ def test_every_label_is_learned_however_many_there_are(spark):
     assert len(predicted) == 500 and all(row.predicted_issue_type == row.issue_type for row in predicted)
 
 
+def test_words_that_all_labels_share_are_not_joined_once_per_label(spark, monkeypatch):
+    def counting(*arguments):
+        joined = attach(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    joined_rows, n_labels, n_unseen = [], 40, 200
+    monkeypatch.setattr(naive_bayes, "attach", counting)
+    rows = [ticket(f"old{n}", "2026-01-01", title=f"please help fault{n}", issue_type=f"K{n}") for n in range(n_labels)]
+    rows += [ticket(str(n), title=f"please help fault{n % n_labels}") for n in range(n_unseen)]
+    predicted = categories.predict_issue_types(frame(spark, rows), APRIL_1).collect()
+
+    # A label's own word is n_labels times as common in it as at large, and weighs 0.8 against 0.2.
+    odds = 1 + 4 * n_labels
+    assert len(predicted) == n_unseen
+    assert all(row.predicted_issue_type == f"K{int(row.ticket_number) % n_labels}" for row in predicted)
+    assert all(math.isclose(row.confidence, odds / (odds + n_labels - 1)) for row in predicted)
+    assert max(joined_rows) <= 5 * n_unseen
+
+
 def test_rare_words_count_towards_topics_too(spark):
     titles = [" ".join(f"word{pair}x{place}" for place in range(20)) for pair in range(600)]
     rows = [ticket(str(number), title=title, description=title) for number, title in enumerate(titles * 2)]
