@@ -1,6 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-1. Shingles are counted over the whole corpus, and sets with too many of their own drop out (``shingle_sets``).
+1. Sets with too many shingles of their own drop out. For most, a part of their shingles proves it
+   (``shingle_screen``); all shingles of the others are counted (``shingle_sets``).
 2. The rest are indexed by token-combination prefixes (``prefix_signatures``).
 3. Every signature elects its most typical set, and the sets of all signatures with one leader form a
    neighbourhood. Any similar pair lies within some neighbourhood.
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.llm.columns import document_key, rows_for
+from quietdesk.llm.columns import document_key, rows_for, unused_name
 from quietdesk.llm.prefix_signatures import SIGNATURE_COLUMNS, PrefixScheme
 from quietdesk.llm.shingle_sets import describe, linkable_sets
 from quietdesk.operators.components import merge_into_stars
@@ -64,7 +65,7 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
         ratio = Fraction(threshold).limit_denominator(10_000)
-        described = describe(docs, shingle_words)
+        described = describe(docs, shingle_words, ratio)
         sets = linkable_sets(docs, described, shingle_words, ratio)
         signed = materialize(sets.mapInArrow(PrefixScheme(ratio, class_limits).sign, SIGNATURE_COLUMNS), "signatures")
         return cls(docs, ratio, tokens_per_block, described, sets, materialize(_neighbours(signed), "neighbours"))
@@ -76,9 +77,19 @@ class JaccardJoin:
         )
 
     def deduplicated(self) -> DataFrame:
-        """One whole row of each group, the one with the least id."""
-        firsts = self._with_first().where(F.col("key") == F.col("first")).select("key").distinct()
-        return rows_for(self.docs, document_key(), firsts)
+        """One whole row of each group, the one with the least id.
+
+        The texts meet only the keys that go or repeat, which are often few enough to broadcast.
+        """
+        key, stays = unused_name(self.docs, "key"), F.col("stays")
+        keys = self._with_first().groupBy(F.col("key").alias(key))
+        keys = keys.agg(F.bool_or(F.col("key") == F.col("first")).alias("stays"), F.count("*").alias("n"))
+        surplus = materialize(keys.where(~stays | (F.col("n") > 1)), "surplus-keys")
+        docs, repeated = self.docs.withColumn(key, document_key()), surplus.where(stays).select(key)
+        single = docs.join(surplus.select(key), key, "left_anti").drop(key)
+        if repeated.isEmpty():
+            return single
+        return single.union(rows_for(docs.join(repeated, key, "left_semi").drop(key), document_key(), repeated))
 
     def membership(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, and the ``set_id`` that it shares with its copies."""

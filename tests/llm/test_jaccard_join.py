@@ -15,6 +15,7 @@ from quietdesk.llm.jaccard_join import JaccardJoin
 from quietdesk.llm.prefix_signatures import PrefixScheme
 from quietdesk.llm.shingle_sets import SHINGLE_BITS
 from tests.llm.support import ODD_ROWS, documents, edited, keeps_clashing_columns, with_clashing_columns, words
+from tests.support import plan_of
 
 
 def shingles(text):
@@ -87,6 +88,13 @@ def test_one_whole_row_of_each_group_stays(spark, rows):
     assert Counter(row.doc_id for row in found) == Counter(map(least_id, groups))
 
 
+def test_deduplication_neither_shuffles_nor_sorts_the_texts_to_drop_a_few(spark):
+    texts = [" ".join(words(50, seed % 20)) for seed in range(22)]
+    kept = JaccardJoin.of(documents(spark, enumerate(texts))).deduplicated()
+    assert not re.search("Exchange hashpartitioning|Sort", plan_of(kept))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin.of(documents(spark, [])).groups().collect() == []
 
