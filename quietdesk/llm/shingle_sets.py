@@ -7,6 +7,9 @@ A corpus has about as many shingles as words, too many to shuffle as rows. Only
 pass ``shingle_screen`` are shuffled in full, and they travel as parcels: for one bucket, some sets with a
 run of values each. Parcels go first by shingle, to be counted, and then those of the shingles that
 several sets have go back by set.
+
+The texts stay where they are: a Bloom filter picks one document of each such set from the scan. A stray
+that it admits as well only makes some shingles look commoner than they are, which loses no link.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietdesk.llm.bloom_filter import BloomFilter
 from quietdesk.llm.columns import WORD_PATTERN, document_key, text_function, with_fields
 from quietdesk.llm.shingle_screen import VALUES_PER_DISPATCH, buckets_for, probe_share, screen
 from quietdesk.llm.text_arrays import Words, byte_class, lists, offsets_of, ranges, run_offsets, scramble, slices
@@ -71,11 +75,11 @@ def describe(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def linkable_sets(docs: DataFrame, described: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ``set_id``, ``size`` and ``tokens`` of each set that has enough shared shingles to reach ``threshold``.
 
-    A token is a shingle of two or more screened sets, with its frequency level in the high bits. Tokens are sorted.
+    Every shingle of two or more screened sets is a token, with its frequency level in the high bits. Tokens are sorted.
     """
     spark = docs.sparkSession
     copies = described.where(F.col("size") > 0).groupBy("set_id", "size", "n_probes", "reported")
-    distinct = materialize(copies.agg(F.min("key.text_hash").alias("text_hash")), "distinct-sets")
+    distinct = materialize(copies.agg(F.min(F.xxhash64("key")).alias("key_hash")), "distinct-sets")
 
     reports = distinct.select(F.explode("reported").alias("shingle")).groupBy("shingle").count()
     hot = reports.where(F.col("count") >= _REPORTS_AT_LIMIT // 2).orderBy(F.desc("count"), "shingle")
@@ -87,10 +91,14 @@ def linkable_sets(docs: DataFrame, described: DataFrame, width: int, threshold:
     buckets = buckets_for(hopeful, "size")
     post = _Post(width, threshold, buckets, hot["shingle"].combine_chunks(), hot_counts)
 
-    texts = docs.select("text").join(hopeful, F.xxhash64("text") == F.col("text_hash"), "left_semi")
-    shingles = texts.mapInArrow(post.send_shingles, _PARCEL)
+    wanted = BloomFilter.of(hopeful, "key_hash")
+    texts = docs.select(F.xxhash64(document_key()).alias("key_hash"), "text")
+    if wanted.is_crowded:
+        # The shingles of so many strays would cost more to shuffle than all texts do.
+        texts = texts.join(hopeful, "key_hash", "left_semi")
+    shingles = texts.mapInArrow(lambda batches: post.send_shingles(_admitted(batches, wanted)), _PARCEL)
     tokens = shingles.groupBy("bucket").applyInArrow(lambda parcels: post.return_shared(parcels), _PARCEL)
-    # A set's size goes along as a value of level 0, which sorts before its tokens.
+    # A set's size goes along as a value of level 0, which sorts before its tokens. A stray has none.
     bucket = F.pmod("set_id", F.lit(buckets)).cast("int")
     sizes = hopeful.select(bucket, F.array("set_id"), F.array(F.lit(1)), F.array("size"))
     gathered = tokens.union(sizes).groupBy("bucket")
@@ -102,6 +110,14 @@ def _sets_per_report(spark: SparkSession) -> int:
     return max(max_group_rows(spark) // _REPORTS_AT_LIMIT, 1)
 
 
+def _admitted(batches: Iterator[pa.RecordBatch], wanted: BloomFilter) -> Iterator[pa.Array]:
+    """The texts whose ``key_hash`` may be ``wanted``, a slice at a time."""
+    for batch in batches:
+        texts = batch["text"].filter(wanted.admits(batch["key_hash"].to_numpy()))
+        if len(texts):
+            yield from (texts[rows] for rows in slices(texts))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's set id and sorted shingles. A text of fewer words is one shingle, and one of none has none."""
     words = Words.of(texts, _WORD_BYTES)
@@ -128,11 +144,11 @@ class _Post:
     hot: pa.Array
     hot_counts: np.ndarray
 
-    def send_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_shingles(self, sliced_texts: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         waiting: dict[int, np.ndarray] = {}
         n_waiting = 0
-        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
+        for texts in sliced_texts:
             for set_id, shingles in _shingle_sets(texts, self.width):
                 if set_id not in seen:
                     seen.add(set_id)
@@ -166,7 +182,8 @@ class _Post:
         owners, values = owners[order], values[order]
         offsets = run_offsets(owners)
         firsts, n_tokens = offsets[:-1], np.diff(offsets) - 1
-        linkable = n_tokens * self.threshold.denominator >= values[firsts] * self.threshold.numerator
+        is_stray = values[firsts] >> SHINGLE_BITS > 0
+        linkable = ~is_stray & (n_tokens * self.threshold.denominator >= values[firsts] * self.threshold.numerator)
         firsts, n_tokens = firsts[linkable], n_tokens[linkable]
         tokens = lists(offsets_of(n_tokens), values[ranges(firsts + 1, n_tokens)])
         return pa.table({"set_id": owners[firsts], "size": values[firsts], "tokens": tokens})

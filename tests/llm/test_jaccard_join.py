@@ -11,11 +11,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quietdesk.llm import bloom_filter, shingle_sets
 from quietdesk.llm.jaccard_join import JaccardJoin
 from quietdesk.llm.prefix_signatures import PrefixScheme
 from quietdesk.llm.shingle_sets import SHINGLE_BITS
+from quietdesk.runtime.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, edited, keeps_clashing_columns, with_clashing_columns, words
 from tests.support import plan_of
+from tests.support import settings as session_settings
 
 
 def shingles(text):
@@ -95,6 +98,26 @@ def test_deduplication_neither_shuffles_nor_sorts_the_texts_to_drop_a_few(spark)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
 
 
+def test_no_text_is_shuffled_when_the_candidates_are_too_many_to_broadcast(spark, monkeypatch):
+    def recording(table, label):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted"))
+        return materialize(table, label)
+
+    plans, texts = [], [" ".join(edited(words(200, n // 2), 1, n)) for n in range(20)]
+    monkeypatch.setattr(shingle_sets, "materialize", recording)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert JaccardJoin.of(documents(spark, enumerate(texts))).links().count() == 10
+    shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(plans))
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_a_filter_that_admits_every_text_changes_no_group(spark, rows, monkeypatch, is_crowded):
+    monkeypatch.setattr(bloom_filter, "_MAX_WORDS", 1)
+    monkeypatch.setattr(bloom_filter.BloomFilter, "is_crowded", is_crowded)
+    assert_exact(JaccardJoin.of(documents(spark, rows)), rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin.of(documents(spark, [])).groups().collect() == []
 
