@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quietdesk.llm.columns import document_key, rows_for, unused_name
 from quietdesk.llm.prefix_signatures import SIGNATURE_COLUMNS, PrefixScheme
 from quietdesk.llm.shingle_sets import describe, linkable_sets
-from quietdesk.operators.components import merge_into_stars
+from quietdesk.operators.components import components_of_one_graph
 from quietdesk.operators.skew import attach
 from quietdesk.runtime.scratch import materialize
 
@@ -99,6 +99,7 @@ class JaccardJoin:
         """Every link between different sets, once: ``set_id``, a greater ``other_id``, and their ``similarity``."""
         leaders = self.neighbours.select("leader", F.col("leader").alias("set_id")).distinct()
         members = self.neighbours.unionByName(leaders).withColumn("settled", F.lit(False))
+        members = attach(members, self.sets.select("set_id", "size"), ["set_id"])
         return self._verify(members, every_link=True).distinct()
 
     def link_counts(self) -> DataFrame:
@@ -112,7 +113,7 @@ class JaccardJoin:
 
     def _with_first(self) -> DataFrame:
         """For each row: its ``key`` and ``size``, and the ``first`` key of its group."""
-        stars = merge_into_stars(self._spanning_links().toDF("node", "other")).toDF("set_id", "group")
+        stars = components_of_one_graph(self._spanning_links().toDF("node", "other")).toDF("set_id", "group")
         rows = attach(self.described.select("key", "set_id", "size"), stars, ["set_id"], "left")
         rows = rows.withColumn("group", F.coalesce("group", "set_id"))
         rows = attach(rows, rows.groupBy("group").agg(F.min("key").alias("first")), ["group"])
@@ -124,7 +125,7 @@ class JaccardJoin:
         pairs = attach(attach(self.neighbours, self.sets, ["set_id"]), leaders, ["leader"])
         common = F.size(F.array_intersect("tokens", "leader_tokens")).cast("long")
         settled = _reaches(self.threshold, common, F.col("size") + F.col("leader_size"))
-        members = materialize(pairs.select("leader", "set_id", settled.alias("settled")), "members")
+        members = materialize(pairs.select("leader", "set_id", "size", settled.alias("settled")), "members")
         between = self._verify(members, every_link=False).select("set_id", "other_id")
         return materialize(between.union(members.where("settled").select("set_id", "leader")), "links")
 
@@ -143,7 +144,6 @@ class JaccardJoin:
 
         Unsettled members fill the first blocks, the open ones, and meet every block.
         """
-        members = attach(members, self.sets.select("set_id", "size"), ["set_id"])
         weight = F.greatest("size", F.lit(_LEAST_WEIGHT)) / self.tokens_per_block
         settled, n_open, n_closed = map(F.col, ("settled", "n_open", "n_closed"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quietdesk.llm.columns import text_function
 from quietdesk.llm.sentence_svm import SentenceSvm
+from quietdesk.runtime.memory import release_unused_memory
 from quietdesk.runtime.scratch import materialize
 
 THRESHOLD = 0.3
@@ -54,7 +55,10 @@ class ToxicityModel:
         texts = texts.where(F.octet_length("text") <= max_chars_per_label).withColumn("chars", chars_so_far)
         sample = texts.where(F.col("chars") <= max_chars_per_label).toArrow()
         sample = sample.sort_by([("toxic", "ascending"), ("chars", "ascending")])
-        return cls(SentenceSvm.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks))
+        svm = SentenceSvm.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks)
+        del sample
+        release_unused_memory()
+        return cls(svm)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely the text is toxic. Null scores like the empty text."""

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quietdesk.operators.skew import Groups, attach
+from quietdesk.operators.skew import Groups, attach, max_group_rows
 from quietdesk.runtime.scratch import checkpoint, materialize
 from quietdesk.schemas import TEXT, schema
 
@@ -22,14 +22,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return Groups.of(edges, ["account"]).apply(_solve_per_account, merge_into_stars).union()
 
 
+def components_of_one_graph(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for stored ``edges`` with only a ``node`` and a different ``other``.
+
+    A graph that fits one task is spared the passes over the cluster, each of which takes several shuffles.
+    """
+    if edges.count() > max_group_rows(edges.sparkSession):
+        return merge_into_stars(edges)
+    columns = edges.select("node", F.col("other").alias("component")).schema
+    return materialize(edges.repartition(1).groupBy().applyInArrow(_union_find, columns), "components")
+
+
 def _solve_per_account(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("account").applyInArrow(_union_find, schema(account=TEXT, node=TEXT, component=TEXT))
+    def solve(own: pa.Table) -> pa.Table:
+        solved = _union_find(own)
+        return solved.add_column(0, "account", pa.repeat(own["account"][0], len(solved)))
+
+    return edges.groupBy("account").applyInArrow(solve, schema(account=TEXT, node=TEXT, component=TEXT))
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
+    parents: dict[str | int, str | int] = {}
 
-    def root(node: str) -> str:
+    def root(node: str | int) -> str | int:
         while node in parents:
             parents[node] = parents.get(parents[node], parents[node])
             node = parents[node]
@@ -40,8 +55,7 @@ def _union_find(edges: pa.Table) -> pa.Table:
         if lesser != greater:
             parents[greater] = lesser
     nodes = list(parents)
-    accounts = pa.repeat(edges["account"][0], len(nodes))
-    return pa.table({"account": accounts, "node": nodes, "component": [root(node) for node in nodes]})
+    return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
 
 
 def merge_into_stars(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from quietdesk.llm import toxicity
+from quietdesk.operators import components
 from quietdesk.runtime.scratch import materialize
 from tests.llm.support import DOCUMENTS, ODD_ROWS, edited, keeps_clashing_columns, with_clashing_columns, words
 
@@ -45,6 +47,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert written == mixed
 
 
+def test_the_first_stages_free_the_fits_memory_and_group_a_few_links_in_one_step(spark, tmp_path, monkeypatch):
+    def recording(table, label):
+        steps.append(label)
+        return materialize(table, label)
+
+    steps, chain = [], words(400, 1)
+    monkeypatch.setattr(toxicity, "release_unused_memory", lambda: steps.append("released"), raising=False)
+    monkeypatch.setattr(components, "materialize", recording)
+    folder = write_corpus(tmp_path, [(start, " ".join(chain[start : start + 104])) for start in range(0, 290, 10)])
+    polite = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert [row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, polite, folder).collect()] == [0]
+    assert steps == ["released", "components"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
