Count each pattern type apart in pattern_history_backfill

Symptom: pattern_history_backfill holds large hash tables in each task, which spill when memory is short.
Fix: count each type from its own narrow scan, without the type in the key, and count a burst once per day before giving it to its reviews.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 598 -> 559 s, shuffle 4.92 -> 3.68 GB, spill 0.89 -> 0.00 GB, read 0.27 -> 0.52 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1040 -> 403 MB; at 6 GB of input CPU 3816 -> 2075 s, shuffle 28.19 -> 22.37 GB, spill 9.45 -> 0.00 GB, read 1.77 -> 3.27 GB, longest task 64 -> 15 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 676 -> 520 s, shuffle 4.46 -> 3.34 GB, spill 0.69 -> 0.00 GB, read 0.25 -> 0.48 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -11,18 +11,31 @@ from quietdesk.operators.history import SCOPE
 from quietdesk.operators.patterns import MIN_PATTERN_TICKETS, is_pattern, memberships
 from quietdesk.operators.skew import attach
 from quietdesk.periods import ReviewCalendar
-from quietdesk.schemas import PATTERN_KEY, RECURRING_ISSUE, REPEAT_CONTACT
+from quietdesk.schemas import PATTERN_KEY, RECURRING_ISSUE, REPEAT_CONTACT, SAME_DAY_BURST
 
 
 def patterns_by_review(tickets: DataFrame, calendar: ReviewCalendar) -> DataFrame:
-    """The patterns of every review up to the calendar's anchor, all in one pass."""
-    members = _in_past_reviews(memberships(tickets, "resources", "created"), calendar)
-    patterns = members.groupBy("review_date", *PATTERN_KEY).agg(
-        F.count("*").alias("ticket_count"), F.count_distinct("resources").alias("unique_contacts")
+    """The patterns of every review up to the calendar's anchor.
+
+    Most groups have one ticket, so counting them hardly shrinks what a task holds. Each type of
+    pattern is therefore counted on its own, from a scan of the few columns that it needs.
+    """
+
+    def members(kind: str) -> DataFrame:
+        return memberships(tickets, "resources", "created", types=[kind])
+
+    issues, contacts = (
+        _patterns_per("review_date", _in_past_reviews(members(kind), calendar), kind)
+        for kind in (RECURRING_ISSUE, REPEAT_CONTACT)
     )
+    # A review covers whole days, so a burst is counted once and only then given to its reviews.
+    by_day = members(SAME_DAY_BURST).withColumn("created", F.col("created").cast("date"))
+    bursts = _patterns_per("created", by_day.where(F.col("created") < calendar.anchor), SAME_DAY_BURST)
+    patterns = issues.unionByName(contacts).unionByName(_in_past_reviews(bursts, calendar).drop("created"))
+
     totals = _in_past_reviews(tickets, calendar).groupBy("review_date", "account")
     totals = totals.agg(F.count("*").alias("account_ticket_count"))
-    return attach(patterns.where(is_pattern()), totals, ["review_date", "account"])
+    return attach(patterns, totals, ["review_date", "account"])
 
 
 def pattern_lifecycle(tickets: DataFrame, calendar: ReviewCalendar) -> DataFrame:
@@ -103,5 +116,14 @@ def recommendation_outcomes(cache: DataFrame, tickets: DataFrame, as_of: date, d
     )
 
 
+def _patterns_per(period: str, members: DataFrame, kind: str) -> DataFrame:
+    """The patterns that ``members``, all of one ``kind``, form within each value of the column ``period``."""
+    groups = members.groupBy(period, "account", "group_key").agg(
+        F.count("*").alias("ticket_count"), F.count_distinct("resources").alias("unique_contacts")
+    )
+    patterns = groups.withColumn("pattern_type", F.lit(kind)).where(is_pattern())
+    return patterns.select(period, *PATTERN_KEY, "ticket_count", "unique_contacts")
+
+
 def _in_past_reviews(rows: DataFrame, calendar: ReviewCalendar) -> DataFrame:
     return calendar.assign(rows).where(F.col("review_date") <= calendar.anchor)

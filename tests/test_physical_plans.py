@@ -5,9 +5,10 @@ import re
 import pytest
 
 from quietdesk.operators.cleaning import clean, new_tickets, storable
+from quietdesk.operators.lifecycle import patterns_by_review
 from quietdesk.operators.skew import narrow_sorted
 from quietdesk.queries import caching, detection, ingest, ingest_sql, overlaps, prompting, recommending, tickets
-from quietdesk.queries.snapshot import Snapshot
+from quietdesk.queries.snapshot import FORTNIGHTLY, Snapshot
 from quietdesk.runtime.scratch import materialize
 from quietdesk.schemas import TICKET_FIELDS
 from tests.support import assert_same_rows, plan_of, run_sql, settings
@@ -56,6 +57,13 @@ def test_the_noise_ratio_does_not_shuffle_by_resources(spark, sample):
     assert not re.search(r"hashpartitioning\(.*resources", plan_of(detection.account_noise_ratio(spark, sample)))
 
 
+def test_a_backfill_counts_each_pattern_type_apart_and_a_burst_once_for_all_its_reviews(spark, sample):
+    plan = plan_of(patterns_by_review(Snapshot(spark, sample).tickets(), FORTNIGHTLY))
+    by_resources = re.findall(r"Exchange hashpartitioning\((.*resources.*)", plan)
+    assert sorted("review_date" in keys for keys in by_resources) == [False, True, True]
+    assert "description" not in plan and "title" not in plan
+
+
 def test_the_audit_joins_patterns_to_their_models_instead_of_trying_all(spark, sample):
     assert "Generate explode([stub" not in plan_of(caching.cache_audit(spark, sample))
 

@@ -91,6 +91,28 @@ def test_backfilling_a_review_day_again_replaces_only_that_day(spark, tmp_path):
         backfill_pattern_history(frame(spark, tickets), calendar, path, [date(2026, 4, 18)])
 
 
+def test_a_backfill_counts_repeated_rows_but_no_null_account_contact_or_date(spark, tmp_path):
+    calendar, earlier, last = ReviewCalendar(date(2026, 5, 1)), date(2026, 4, 17), date(2026, 5, 1)
+    tickets = [
+        *[ticket("twice", "2026-04-16 00:00", issue_type="Login", resources="Ann")] * 2,
+        ticket("nulls", "2026-04-16 23:59", issue_type=None, resources=None),
+        ticket("blank", "2026-04-17 00:00", issue_type="Login"),
+        ticket("undated", None, issue_type="Login", resources="Ann"),
+        *[ticket("last day", "2026-04-30 23:59", resources=None)] * 3,
+        *[ticket("too late", "2026-05-01 00:00", issue_type="Login")] * 3,
+        *[ticket("no account", account=None, issue_type="Login", resources="Ann")] * 3,
+    ]
+    assert tuples(backfill_pattern_history(frame(spark, tickets), calendar, f"{tmp_path}/history")) == [
+        (earlier, "recurring_issue", "Acme", "Login", 2, 1, 3),
+        (earlier, "repeat_contact", "Acme", "Ann", 2, 1, 3),
+        (earlier, "same_day_burst", "Acme", "2026-04-16", 3, 1, 3),
+        (last, "recurring_issue", "Acme", "Login", 3, 2, 7),
+        (last, "repeat_contact", "Acme", "Ann", 2, 1, 7),
+        (last, "same_day_burst", "Acme", "2026-04-16", 3, 1, 7),
+        (last, "same_day_burst", "Acme", "2026-04-30", 3, 0, 7),
+    ]
+
+
 def test_a_scope_discards_only_the_scratch_folders_made_in_it(spark):
     outer = ScratchFolder(spark, "outer")
     outer.make_folder()
