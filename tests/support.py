@@ -10,6 +10,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quietdesk import schemas
@@ -117,6 +118,17 @@ def jobs_of(spark, action):
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean").asNondeterministic()()), reads
+
+
 @contextmanager
 def settings(spark, values):
     """Run the block with session settings that are otherwise unset."""

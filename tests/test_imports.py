@@ -7,11 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from quietdesk import Desk, ReviewWindow, TicketStore, import_exports, merge_exports
-from quietdesk.operators.cleaning import KEEP_EVERYTHING
+from quietdesk.operators.cleaning import KEEP_EVERYTHING, new_tickets
 from quietdesk.queries import ingest
 from quietdesk.queries.snapshot import Snapshot
 from quietdesk.runtime.storage import Location
-from tests.support import assert_same_rows, csv_text, plan_of, ticket, tuples, write_export
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    csv_text,
+    frame,
+    plan_of,
+    settings,
+    ticket,
+    tuples,
+    write_export,
+)
 
 
 @pytest.fixture
@@ -109,6 +119,44 @@ def test_a_window_reads_only_its_months_of_the_store(store, tmp_path):
     assert "202603" in plan_of(selected).partition("PartitionFilters: [")[2].partition("]")[0]
 
 
+def test_taking_over_many_tickets_makes_one_full_pass_over_them(spark, store, sample, tmp_path):
+    Snapshot(spark, sample).tickets().repartition(8).write.parquet(f"{tmp_path}/other")
+    other = spark.read.parquet(f"{tmp_path}/other")
+    store.take_over(other.limit(2_000))
+    offered, reads = counting_reads(other)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.files.minPartitionNum": "8"}):
+        store.take_over(offered)
+    assert store.read().count() == 10_000 and reads.value < 15_000
+
+
+def test_taking_over_a_few_tickets_does_not_shuffle_a_large_store(spark, sample):
+    stored = Snapshot(spark, sample).tickets()
+    few = stored.where(F.col("ticket_number") == stored.first().ticket_number)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        new = new_tickets(few, stored, ["imported_at"], expect_many=True)
+        assert "LeftSemi, BuildRight" in plan_of(new) and new.isEmpty()
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_taking_over_keeps_first_versions_and_one_ticket_without_a_number_each_time(spark, store, threshold):
+    deliveries = [
+        [ticket("1", status="first"), ticket(None, status="first")],
+        [],
+        [
+            ticket("1", status="second"),
+            ticket("2", status="second"),
+            ticket("2", None, status="first", imported_at=datetime(2026, 1, 1)),
+            *[ticket(None, status="second")] * 2,
+        ],
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for delivery in deliveries:
+            store.take_over(frame(spark, delivery))
+        store.table.compact()
+    stored = tuples(store.read(), "ticket_number", "status")
+    assert stored == [("1", "first"), ("2", "first"), (None, "first"), (None, "second")]
+
+
 def test_a_compacted_store_has_few_files_whose_numbers_do_not_overlap(spark, large_sample):
     stored, tickets = ingest.compact_store(spark, large_sample), Snapshot(spark, large_sample).tickets()
     digest = [F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct(*tickets.columns))))]
