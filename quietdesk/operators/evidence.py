@@ -33,6 +33,12 @@ def short_description() -> Column:
     return strip(F.substring("description", 1, SHORT_DESCRIPTION_CHARACTERS))
 
 
+def abridged(tickets: DataFrame) -> DataFrame:
+    """All that patterns and their evidence use of ``tickets``; of a description, its whole length and its excerpt."""
+    excerpt = F.substring("description", 1, EVIDENCE_CHARACTERS).alias("description")
+    return _with_lengths(tickets).select("account", "issue_type", "resources", *_SAMPLING_COLUMNS, "title", excerpt)
+
+
 def representative_sample(tickets: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Up to ``size`` tickets of every significant pattern, with their ``position`` and ``tier``.
 
@@ -68,6 +74,9 @@ def sample_lines(tickets: DataFrame, members: DataFrame, size: int = SAMPLE_SIZE
 
 
 def _with_lengths(tickets: DataFrame) -> DataFrame:
+    """Add ``description_length``, unless the tickets are ``abridged`` and so have it already."""
+    if "description_length" in tickets.columns:
+        return tickets
     return tickets.withColumn("description_length", F.length("description").cast("long"))
 
 

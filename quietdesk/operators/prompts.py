@@ -46,14 +46,19 @@ DEFAULT_TEMPLATE = PromptTemplate()
 
 
 def build_prompts(
-    patterns: DataFrame, tickets: DataFrame, window: ReviewWindow, template: PromptTemplate = DEFAULT_TEMPLATE
+    patterns: DataFrame,
+    tickets: DataFrame,
+    window: ReviewWindow,
+    template: PromptTemplate = DEFAULT_TEMPLATE,
+    reviewed: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prompt``, and the facts that it is made of, to the scored ``patterns`` of ``window``.
 
     ``tickets`` is the whole store. An all-time window has no prior period, so its prompts carry no
-    history. ``patterns`` is read several times: materialize it.
+    history. ``patterns`` is read several times: materialize it. ``reviewed``, a copy of the window's
+    tickets, spares selecting them from the store again.
     """
-    reviewed = window.select(tickets)
+    reviewed = window.select(tickets) if reviewed is None else reviewed
     facts, fact_lines = patterns, _score_lines()
     if not window.is_all_time:
         facts = attach_history(facts, narrow(tickets, patterns, ["account"]), window)

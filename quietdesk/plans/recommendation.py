@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quietdesk.functions.numbers import total
 from quietdesk.models.base import DEFAULT_POLICY, CallPolicy, Model
 from quietdesk.operators.answers import BAD_IMPACT, HIT, consult_cache, converts, read_answers
+from quietdesk.operators.evidence import abridged
 from quietdesk.operators.fingerprints import fingerprints
 from quietdesk.operators.inference import CALL_FACTS, ask_for_json
 from quietdesk.operators.members import all_ticket_numbers, dated_number_pages, members_in
@@ -116,6 +117,9 @@ def recommend(
     ``ranked_patterns``, from an analysis of the same window, spares detecting them again.
     """
     reviewed = window.select(tickets)
+    # Five steps read the window. A limited run needs too little of it to copy it, and all time is the whole store.
+    if max_patterns is None and not window.is_all_time:
+        reviewed = materialize(abridged(reviewed), "window")
     patterns = materialize(_taken_up(reviewed, max_patterns, ranked_patterns).drop("rank"), "patterns")
     candidates = patterns.where(is_significant())
 
@@ -137,7 +141,8 @@ def recommend(
     outcomes = hits.unionByName(skipped, allowMissingColumns=True).withColumns(no_failure)
     if not misses.isEmpty():
         request_id = F.col("cache_key").alias("request_id")
-        requests = build_prompts(misses, tickets, window, template).select(*misses.columns, "prompt", request_id)
+        prompts = build_prompts(misses, tickets, window, template, reviewed)
+        requests = prompts.select(*misses.columns, "prompt", request_id)
         pages = None if cache is None else number_pages.union().drop("times")
         asked = ask_for_json(requests, model, policy, template.system, convert_and_cache, companions=pages)
         outcomes = outcomes.unionByName(asked, allowMissingColumns=True)

@@ -7,7 +7,7 @@ import pytest
 
 from quietdesk import CallPolicy, Desk, Model, Reply, ReviewWindow, recommend
 from quietdesk.schemas import IMPACT
-from tests.support import frame, ticket, tuples
+from tests.support import counting_reads, frame, ticket, tuples
 
 WINDOW = ReviewWindow.of(days=30, as_of="2026-05-01")
 
@@ -111,6 +111,33 @@ def test_each_of_many_waves_reads_only_its_own_lists_and_the_cache_is_merged_onc
     assert sum("replace" in name for name in desk.cache.table.folder.names()) == 1
 
 
+def test_a_run_over_all_patterns_reads_the_store_once_for_the_window_and_once_for_history(spark, desk):
+    tickets, reads = counting_reads(recurring(spark, acme=6, birch=4))
+    model, _ = model_with(spark, acme={IMPACT: 1}, birch={IMPACT: 2})
+    recommend(tickets, WINDOW, model, desk.cache, max_patterns=None)
+    assert reads.value == 2 * 10
+
+    rerun = recommend(tickets, WINDOW, model, desk.cache, max_patterns=None)
+    assert (tuples(rerun.summary()), reads.value) == ([(0, 2, 2, 0, 0, 3)], 3 * 10)
+
+
+def test_a_run_over_all_patterns_writes_the_same_prompts_as_a_limited_one(spark):
+    rows = [
+        ticket("long", "2026-04-01", issue_type="Login", description="é\n" * 150),
+        ticket("longer", "2026-04-02", issue_type="Login", description="x" * 400),
+        ticket("nulls", "2026-04-03", issue_type="Login", title=None, description=None, resources=None),
+        *[ticket("twice", "2026-04-04", issue_type="Login")] * 2,
+        ticket("twice", "2026-03-15", issue_type="Login", description="before the window"),
+        ticket("undated", None, issue_type="Login"),
+        *[ticket("no account", account=None, issue_type="Login")] * 3,
+    ]
+    echo = Model("made-up", lambda request: json.dumps({"root_cause": request.prompt}))
+    limited, unlimited = (recommend(frame(spark, rows), WINDOW, echo, max_patterns=limit) for limit in (20, None))
+    assert tuples(unlimited.outcomes) == tuples(limited.outcomes)
+    [(prompt,)] = tuples(unlimited.outcomes, "root_cause")
+    assert prompt.index("[longer]") < prompt.index("[long]") and "Tickets of all time: 7" in prompt
+
+
 def test_the_report_ranks_by_priority_then_impact(spark):
     model, _ = model_with(
         spark,
